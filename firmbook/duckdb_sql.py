@@ -1,15 +1,28 @@
 """Plain DuckDB statements of what the queries return, for the tests to compare them with.
 
 A statement is the file `sql/<query>.sql` in the package of its query, over views named like the
-input tables. `{{rows other}}` stands for another statement as a subquery, and `{{squeeze x}}` and
-its like for the snippets below.
+input tables. It may contain these placeholders:
+
+- `{{rows other}}`: another statement, as a subquery.
+- `{{delivered table}}`: a table's accepted rows in the delivery log, with their `mes`.
+- `{{per_drop other}}`: another statement, run on each month's delivered tables.
+- `{{squeeze x}}` and its like: one of the `SNIPPETS`, applied to `x`.
 """
 
 import re
 from pathlib import Path
 
+from firmbook.schemas import COLUMNS
+
+FILES = {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}
+
 SNIPPETS = {
     "squeeze": r"trim(regexp_replace(@, '[\t-\r\x85\pZ]+', ' ', 'g'), ' ')",
+    "shown": "{{squeeze coalesce(@, '')}}",
+    "amount": (
+        "if(@ SIMILAR TO ' *[+-]?[0-9]*[.,]?[0-9]* *' AND regexp_matches(@, '[0-9]'),"
+        " try_cast(replace(@, ',', '.') AS DECIMAL(18, 2)), NULL)"
+    ),
     "clean": "upper(trim(@, ' '))",
     "integer": "CASE WHEN trim(@, ' ') SIMILAR TO '[0-9]+' THEN try_cast(@ AS INTEGER) END",
     "date": "if(@ SIMILAR TO '[0-9]{8}' AND @ >= '0001', try_strptime(@, '%Y%m%d')::DATE, NULL)",
@@ -27,18 +40,36 @@ SNIPPETS = {
 _INNERMOST_PLACEHOLDER = re.compile(r"\{\{(\w+) ((?:(?!\{\{).)+?)\}\}", re.DOTALL)
 
 
-def _files() -> dict[str, Path]:
-    return {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}
+def _rows(name: str) -> str:
+    return f"({statement(name)})"
+
+
+def _delivered(table: str, source: str = "{{rows split_records}}") -> str:
+    fields = ", ".join(f"f[{n}] AS {column}" for n, column in enumerate(COLUMNS[table], 1))
+    return f"(SELECT mes, {fields} FROM {source} WHERE table_name = '{table}' AND len(f) = width)"
+
+
+def _per_drop(name: str) -> str:
+    tables = ", ".join(
+        f"{table} AS (SELECT * EXCLUDE (mes) FROM {_delivered(table, 'log')} WHERE mes = drop.mes)"
+        for table in COLUMNS
+    )
+    return (
+        f"(WITH log AS MATERIALIZED {_rows('split_records')}"
+        f" FROM {_rows('drop_months')} drop, LATERAL (WITH {tables} FROM {_rows(name)}))"
+    )
 
 
 def _expand(placeholder: re.Match) -> str:
     kind, argument = placeholder.groups()
-    return f"({statement(argument)})" if kind == "rows" else SNIPPETS[kind].replace("@", argument)
+    if kind in SNIPPETS:
+        return SNIPPETS[kind].replace("@", argument)
+    return {"rows": _rows, "delivered": _delivered, "per_drop": _per_drop}[kind](argument)
 
 
 def statement(name: str) -> str:
     """The complete statement of this name."""
-    text, expanded = _files()[name].read_text(encoding="utf-8"), True
+    text, expanded = FILES[name].read_text(encoding="utf-8"), True
     while expanded:
         text, expanded = _INNERMOST_PLACEHOLDER.subn(_expand, text)
     return text

@@ -25,8 +25,3 @@ def time_slot(timestamp: str, seconds: int) -> str:
     """The number of the fixed-length slot that holds an instant, in any session time zone."""
     micros, length = f"unix_micros({timestamp})", seconds * 1_000_000
     return f"(({micros} - pmod({micros}, {length})) DIV {length})"
-
-
-def slot_start(timestamp: str, seconds: int) -> str:
-    """An instant cut down to a multiple of `seconds` since the epoch."""
-    return f"timestamp_seconds({time_slot(timestamp, seconds)} * {seconds})"

@@ -51,8 +51,8 @@ def join_filled(separator: str, *parts: str) -> str:
 
 
 def split_codes(codes: str) -> str:
-    """A comma-separated list as an array; null and the empty text give the empty array."""
-    return f"if({codes} != '', split({codes}, ','), array())"
+    """A comma-separated list as an array of squeezed items; empty for null and the empty text."""
+    return f"if({codes} != '', split({squeeze(codes)}, ' ?, ?'), array())"
 
 
 def latin1(content: str) -> str:

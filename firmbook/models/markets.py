@@ -11,7 +11,7 @@ from firmbook.frames import exprs
 from firmbook.functions.cases import first_match, tier
 from firmbook.functions.numbers import exact_mean, percent, ratio, rounded
 from firmbook.operators.joins import join_null_safe
-from firmbook.operators.quantiles import medians
+from firmbook.operators.quantiles import medians, percentiles
 from firmbook.settings import DEFAULT_SETTINGS, Settings
 
 CITY = ("regiao", "uf", "municipio_nome", "is_capital")
@@ -155,3 +155,10 @@ def market_opportunities(overview: DataFrame, settings: Settings = DEFAULT_SETTI
             f"{first_match(ENTRY_STRATEGIES, 'MONITORAMENTO')} AS estrategia_entrada",
         )
     )
+
+
+def capital_percentiles(overview: DataFrame) -> DataFrame:
+    """The 25th, 50th, 90th and 99th percentile of active companies' capital by state and sector."""
+    active, keys = overview.where("is_empresa_ativa"), ("uf", "setor_economico")
+    points = percentiles(active, keys, "capital_social_valor", (25, 50, 90, 99))
+    return points.withColumnRenamed("size", "companies")

@@ -76,6 +76,11 @@ def market_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.from_parquet(spark, data_dir)["market_opportunities"]
 
 
+def approx_capital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical capital by state and sector, unmoved by a few giants. The percentiles are exact."""
+    return markets.capital_percentiles(company_overview(spark, data_dir))
+
+
 def kpi_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finest grain of the dashboard."""
     return kpis.kpi_cells(company_overview(spark, data_dir))

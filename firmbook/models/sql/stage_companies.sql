@@ -4,11 +4,7 @@ SELECT
     razao_social AS razao_social_raw,
     {{integer natureza_juridica}} AS natureza_juridica_codigo,
     {{integer qualificacao_responsavel}} AS qualificacao_responsavel_codigo,
-    CASE
-        WHEN capital_social IS NULL OR capital_social = '' THEN 0::DECIMAL(18, 2)
-        WHEN trim(capital_social, ' ') SIMILAR TO '[+-]?[0-9]*[.,]?[0-9]*' AND capital_social SIMILAR TO '.*[0-9].*'
-            THEN try_cast(replace(capital_social, ',', '.') AS DECIMAL(18, 2))
-    END AS capital_social_valor,
+    if(capital_social != '', {{amount capital_social}}, 0) AS capital_social_valor,
     CASE porte_empresa
         WHEN '00' THEN 'NAO_INFORMADO' WHEN '01' THEN 'MICRO_EMPRESA'
         WHEN '03' THEN 'PEQUENA_EMPRESA' WHEN '05' THEN 'DEMAIS_EMPRESAS' ELSE 'OUTROS'

@@ -11,15 +11,17 @@ from firmbook.storage.workspace import Scratch
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def enrich(rows: DataFrame, facts: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join `rows` with `facts` that were just aggregated on the text column `key`.
+def enrich(rows: DataFrame, facts: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
+    """Join `rows` with `facts` that were just aggregated on `key`.
 
     Spark would run such a join in the stage of the aggregate, and adaptive execution cannot split
     a partition there, so all rows of a hot key would meet in one task. Joining on a recomputed
     key gives `facts` a shuffle of their own. Spark then splits hot partitions of `rows`, or
     broadcasts `facts` if their measured size allows.
     """
-    return rows.join(facts.withColumn(key, F.expr(f"concat({key}, '')")), key, how)
+    columns = [key] if isinstance(key, str) else key
+    recomputed = {column: F.expr(f"greatest({column}, {column})") for column in columns}
+    return rows.join(facts.withColumns(recomputed), columns, how)
 
 
 def join_null_safe(
@@ -39,11 +41,11 @@ class KeyFilter:
     pass too, so the filter never replaces that join.
     """
 
-    def __init__(self, keys: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS):
-        hashes, measured = Scratch(keys.sparkSession, "key-filter").save_measured(
+    def __init__(self, keys: DataFrame, key: str, scratch: Scratch | None = None):
+        hashes, measured = (scratch or Scratch(keys.sparkSession, "key-filter")).save_measured(
             keys.selectExpr(f"xxhash64({key}) AS wanted_hash").distinct(), "count(*) AS keys"
         )
-        self._hashes = F.broadcast(hashes) if measured["keys"] <= limit else None
+        self._hashes = F.broadcast(hashes) if measured["keys"] <= MAX_BROADCAST_KEYS else None
 
     def __call__(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose `key` expression may be among the keys."""

@@ -1,4 +1,4 @@
-"""The ten tables of a drop: their columns in file order and the mark that names their files.
+"""The ten tables of a drop, with their columns in file order, and the logs kept around them.
 
 Every raw column is text. Typing happens in staging, so ingestion never loses a value.
 """
@@ -101,3 +101,27 @@ FILE_MARKS = {
 def raw_schema(table: str) -> str:
     """The all-text schema of a raw table, as DDL."""
     return ", ".join(f"{column} string" for column in COLUMNS[table])
+
+
+def columns_through(table: str, last: str) -> tuple[str, ...]:
+    """A table's columns up to and including `last`.
+
+    Repeated rows are settled by comparing columns in this order. Later columns cannot change the
+    outcome for these, so a job that does not show them need not read them.
+    """
+    return COLUMNS[table][: COLUMNS[table].index(last) + 1]
+
+
+LOG_SCHEMAS = {
+    # Establishment rows of earlier drops, with their month and time of arrival.
+    "estabelecimento_mensal": f"{raw_schema('estabelecimento')}, mes string, recebido_em timestamp",
+    # Every record of every delivered file, as bytes.
+    "drop_records": "path string, record_no bigint, arrived_at timestamp, content binary",
+    # The JSON lines that export runs have produced.
+    "export_lines": "line_id bigint, exported_at timestamp, line string",
+    # Requests to the lookup service.
+    "key_lookups": (
+        "request_id bigint, requested_at timestamp, logged_at timestamp, client_id bigint,"
+        " key_text string, cache_hit boolean, response_ms int"
+    ),
+}

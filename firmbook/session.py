@@ -2,12 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-# Runtime settings that the jobs' behaviour under skew depends on. Results do not.
+# Runtime settings that the jobs' speed depends on. Their results do not.
 RUNTIME_DEFAULTS = {
     # Split a hot key's partition even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution split and merge the partitions of cached plans too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # List the hundred or so prefix folders of a stored table directly, not with a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 SESSION_DEFAULTS = {

@@ -7,9 +7,9 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from firmbook.frames import empty_frame
-from firmbook.functions.cases import literals
-from firmbook.schemas import COLUMNS, REGISTRY_TABLES, raw_schema
+from firmbook.schemas import COLUMNS, LOG_SCHEMAS, REGISTRY_TABLES, raw_schema
 from firmbook.session import apply_runtime_defaults
+from firmbook.storage.files import Folder
 from firmbook.storage.versions import VersionedFolder
 
 
@@ -29,30 +29,27 @@ class Tables:
         """The tables of a folder that holds each as `<name>.parquet`."""
 
         def load(name: str) -> DataFrame:
-            return spark.read.parquet(f"{data_dir}/{name}.parquet")
+            schema = raw_schema(name) if name in COLUMNS else LOG_SCHEMAS[name]
+            return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
         return cls(spark, load)
 
     @classmethod
-    def from_store(
-        cls, spark: SparkSession, store_dir: str, prefixes: Collection[str] | None = None
-    ) -> Tables:
+    def from_store(cls, spark: SparkSession, store_dir: str) -> Tables:
         """The tables of an ingested drop; one that the drop did not deliver is empty.
 
-        With `prefixes`, only those partitions of the four large tables are read.
+        The four large tables also have their partition column, `cnpj_prefix`.
         """
 
         def load(name: str) -> DataFrame:
             stored = VersionedFolder(spark, f"{store_dir}/{name}")
             if stored.is_unfinished():
                 raise RuntimeError(f"{name} in {store_dir} is half written; ingest the drop again")
-            if name not in REGISTRY_TABLES:
-                return stored.read(raw_schema(name))
-            rows = stored.read(f"{raw_schema(name)}, cnpj_prefix string")
-            if prefixes is None:
-                return rows
-            return rows.where(f"cnpj_prefix IN ({literals(prefixes)})" if prefixes else "false")
+            partitioning = ", cnpj_prefix string" if name in REGISTRY_TABLES else ""
+            return stored.read(raw_schema(name) + partitioning)
 
+        if not Folder(spark, store_dir).names():
+            raise FileNotFoundError(f"no drop has been ingested into {store_dir}")
         return cls(spark, load)
 
     @classmethod
@@ -69,6 +66,12 @@ class Tables:
         """These tables with some of them swapped for other frames."""
         return Tables(self.spark, lambda name: frames[name] if name in frames else self[name])
 
+    def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> Tables:
+        """These tables with a row filter applied to each of the four large ones."""
+        return Tables(
+            self.spark, lambda name: keep(self[name]) if name in REGISTRY_TABLES else self[name]
+        )
+
     def register_views(self, names: Collection[str] = tuple(COLUMNS)) -> None:
         """Offer the tables to `spark.sql` as temporary views under their names."""
         for name in names:

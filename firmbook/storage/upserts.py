@@ -1,11 +1,12 @@
 """A keyed table that is updated by writing only the rows that change."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmbook.frames import empty_frame, union_all
 from firmbook.operators.dedupe import greatest_per_key
+from firmbook.operators.joins import enrich
 from firmbook.storage.versions import Version, VersionedFolder, parquet_writer
 
 
@@ -53,22 +54,20 @@ class UpsertTable:
         """The rows of one upsert."""
         return self.spark.read.schema(self.schema).parquet(version.path)
 
-    def read(
-        self, before: str | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def read(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current row of every key.
 
         Args:
             before: Leave out the last upsert if it has this label. A step that is repeated after
                 a restart thus sees what it saw the first time.
-            narrow: Selects the keys of interest. It runs ahead of the merge, which then shuffles
-                only their rows.
+            among: The values of interest for some of the key columns. Other rows are dropped
+                ahead of the merge.
         """
         parts = self._parts(before)
         frames = [self.rows_of(part) for part in parts] or [self._empty]
         rows = union_all(frame.selectExpr("*", f"{n} AS part") for n, frame in enumerate(frames))
-        if narrow:
-            rows = narrow(rows)
+        if among is not None:
+            rows = enrich(rows, among.distinct(), among.columns, "left_semi")
         if len(parts) > 1:
             rows = greatest_per_key(rows, self.key, by=[*self.precedence, "part"])
         return rows.selectExpr(*self._empty.columns)

@@ -16,7 +16,7 @@ from firmbook.frames import empty_frame
 from firmbook.storage.files import Folder
 
 _LABEL = r"[A-Za-z0-9_.-]*"
-_VERSION_NAME = re.compile(rf"v([0-9]{{8}})-?({_LABEL})")
+_VERSION_NAME = re.compile(rf"version=([0-9]{{8}})-?({_LABEL})")
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ class VersionedFolder:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         number = max((int(attempt[1]) for attempt in self._attempts()), default=0) + 1
-        path = f"{self.folder.path}/v{number:08d}" + (f"-{label}" if label else "")
+        path = f"{self.folder.path}/version={number:08d}" + (f"-{label}" if label else "")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return Version(number, label, path)
 
@@ -85,3 +85,12 @@ class VersionedFolder:
         if schema is None:
             raise FileNotFoundError(f"no complete version in {self.folder.path}")
         return empty_frame(self.spark, schema)
+
+    def read_all(self, schema: str) -> DataFrame:
+        """The rows of all Parquet versions, for a data set to which each version adds."""
+        empty = empty_frame(self.spark, schema)
+        paths = [version.path for version in self.newest_first()]
+        if not paths:
+            return empty
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).selectExpr(*empty.columns)

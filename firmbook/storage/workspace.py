@@ -37,12 +37,12 @@ class Scratch:
         self._folder = Folder(spark, fresh_folder(spark, purpose))
         self._saved: dict[str, DataFrame] = {}
 
-    def save(self, frame: DataFrame) -> DataFrame:
+    def save(self, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write the frame and return it as read back."""
         name = uuid.uuid4().hex
         path = f"{self._folder.path}/{name}"
-        frame.write.parquet(path)
-        self._saved[name] = frame.sparkSession.read.schema(frame.schema).parquet(path)
+        frame.write.parquet(path, partitionBy=partition_by)
+        self._saved[name] = self._folder.spark.read.schema(frame.schema).parquet(path)
         return self._saved[name]
 
     def save_measured(self, frame: DataFrame, *measures: str) -> tuple[DataFrame, dict]:
@@ -59,6 +59,6 @@ class Scratch:
                 del self._saved[name]
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once for several readers."""
-    return Scratch(frame.sparkSession, purpose).save(frame)
+    return Scratch(frame.sparkSession, purpose).save(frame, partition_by)

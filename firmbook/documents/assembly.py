@@ -14,7 +14,7 @@ from firmbook.documents import labels
 from firmbook.documents.labels import labelled
 from firmbook.frames import exprs, union_all
 from firmbook.functions.dates import iso_date_text
-from firmbook.functions.keys import DOCUMENT_KEY
+from firmbook.functions.keys import DOCUMENT_KEY, HAS_DOCUMENT_KEY
 from firmbook.functions.text import split_codes, squeeze_or_empty
 from firmbook.operators.dedupe import greatest_per_key
 from firmbook.operators.joins import enrich
@@ -71,7 +71,7 @@ def _text(column: str, name: str | None = None) -> str:
 
 
 def _date(column: str) -> str:
-    return f"{squeeze_or_empty(iso_date_text(column))} AS {column.rpartition('.')[2]}"
+    return f"{iso_date_text(column)} AS {column.rpartition('.')[2]}"
 
 
 def _described(rows: DataFrame, code: str, code_table: DataFrame, name: str) -> DataFrame:
@@ -150,8 +150,8 @@ def _company_fields(tables: Tables) -> DataFrame:
 def keyed_establishments(estabelecimento: DataFrame, through: str = LAST_SHOWN_COLUMN) -> DataFrame:
     """One row per document key `cnpj`, the greatest, with the raw columns up to `through`."""
     columns = columns_through("estabelecimento", through)
-    keyed = estabelecimento.selectExpr(f"{DOCUMENT_KEY} AS cnpj", *columns)
-    return greatest_per_key(keyed.where("cnpj != ''"), ["cnpj"])
+    keyed = estabelecimento.where(HAS_DOCUMENT_KEY).selectExpr(f"{DOCUMENT_KEY} AS cnpj", *columns)
+    return greatest_per_key(keyed, ["cnpj"])
 
 
 def assemble(establishments: DataFrame, tables: Tables, keep: Sequence[str] = ()) -> DataFrame:

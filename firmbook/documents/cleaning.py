@@ -25,6 +25,11 @@ RESULT_COLUMNS = ("status", "cnpj", "json")
 # Unicode white space. Python alone also counts the four ASCII separator controls.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
+# Well-formed JSON without an escape, unusual white space, or a space beside punctuation or another
+# space is canonical as it stands.
+_MAY_NEED_REWRITING = re.compile(r'[\\\s](?:(?<! )|(?=[][{}:," ])|(?<=[][{}:,"].))')
+_WRAPPER_OPENING = f'{{"{WRAPPER}":'
+
 
 def _squeeze(text: str) -> str:
     return _WHITE_SPACE.sub(" ", text).strip(" ")
@@ -68,8 +73,12 @@ def _clean(line: bytes, decoder: json.JSONDecoder) -> tuple[str, bytes | None, b
         key = dict(document).get("cnpj") if isinstance(document, tuple) else None
         if not key or not isinstance(key, str):
             return "no_key", None, None
+        if _MAY_NEED_REWRITING.search(text) or (document is not outer and len(outer) > 1):
+            text = _canonical(document)
+        elif document is not outer:
+            text = text[len(_WRAPPER_OPENING) : -1]
         # Half a surrogate pair has no UTF-8 form, so it stays escaped.
-        return "ok", *(part.encode(errors="backslashreplace") for part in (key, _canonical(document)))
+        return "ok", key.encode(errors="backslashreplace"), text.encode(errors="backslashreplace")
     except (ValueError, RecursionError):
         return "invalid", None, None
 

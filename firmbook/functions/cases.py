@@ -24,9 +24,8 @@ def literals(values: Iterable[Value]) -> str:
 
 def decode(code: str, labels: Mapping[str, Value], default: Value = None) -> str:
     """The label of a code; `default` for unknown codes and null."""
-    return first_match(
-        {f"{code} = {literal(known)}": label for known, label in labels.items()}, default
-    )
+    table = f"map({literals(item for entry in labels.items() for item in entry)})"
+    return f"coalesce({table}[{code}], {literal(default)})"
 
 
 def first_match(rules: Mapping[str, Value], default: Value = None) -> str:

@@ -1,6 +1,6 @@
 """The registry's dates, which arrive as yyyymmdd text."""
 
-from firmbook.functions.text import matches
+from firmbook.functions.text import matches, squeeze_or_empty
 
 # The texts that stand for "no date".
 ABSENT_DATES = ("", "0", "00000000")
@@ -17,8 +17,8 @@ def parse_date(text: str) -> str:
 
 
 def iso_date_text(text: str) -> str:
-    """Eight digits as yyyy-mm-dd, real day or not; any other text as it is."""
-    return f"if({matches(text, '[0-9]{8}')}, {_hyphenated(text)}, {text})"
+    """Eight digits as yyyy-mm-dd, real day or not; any other text squeezed, and null as empty."""
+    return f"if({matches(text, '[0-9]{8}')}, {_hyphenated(text)}, {squeeze_or_empty(text)})"
 
 
 def time_slot(timestamp: str, seconds: int) -> str:

@@ -1,7 +1,9 @@
 """Registry keys: 8 digits for the company, 4 for the establishment's order, 2 check digits."""
 
+from pyspark.sql import DataFrame
+
 from firmbook.functions.cases import first_match
-from firmbook.functions.text import matches, squeeze
+from firmbook.functions.text import has_content, matches, squeeze
 
 KEY_LENGTH = 14
 
@@ -15,6 +17,7 @@ MASK_GROUPS = (("", 1, 2), (".", 3, 3), (".", 6, 3), ("/", 9, 4), ("-", 13, 2))
 # An establishment row's key as written, and the form of it under which documents are filed.
 FULL_KEY = "concat(cnpj_basico, cnpj_ordem, cnpj_dv)"
 DOCUMENT_KEY = squeeze(FULL_KEY)
+HAS_DOCUMENT_KEY = has_content(FULL_KEY)
 
 
 def is_company_key(text: str) -> str:
@@ -52,25 +55,29 @@ def mask_key(digits: str) -> str:
     return f"concat({', '.join(groups)})"
 
 
-def _check_digit(digits: list[str], weights: tuple[int, ...]) -> str:
-    total = " + ".join(f"{digit} * {weight}" for digit, weight in zip(digits, weights, strict=True))
-    # Eleven minus the remainder, where 10 and 11 become 0.
-    return f"(pmod(-({total}), 11) % 10)"
-
+def _check_digit(number: str, weights: tuple[int, ...]) -> str:
+    """Eleven minus the remainder of the weighted digit sum, where 10 and 11 become 0."""
+    terms = (
+        f"({number} DIV {10**place}L % 10) * {weight}"
+        for place, weight in enumerate(reversed(weights))
+    )
+    return f"pmod(-({' + '.join(terms)}), 11) % 10"
 
-def expected_check_digits(digits: str) -> str:
-    """The two check digits that belong to a text of 14 digits; null for other lengths."""
-    body = [f"(ascii(substr({digits}, {position}, 1)) - 48)" for position in range(1, 13)]
-    first = _check_digit(body, FIRST_CHECK_WEIGHTS)
-    second = _check_digit([*body, first], SECOND_CHECK_WEIGHTS)
-    return f"if(length({digits}) = {KEY_LENGTH}, string({first}) || string({second}), NULL)"
 
+def with_key_verdict(rows: DataFrame) -> DataFrame:
+    """Judge the column `digits`, adding `expected_dv` and `verdict`.
 
-def key_verdict(digits: str) -> str:
-    """Judge a text of digits: bad_length, repeated, valid or wrong_check."""
-    rules = {
-        f"length({digits}) != {KEY_LENGTH}": "bad_length",
-        f"{digits} = repeat(substr({digits}, 1, 1), {KEY_LENGTH})": "repeated",
-        f"substr({digits}, 13) = {expected_check_digits(digits)}": "valid",
+    The verdict is `bad_length`, `repeated` (one digit throughout), `valid` or `wrong_check`.
+    """
+    verdicts = {
+        "expected_dv IS NULL": "bad_length",
+        f"digits = repeat(substr(digits, 1, 1), {KEY_LENGTH})": "repeated",
+        "endswith(digits, expected_dv)": "valid",
     }
-    return first_match(rules, "wrong_check")
+    return rows.selectExpr(
+        "*",
+        f"if(length(digits) = {KEY_LENGTH}, try_cast(substr(digits, 1, 12) AS bigint), NULL) AS body",
+        f"body * 10 + {_check_digit('body', FIRST_CHECK_WEIGHTS)} AS extended",
+        f"concat(extended % 10, {_check_digit('extended', SECOND_CHECK_WEIGHTS)}) AS expected_dv",
+        f"{first_match(verdicts, 'wrong_check')} AS verdict",
+    ).drop("body", "extended")

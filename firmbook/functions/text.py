@@ -18,9 +18,19 @@ def matches(text: str, pattern: str) -> str:
     return f"({text} RLIKE {whole})"
 
 
+def has_content(text: str) -> str:
+    """Whether the text has anything but white space."""
+    return rf"({text} RLIKE r'\P{{IsWhite_Space}}')"
+
+
 def squeeze(text: str) -> str:
-    """Trim Unicode white space and turn each inner run of it into one space."""
-    return rf"trim(regexp_replace({text}, r'\p{{IsWhite_Space}}+', ' '))"
+    """Trim Unicode white space and turn each inner run of it into one space.
+
+    Nearly all values are printable Latin-1 with single spaces. Recognising those takes less than
+    half the time of rewriting them.
+    """
+    plain = f"{matches(text, '[ -~¡-ÿ]*+')} AND NOT contains({text}, '  ')"
+    return rf"trim(if({plain}, {text}, regexp_replace({text}, r'\p{{IsWhite_Space}}+', ' ')))"
 
 
 def squeeze_or_empty(text: str) -> str:

@@ -128,8 +128,8 @@ def partner_seats(monthly_partners: DataFrame) -> DataFrame:
         .selectExpr(
             "mes",
             "cnpj_basico",
-            f"{squeeze_or_empty('upper(cnpj_cpf_socio)')} AS documento",
-            f"{squeeze_or_empty('upper(nome_socio)')} AS nome",
+            f"upper({squeeze_or_empty('cnpj_cpf_socio')}) AS documento",
+            f"upper({squeeze_or_empty('nome_socio')}) AS nome",
         )
         .distinct()
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from firmbook.documents.assembly import LAST_SHOWN_COLUMN, assemble
 from firmbook.documents.json_text import as_json
-from firmbook.functions.keys import DOCUMENT_KEY
+from firmbook.functions.keys import DOCUMENT_KEY, HAS_DOCUMENT_KEY
 from firmbook.operators.dedupe import greatest_per_key
 from firmbook.operators.joins import KeyFilter
 from firmbook.schemas import ESTABLISHMENT_COLUMNS, columns_through
@@ -14,8 +14,8 @@ from firmbook.sources.tables import Tables
 def keyed(deliveries: DataFrame, through: str = ESTABLISHMENT_COLUMNS[-1]) -> DataFrame:
     """`mes`, `cnpj`, `recebido_em` and the raw columns up to `through`, for rows with a key."""
     columns = columns_through("estabelecimento", through)
-    rows = deliveries.selectExpr("mes", f"{DOCUMENT_KEY} AS cnpj", "recebido_em", *columns)
-    return rows.where("cnpj != ''")
+    rows = deliveries.where(HAS_DOCUMENT_KEY)
+    return rows.selectExpr("mes", f"{DOCUMENT_KEY} AS cnpj", "recebido_em", *columns)
 
 
 def settle(deliveries: DataFrame, through: str = ESTABLISHMENT_COLUMNS[-1]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.frames import exprs
-from firmbook.functions.text import squeeze
+from firmbook.functions.text import has_content, squeeze
 from firmbook.models import staging
 
 # The raw columns that make up each kind of contact.
@@ -21,7 +21,7 @@ def contacts(estabelecimento: DataFrame) -> DataFrame:
     """Each company's complete contacts by `kind`, with the number of its `establishments` there."""
 
     def joined(parts: tuple[str, ...]) -> str:
-        return " || '|' || ".join(f"nullif({squeeze(f'upper({part})')}, '')" for part in parts)
+        return " || '|' || ".join(f"if({has_content(part)}, upper({squeeze(part)}), NULL)" for part in parts)
 
     return (
         staging.accepted(estabelecimento, "estabelecimento")

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 
 from firmbook.documents.lookup import requested_keys
-from firmbook.functions.keys import key_verdict, mask_key, only_digits
+from firmbook.functions.keys import mask_key, only_digits, with_key_verdict
 from firmbook.storage.workspace import Scratch
 
 
 def normalized_keys(requests: DataFrame) -> DataFrame:
     """The digits that each request's key text holds, their masked form and their validity."""
-    return requests.selectExpr("request_id", f"{only_digits('key_text')} AS digits").selectExpr(
-        "*", f"{mask_key('digits')} AS masked", f"{key_verdict('digits')} = 'valid' AS is_valid"
+    digits = requests.selectExpr("request_id", f"{only_digits('key_text')} AS digits")
+    return with_key_verdict(digits).selectExpr(
+        "request_id", "digits", f"{mask_key('digits')} AS masked", "verdict = 'valid' AS is_valid"
     )
 
 

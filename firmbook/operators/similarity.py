@@ -8,37 +8,51 @@ Melo, 2020) discards nearly all chance meetings, and the few candidates left are
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.frames import exprs
-from firmbook.storage.workspace import Scratch
+from firmbook.storage.workspace import materialize
+
+BUCKETS = 1 << 16
+HASH_BITS = 56
 
 
 def _trigrams(text: str) -> str:
     return f"array_distinct(transform(sequence(1, length({text}) - 2), i -> substr({text}, i, 3)))"
 
 
-def _signatures(texts: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+def _rarity_order(texts: DataFrame) -> Column:
+    """The column `grams`, each hash topped with how common it is, and sorted.
+
+    Any fixed order gives the same result, so it is enough to count hashes in a bounded number of
+    buckets and to keep the magnitude of each count.
+    """
+    buckets = texts.selectExpr("explode(grams) AS gram").groupBy(F.expr(f"gram % {BUCKETS}"))
+    magnitudes = bytearray(BUCKETS)
+    for bucket, count in buckets.count().collect():
+        magnitudes[bucket] = (count * count).bit_length()
+
+    def ranked(gram: Column) -> Column:
+        magnitude = F.substring(F.lit(magnitudes), (gram % BUCKETS + 1).cast("int"), 1)
+        return F.shiftleft(F.ascii(magnitude).cast("bigint"), HASH_BITS) + gram
+
+    return F.sort_array(F.transform("grams", ranked))
+
+
+def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """Per text, a row for each pair of trigrams in its prefix."""
-    grams = texts.selectExpr("id", "block", f"explode({_trigrams('text')}) AS trigram").selectExpr(
-        "id", "block", "xxhash64(trigram) AS gram"
-    )
-    frequencies = scratch.save(grams.groupBy("gram").agg(F.expr("count(*) AS frequency")))
     spare = 1 - threshold
-    prefix_length = f"int(count(*) * {spare.numerator} DIV {spare.denominator}) + 2"
-    rarest_first = "sort_array(collect_list(struct(frequency, gram))).gram"
+    prefix_length = f"int(size(grams) * {spare.numerator} DIV {spare.denominator}) + 2"
     return (
-        grams.join(frequencies, "gram")
-        .groupBy("id", "block")
-        .agg(
-            *exprs(
-                "count(*) AS size",
-                "bit_xor(shiftleft(1L, int(gram & 63))) AS bitmap",
-                f"slice({rarest_first}, 1, {prefix_length}) AS prefix",
-            )
+        texts.withColumn("rarest_first", _rarity_order(texts))
+        .selectExpr(
+            "id",
+            "block",
+            "size(grams) AS size",
+            "aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, int(gram % 64))) AS bitmap",
+            f"slice(rarest_first, 1, {prefix_length}) AS prefix",
         )
-        .selectExpr("*", "posexplode(prefix) AS (position, first)")
+        .selectExpr("*", "posexplode_outer(prefix) AS (position, first)")
         .selectExpr("*", "explode(if(size = 1, prefix, slice(prefix, 1, position))) AS second")
         .selectExpr("xxhash64(block, first, second) AS signature", "id", "size", "bitmap")
     )
@@ -52,11 +66,14 @@ def similar_texts(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """
     if not Fraction(1, 2) < threshold <= 1:
         raise ValueError("the threshold must be above one half and at most one")
-    scratch = Scratch(rows.sparkSession, "similar-texts")
-    texts = scratch.save(
-        rows.select("block", "text").distinct().withColumn("id", F.monotonically_increasing_id())
+    hashes = f"transform({_trigrams('text')}, t -> shiftrightunsigned(xxhash64(t), {64 - HASH_BITS}))"
+    hashed = materialize(
+        rows.select("block", "text")
+        .distinct()
+        .selectExpr("*", "monotonically_increasing_id() AS id", f"{hashes} AS grams"),
+        "trigrams",
     )
-    signatures = _signatures(texts, threshold, scratch)
+    texts, signatures = hashed.drop("grams"), _signatures(hashed, threshold)
 
     # Every trigram that only one text has flips one bit, and similar texts have few such trigrams.
     unshared = (1 - threshold) / (1 + threshold)

@@ -3,8 +3,8 @@
 A row names a person by six visible digits of a masked number, if by any, and by a name whose
 spelling varies. Neither is enough alone: namesakes abound, and many persons share six digits.
 
-1. Rows with equal digits are one person if their names agree, apart from case, accents and
-   punctuation, in any word order, or with middle names shortened to initials.
+1. Rows with equal digits are one person if their names agree, apart from case, accents,
+   punctuation and trailing remarks, in any word order or with middle names cut to initials.
 2. A row without digits joins the person of that name who is the only one in its company, failing
    that in its company's city, failing that in the country among those of its age band.
 3. The remaining rows are one person per name and city, or per name and company without a city.
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.frames import exprs
+from firmbook.functions.keys import typed_key
 from firmbook.functions.text import fold
 from firmbook.operators.components import connected_components
 from firmbook.operators.dedupe import least_per_key
@@ -25,6 +26,9 @@ from firmbook.storage.workspace import Scratch
 # The middle six digits of an eleven-digit personal number, masked or whole.
 _VISIBLE_DIGITS = r"\A(?:\*+([0-9]{6})\**|[0-9]{3}([0-9]{6})[0-9]{2})\z"
 
+# A remark that follows a name after a semicolon, a backslash, a spaced dash, a quote or a bracket.
+_REMARK = r'(?s)(?<=\S)(?:\s*[;\\]|\s+\p{Pd}\s|\s+["(][^")]*[")]\s*\z).*'
+
 # Where to look for the only documented namesake, nearest first.
 _SCOPES = {
     "same_company": "cnpj_basico",
@@ -41,14 +45,17 @@ def home_cities(establishments: DataFrame) -> DataFrame:
 
 def _mentions(partners: DataFrame, establishments: DataFrame) -> DataFrame:
     """The distinct named rows of partners that are not companies, each with a `mention` number."""
+    name = fold(f"regexp_replace(nome_socio_raw, r'{_REMARK}', '')")
     number = "regexp_replace(documento_socio, '[^0-9*]+', '')"
-    digits = f"regexp_replace(regexp_substr({number}, r'{_VISIBLE_DIGITS}'), r'{_VISIBLE_DIGITS}', '$1$2')"
-    rows = partners.where("tipo_socio != 'PESSOA_JURIDICA' AND tipo_documento_socio != 'CNPJ'").select(
+    personal_number = f"regexp_substr({number}, r'{_VISIBLE_DIGITS}')"
+    digits = f"regexp_replace({personal_number}, r'{_VISIBLE_DIGITS}', '$1$2')"
+    is_company = f"tipo_socio = 'PESSOA_JURIDICA' OR {typed_key('documento_socio')} IS NOT NULL"
+    rows = partners.where(f"NOT ({is_company})").select(
         "cnpj_basico", "nome_socio_raw", "documento_socio", "faixa_etaria_codigo"
     )
     return (
         enrich(rows.distinct(), home_cities(establishments), "cnpj_basico")
-        .selectExpr("*", f"{fold('nome_socio_raw')} AS name", f"{digits} AS digits")
+        .selectExpr("*", f"{name} AS name", f"{digits} AS digits")
         .withColumn("mention", F.monotonically_increasing_id())
         .where("name != ''")
     )

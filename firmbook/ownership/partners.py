@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmbook.frames import exprs
 from firmbook.functions.cases import first_match
-from firmbook.functions.text import squeeze
+from firmbook.functions.text import has_content, squeeze
 from firmbook.operators.joins import enrich
 from firmbook.quality.profile import SKETCH_BITS
 
@@ -18,12 +18,13 @@ PARTNER = ("documento", "nome")
 
 def seats(partners: DataFrame) -> DataFrame:
     """The staged partner rows that name a partner: `documento`, `nome`, company and entry date."""
-    return partners.selectExpr(
+    named = partners.where(f"{has_content('documento_socio')} AND {has_content('nome_socio_raw')}")
+    return named.selectExpr(
         f"{squeeze('documento_socio')} AS documento",
-        f"{squeeze('nome_socio_clean')} AS nome",
+        f"upper({squeeze('nome_socio_raw')}) AS nome",
         "cnpj_basico",
         "data_entrada_sociedade",
-    ).where("documento != '' AND nome != ''")
+    )
 
 
 def capitals(companies: DataFrame) -> DataFrame:

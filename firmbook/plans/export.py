@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from firmbook.documents.assembly import documents
 from firmbook.documents.json_text import as_json
-from firmbook.frames import union_all
+from firmbook.frames import empty_frame, union_all
 from firmbook.functions.keys import prefix_of
 from firmbook.models.reports import ranked_prospects
 from firmbook.sources.tables import Tables
-from firmbook.storage.versions import VersionedFolder, parquet_writer
+from firmbook.storage.versions import Version, VersionedFolder, parquet_writer
 
 logger = logging.getLogger(__name__)
 
@@ -60,8 +60,7 @@ class JsonExport:
         for version in self.versions.newest_first():
             if version.label in rebuilt:
                 continue
-            lines = self.spark.read.schema("value string, cnpj_prefix string").text(version.path)
-            parts.append(lines.where(~F.col("cnpj_prefix").isin(rebuilt)))
+            parts.append(self._lines_of(version).where(~F.col("cnpj_prefix").isin(rebuilt)))
             if not version.label:
                 break
             rebuilt.append(version.label)
@@ -71,6 +70,12 @@ class JsonExport:
             "get_json_object(value, '$.cnpj') AS cnpj", "cnpj_prefix", "value AS json"
         )
 
+    def _lines_of(self, version: Version) -> DataFrame:
+        schema = "value string, cnpj_prefix string"
+        if any("=" in name for name in Folder(self.spark, version.path).names()):
+            return self.spark.read.schema(schema).text(version.path)
+        return empty_frame(self.spark, schema)
+
 
 def export_answers(answers: DataFrame, output_dir: str) -> DataFrame:
     """Store the result of a lookup by key, the documents apart from the keys not found."""

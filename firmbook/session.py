@@ -8,6 +8,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution split and merge the partitions of cached plans too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method; wide projections are faster in separate ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # List the hundred or so prefix folders of a stored table directly, not with a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }

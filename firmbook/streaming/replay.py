@@ -9,7 +9,10 @@ from firmbook.storage.files import Folder
 from firmbook.storage.versions import VersionedFolder, parquet_writer
 
 BATCHES = 3
-ROWS_PER_FILE = 100_000
+
+# A batch is cut into a file per core, as far as these sizes allow.
+MIN_ROWS_PER_FILE = 5_000
+MAX_ROWS_PER_FILE = 1_000_000
 
 
 def replay(log: DataFrame, arrival: str, inbox_dir: str, batches: int = BATCHES) -> DataFrame:
@@ -20,7 +23,8 @@ def replay(log: DataFrame, arrival: str, inbox_dir: str, batches: int = BATCHES)
     spark = log.sparkSession
     inbox = VersionedFolder(spark, inbox_dir)
     if inbox.latest() is None:
-        files = batches * max(1, math.ceil(log.count() / batches / ROWS_PER_FILE))
+        rows, cores = log.count() // batches, spark.sparkContext.defaultParallelism
+        files = batches * max(1, min(cores, rows // MIN_ROWS_PER_FILE), rows // MAX_ROWS_PER_FILE)
         # The hash spreads rows that arrived at the same moment over several files.
         ordered = log.repartitionByRange(files, arrival, F.xxhash64(*log.columns))
         inbox.commit(parquet_writer(ordered))

@@ -8,7 +8,18 @@ import duckdb
 
 from firmbook.duckdb_sql import statement
 from firmbook.frames import local_frame
-from firmbook.schemas import raw_schema
+from firmbook.schemas import COLUMNS, FILE_MARKS, raw_schema
+
+# Keeps small data spread over several tasks, as large data would be.
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+# Makes Spark treat small tables like large ones: no broadcasts, and skew handling from a few KB.
+SPLIT_SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 def frame(spark, schema, *rows):
@@ -86,3 +97,38 @@ def assert_same_table(actual, expected):
 def assert_matches_sql(result, name, data_dir):
     """A frame holds what the DuckDB statement of this name gives."""
     assert_same_table(result.toArrow(), duckdb_table(data_dir, statement(name)))
+
+
+def evaluate(spark, expression, values):
+    """An expression over the text column `x`, for each of the values."""
+    rows = frame(spark, "x string", *((value,) for value in values))
+    return [row[0] for row in rows.selectExpr(expression).collect()]
+
+
+def site(key, **columns):
+    """A raw establishment row for a 14-character key; by default an active headquarters."""
+    parts = {"cnpj_basico": key[:8], "cnpj_ordem": key[8:12], "cnpj_dv": key[12:]}
+    return parts | {"identificador_matriz_filial": "1", "situacao_cadastral": "02"} | columns
+
+
+def record(table, row):
+    """A dict as one record of a table's files, with every field quoted."""
+    fields = ((row.get(column) or "").replace('"', '""') for column in COLUMNS[table])
+    return ";".join(f'"{field}"' for field in fields)
+
+
+def write_file(path, *lines):
+    """A CP1252 file of these records."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode("cp1252"))
+
+
+def write_drop(folder, **tables):
+    """One file per table, from lists of dicts."""
+    for table, rows in tables.items():
+        write_file(folder / f"K1.{FILE_MARKS[table]}", *(record(table, row) for row in rows))
+
+
+def files_under(folder):
+    """Every file below a folder with its modification time, to show that nothing was rewritten."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}

@@ -27,13 +27,14 @@ def summary_cards(tables: Tables) -> DataFrame:
 
     street = join_filled(", ", "logradouro", "numero", "complemento")
     phone = join_filled(" ", "phone.ddd", "phone.numero")
+    phones = f"transform(telefones, phone -> nullif({phone}, ''))"
     names = f"transform(qsa.nome_socio, name -> if(name = '', '{UNNAMED_PARTNER}', name))"
     texts = {
         "cnpj": "cnpj",
         "razao_social": "razao_social",
         "situacao_cadastral": "situacao_cadastral",
         "endereco": join_filled(SEPARATOR, street, join_filled(" / ", "municipio", "uf"), "cep"),
-        "telefones": f"array_join(transform(telefones, phone -> nullif({phone}, '')), '{SEPARATOR}')",
+        "telefones": f"array_join({phones}, '{SEPARATOR}')",
         "cnaes_secundarios": "array_join(cnaes_secundarios, ', ')",
     }
     return enrich(abridged, counts, "cnpj_basico").selectExpr(

@@ -33,6 +33,12 @@ def parsed(json: str) -> str:
     return f"from_json({json}, '{JSON_SCHEMA}')"
 
 
+def key_of(json: str) -> str:
+    """The key of a text from `as_json`, read from its first member alone."""
+    first_member = f"""substring_index({json}, ',"{DOCUMENT_FIELDS[1]}":', 1) || '}}'"""
+    return f"get_json_object({first_member}, '$.cnpj')"
+
+
 def fingerprint(json: str) -> str:
     """A 64-bit hash in hexadecimal. It is compared only within one key, for which it is ample."""
     return f"format_string('%016x', xxhash64({json}))"

@@ -39,7 +39,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> Da
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows, which the optimizer removes from the plans that use it."""
-    return spark.sql(f"SELECT CAST(NULL AS struct<{schema}>) AS nothing LIMIT 0").select("nothing.*")
+    return spark.sql(f"SELECT CAST(NULL AS struct<{schema}>) AS row LIMIT 0").select("row.*")
 
 
 def run_concurrently(

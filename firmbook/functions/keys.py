@@ -76,7 +76,7 @@ def with_key_verdict(rows: DataFrame) -> DataFrame:
     }
     return rows.selectExpr(
         "*",
-        f"if(length(digits) = {KEY_LENGTH}, try_cast(substr(digits, 1, 12) AS bigint), NULL) AS body",
+        f"if(length(digits) = {KEY_LENGTH}, try_cast(left(digits, 12) AS bigint), NULL) AS body",
         f"body * 10 + {_check_digit('body', FIRST_CHECK_WEIGHTS)} AS extended",
         f"concat(extended % 10, {_check_digit('extended', SECOND_CHECK_WEIGHTS)}) AS expected_dv",
         f"{first_match(verdicts, 'wrong_check')} AS verdict",

@@ -33,3 +33,8 @@ def rounded(number: str, places: int = 2) -> str:
 def exact_mean(amounts: str) -> str:
     """Aggregate: the mean of decimals to twelve places. `avg` keeps six, too few to round again."""
     return f"try_divide(sum({amounts}), count({amounts}))"
+
+
+def distinct_sketch(values: str) -> str:
+    """Aggregate: a HyperLogLog sketch whose 2 ** 14 registers give a standard error under 1%."""
+    return f"hll_sketch_agg({values}, 14)"

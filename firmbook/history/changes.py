@@ -9,13 +9,16 @@ from firmbook.documents.json_text import fingerprint
 from firmbook.frames import exprs, union_all
 from firmbook.functions.cases import first_match, literal
 from firmbook.functions.keys import is_company_key
+from firmbook.functions.numbers import integer_code
 from firmbook.functions.text import squeeze_or_empty
-from firmbook.history.snapshots import settle
+from firmbook.history import snapshots
 from firmbook.models.companies import segment_of
 from firmbook.models.staging import status_class
 from firmbook.operators.periods import distinct_months, drop_number, month_at, month_over_month
 from firmbook.schemas import ESTABLISHMENT_COLUMNS
 
+CHANGE_CLASSES = ("new", "changed", "same", "gone")
+
 # The columns whose versions are kept, in table order.
 TRACKED_COLUMNS = ("situacao_cadastral", "cnae_principal", "codigo_municipio", "correio_eletronico")
 
@@ -41,13 +44,21 @@ def classify(documents: DataFrame, latest: str | None) -> DataFrame:
     return hashes.groupBy("cnpj").agg(F.expr(f"{change} AS change"))
 
 
+def change_summary(documents: DataFrame, months: Sequence[str]) -> DataFrame:
+    """For each month but the first, the number of keys in each class of change."""
+    change = change_class("before", "after")
+    counts = (f"count_if({change} = '{kind}') AS {kind}_keys" for kind in CHANGE_CLASSES)
+    pairs = month_over_month(documents, ["cnpj"], "xxhash64(json)", months)
+    return pairs.groupBy("mes").agg(*exprs(*counts))
+
+
 def versions(deliveries: DataFrame) -> DataFrame:
     """A type-2 history of the tracked columns; absence from a drop ends a version too."""
-    months = distinct_months(deliveries)
+    months = snapshots.months(deliveries)
     history = "OVER (PARTITION BY cnpj ORDER BY drop_no)"
     continues = f"lag(drop_no) {history} = drop_no - 1 AND lag(tracked) {history} = tracked"
     return (
-        settle(deliveries, TRACKED_COLUMNS[-1])
+        snapshots.settle(deliveries, TRACKED_COLUMNS[-1])
         .selectExpr(
             "cnpj",
             f"{drop_number(months)} AS drop_no",
@@ -69,11 +80,11 @@ def versions(deliveries: DataFrame) -> DataFrame:
 
 def status_transitions(deliveries: DataFrame) -> DataFrame:
     """The matrix of status moves into each month, where AUSENTE stands for not being listed."""
-    statuses = settle(deliveries, "situacao_cadastral")
+    statuses = snapshots.settle(deliveries, "situacao_cadastral")
     status = status_class("situacao_cadastral")
     of_same_origin = "sum(establishments) OVER (PARTITION BY mes, from_status)"
     return (
-        month_over_month(statuses, ["cnpj"], status, distinct_months(deliveries))
+        month_over_month(statuses, ["cnpj"], status, snapshots.months(deliveries))
         .selectExpr(
             "mes",
             "coalesce(before, 'AUSENTE') AS from_status",
@@ -85,10 +96,23 @@ def status_transitions(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def relocations(deliveries: DataFrame) -> DataFrame:
+    """Establishments that changed municipality between two drops, by month, origin and target."""
+    places = snapshots.settle(deliveries, "codigo_municipio")
+    city = integer_code("codigo_municipio")
+    return (
+        month_over_month(places, ["cnpj"], city, snapshots.months(deliveries))
+        .where("before != after")
+        .groupBy(*exprs("mes", "before AS from_municipio", "after AS to_municipio"))
+        .agg(F.expr("count(*) AS establishments"))
+    )
+
+
 def field_changes(deliveries: DataFrame) -> DataFrame:
     """Per month and raw column, how many keys changed in substance and how many only in spacing."""
     row = f"array({', '.join(ESTABLISHMENT_COLUMNS)})"
-    pairs = month_over_month(settle(deliveries), ["cnpj"], row, distinct_months(deliveries))
+    months = snapshots.months(deliveries)
+    pairs = month_over_month(snapshots.settle(deliveries), ["cnpj"], row, months)
 
     # Most rows do not change at all. They are counted together before columns are looked at.
     distinct_pairs = (

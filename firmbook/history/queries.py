@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from firmbook.frames import empty_frame
 from firmbook.history import changes, snapshots
 from firmbook.models.catalog import Models
-from firmbook.operators.periods import distinct_months
 from firmbook.sources import delivery_log
 from firmbook.sources.tables import Tables
 from firmbook.storage.workspace import Scratch, materialize
@@ -36,16 +35,24 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the latest drop did to each document. The count of each class goes to the log."""
     tables = Tables.from_parquet(spark, data_dir)
     deliveries = tables["estabelecimento_mensal"]
-    last_two = distinct_months(deliveries)[-2:]
+    last_two = snapshots.months(deliveries)[-2:]
     documents = snapshots.monthly_documents(deliveries.where(F.col("mes").isin(last_two)), tables)
     classified, counts = Scratch(spark, "changes").save_measured(
         changes.classify(documents, max(last_two, default=None)),
-        *(f"count_if(change = '{kind}') AS {kind}" for kind in ("new", "changed", "same", "gone")),
+        *(f"count_if(change = '{kind}') AS {kind}" for kind in changes.CHANGE_CLASSES),
     )
     logger.info("documents by change: %s", counts)
     return classified
 
 
+def monthly_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents each drop adds, alters, keeps and loses: the size of its publication."""
+    tables = Tables.from_parquet(spark, data_dir)
+    deliveries = tables["estabelecimento_mensal"]
+    documents = snapshots.monthly_documents(deliveries, tables)
+    return changes.change_summary(documents, snapshots.months(deliveries))
+
+
 def establishment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each establishment had a given status, activity, city and e-mail."""
     return changes.versions(_deliveries(spark, data_dir))
@@ -56,6 +63,11 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.status_transitions(_deliveries(spark, data_dir))
 
 
+def relocation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Between which cities establishments move, and with them sales territories."""
+    return changes.relocations(_deliveries(spark, data_dir))
+
+
 def field_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns change from month to month, and how often only their spacing does."""
     return changes.field_changes(_deliveries(spark, data_dir))

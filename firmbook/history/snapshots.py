@@ -7,6 +7,7 @@ from firmbook.documents.json_text import as_json
 from firmbook.functions.keys import DOCUMENT_KEY, HAS_DOCUMENT_KEY
 from firmbook.operators.dedupe import greatest_per_key
 from firmbook.operators.joins import KeyFilter
+from firmbook.operators.periods import distinct_months
 from firmbook.schemas import ESTABLISHMENT_COLUMNS, columns_through
 from firmbook.sources.tables import Tables
 
@@ -18,6 +19,11 @@ def keyed(deliveries: DataFrame, through: str = ESTABLISHMENT_COLUMNS[-1]) -> Da
     return rows.selectExpr("mes", f"{DOCUMENT_KEY} AS cnpj", "recebido_em", *columns)
 
 
+def months(deliveries: DataFrame) -> list[str]:
+    """The months that have a row with a key, ascending."""
+    return distinct_months(deliveries.where(HAS_DOCUMENT_KEY))
+
+
 def settle(deliveries: DataFrame, through: str = ESTABLISHMENT_COLUMNS[-1]) -> DataFrame:
     """Of each key's rows for a month, the one that arrived last; on ties, the greatest."""
     return greatest_per_key(keyed(deliveries, through), ["mes", "cnpj"], by=["recebido_em"])

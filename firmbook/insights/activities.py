@@ -9,19 +9,17 @@ from firmbook.storage.workspace import Scratch
 
 def _practised(establishments: DataFrame, activities: DataFrame) -> DataFrame:
     """A row for each known code that an active establishment row lists; repeats stay."""
-    listed = "concat(array(cnae_principal_codigo), coalesce(split(cnaes_secundarios, ','), array()))"
+    listed = "array(cnae_principal_codigo) || coalesce(split(cnaes_secundarios, ','), array())"
     return (
         establishments.where("situacao_cadastral_desc = 'ATIVA'")
         .selectExpr("cnpj_basico", "cnpj_completo", f"posexplode({listed}) AS (position, code)")
-        .selectExpr(
-            "cnpj_basico", "cnpj_completo", "trim(code) AS cnae_codigo", "position = 0 AS is_primary"
-        )
+        .selectExpr("*", "trim(code) AS cnae_codigo", "position = 0 AS is_primary")
         .join(activities, "cnae_codigo", "left_semi")
     )
 
 
 def reach(establishments: DataFrame, activities: DataFrame) -> DataFrame:
-    """Per activity, the establishments with it as primary or only secondary, and their companies."""
+    """Per activity, establishments with it as primary or only secondary, and their companies."""
     counts = (
         _practised(establishments, activities)
         .groupBy("cnae_codigo", "cnpj_basico", "cnpj_completo")

@@ -13,6 +13,7 @@ CONTACT_PARTS = {
     "phone": ("ddd1", "telefone1"),
     "address": ("cep", "logradouro", "numero"),
 }
+_KINDS_AND_COLUMNS = ", ".join(f"'{kind}', {kind}" for kind in CONTACT_PARTS)
 
 MIN_SHARING_COMPANIES = 5
 
@@ -20,21 +21,14 @@ MIN_SHARING_COMPANIES = 5
 def contacts(estabelecimento: DataFrame) -> DataFrame:
     """Each company's complete contacts by `kind`, with the number of its `establishments` there."""
 
-    def joined(parts: tuple[str, ...]) -> str:
-        return " || '|' || ".join(f"if({has_content(part)}, upper({squeeze(part)}), NULL)" for part in parts)
+    def contact(kind: str) -> str:
+        parts = (f"if({has_content(p)}, upper({squeeze(p)}), NULL)" for p in CONTACT_PARTS[kind])
+        return " || '|' || ".join(parts) + f" AS {kind}"
 
     return (
         staging.accepted(estabelecimento, "estabelecimento")
-        .selectExpr(
-            "cnpj_basico",
-            "cnpj_ordem || cnpj_dv AS site",
-            *(f"{joined(parts)} AS {kind}" for kind, parts in CONTACT_PARTS.items()),
-        )
-        .selectExpr(
-            "cnpj_basico",
-            "site",
-            f"stack(3, {', '.join(f'{kind!r}, {kind}' for kind in CONTACT_PARTS)}) AS (kind, contact)",
-        )
+        .selectExpr("cnpj_basico", "cnpj_ordem || cnpj_dv AS site", *map(contact, CONTACT_PARTS))
+        .selectExpr("cnpj_basico", "site", f"explode(map({_KINDS_AND_COLUMNS})) AS (kind, contact)")
         .where("contact IS NOT NULL")
         .groupBy("kind", "contact", "cnpj_basico")
         .agg(F.expr("count(DISTINCT site) AS establishments"))

@@ -1,9 +1,20 @@
-"""What people ask the lookup service for."""
+"""What people ask the lookup service for, and how it serves them."""
+
+import string
 
 from pyspark.sql import DataFrame
 
 from firmbook.documents.lookup import requested_keys
-from firmbook.functions.keys import mask_key, only_digits, with_key_verdict
+from firmbook.functions.cases import literals
+from firmbook.functions.dates import time_slot
+from firmbook.functions.keys import (
+    DOCUMENT_KEY,
+    KEY_LENGTH,
+    mask_key,
+    only_digits,
+    with_key_verdict,
+)
+from firmbook.operators.quantiles import percentiles
 from firmbook.storage.workspace import Scratch
 
 
@@ -22,3 +33,32 @@ def frequent_keys(requests: DataFrame, one_in: int = 500) -> DataFrame:
     )
     frequent = counts.where(f"requests * {one_in} >= {measured['total']}")
     return frequent.withColumnRenamed("requests", "requests_estimate")
+
+
+def suggested_corrections(requests: DataFrame, estabelecimento: DataFrame) -> DataFrame:
+    """For 14-digit requests with wrong check digits, the registered keys one slip of typing away.
+
+    A slip is a wrong digit or two neighbours swapped. The check digits rule out about 99 in 100 of
+    those variants within the task, so only one or two per key are joined with the registry.
+    """
+    mistyped = with_key_verdict(requested_keys(requests).withColumnRenamed("cnpj", "digits"))
+    swapped = "reverse(substr(typed, position, 2))"
+    variants = (
+        mistyped.where("verdict = 'wrong_check'")
+        .selectExpr("digits AS typed", "requests")
+        .selectExpr("*", f"explode(sequence(1, {KEY_LENGTH})) AS position")
+        .selectExpr("*", f"explode(array({literals(string.digits)}, {swapped})) AS meant")
+        .selectExpr("typed", "requests", "overlay(typed, meant, position) AS digits")
+    )
+    possible = with_key_verdict(variants).where("verdict = 'valid'")
+    registered = estabelecimento.selectExpr(f"{DOCUMENT_KEY} AS cnpj").distinct()
+    suggestions = possible.selectExpr("typed", "digits AS cnpj", "requests")
+    return suggestions.join(registered, "cnpj").select(suggestions.columns)
+
+
+def latency(requests: DataFrame) -> DataFrame:
+    """Exact percentiles of the response time per UTC day, for cache hits, misses and unknown."""
+    day = f"date_from_unix_date({time_slot('requested_at', 24 * 60 * 60)})"
+    timed = requests.selectExpr("request_id", f"{day} AS day", "cache_hit", "response_ms")
+    points = percentiles(timed.distinct(), ["day", "cache_hit"], "response_ms", (50, 95, 99))
+    return points.withColumnRenamed("size", "requests")

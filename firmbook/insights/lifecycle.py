@@ -112,7 +112,8 @@ def cohort_survival(
         .selectExpr("*", f"explode(array({literals(SURVIVAL_HORIZONS)})) AS horizon_years")
         .selectExpr("*", "add_months(data_inicio_atividade, 12 * horizon_years) AS anniversary")
         .where(f"anniversary < {literal(settings.as_of)}")
-        .groupBy(*exprs("year(data_inicio_atividade) AS cohort", "setor_economico", "horizon_years"))
+        .withColumn("cohort", F.year("data_inicio_atividade"))
+        .groupBy("cohort", "setor_economico", "horizon_years")
         .agg(*exprs("count(*) AS observed", f"count(*) - count_if({closed}) AS survived"))
         .selectExpr("*", "survived / observed AS survival_rate")
     )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.functions.text import squeeze
+from firmbook.models.intermediate import home_cities
 from firmbook.operators.similarity import similar_texts
-from firmbook.ownership.identities import home_cities
 from firmbook.storage.workspace import materialize
 
 MIN_SIMILARITY = Fraction(4, 5)

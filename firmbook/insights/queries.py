@@ -67,3 +67,14 @@ def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys in such demand that their documents should stay cached."""
     return demand.frequent_keys(Tables.from_parquet(spark, data_dir)["key_lookups"])
+
+
+def suggest_key_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which registered key was probably meant by each mistyped one."""
+    tables = Tables.from_parquet(spark, data_dir)
+    return demand.suggested_corrections(tables["key_lookups"], tables["estabelecimento"])
+
+
+def lookup_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily median and tail of response times with and without the cache."""
+    return demand.latency(Tables.from_parquet(spark, data_dir)["key_lookups"])

@@ -73,7 +73,8 @@ def held_out_probabilities(
         probability = vector_to_array("probability")[1]
     else:
         scored, probability = examples, F.lit((seen["positives"] + 1) / (seen["examples"] + 2))
-    return scored.where("held_out").select("cnpj_basico", "outcome", probability.alias("probability"))
+    held_out = scored.where("held_out")
+    return held_out.select("cnpj_basico", "outcome", probability.alias("probability"))
 
 
 def closure_risk(models: Models) -> DataFrame:

@@ -26,12 +26,14 @@ def standardized_features(dimension: DataFrame) -> DataFrame:
         .groupBy("cnpj_basico")
         .agg(*exprs(*(f"{feature} AS {name}" for name, feature in FEATURES.items()))),
         *(f"avg({name}) AS {name}_mean" for name in FEATURES),
-        *(f"if(min({name}) < max({name}), stddev_pop({name}), 0) AS {name}_spread" for name in FEATURES),
+        *(f"stddev_pop({name}) AS {name}_spread" for name in FEATURES),
+        *(f"min({name}) < max({name}) AS {name}_varies" for name in FEATURES),
     )
 
     def standardized(name: str) -> Column:
-        spread = moments[f"{name}_spread"]
-        return (F.col(name) - moments[f"{name}_mean"]) / spread if spread else F.lit(0.0)
+        if not moments[f"{name}_varies"]:
+            return F.lit(0.0)
+        return (F.col(name) - moments[f"{name}_mean"]) / moments[f"{name}_spread"]
 
     return points.withColumns({name: standardized(name) for name in FEATURES})
 

@@ -20,7 +20,8 @@ def branch_growth_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def openings_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's openings in the last full year, as forecast from the years before."""
     models = Models.from_parquet(spark, data_dir)
-    return forecast.openings_forecast(models["stage_establishments"], models.settings.as_of.year - 1)
+    last_year = models.settings.as_of.year - 1
+    return forecast.openings_forecast(models["stage_establishments"], last_year)
 
 
 def sector_from_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.functions.cases import literals
+from firmbook.functions.cases import literal, literals
 from firmbook.functions.text import fold
 from firmbook.learning.population import unambiguous_companies
 from firmbook.models.catalog import Models
@@ -55,12 +55,14 @@ def sector_from_name(models: Models) -> DataFrame:
     vocabulary = _telling_words(training, sector_sizes) if len(sector_sizes) > 1 else []
     if not vocabulary:
         commonest = max(sector_sizes, key=sector_sizes.get, default="NAO_CLASSIFICADO")
-        return unseen.selectExpr("cnpj_basico", "setor_economico", f"'{commonest}' AS predicted_sector")
+        return _answer(unseen, literal(commonest))
 
     sectors = f"array({literals(sector_sizes)})"
+    label = f"array_position({sectors}, setor_economico) - 1 AS label"
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    labelled = training.selectExpr("words", f"array_position({sectors}, setor_economico) - 1 AS label")
-    model = NaiveBayes(smoothing=0.3).fit(vectorizer.transform(labelled))
-    return model.transform(vectorizer.transform(unseen)).selectExpr(
-        "cnpj_basico", "setor_economico", f"{sectors}[int(prediction)] AS predicted_sector"
-    )
+    model = NaiveBayes(smoothing=0.3).fit(vectorizer.transform(training.selectExpr("words", label)))
+    return _answer(model.transform(vectorizer.transform(unseen)), f"{sectors}[int(prediction)]")
+
+
+def _answer(companies: DataFrame, sector: str) -> DataFrame:
+    return companies.selectExpr("cnpj_basico", "setor_economico", f"{sector} AS predicted_sector")

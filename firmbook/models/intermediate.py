@@ -1,4 +1,4 @@
-"""The two joined views on which all marts stand."""
+"""The joined views on which all marts stand, and other facts with a row per company."""
 
 from pyspark.sql import DataFrame
 
@@ -70,9 +70,8 @@ def company_overview(
 
 def ownership_structure(partners: DataFrame) -> DataFrame:
     """Each company's partners counted by type and age, and the complexity of its ownership."""
-    types_present = " + ".join(
-        f"int(count_if(tipo_socio = '{kind}') > 0)" for kind in (*PARTNER_CLASSES.values(), "OUTROS")
-    )
+    types = (*PARTNER_CLASSES.values(), "OUTROS")
+    types_present = " + ".join(f"int(count_if(tipo_socio = '{kind}') > 0)" for kind in types)
     complexity = tier("count(*)", {6: "COMPLEXA", 2: "MEDIA"}, "SIMPLES")
     return partners.groupBy("cnpj_basico").agg(
         *exprs(
@@ -91,3 +90,14 @@ def ownership_structure(partners: DataFrame) -> DataFrame:
             f"{complexity} AS complexidade_societaria",
         )
     )
+
+
+def capitals(companies: DataFrame) -> DataFrame:
+    """One `capital` per company key: the greatest of its staged rows."""
+    return companies.groupBy("cnpj_basico").agg(*exprs("max(capital_social_valor) AS capital"))
+
+
+def home_cities(establishments: DataFrame) -> DataFrame:
+    """One `city` per company key: the least municipality code of its staged headquarters rows."""
+    headquarters = establishments.where("tipo_estabelecimento = 'MATRIZ'")
+    return headquarters.groupBy("cnpj_basico").agg(*exprs("min(codigo_municipio) AS city"))

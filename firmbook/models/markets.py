@@ -48,12 +48,15 @@ def _concentration(over: str = "") -> str:
     return f"round(10000 * {squares} / pow(sum(total_empresas) {over}, 2), 2)"
 
 
+def _city_market_sizes(overview: DataFrame) -> DataFrame:
+    active = overview.where("is_empresa_ativa")
+    return active.groupBy(*CITY_MARKET).agg(*exprs("count(*) AS total_empresas"))
+
+
 def market_concentration(overview: DataFrame) -> DataFrame:
-    """Per city, how strongly its active companies crowd into few sectors, and its national share."""
+    """Per city, how strongly active companies crowd into few sectors, and its national share."""
     return (
-        overview.where("is_empresa_ativa")
-        .groupBy(*CITY_MARKET)
-        .agg(*exprs("count(*) AS total_empresas"))
+        _city_market_sizes(overview)
         .groupBy(*CITY)
         .agg(
             *exprs(
@@ -68,37 +71,74 @@ def market_concentration(overview: DataFrame) -> DataFrame:
     )
 
 
+def sector_specialization(overview: DataFrame) -> DataFrame:
+    """Each city market against the size it would have with the national mix of sectors.
+
+    A location quotient above 1 marks a local cluster; below 1, a market that may be underserved.
+    """
+    city, sector, country = (
+        f"double(sum(total_empresas) OVER ({scope}))"
+        for scope in (f"PARTITION BY {', '.join(CITY)}", "PARTITION BY setor_economico", "")
+    )
+    return (
+        _city_market_sizes(overview)
+        .selectExpr("*", f"{city} * {sector} / {country} AS empresas_esperadas")
+        .selectExpr("*", "total_empresas / empresas_esperadas AS quociente_locacional")
+    )
+
+
 def market_distribution(overview: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """A profile of the active companies of each sizeable sector in each city."""
-    active = overview.where("is_empresa_ativa")
-    profiles = active.groupBy(*CITY_MARKET).agg(
+    """A profile of the active companies of each sizeable sector in each city.
+
+    Companies are first counted by all that the profile tells apart. The totals and the medians
+    both read that one shuffle, so the overview's joins run once.
+    """
+    traits = exprs(
+        "capital_social_valor",
+        "is_capital_significativo",
+        "porte_empresa_desc",
+        "is_tech_sector",
+        "anos_funcionamento",
+        "regime_tributario_atual",
+        "email_clean != '' AS has_email",
+        "telefone1_formatado != '' AS has_phone",
+    )
+    kinds = overview.where("is_empresa_ativa").groupBy(*CITY_MARKET, *traits).count()
+
+    def companies(condition: str, name: str) -> str:
+        return f"sum(if({condition}, count, 0)) AS {name}"
+
+    def mean(column: str) -> str:
+        return ratio(f"sum({column} * count)", f"sum(if({column} IS NULL, 0, count))")
+
+    profiles = kinds.groupBy(*CITY_MARKET).agg(
         *exprs(
-            "count(*) AS total_empresas",
-            "count(*) AS empresas_ativas",
-            "count_if(porte_empresa_desc = 'MICRO_EMPRESA') AS micro_empresas",
-            "count_if(porte_empresa_desc = 'PEQUENA_EMPRESA') AS pequenas_empresas",
-            "count_if(porte_empresa_desc = 'DEMAIS_EMPRESAS') AS demais_empresas",
-            "count_if(is_tech_sector) AS empresas_tech",
-            f"{percent('count_if(is_tech_sector)', 'count(*)')} AS percentual_tech",
-            "count_if(is_capital_significativo) AS empresas_capital_alto",
-            "sum(capital_social_valor) AS capital_social_total",
-            f"double({exact_mean('capital_social_valor')}) AS capital_social_medio",
-            "avg(anos_funcionamento) AS media_anos_funcionamento",
-            "count_if(anos_funcionamento >= 5) AS empresas_consolidadas",
-            "count_if(regime_tributario_atual = 'SIMPLES_ATIVO') AS empresas_simples",
-            "count_if(regime_tributario_atual = 'MEI_ATIVO') AS empresas_mei",
-            "count_if(regime_tributario_atual = 'REGIME_NORMAL') AS empresas_regime_normal",
-            "count_if(email_clean != '') AS empresas_com_email",
-            "count_if(telefone1_formatado != '') AS empresas_com_telefone",
+            "sum(count) AS total_empresas",
+            "sum(count) AS empresas_ativas",
+            companies("porte_empresa_desc = 'MICRO_EMPRESA'", "micro_empresas"),
+            companies("porte_empresa_desc = 'PEQUENA_EMPRESA'", "pequenas_empresas"),
+            companies("porte_empresa_desc = 'DEMAIS_EMPRESAS'", "demais_empresas"),
+            companies("is_tech_sector", "empresas_tech"),
+            f"{percent('empresas_tech', 'total_empresas')} AS percentual_tech",
+            companies("is_capital_significativo", "empresas_capital_alto"),
+            "CAST(sum(capital_social_valor * count) AS decimal(28,2)) AS capital_social_total",
+            f"{mean('capital_social_valor')} AS capital_social_medio",
+            f"{mean('anos_funcionamento')} AS media_anos_funcionamento",
+            companies("anos_funcionamento >= 5", "empresas_consolidadas"),
+            companies("regime_tributario_atual = 'SIMPLES_ATIVO'", "empresas_simples"),
+            companies("regime_tributario_atual = 'MEI_ATIVO'", "empresas_mei"),
+            companies("regime_tributario_atual = 'REGIME_NORMAL'", "empresas_regime_normal"),
+            companies("has_email", "empresas_com_email"),
+            companies("has_phone", "empresas_com_telefone"),
         )
     )
     over_city = f"OVER (PARTITION BY {', '.join(CITY)})"
     sizeable = profiles.selectExpr(
         "*", f"{_concentration(over_city)} AS indice_concentracao"
     ).where(f"total_empresas >= {settings.min_market_size}")
-    median = medians(active, CITY_MARKET, "capital_social_valor", "capital_social_mediano")
-    columns = sizeable.columns
-    columns.insert(columns.index("capital_social_medio") + 1, "capital_social_mediano")
+    median = medians(kinds, CITY_MARKET, "capital_social_valor", weight="count")
+    columns = list(sizeable.columns)
+    columns.insert(columns.index("capital_social_medio") + 1, "median AS capital_social_mediano")
     return join_null_safe(sizeable, median, CITY_MARKET, "left").selectExpr(*columns)
 
 

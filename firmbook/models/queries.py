@@ -66,6 +66,11 @@ def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.market_concentration(company_overview(spark, data_dir))
 
 
+def sector_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which sectors each city has more or fewer companies than its size would suggest."""
+    return markets.sector_specialization(company_overview(spark, data_dir))
+
+
 def market_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures by which the sectors of the states are compared."""
     return markets.market_indicators(company_overview(spark, data_dir))
@@ -96,6 +101,11 @@ def top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_prospects(company_segmentation(spark, data_dir))
 
 
+def high_potential_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company of the top sales segment, with or without an e-mail address."""
+    return reports.high_potential_prospects(company_segmentation(spark, data_dir))
+
+
 def top_prospects_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten companies that each city's sales team should call first."""
     return reports.top_prospects_per_city(company_segmentation(spark, data_dir))

@@ -35,6 +35,14 @@ def top_prospects(segmentation: DataFrame, limit: int = 100) -> DataFrame:
     return prospects.orderBy(*_priority_order(prospects)).limit(limit)
 
 
+def high_potential_prospects(segmentation: DataFrame) -> DataFrame:
+    """The whole top segment, highest score first."""
+    prospects = segmentation.where("segmento = 'ALTO_POTENCIAL'").selectExpr(
+        "cnpj_completo", "razao_social_clean", "score", "acao_recomendada", "setor_economico", "uf"
+    )
+    return prospects.orderBy(F.desc("score"), "cnpj_completo")
+
+
 def ranked_prospects(segmentation: DataFrame) -> DataFrame:
     """The whole segmentation numbered in order of sales priority."""
     prospects = segmentation.selectExpr(

@@ -47,6 +47,17 @@ def _named(labels: DataFrame) -> DataFrame:
     return enrich(labels, names, "label", "inner").drop("label")
 
 
+def star_edges(members: DataFrame) -> DataFrame:
+    """Edges that connect the rows of `node` with equal `tie`: from each to the least of them.
+
+    That connects the same nodes as all pairs would, with one edge per row.
+    """
+    hubs = members.groupBy("tie").agg(*exprs("min(node) AS dst", "max(node) AS last"))
+    return enrich(members, hubs.where("dst != last"), "tie", "inner").selectExpr(
+        "node AS src", "dst"
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node`, `component` and `size` for every node with an edge to another, ignoring direction.
 
@@ -73,7 +84,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         merges.append(merge)
         for end in ("src", "dst"):
-            edges = edges.join(merge.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
+            labelled = edges.join(merge.toDF(end, "label"), end)
+            edges = labelled.drop(end).withColumnRenamed("label", end)
 
     labels = merges.pop() if merges else empty_frame(edges.sparkSession, _LABELS_SCHEMA)
     for earlier in reversed(merges):

@@ -12,15 +12,15 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()
     Null is least. Because whole rows are compared, the result never depends on row order. This is
     an aggregate, not a window: each task sends one row per key, however many copies it has read.
     """
-    return _extreme_per_key(rows, key, by, "max")
+    return _one_per_key(rows, key, by, "max")
 
 
 def least_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The counterpart of `greatest_per_key`."""
-    return _extreme_per_key(rows, key, by, "min")
+    return _one_per_key(rows, key, by, "min")
 
 
-def _extreme_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str], pick: str) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str], pick: str) -> DataFrame:
     compared = [*by, *(column for column in rows.columns if column not in (*key, *by))]
     picked = F.expr(f"{pick}(struct({', '.join(compared)})) AS picked")
     columns = (column if column in key else f"picked.{column}" for column in rows.columns)

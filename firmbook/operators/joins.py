@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmbook.storage.workspace import Scratch
 
 # At eight bytes per hashed key, a broadcast of this many stays within a few dozen megabytes.
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def enrich(rows: DataFrame, facts: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:

@@ -7,29 +7,40 @@ from pyspark.sql import functions as F
 
 from firmbook.storage.workspace import materialize
 
+# Copies of one row are unfolded in runs of this length, which can go to different tasks.
+COPIES_PER_RUN = 10_000
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order; equal rows take consecutive numbers.
+    """All rows in the given order, numbered from 1; equal rows take consecutive numbers.
 
-    The rows are sorted in parallel and written out, which fixes each row's file and its index in
-    that file against any recomputation. A row's number is that index plus the sizes of the files
-    before. A tie-breaker lets the sort spread a large run of equal rows over many files.
+    The distinct rows are counted, sorted in parallel and written out, which fixes each one's file
+    and place against any recomputation. A row's number follows from the copies before it in its
+    file and the totals of the files before.
     """
-    spread = rows.withColumn("tie_breaker", F.monotonically_increasing_id())
-    stored = materialize(spread.orderBy(*order, "tie_breaker").drop("tie_breaker"), "numbering")
-    placed = stored.selectExpr(
+    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
+    placed = materialize(counted.orderBy(*order), "numbering").selectExpr(
         "*", "_metadata.file_name AS file_name", "_metadata.row_index AS row_index"
     )
-    task_number = "int(regexp_extract(file_name, 'part-([0-9]+)'))"
+    file_order = "ORDER BY int(regexp_extract(file_name, 'part-([0-9]+)')), file_name"
     offsets = (
         placed.groupBy("file_name")
-        .agg(F.expr("count(*) AS size"))
+        .agg(F.expr("sum(copies) AS size"))
+        .selectExpr("file_name", f"sum(size) OVER ({file_order}) - size AS rows_before")
+    )
+    in_file = "sum(copies) OVER (PARTITION BY file_name ORDER BY row_index)"
+    run = f"sequence(run_start, least(run_start + {COPIES_PER_RUN - 1}, last_number))"
+    return (
+        placed.join(offsets, "file_name")
+        .selectExpr("*", f"rows_before + {in_file} AS last_number")
         .selectExpr(
-            "file_name", f"sum(size) OVER (ORDER BY {task_number}, file_name) - size AS rows_before"
+            *rows.columns,
+            "last_number",
+            f"explode(sequence(last_number - copies + 1, last_number, {COPIES_PER_RUN}L))"
+            " AS run_start",
         )
-    )
-    return placed.join(offsets, "file_name").selectExpr(
-        f"rows_before + row_index + 1 AS {name}", *rows.columns
+        .orderBy("run_start")
+        .selectExpr(f"explode({run}) AS {name}", *rows.columns)
     )
 
 

@@ -89,7 +89,7 @@ def distances_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def nearest_start(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """For each reachable `node`, the `distance` to the nearest start and, as `origin`, the least."""
+    """For each reachable `node`, its `distance` and `origin`: the least of the nearest starts."""
     return _spread(edges, starts.selectExpr("node", "node AS origin"), ["node"], ["distance"])
 
 

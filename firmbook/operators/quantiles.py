@@ -18,19 +18,18 @@ BANDS_PER_E_FOLD = 64
 
 
 def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str], weight: str = "1"
 ) -> DataFrame:
     """Per group, the non-null values at given positions of their ascending order.
 
     `ranks` maps each output column to an expression for its position, from 1, in terms of `size`,
-    the group's number of values. The result has the keys, `size` and those columns; groups
-    without values have no row.
+    the group's number of values, each row counting `weight` times. The result has the keys, `size`
+    and those columns; groups without values have no row.
     """
     group = ", ".join(keys)
     counted = (
         rows.groupBy(*keys, value)
-        .agg(F.expr("count(*) AS copies"))
-        .where(f"{value} IS NOT NULL")
+        .agg(F.expr(f"sum(if({value} IS NULL, 0, {weight})) AS copies"))
         .selectExpr("*", f"floor(asinh(double({value})) * {BANDS_PER_E_FOLD}) AS band")
     )
     wanted_bands = (
@@ -50,12 +49,11 @@ def values_at_ranks(
     return placed.groupBy(*keys).agg(*exprs("max(size) AS size", *picks))
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact median per group, as a double; an even count averages the middle two."""
-    middle = values_at_ranks(
-        rows, keys, value, {"low": "(size + 1) DIV 2", "high": "size DIV 2 + 1"}
-    )
-    return middle.selectExpr(*keys, f"CAST((low + high) / 2 AS double) AS {name}")
+def medians(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
+    """The exact `median` per group, as a double; an even count averages the middle two."""
+    ranks = {"low": "(size + 1) DIV 2", "high": "size DIV 2 + 1"}
+    middle = values_at_ranks(rows, keys, value, ranks, weight)
+    return middle.selectExpr(*keys, "double((low + high) / 2) AS median")
 
 
 def percentiles(

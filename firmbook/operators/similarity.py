@@ -2,8 +2,8 @@
 
 With trigrams ordered from rare to common, two texts that are similar enough must share two of
 their first few (the prefix filter of Wang, Li and Feng, 2012). Texts meet only on such a pair of
-rare trigrams. Inside the join a 64-bit summary of each set (the bitmap filter of Sandes, Teodoro and
-Melo, 2020) discards nearly all chance meetings, and the few candidates left are compared in full.
+rare trigrams. Inside the join a 64-bit summary of each set (the bitmap filter of Sandes, Teodoro
+and Melo, 2020) discards nearly all chance meetings. The few candidates left are compared in full.
 """
 
 from fractions import Fraction
@@ -41,6 +41,7 @@ def _rarity_order(texts: DataFrame) -> Column:
 
 def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """Per text, a row for each pair of trigrams in its prefix."""
+    flipped_bits = "aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, int(gram % 64)))"
     spare = 1 - threshold
     prefix_length = f"int(size(grams) * {spare.numerator} DIV {spare.denominator}) + 2"
     return (
@@ -49,7 +50,7 @@ def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
             "id",
             "block",
             "size(grams) AS size",
-            "aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, int(gram % 64))) AS bitmap",
+            f"coalesce({flipped_bits}, 0) AS bitmap",
             f"slice(rarest_first, 1, {prefix_length}) AS prefix",
         )
         .selectExpr("*", "posexplode_outer(prefix) AS (position, first)")
@@ -66,7 +67,7 @@ def similar_texts(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """
     if not Fraction(1, 2) < threshold <= 1:
         raise ValueError("the threshold must be above one half and at most one")
-    hashes = f"transform({_trigrams('text')}, t -> shiftrightunsigned(xxhash64(t), {64 - HASH_BITS}))"
+    hashes = f"transform({_trigrams('text')}, gram -> xxhash64(gram) >>> {64 - HASH_BITS})"
     hashed = materialize(
         rows.select("block", "text")
         .distinct()
@@ -92,7 +93,8 @@ def similar_texts(rows: DataFrame, threshold: Fraction) -> DataFrame:
         candidates.join(texts.toDF("block", "text_a", "id_a"), "id_a")
         .join(texts.toDF("block", "text_b", "id_b"), ["id_b", "block"])
         .selectExpr("*", f"{_trigrams('text_a')} AS a", f"{_trigrams('text_b')} AS b")
-        .selectExpr("*", "size(array_intersect(a, b)) AS shared", "size(array_union(a, b)) AS either")
+        .selectExpr("*", "size(array_intersect(a, b)) AS shared")
+        .selectExpr("*", "size(a) + size(b) - shared AS either")
         .where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
         .selectExpr("block", "text_a", "text_b", "shared / either AS similarity")
     )

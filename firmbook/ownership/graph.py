@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from firmbook.frames import exprs, union_all
 from firmbook.functions.keys import company_of
 from firmbook.functions.text import matches
+from firmbook.models.intermediate import capitals
 from firmbook.operators import paths
-from firmbook.operators.components import connected_components, strong_components
+from firmbook.operators.components import connected_components, star_edges, strong_components
 from firmbook.operators.joins import enrich
-from firmbook.ownership.partners import capitals, seats
+from firmbook.ownership.partners import seats
 from firmbook.storage.workspace import materialize
 
+_COMPANY_NODE = "bigint(cnpj_basico) AS node"
+
 
 def _as_key(node: str, name: str) -> str:
     return f"lpad(string({node}), 8, '0') AS {name}"
@@ -47,19 +50,13 @@ def _edges(partners: DataFrame) -> DataFrame:
 
 
 def economic_groups(partners: DataFrame) -> DataFrame:
-    """Each company's group: all companies tied to it by ownership or common partners.
-
-    A partner's companies are each tied to the least of them, not to one another, so a partner
-    adds no more edges than they have companies.
-    """
+    """Each company's group: all companies tied to it by ownership or common partners."""
     ownership = _edges(partners)
-    held = seats(partners).selectExpr(
-        r"documento || '\t' || nome AS partner", "bigint(cnpj_basico) AS src"
+    common = star_edges(
+        seats(partners).selectExpr(r"documento || '\t' || nome AS tie", _COMPANY_NODE)
     )
-    first_held = held.groupBy("partner").agg(*exprs("min(src) AS dst", "max(src) AS last"))
-    common = enrich(held, first_held.where("dst != last"), "partner", "inner").select("src", "dst")
     companies = union_all(
-        [partners.selectExpr("bigint(cnpj_basico) AS node"), ownership.selectExpr("src AS node")]
+        [partners.selectExpr(_COMPANY_NODE), ownership.selectExpr("src AS node")]
     )
     return (
         companies.distinct()
@@ -119,7 +116,7 @@ def rings(partners: DataFrame) -> DataFrame:
 
 def foreign_reach(partners: DataFrame) -> DataFrame:
     """The companies with a foreign partner and all below them, with the nearest such company."""
-    sources = partners.where("tipo_socio = 'ESTRANGEIRO'").selectExpr("bigint(cnpj_basico) AS node")
+    sources = partners.where("tipo_socio = 'ESTRANGEIRO'").selectExpr(_COMPANY_NODE)
     return paths.nearest_start(_edges(partners), sources.distinct()).selectExpr(
         _as_key("node", "cnpj_basico"), "distance", _as_key("origin", "nearest_source")
     )

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from firmbook.frames import exprs
 from firmbook.functions.keys import typed_key
 from firmbook.functions.text import fold
-from firmbook.operators.components import connected_components
+from firmbook.models.intermediate import home_cities
+from firmbook.operators.components import connected_components, star_edges
 from firmbook.operators.dedupe import least_per_key
 from firmbook.operators.joins import enrich
 from firmbook.storage.workspace import Scratch
@@ -37,12 +38,6 @@ _SCOPES = {
 }
 
 
-def home_cities(establishments: DataFrame) -> DataFrame:
-    """One `city` per company: the least municipality code of its staged headquarters rows."""
-    headquarters = establishments.where("tipo_estabelecimento = 'MATRIZ'")
-    return headquarters.groupBy("cnpj_basico").agg(F.expr("min(codigo_municipio) AS city"))
-
-
 def _mentions(partners: DataFrame, establishments: DataFrame) -> DataFrame:
     """The distinct named rows of partners that are not companies, each with a `mention` number."""
     name = fold(f"regexp_replace(nome_socio_raw, r'{_REMARK}', '')")
@@ -63,16 +58,16 @@ def _mentions(partners: DataFrame, establishments: DataFrame) -> DataFrame:
 
 def _documented_persons(documented: DataFrame, scratch: Scratch) -> DataFrame:
     """Add `person`, a number, to the mentions that have digits."""
-    spellings = scratch.save(documented.groupBy("digits", "name").agg(F.expr("min(mention) AS src")))
+    spellings = scratch.save(
+        documented.groupBy("digits", "name").agg(F.expr("min(mention) AS node"))
+    )
     any_order = "array_join(sort_array(split(name, ' ')), ' ')"
     with_initials = r"regexp_replace(name, r'(?<= )(\S)\S*(?= )', '$1')"
     forms = spellings.selectExpr(
-        "src", f"explode(array(digits || {any_order}, digits || {with_initials})) AS form"
+        "node", f"explode(array(digits || {any_order}, digits || {with_initials})) AS tie"
     )
-    firsts = forms.groupBy("form").agg(*exprs("min(src) AS dst", "max(src) AS last"))
-    edges = enrich(forms, firsts.where("dst != last"), "form", "inner").select("src", "dst")
-    persons = spellings.join(connected_components(edges), F.expr("src = node"), "left").selectExpr(
-        "digits", "name", "coalesce(component, src) AS person"
+    persons = spellings.join(connected_components(star_edges(forms)), "node", "left").selectExpr(
+        "digits", "name", "coalesce(component, node) AS person"
     )
     return scratch.save(documented.join(persons, ["digits", "name"]))
 
@@ -106,7 +101,7 @@ def resolve(partners: DataFrame, establishments: DataFrame) -> DataFrame:
         .where("person = other")
     )
     matches = enrich(sought, only_namesakes, "namesakes", "inner")
-    nearest = least_per_key(matches.select("mention", "nearness", "matched_by", "person"), ["mention"])
+    nearest = least_per_key(matches.drop("namesakes", "other"), ["mention"], by=["nearness"])
 
     placed = documented.withColumn("matched_by", F.lit("document")).unionByName(
         undocumented.join(nearest.drop("nearness"), "mention", "left")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from firmbook.frames import exprs
 from firmbook.functions.cases import first_match
+from firmbook.functions.numbers import distinct_sketch
 from firmbook.functions.text import has_content, squeeze
+from firmbook.models.intermediate import capitals
 from firmbook.operators.joins import enrich
-from firmbook.quality.profile import SKETCH_BITS
 
 PARTNER = ("documento", "nome")
 
@@ -27,11 +28,6 @@ def seats(partners: DataFrame) -> DataFrame:
     )
 
 
-def capitals(companies: DataFrame) -> DataFrame:
-    """One `capital` per staged company key, the greatest."""
-    return companies.groupBy("cnpj_basico").agg(F.expr("max(capital_social_valor) AS capital"))
-
-
 def portfolios(partners: DataFrame, companies: DataFrame) -> DataFrame:
     """Partners of two or more companies, with the capital of those and their first entry."""
     holdings = (
@@ -65,7 +61,7 @@ def partners_per_market(overview: DataFrame, partners: DataFrame) -> DataFrame:
     return (
         active.join(hashed, "cnpj_basico")
         .groupBy(*market)
-        .agg(F.expr(f"hll_sketch_agg(partner, {SKETCH_BITS}) AS sketch"))
+        .agg(F.expr(f"{distinct_sketch('partner')} AS sketch"))
         .rollup(*market)
         .agg(
             *exprs(

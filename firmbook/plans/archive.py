@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmbook.documents.json_text import key_of
 from firmbook.storage.files import Folder
 from firmbook.storage.versions import VersionedFolder
 
@@ -50,8 +51,8 @@ class Archive:
 
     def _describe(self, folder: Folder, total: int) -> dict:
         reader = self.spark.read.format("binaryFile").option("pathGlobFilter", ARCHIVE_FILES)
-        hashed = reader.load(folder.path).selectExpr("_metadata.file_name", "length", "md5(content)")
-        files = sorted(hashed.collect())
+        parts = reader.load(folder.path)
+        files = sorted(parts.selectExpr("_metadata.file_name", "length", "md5(content)").collect())
         listing = "".join(f"{digest}  {name}\n" for name, _, digest in files)
         checksum = hashlib.md5(listing.encode(), usedforsecurity=False).digest()
         return {
@@ -69,4 +70,4 @@ class Archive:
     def read(self) -> DataFrame:
         """`cnpj` and `json` of the documents in the latest archive."""
         lines = self.spark.read.text(self._current().path, pathGlobFilter=ARCHIVE_FILES)
-        return lines.selectExpr("get_json_object(value, '$.cnpj') AS cnpj", "value AS json")
+        return lines.selectExpr(f"{key_of('value')} AS cnpj", "value AS json")

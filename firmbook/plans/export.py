@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbook.documents.assembly import documents
-from firmbook.documents.json_text import as_json
+from firmbook.documents.json_text import as_json, key_of
 from firmbook.frames import empty_frame, union_all
 from firmbook.functions.keys import prefix_of
 from firmbook.models.reports import ranked_prospects
 from firmbook.sources.tables import Tables
+from firmbook.storage.files import Folder
 from firmbook.storage.versions import Version, VersionedFolder, parquet_writer
 
 logger = logging.getLogger(__name__)
@@ -67,7 +68,7 @@ class JsonExport:
         if not parts:
             raise FileNotFoundError(f"nothing has been exported to {self.versions.folder.path}")
         return union_all(parts).selectExpr(
-            "get_json_object(value, '$.cnpj') AS cnpj", "cnpj_prefix", "value AS json"
+            f"{key_of('value')} AS cnpj", "cnpj_prefix", "value AS json"
         )
 
     def _lines_of(self, version: Version) -> DataFrame:
@@ -91,7 +92,7 @@ def export_answers(answers: DataFrame, output_dir: str) -> DataFrame:
 def export_ranked_prospects(segmentation: DataFrame, output_dir: str) -> DataFrame:
     """Write the ranking as CSV files that are in order when taken by name, and read them back."""
     spark = segmentation.sparkSession
-    ranking = ranked_prospects(segmentation).orderBy("posicao")
+    ranking = ranked_prospects(segmentation)
     writer = ranking.write.format("csv").options(**CSV_OPTIONS)
     version = VersionedFolder(spark, output_dir).commit(writer)
     # The reader takes quoted empty text for null unless null goes by a name that no value has.

@@ -115,5 +115,7 @@ def partition_summary(stored: Tables) -> DataFrame:
             f"length(concat_ws('', {', '.join(COLUMNS[table])})) AS characters",
         )
 
-    totals = ("count(*) AS row_count", *(f"sum({c}) AS {c}" for c in ("null_fields", "characters")))
-    return union_all(map(measured, COLUMNS)).groupBy("table_name", "cnpj_prefix").agg(*exprs(*totals))
+    totals = exprs(
+        "count(*) AS row_count", "sum(null_fields) AS null_fields", "sum(characters) AS characters"
+    )
+    return union_all(map(measured, COLUMNS)).groupBy("table_name", "cnpj_prefix").agg(*totals)

@@ -28,7 +28,7 @@ _SAMPLE_SCHEMA = "cnpj string, has_simples boolean, has_socio boolean"
 
 
 def choose_sample(establishments: DataFrame, tables: Tables, size: int, seed: int) -> list[Row]:
-    """Draw keyed establishments at random, among them one with a tax regime and one with partners."""
+    """Draw keyed establishments at random, at least one for each optional part of a document."""
     keys = establishments.selectExpr("cnpj", "cnpj_basico", f"{draw('cnpj', seed)} AS draw")
     for flag, table in _COVERAGE.items():
         having = tables[table].selectExpr("cnpj_basico", f"true AS {flag}").distinct()

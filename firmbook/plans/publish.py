@@ -114,6 +114,6 @@ def apply_export_runs(export_log: DataFrame, state: HashState) -> None:
     scratch = Scratch(state.spark, "export-runs")
     entries = scratch.save(greatest_per_key(hashes, ["run", "cnpj"]), partition_by="run")
     for (run,) in sorted(entries.select("run").distinct().collect()):
-        of_run = entries.where(f"run = {run}").selectExpr("*", "timestamp_micros(run) AS created_at")
+        of_run = entries.where(f"run = {run}").withColumn("created_at", F.timestamp_micros("run"))
         state.upsert(state.differing(of_run), str(run))
     scratch.keep_only()

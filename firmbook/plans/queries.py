@@ -3,6 +3,8 @@
 Output goes to `output_dir`, or else to a new folder in the workspace.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from firmbook.documents.json_text import as_json
 from firmbook.frames import empty_frame, exprs, local_frame, run_concurrently, union_all
 from firmbook.history import snapshots
 from firmbook.models.catalog import Models
-from firmbook.operators.periods import distinct_months
 from firmbook.plans import analytics, export, ingest, integrity, merge, publish, release
 from firmbook.plans.archive import Archive
 from firmbook.schemas import REGISTRY_TABLES
+from firmbook.settings import DEFAULT_SETTINGS, Settings
 from firmbook.sources import delivery_log
 from firmbook.sources.tables import Tables
 from firmbook.storage.workspace import fresh_folder, materialize
@@ -72,7 +74,8 @@ def export_one_prefix(
     """Store the tables by prefix, then export one prefix from its partitions alone."""
     output_dir = output_dir or fresh_folder(spark, "export")
     names = [*REGISTRY_TABLES, "natureza", "municipio", "qualificacao"]
-    stored = ingest.store_tables(Tables.from_parquet(spark, data_dir), names, f"{output_dir}/tables")
+    tables = Tables.from_parquet(spark, data_dir)
+    stored = ingest.store_tables(tables, names, f"{output_dir}/tables")
     exported = export.JsonExport(spark, f"{output_dir}/export")
     exported.rebuild_prefix(stored, prefix)
     return exported.read().where(F.col("cnpj_prefix") == prefix)
@@ -83,7 +86,8 @@ def export_ranked_prospects(
 ) -> DataFrame:
     """Write every segmented company to CSV files, best prospect first."""
     segmentation = Models.from_parquet(spark, data_dir)["company_segmentation"]
-    return export.export_ranked_prospects(segmentation, output_dir or fresh_folder(spark, "ranking"))
+    output_dir = output_dir or fresh_folder(spark, "ranking")
+    return export.export_ranked_prospects(segmentation, output_dir)
 
 
 def lookup_documents(
@@ -124,7 +128,7 @@ def integrity_check(
     """Spot-check how stale a store of the previous month's documents is against the latest rows."""
     tables = Tables.from_parquet(spark, data_dir)
     deliveries = tables["estabelecimento_mensal"]
-    months = distinct_months(deliveries)
+    months = snapshots.months(deliveries)
     store = publish.PublishedStore(spark, output_dir or fresh_folder(spark, "published"))
     for previous in months[-2:-1]:
         rows = deliveries.where(F.col("mes") == previous)
@@ -169,11 +173,17 @@ def merge_establishments(
     return merge.merge_months(deliveries, output_dir or fresh_folder(spark, "establishments"))
 
 
-def build_analytics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build all analytic models, and count the rows of each."""
+def build_analytics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    select: Collection[str] | None = None,
+) -> DataFrame:
+    """Build the selected analytic models, or all, and count the rows of each."""
     tables = Tables.from_parquet(spark, data_dir)
-    built = analytics.build_models(tables, output_dir or fresh_folder(spark, "models"))
-    return analytics.build_summary(built)
+    output_dir = output_dir or fresh_folder(spark, "models")
+    return analytics.build_summary(analytics.build_models(tables, output_dir, settings, select))
 
 
 def drop_to_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.frames import exprs, local_frame, run_concurrently, union_all
-from firmbook.functions.cases import names_where
+from firmbook.functions.cases import first_match, names_where
 from firmbook.functions.keys import FULL_KEY, only_digits, with_key_verdict
 from firmbook.models.catalog import MODELS, Models
 from firmbook.operators.joins import KeyFilter
@@ -146,3 +146,31 @@ def check_digit_verdicts(estabelecimento: DataFrame) -> DataFrame:
     """Each distinct establishment key with the check digits that it should have, and a verdict."""
     keys = estabelecimento.selectExpr(f"{FULL_KEY} AS cnpj").where("cnpj IS NOT NULL").distinct()
     return with_key_verdict(keys.selectExpr("*", f"{only_digits('cnpj')} AS digits")).drop("digits")
+
+
+def headquarters_findings(establishments: DataFrame) -> DataFrame:
+    """Companies whose staged establishments do not have one headquarters that is open if any is.
+
+    The marts see a company through its open headquarters, so they miss or repeat these.
+    """
+    findings = {
+        "headquarters = 0": "no_headquarters",
+        "headquarters > 1": "several_headquarters",
+        "open_headquarters = 0 AND active_branches > 0": "only_branches_active",
+    }
+    is_headquarters = "tipo_estabelecimento = 'MATRIZ'"
+    is_open = "situacao_cadastral_desc IN ('ATIVA', 'SUSPENSA')"
+    is_active_branch = "tipo_estabelecimento = 'FILIAL' AND situacao_cadastral_desc = 'ATIVA'"
+    roles = {
+        "headquarters": is_headquarters,
+        "open_headquarters": f"{is_headquarters} AND {is_open}",
+        "active_branches": is_active_branch,
+    }
+    return (
+        establishments.groupBy("cnpj_basico", "cnpj_completo")
+        .agg(*exprs(*(f"bool_or({rule}) AS {role}" for role, rule in roles.items())))
+        .groupBy("cnpj_basico")
+        .agg(*exprs(*(f"count_if({role}) AS {role}" for role in roles)))
+        .selectExpr("*", f"{first_match(findings)} AS finding")
+        .where("finding IS NOT NULL")
+    )

@@ -1,5 +1,7 @@
 """The rows that staging drops and the values that it cannot read."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from firmbook.frames import exprs, run_concurrently, union_all
@@ -72,17 +74,18 @@ def unparsable_values(tables: Tables) -> DataFrame:
             min(if({lost}, {column}.raw, NULL)) AS example
         )"""
 
+    def outcome(column: str, convert: Callable[[str], str]) -> str:
+        absent = ABSENT_DATES if convert is parse_date else ("",)
+        return f"""struct(
+            {column} AS raw,
+            coalesce({column}, '') NOT IN ({literals(absent)}) AS given,
+            {convert(column)} IS NOT NULL AS parsed
+        ) AS {column}"""
+
     def of_table(table: str) -> DataFrame:
-        outcomes = []
-        for column, convert in CONVERSIONS[table].items():
-            absent = ABSENT_DATES if convert is parse_date else ("",)
-            outcomes.append(
-                f"struct({column} AS raw, coalesce({column}, '') NOT IN ({literals(absent)}) AS given,"
-                f" {convert(column)} IS NOT NULL AS parsed) AS {column}"
-            )
         return (
             staging.accepted(tables[table], table)
-            .selectExpr(*outcomes)
+            .selectExpr(*(outcome(*conversion) for conversion in CONVERSIONS[table].items()))
             .agg(*exprs(f"array({', '.join(map(tally, CONVERSIONS[table]))}) AS tallies"))
             .selectExpr(f"'{table}' AS table_name", "inline(tallies)")
         )

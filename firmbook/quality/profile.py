@@ -1,11 +1,9 @@
-"""A first look at every column of a drop."""
+"""A first look at every column of a drop, and at how it differs from the drop before."""
 
 from pyspark.sql import DataFrame
 
 from firmbook.frames import exprs
-
-# Sketches of 2 ** 14 registers estimate distinct counts with a standard error under 1%.
-SKETCH_BITS = 14
+from firmbook.functions.numbers import distinct_sketch
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -23,8 +21,50 @@ def column_profile(rows: DataFrame) -> DataFrame:
             count(*) - count({column}) AS nulls,
             count_if(trim({column}) = '') AS blanks,
             max(length({column})) AS max_length,
-            hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS})) AS distinct_estimate
+            hll_sketch_estimate({distinct_sketch(hashed)}) AS distinct_estimate
         )"""
 
     profiles = rows.agg(*exprs(f"array({', '.join(map(measures, rows.columns))}) AS profiles"))
     return profiles.selectExpr("inline(profiles)")
+
+
+def fill_counts(monthly_rows: DataFrame) -> DataFrame:
+    """Per `mes` and other column, the number of rows and of those with a value."""
+    counts = (
+        f"struct('{column}' AS column_name, count(*) AS row_count, count({column}) AS filled)"
+        for column in monthly_rows.columns
+        if column != "mes"
+    )
+    by_month = monthly_rows.groupBy("mes").agg(*exprs(f"array({', '.join(counts)}) AS counts"))
+    return by_month.selectExpr("mes", "inline(counts)")
+
+
+def drift(counts: DataFrame, max_row_change: float = 0.1, max_deviations: int = 4) -> DataFrame:
+    """Compare the `fill_counts` of each `table_name` with those of its previous delivery.
+
+    A column has `drifted` if the table's size changed by more than `max_row_change`, or if its
+    share of filled values moved by more than `max_deviations` standard errors and a percentage
+    point. The second condition keeps huge tables from raising alarms over trifles.
+    """
+    previous = "OVER (PARTITION BY table_name, column_name ORDER BY mes)"
+    pooled = "(filled + previous_filled) / (row_count + previous_rows)"
+    error = f"sqrt({pooled} * (1 - {pooled}) * (1 / row_count + 1 / previous_rows))"
+    return (
+        counts.selectExpr(
+            "*",
+            f"lag(row_count) {previous} AS previous_rows",
+            f"lag(filled) {previous} AS previous_filled",
+        )
+        .where("previous_rows IS NOT NULL")
+        .selectExpr(
+            "mes",
+            "table_name",
+            "column_name",
+            "row_count",
+            "row_count / previous_rows - 1 AS row_change",
+            "filled / row_count AS fill_rate",
+            "fill_rate - previous_filled / previous_rows AS fill_change",
+            f"abs(row_change) > {max_row_change}"
+            f" OR abs(fill_change) > greatest(0.01, {max_deviations} * {error}) AS drifted",
+        )
+    )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmbook.frames import union_all
 from firmbook.functions.keys import FULL_KEY
+from firmbook.models.queries import stage_establishments
 from firmbook.operators.sampling import sample_share
-from firmbook.quality import constraints, losses
-from firmbook.quality.profile import column_profile
+from firmbook.quality import constraints, losses, profile
 from firmbook.schemas import REGISTRY_TABLES
+from firmbook.sources import delivery_log
 from firmbook.sources.tables import Tables
 from firmbook.storage.workspace import fresh_folder
 
@@ -43,6 +44,11 @@ def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.conflicts(Tables.from_parquet(spark, data_dir))
 
 
+def headquarters_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies with no headquarters, with several, or active only through their branches."""
+    return constraints.headquarters_findings(stage_establishments(spark, data_dir))
+
+
 def check_digit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each registered key ends in the right check digits."""
     return constraints.check_digit_verdicts(Tables.from_parquet(spark, data_dir)["estabelecimento"])
@@ -52,11 +58,22 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of all columns of the four large tables, to spot a damaged drop early."""
     tables = Tables.from_parquet(spark, data_dir)
     return union_all(
-        column_profile(tables[table]).selectExpr(f"'{table}' AS table_name", "*")
+        profile.column_profile(tables[table]).selectExpr(f"'{table}' AS table_name", "*")
         for table in REGISTRY_TABLES
     )
 
 
+def drop_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that shrank or grew and columns that emptied or filled since the drop before."""
+    log = Tables.from_parquet(spark, data_dir)["drop_records"]
+
+    def counts(table: str) -> DataFrame:
+        filled = profile.fill_counts(delivery_log.accepted_rows(log, table))
+        return filled.selectExpr("*", f"'{table}' AS table_name")
+
+    return profile.drift(union_all(map(counts, REGISTRY_TABLES)))
+
+
 def random_key_sample(
     spark: SparkSession, data_dir: str, share: Fraction = AUDIT_SHARE, seed: int = 0
 ) -> DataFrame:

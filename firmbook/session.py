@@ -10,6 +10,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM never compiles a longer method; wide projections are faster in separate ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Let equal stages share one generated class, wherever in a plan they stand.
+    "spark.sql.codegen.useIdInClassName": "false",
     # List the hundred or so prefix folders of a stored table directly, not with a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
@@ -19,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run the same stages month after month and pass after pass; keep their classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -45,11 +45,10 @@ def resolve_links(links: DataFrame) -> DataFrame:
         WHEN target.path = '' THEN base.path
         ELSE regexp_replace(base.path, r'[^/]+\z', '') || target.path
     END"""
+    url = f"{origin} || {_without_dot_segments(path)} || target.rest"
     return links.selectExpr(
         "*", f"{_split_uri('address')} AS base", f"{_split_uri('link')} AS target"
-    ).selectExpr(
-        "* EXCEPT (base, target)", f"{origin} || {_without_dot_segments(path)} || target.rest AS url"
-    )
+    ).selectExpr(*links.columns, f"{url} AS url")
 
 
 def archive_links(log: DataFrame, site: str = DOWNLOAD_SITE) -> DataFrame:

@@ -9,14 +9,14 @@ object stores cannot do atomically.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from firmbook.frames import empty_frame
 from firmbook.storage.files import Folder
 
-_LABEL = r"[A-Za-z0-9_.-]*"
-_VERSION_NAME = re.compile(rf"version=([0-9]{{8}})-?({_LABEL})")
+_VERSION_NAME = re.compile(r"version=([0-9]{8})-?(.*)")
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,8 @@ class VersionedFolder:
         """The complete versions, checked lazily from the latest backwards."""
         for attempt in reversed(self._attempts()):
             if self.folder.has(f"{attempt[0]}/_SUCCESS"):
-                yield Version(int(attempt[1]), attempt[2], f"{self.folder.path}/{attempt[0]}")
+                path = f"{self.folder.path}/{attempt[0]}"
+                yield Version(int(attempt[1]), unquote(attempt[2]), path)
 
     def latest(self) -> Version | None:
         """The version in force, if any."""
@@ -64,10 +65,9 @@ class VersionedFolder:
 
     def commit(self, writer: DataFrameWriter, label: str = "") -> Version:
         """Run a configured writer into a new version."""
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         number = max((int(attempt[1]) for attempt in self._attempts()), default=0) + 1
-        path = f"{self.folder.path}/version={number:08d}" + (f"-{label}" if label else "")
+        suffix = f"-{quote(label, safe='')}" if label else ""
+        path = f"{self.folder.path}/version={number:08d}{suffix}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return Version(number, label, path)
 

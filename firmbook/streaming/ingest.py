@@ -1,17 +1,17 @@
 """Ingest delivered files as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmbook.frames import exprs, run_concurrently, union_all
-from firmbook.schemas import COLUMNS, REGISTRY_TABLES, raw_schema
+from firmbook.plans.ingest import QUARANTINE
+from firmbook.schemas import COLUMNS, raw_schema
 from firmbook.sources import records
 from firmbook.sources.delimited import TEXT_OPTIONS, DelimitedFiles, locate_lines
 from firmbook.storage.versions import VersionedFolder, parquet_writer
 from firmbook.storage.workspace import Scratch
 from firmbook.streaming.job import StreamJob
 
-QUARANTINE = "quarantine"
-
 
 def arriving_lines(spark: SparkSession, drops_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the lines of the files that appear under the months' folders, oldest first."""
@@ -61,12 +61,7 @@ class FileIngestion(StreamJob):
 
     def result(self) -> DataFrame:
         """Accepted records, rejected records and distinct companies per month and table."""
-        accepted = (
-            self.table(name).selectExpr(
-                "mes", f"'{name}' AS table_name", *(["cnpj_basico"] if name in REGISTRY_TABLES else [])
-            )
-            for name in COLUMNS
-        )
+        accepted = (self.table(name).withColumn("table_name", F.lit(name)) for name in COLUMNS)
         return (
             union_all([*accepted, self.rejected()])
             .groupBy("mes", "table_name")

@@ -71,7 +71,9 @@ class LookupTraffic(RequestJob):
 
     @cached_property
     def hours(self) -> UpsertTable:
-        schema = "hour_start timestamp, requests bigint, cache_hits bigint, mean_ms double, max_ms int"
+        schema = (
+            "hour_start timestamp, requests bigint, cache_hits bigint, mean_ms double, max_ms int"
+        )
         return UpsertTable(self.spark, f"{self.folder}/hours", schema, ["hour_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -103,9 +105,10 @@ class RateLimitBreaches(RequestJob):
         return UpsertTable(self.spark, f"{self.folder}/breaches", schema, key)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        seconds = super().transform(stream).groupBy("client_id", F.window("requested_at", "1 second"))
+        requests = super().transform(stream)
         return (
-            seconds.count()
+            requests.groupBy("client_id", F.window("requested_at", "1 second"))
+            .count()
             .where(f"count > {REQUESTS_PER_SECOND}")
             .selectExpr(
                 "client_id",

@@ -77,17 +77,19 @@ class ScrapingSessions(RequestJob):
             )
         )
         stored = self.sessions.read(before=label, among=batch.select("client_id"))
+        has_news = "bool_or(is_new) OVER (PARTITION BY client_id, session_start)"
         spans = scratch.save(
             _with_session_start(union_all([slots, stored.where("NOT absorbed")]))
-            .selectExpr("*", "bool_or(is_new) OVER (PARTITION BY client_id, session_start) AS altered")
-            .where("altered")
+            .selectExpr("*", f"{has_news} AS has_news")
+            .where("has_news")
         )
         altered = spans.groupBy(*exprs("client_id", "session_start AS first_at")).agg(
             *exprs("max(last_at) AS last_at", "sum(requests) AS requests", "false AS absorbed")
         )
-        absorbed = spans.where("is_new IS NULL AND first_at != session_start")
-        updates = [self._with_distinct_keys(altered), absorbed.selectExpr(*_SESSION, "true AS absorbed")]
-        self.sessions.upsert(union_all(updates), label)
+        absorbed = spans.where("is_new IS NULL AND first_at != session_start").selectExpr(
+            *_SESSION, "true AS absorbed"
+        )
+        self.sessions.upsert(union_all([self._with_distinct_keys(altered), absorbed]), label)
 
     def _with_distinct_keys(self, sessions: DataFrame) -> DataFrame:
         first, last = (time_slot(edge, GAP_SECONDS) for edge in ("first_at", "last_at"))

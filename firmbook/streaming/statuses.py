@@ -118,8 +118,12 @@ class StatusAlerts(StreamJob):
                 f"{status_class('situacao_cadastral')} AS new_status",
                 "motivo_situacao_cadastral AS motivo",
             )
-            .selectExpr("*", f"lag(mes) {history} AS previous_mes", f"lag(new_status) {history} AS was")
-            .where("was = 'ATIVA' AND new_status != 'ATIVA'")
+            .selectExpr(
+                "*",
+                f"lag(mes) {history} AS previous_mes",
+                f"lag(new_status) {history} AS old_status",
+            )
+            .where("old_status = 'ATIVA' AND new_status != 'ATIVA'")
             .selectExpr("cnpj", "mes", f"{details} AS due")
         )
         standing = self.alerts.read(before=label, among=touched).where("NOT withdrawn")

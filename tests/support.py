@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 
+from firmbook import Tables
 from firmbook.duckdb_sql import statement
 from firmbook.frames import local_frame
 from firmbook.schemas import COLUMNS, FILE_MARKS, raw_schema
@@ -33,6 +34,11 @@ def raw(spark, table, *rows):
     return local_frame(spark, rows, raw_schema(table))
 
 
+def tables_of(spark, **rows):
+    """Raw tables from lists of dicts; the others are empty."""
+    return Tables.from_frames(spark, **{name: raw(spark, name, *rows[name]) for name in rows})
+
+
 def records(result):
     """The rows of a frame as dicts."""
     return result.toArrow().to_pylist()
@@ -75,6 +81,11 @@ def duckdb_table(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def duckdb_rows(data_dir, sql):
+    """`duckdb_table` as dicts."""
+    return duckdb_table(data_dir, sql).to_pylist()
+
+
 def _comparable(table):
     rows = [tuple(row.values()) for row in table.to_pylist()]
     return sorted(rows, key=lambda row: [str(v) for v in row if not isinstance(v, float)])

@@ -72,7 +72,7 @@ def test_rebuilding_a_prefix_reads_and_replaces_only_that_prefix(spark, tmp_path
         return Tables.from_store(spark, str(tmp_path / name))
 
     def names():
-        return sorted((row.cnpj, json.loads(row.json)["nome_fantasia"]) for row in out.read().collect())
+        return [(key, json.loads(text)["nome_fantasia"]) for key, _, text in tuples(out.read())]
 
     out = export.JsonExport(spark, str(tmp_path / "export"))
     out.write(stored("older", A))
@@ -116,8 +116,12 @@ def test_publication_recovers_from_a_stop_between_documents_and_state(spark, tmp
     assert store.labels() == ["m1"]
 
     upsert, second = HashState.upsert, frame(spark, DOCUMENTS, (A, "a2"), (C, "c1"))
+
+    def upsert_until_m2(state, rows, label):
+        return fail() if label == "m2" else upsert(state, rows, label)
+
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(HashState, "upsert", lambda *args: fail() if "m2" in args[2:] else upsert(*args))
+        patch.setattr(HashState, "upsert", upsert_until_m2)
         store.publish(second, "m2")
     assert store.state.changes.is_at("m1")
 
@@ -176,16 +180,12 @@ def test_a_sample_covers_rare_parts_and_follows_its_seed(spark):
 
 def test_the_sample_check_agrees_with_the_change_classes(spark, tiny_dir):
     statuses = {"new": "missing", "changed": "differs", "same": "ok"}
-    changes = duckdb_rows(tiny_dir, "classify_changes")
+    changes = support.duckdb_rows(tiny_dir, statement("classify_changes"))
     expected = {row["cnpj"]: statuses[row["change"]] for row in changes if row["change"] != "gone"}
     checked = queries.integrity_check(spark, tiny_dir, sample_size=len(expected))
     assert dict(checked.select("cnpj", "status").collect()) == expected
 
 
-def duckdb_rows(data_dir, name):
-    return support.duckdb_table(data_dir, statement(name)).to_pylist()
-
-
 def test_the_manifest_can_be_verified_without_spark(spark, tiny_dir, tmp_path):
     summary = queries.archive_with_manifest(spark, tiny_dir, str(tmp_path))
     contents = summary.select("total", "archived", "json_bytes")
@@ -197,8 +197,8 @@ def test_the_manifest_can_be_verified_without_spark(spark, tiny_dir, tmp_path):
     assert base64.b64decode(manifest["zip_md5checksum"]) == hashlib.md5(listing.encode()).digest()
     assert manifest["zip_size"] == sum(file.stat().st_size for file in files)
     lines = b"".join(gzip.decompress(file.read_bytes()) for file in files).splitlines()
-    expected = (row["json"].encode() for row in duckdb_rows(tiny_dir, "json_documents"))
-    assert sorted(lines) == sorted(expected)
+    documents = support.duckdb_rows(tiny_dir, statement("json_documents"))
+    assert sorted(lines) == sorted(row["json"].encode() for row in documents)
 
 
 def test_merging_resumes_with_the_first_unmerged_month(spark, tiny_dir, tmp_path):
@@ -223,8 +223,8 @@ def test_a_build_takes_settings_and_a_selection(spark, tiny_dir, tmp_path):
         " count_if(is_capital_significativo) FROM company_dimension"
     )
     assert figures.first() == (settings.as_of, 2030, 0)
-    stamps = "SELECT processed_at FROM stage_companies UNION SELECT processed_at FROM stage_activities"
-    assert spark.sql(stamps).count() == 1
+    staged = ("stage_companies", "stage_activities")
+    assert len({spark.table(name).first().processed_at for name in staged}) == 1
 
 
 def test_a_failed_model_stops_only_its_dependants(spark, tiny_dir, tmp_path, monkeypatch):
@@ -235,4 +235,5 @@ def test_a_failed_model_stops_only_its_dependants(spark, tiny_dir, tmp_path, mon
     with pytest.raises(analytics.BuildError) as error:
         analytics.build_models(tables, str(tmp_path), select=marts)
     assert (list(error.value.failed), error.value.skipped) == (["ownership_structure"], marts[:1])
-    assert [VersionedFolder(spark, f"{tmp_path}/{mart}").latest().number for mart in marts] == [1, 2]
+    in_force = [VersionedFolder(spark, f"{tmp_path}/{mart}").latest().number for mart in marts]
+    assert in_force == [1, 2]

@@ -4,14 +4,14 @@ import json
 
 import pytest
 
-from firmbook import Tables
 from firmbook.documents import assembly, cards, lookup
 from firmbook.documents.json_text import as_json
 from firmbook.history.queries import document_fingerprints
 from firmbook.operators import joins
-from tests.support import assert_matches_sql, frame, raw, records, site, tuples
+from tests.support import assert_matches_sql, frame, raw, records, site, tables_of, tuples
 
 KEY, BARE_KEY, PADDED_KEY = "11222333000181", "99888777000100", "55666777000155"
+COMPANY = KEY[:8]
 
 ROWS = {
     "estabelecimento": [
@@ -34,16 +34,21 @@ ROWS = {
         site(KEY, cnpj_dv=None),
     ],
     "empresa": [
-        {"cnpj_basico": KEY[:8], "razao_social": None, "porte_empresa": "05"},
-        {"cnpj_basico": KEY[:8], "razao_social": "SOL LTDA", "natureza_juridica": "2062"},
+        {"cnpj_basico": COMPANY, "razao_social": None, "porte_empresa": "05"},
+        {"cnpj_basico": COMPANY, "razao_social": "SOL LTDA", "natureza_juridica": "2062"},
         {"cnpj_basico": " 55666777", "razao_social": "PADDED"},
     ],
-    "simples": [{"cnpj_basico": KEY[:8], "opcao_simples": "S", "data_opcao_simples": "0"}],
+    "simples": [{"cnpj_basico": COMPANY, "opcao_simples": "S", "data_opcao_simples": "0"}],
     "socio": [
-        {"cnpj_basico": KEY[:8], "nome_socio": "Zé", "qualificacao_socio": "49", "faixa_etaria": "9"},
-        {"cnpj_basico": KEY[:8], "identificador_socio": "7"},
+        {
+            "cnpj_basico": COMPANY,
+            "nome_socio": "Zé",
+            "qualificacao_socio": "49",
+            "faixa_etaria": "9",
+        },
+        {"cnpj_basico": COMPANY, "identificador_socio": "7"},
     ],
-    "natureza": [{"codigo": "2062", "descricao": "A"}, {"codigo": "2062", "descricao": "Limitada "}],
+    "natureza": [{"codigo": "2062", "descricao": "A"}, {"codigo": "2062", "descricao": "Ltda "}],
     "municipio": [{"codigo": "3550308", "descricao": "SÃO  PAULO"}],
     "qualificacao": [{"codigo": "49", "descricao": "Gestor"}],
 }
@@ -51,11 +56,12 @@ ROWS = {
 
 @pytest.fixture
 def tables(spark):
-    return Tables.from_frames(spark, **{name: raw(spark, name, *rows) for name, rows in ROWS.items()})
+    return tables_of(spark, **ROWS)
 
 
 def test_the_text_of_a_document(tables):
     partner = dict.fromkeys(assembly.PARTNER_FIELDS, "")
+    manager = partner | {"qualificacao_socio": "Gestor"}
     expected = dict.fromkeys(assembly.DOCUMENT_FIELDS[:-1], "") | {
         "cnpj": KEY,
         "razao_social": "SOL LTDA",
@@ -64,7 +70,7 @@ def test_the_text_of_a_document(tables):
         "matriz_filial": "Matriz",
         "data_inicio_atividade": "2020-13-01",
         "cnaes_secundarios": ["1", "2", "", ""],
-        "natureza_juridica": "Limitada",
+        "natureza_juridica": "Ltda",
         "logradouro": "Rua Um",
         "uf": "SP",
         "municipio": "SÃO PAULO",
@@ -77,8 +83,7 @@ def test_the_text_of_a_document(tables):
         "data_opcao_simples": "0",
         "QSA": [
             partner | {"identificador_socio": "7"},
-            partner
-            | {"nome_socio": "Zé", "qualificacao_socio": "Gestor", "faixa_etaria": "Mais de 80 anos"},
+            manager | {"nome_socio": "Zé", "faixa_etaria": "Mais de 80 anos"},
         ],
     }
     texts = dict(as_json(assembly.documents(tables)).collect())
@@ -89,15 +94,16 @@ def test_the_text_of_a_document(tables):
 
 
 def test_row_order_does_not_change_the_text(spark, tables):
-    backwards = {name: raw(spark, name, *rows[::-1]) for name, rows in ROWS.items()}
-    reordered = assembly.documents(Tables.from_frames(spark, **backwards))
+    backwards = {name: rows[::-1] for name, rows in ROWS.items()}
+    reordered = assembly.documents(tables_of(spark, **backwards))
     assert tuples(as_json(reordered)) == tuples(as_json(assembly.documents(tables)))
 
 
 def test_a_card_counts_all_partners_and_names_the_first_eight(spark, tables):
     names = [None, " b", "a", *"jihgfedc"]
-    partners = raw(spark, "socio", *({"cnpj_basico": KEY[:8], "nome_socio": name} for name in names))
-    (card,) = records(cards.summary_cards(tables.replacing(socio=partners)).where(f"cnpj = '{KEY}'"))
+    partners = raw(spark, "socio", *({"cnpj_basico": COMPANY, "nome_socio": n} for n in names))
+    found = cards.summary_cards(tables.replacing(socio=partners))
+    (card,) = records(found.where(f"cnpj = '{KEY}'"))
     assert (card["total_socios"], card["socios"]) == (11, "Sócio, a, b, c, d, e, f, g")
     assert (card["endereco"], card["telefones"]) == ("Rua Um · SÃO PAULO / SP", "11 · 5 5")
 

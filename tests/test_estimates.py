@@ -7,7 +7,7 @@ import pytest
 from firmbook.duckdb_sql import statement
 from firmbook.ownership.queries import approx_distinct_partners
 from firmbook.quality.queries import approx_column_profile, check_digit_audit, random_key_sample
-from tests.support import duckdb_table, tuples
+from tests.support import duckdb_rows, tuples
 
 
 @pytest.mark.parametrize(
@@ -18,7 +18,7 @@ from tests.support import duckdb_table, tuples
     ],
 )
 def test_distinct_counts_are_close_and_the_rest_is_exact(spark, medium_dir, query, exact):
-    counted = (tuple(row.values()) for row in duckdb_table(medium_dir, statement(exact)).to_pylist())
+    counted = (tuple(row.values()) for row in duckdb_rows(medium_dir, statement(exact)))
     expected = {row[:-1]: row[-1] for row in counted}
     found = {row[:-1]: row[-1] for row in tuples(query(spark, medium_dir))}
     assert found == pytest.approx(expected, rel=0.03, abs=1)

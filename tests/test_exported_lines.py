@@ -12,7 +12,7 @@ from firmbook.plans.publish import HashState, apply_export_runs
 from firmbook.plans.queries import upsert_hash_state
 from firmbook.sources.json_lines import read_restored, restore_files
 from firmbook.streaming.queries import stream_publish_documents
-from tests.support import duckdb_table, files_under, frame, records, tuples
+from tests.support import duckdb_rows, files_under, frame, records, tuples
 
 REWRITTEN = {
     '{"cnpj":"1","a":"b c"}': '{"cnpj":"1","a":"b c"}',
@@ -28,7 +28,7 @@ REWRITTEN = {
 
 UNUSABLE = {
     "blank": ["", "  \t", "\n"],
-    "invalid": ["[{}]", "1", '{"cnpj":"1"', '{"cnpj":"1"} x', '{"a":NaN}', '{"cnpj":"\n"}', "[" * 99999],
+    "invalid": ["[{}]", "1", '{"cnpj":"1"', "{} x", '{"a":NaN}', '{"cnpj":"\n"}', "[" * 99999],
     "no_key": ["{}", '{"cnpj":404}', '{"cnpj":""}', '{"cnpj":"1","json_output":null}'],
 }
 
@@ -45,15 +45,16 @@ def squeezed(value):
 def usable(small_dir):
     """The sample's usable lines in run order, each with its cleaned `document` and `json`."""
     found = []
-    for row in duckdb_table(small_dir, "FROM export_lines ORDER BY exported_at, line_id").to_pylist():
+    for row in duckdb_rows(small_dir, "FROM export_lines ORDER BY exported_at, line_id"):
         try:
             outer = json.loads(row["line"])
         except ValueError:
             continue
         document = outer.get("json_output", outer) if isinstance(outer, dict) else {}
         if isinstance(document.get("cnpj"), str) and document["cnpj"]:
-            text = json.dumps(squeezed(document), ensure_ascii=False, separators=(",", ":"))
-            found.append(row | {"cnpj": document["cnpj"], "document": squeezed(document), "json": text})
+            cleaned = squeezed(document)
+            text = json.dumps(cleaned, ensure_ascii=False, separators=(",", ":"))
+            found.append(row | {"cnpj": document["cnpj"], "document": cleaned, "json": text})
     return found
 
 
@@ -62,13 +63,14 @@ def test_odd_lines_through_files(spark):
     expected |= {text: ("ok", "1", text) for text in REWRITTEN.values()}
     expected |= {line: (status, None, None) for status, lines in UNUSABLE.items() for line in lines}
     lines = {7**n % 1009 - 500: line for n, line in enumerate(expected)}
-    restored = read_restored(*restore_files(frame(spark, "line_id bigint, line string", *lines.items())))
+    log = frame(spark, "line_id bigint, line string", *lines.items())
+    restored = read_restored(*restore_files(log))
     assert {lines[row[0]]: row[1:] for row in clean_lines(restored).collect()} == expected
 
 
 def test_cleaned_lines(spark, small_dir, usable):
     found = clean_json_lines(spark, small_dir).collect()
-    assert len(found) == duckdb_table(small_dir, "FROM export_lines").num_rows
+    assert len(found) == len(duckdb_rows(small_dir, "FROM export_lines"))
     expected = sorted((row["line_id"], "ok", row["cnpj"], row["json"]) for row in usable)
     assert sorted(row for row in found if row.status == "ok") == expected
 
@@ -89,8 +91,8 @@ def test_the_hash_state_resumes_and_counts_only_real_changes(spark, small_dir, u
         if texts.get(key) != text:
             texts[key], expected[key] = text, (run, expected.get(key, (None, 0))[1] + 1)
 
-    earlier_runs = Tables.from_parquet(spark, small_dir)["export_lines"].where("month(exported_at) < 11")
-    apply_export_runs(earlier_runs, HashState(spark, str(tmp_path)))
+    log = Tables.from_parquet(spark, small_dir)["export_lines"]
+    apply_export_runs(log.where("month(exported_at) < 11"), HashState(spark, str(tmp_path)))
     state = records(upsert_hash_state(spark, small_dir, str(tmp_path)))
     assert {row["cnpj"]: (row["created_at"], row["writes"]) for row in state} == expected
 

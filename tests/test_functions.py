@@ -39,7 +39,8 @@ EXAMPLES = {
     },
     dates.parse_date: {
         "20240229": date(2024, 2, 29),
-        **dict.fromkeys([None, "0", "00000000", "00000101", "20230229", "2024-02-29", "20240229\n"]),
+        **dict.fromkeys([None, "0", "00000000", "00000101"]),
+        **dict.fromkeys(["20230229", "2024-02-29", "20240229\n"]),
     },
     dates.iso_date_text: {None: "", "20231399": "2023-13-99", "0": "0", " 20230101": "20230101"},
     keys.is_company_key: {"00000001": True, "1234567": False, "12345678\n": False, None: None},

@@ -5,10 +5,10 @@ from datetime import date
 import numpy as np
 import pytest
 
-from firmbook import Models, Tables
+from firmbook import Models
 from firmbook.duckdb_sql import statement
 from firmbook.learning import forecast, outcomes, profiles, queries, sectors
-from tests.support import duckdb_table, frame, raw, site, tuples
+from tests.support import duckdb_rows, duckdb_table, frame, site, tables_of, tuples
 
 
 def area_under_curve(truth, score):
@@ -28,7 +28,8 @@ def population(small_dir):
             year(data_inicio_atividade) AS started,
             nullif(setor_economico, 'NAO_CLASSIFICADO') AS sector,
             (situacao_cadastral_desc IN ('BAIXADA', 'INAPTA')
-                AND data_situacao_cadastral - data_inicio_atividade <= 1826) IS TRUE AS closed_early,
+                AND data_situacao_cadastral - data_inicio_atividade <= 1826
+            ) IS TRUE AS closed_early,
             cnpj_basico IN (
                 SELECT cnpj_basico FROM sites WHERE tipo_estabelecimento = 'FILIAL'
                 AND year(data_inicio_atividade) BETWEEN 2023 AND 2025
@@ -99,10 +100,11 @@ def test_lookalikes_are_the_nearest_companies(spark, small_dir, points):
 
 def test_the_forecast_beats_repeating_last_year(spark, small_dir):
     sql = f"""
-        SELECT uf, strftime(data_inicio_atividade, '%Y-%m') AS mes, count(DISTINCT cnpj_completo) AS n
+        SELECT uf, strftime(data_inicio_atividade, '%Y-%m') AS mes,
+            count(DISTINCT cnpj_completo) AS n
         FROM ({statement("stage_establishments")}) GROUP BY ALL
     """
-    openings = {(row["uf"], row["mes"]): row["n"] for row in duckdb_table(small_dir, sql).to_pylist()}
+    openings = {(row["uf"], row["mes"]): row["n"] for row in duckdb_rows(small_dir, sql)}
     found = queries.openings_forecast(spark, small_dir).collect()
     assert all(row.actual == openings.get((row.uf, row.mes), 0) for row in found)
     naive = sum(abs(row.actual - openings.get((row.uf, f"2024{row.mes[4:]}"), 0)) for row in found)
@@ -125,13 +127,13 @@ def test_the_forecast_follows_growth_and_ignores_the_future(spark):
 
 def test_models_answer_even_when_there_is_nothing_to_learn(spark):
     keys = ["00000001", "00000005"]
-    sites = (site(f"{key}000100", data_inicio_atividade="20100101", cnae_principal="45111") for key in keys)
+    shop = {"data_inicio_atividade": "20100101", "cnae_principal": "45111"}
     models = Models(
-        Tables.from_frames(
+        tables_of(
             spark,
-            empresa=raw(spark, "empresa", *({"cnpj_basico": key} for key in keys)),
-            estabelecimento=raw(spark, "estabelecimento", *sites),
-            cnae=raw(spark, "cnae", {"codigo": "45111"}),
+            empresa=[{"cnpj_basico": key} for key in keys],
+            estabelecimento=[site(f"{key}000100", **shop) for key in keys],
+            cnae=[{"codigo": "45111"}],
         )
     )
     assert tuples(outcomes.closure_risk(models)) == [("00000005", False, 1 / 3)]

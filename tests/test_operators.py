@@ -55,7 +55,7 @@ def test_quantiles_are_exact(spark):
     }
     values = [(key, value) for key, group in groups.items() for value in [*group, None]]
     rows = frame(spark, "k string, v decimal(18,2)", *values, ("empty", None))
-    medians = dict(quantiles.medians(rows, ["k"], "v", "median").collect())
+    medians = dict(quantiles.medians(rows, ["k"], "v").collect())
     assert medians == {key: float(statistics.median(group)) for key, group in groups.items()}
     for key, size, *found in quantiles.percentiles(rows, ["k"], "v", (0, 25, 99)).collect():
         ordered = sorted(groups[key])
@@ -63,10 +63,11 @@ def test_quantiles_are_exact(spark):
         assert found == [ordered[max(math.ceil(size * p / 100), 1) - 1] for p in (0, 25, 99)]
 
 
-def test_rows_are_numbered_across_files_and_ties(spark):
+def test_rows_are_numbered_across_files_and_ties(spark, monkeypatch):
+    monkeypatch.setattr("firmbook.operators.numbering.COPIES_PER_RUN", 100)
     rows = spark.range(5000).selectExpr("if(id % 3 = 0, 7, nullif(id * 31 % 97, 5)) AS v")
-    with configured(spark, MANY_TASKS | {"spark.sql.files.maxRecordsPerFile": "400"}):
-        numbered = sorted(number_rows(rows, [F.desc("v")], "n").collect())
+    with configured(spark, MANY_TASKS | {"spark.sql.files.maxRecordsPerFile": "4"}):
+        numbered = number_rows(rows, [F.desc("v")], "n").collect()
     values = sorted((row.v for row in rows.collect()), key=lambda v: 1 if v is None else -v)
     assert numbered == list(enumerate(values, 1))
 

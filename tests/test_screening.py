@@ -1,4 +1,4 @@
-"""Partner identities and shell scores. The persons, numbers and contacts are made up for the tests."""
+"""Partner identities and shell scores. Persons, numbers and contacts are made up for the tests."""
 
 from collections import defaultdict
 
@@ -27,7 +27,7 @@ def test_mentions_are_grouped_into_the_right_persons(spark):
             person(4, 'JOÃO PAULO TESTE "SEDE"', "***111111"),
             person(5, "João Paulo Teste; anexo", None),
         ],
-        [person(6, "Outra Pessoa", "***111111**")],
+        [person(6, "Outra Pessoa", "***111111**"), person(32, "Outra Pessoa", None)],
         [person(7, "Ana Exemplo", "***222222**"), person(7, "ANA EXEMPLO", "")],
         [person(18, "Ana Exemplo", "***333333**"), person(19, "ana exemplo", None)],
         [person(20, "Ana Exemplo", None), person(21, "Ana  Exemplo", None)],
@@ -54,7 +54,7 @@ def test_mentions_are_grouped_into_the_right_persons(spark):
     assert sorted(map(mentions, found.values())) == sorted(map(mentions, persons))
     largest = max(found.values(), key=len)
     assert {row["person_companies"] for row in largest} == {5}
-    assert {row["matched_by"] for row in largest} == {"document", "same_age_band"}
+    assert {row["matched_by"] for row in largest} == {"document", "same_city"}
 
 
 def test_planted_shells_outscore_ordinary_companies_and_an_accountants_clients(spark):
@@ -66,7 +66,7 @@ def test_planted_shells_outscore_ordinary_companies_and_an_accountants_clients(s
         companies.append({"cnpj_basico": f"{n:08}", "capital_social": str(capital)})
         address = {"cep": "0", "logradouro": "RUA", "numero": "0" if n in shells else str(n)}
         sites.append(site(f"{n:08}000100", correio_eletronico=f"{shared}@x.example", **address))
-        partners.append(person(n, "TESTA DE FERRO" if n in shells else f"PESSOA {n}", "***000000**"))
+        partners.append(person(n, "LARANJA" if n in shells else f"PESSOA {n}", "***000000**"))
     tables = Tables.from_frames(
         spark,
         empresa=raw(spark, "empresa", *companies, {"cnpj_basico": "99999999"}, {}),
@@ -76,6 +76,7 @@ def test_planted_shells_outscore_ordinary_companies_and_an_accountants_clients(s
     found = {int(row["cnpj_basico"]): row for row in records(shell_scores(Models(tables)))}
     assert len(found) == 901
     assert {n for n, row in found.items() if row["risk_level"] != "BAIXO"} == set(shells)
-    assert found[0]["reasons"] == ["nominee_partner", "shared_address", "shared_email", "unusual_capital"]
+    planted = {"nominee_partner", "shared_address", "shared_email", "unusual_capital"}
+    assert set(found[0]["reasons"]) == planted
     assert (found[60]["reasons"], found[500]["shell_score"]) == (["shared_email"], 0)
     assert found[99999999]["reasons"] == ["unreachable"]

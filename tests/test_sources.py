@@ -71,7 +71,8 @@ def test_broken_quoting_costs_only_the_broken_records(spark, tmp_path):
     write_file(tmp_path / "1.CNAECSV", '"1";"cut off', '"2";"whole"', '"3";"two\nlines"')
     write_file(tmp_path / "2.CNAECSV", '4;"never closed', "5;plain", "6;plain")
     write_file(tmp_path / "3.CNAECSV", '"7";"ends in CRLF"\r')
-    found = set(tuples(DelimitedFiles(read_lines(spark, str(tmp_path))).accepted("cnae").drop("path")))
+    files = DelimitedFiles(read_lines(spark, str(tmp_path)))
+    found = set(tuples(files.accepted("cnae").drop("path")))
     intact = {"2": "whole", "3": "two\nlines", "5": "plain", "6": "plain", "7": "ends in CRLF"}
     assert set(intact.items()) <= found
 

@@ -27,8 +27,11 @@ def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
 
 
 def test_a_label_cannot_leave_the_folder(spark, tmp_path):
-    with pytest.raises(ValueError, match="label"):
-        VersionedFolder(spark, str(tmp_path)).write(spark.range(1), "../elsewhere")
+    folder, label = VersionedFolder(spark, str(tmp_path / "table")), "/../../a b*é"
+    folder.write(spark.range(1), label)
+    assert folder.is_at(label)
+    assert folder.read().count() == 1
+    assert len(list(tmp_path.glob("table/*/_SUCCESS"))) == 1
 
 
 def test_upserts_equal_a_dictionary_through_compactions(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""The streaming jobs under late rows, corrections and crashes. All rows are made up for the tests."""
+"""Streaming jobs under late rows, corrections and crashes. All rows are made up for the tests."""
 
 import os
 from datetime import UTC, datetime, timedelta
@@ -112,7 +112,8 @@ def test_counts_move_with_newer_rows_only(spark, tmp_path, feed):
 def test_alerts_are_raised_moved_and_withdrawn(spark, tmp_path, feed):
     job, log = StatusAlerts(spark, str(tmp_path / "job")), "estabelecimento_mensal"
     closed = delivery(KEY, "m3", 0, "08", motivo_situacao_cadastral="01")
-    assert feed(job, log, delivery(KEY, "m1", 0, "02"), closed) == [(KEY, "m3", "m1", "BAIXADA", "01")]
+    raised = feed(job, log, delivery(KEY, "m1", 0, "02"), closed)
+    assert raised == [(KEY, "m3", "m1", "BAIXADA", "01")]
     moved = feed(job, log, delivery(KEY, "m2", 1, "03"), crash=True)
     assert moved == [(KEY, "m2", "m1", "SUSPENSA", None)]
     assert feed(job, log, delivery(KEY, "m1", 2, "03"), delivery(KEY, "m2", 0, "02")) == []

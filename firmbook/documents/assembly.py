@@ -65,6 +65,15 @@ PHONE_SLOTS = (("ddd1", "telefone1", False), ("ddd2", "telefone2", False), ("ddd
 # No establishment column after this one shows in a document.
 LAST_SHOWN_COLUMN = "correio_eletronico"
 
+# Two ways to aggregate a company's partners. The digest is equal when the lists are, else only by
+# chance, and has a fixed size. It serves jobs that compare documents without showing them.
+PARTNER_LIST = "sort_array(collect_list(partner)) AS qsa"
+PARTNER_DIGEST = (
+    "array_compact(array("
+    "sum(CAST(xxhash64(partner) AS decimal(20,0))) FILTER (WHERE partner IS NOT NULL)"
+    ")) AS qsa"
+)
+
 
 def _text(column: str, name: str | None = None) -> str:
     return f"{squeeze_or_empty(column)} AS {name or column.rpartition('.')[2]}"
@@ -104,16 +113,13 @@ def _partner_entries(tables: Tables) -> DataFrame:
     return partners.selectExpr("cnpj_basico", f"struct({', '.join(fields)}) AS partner")
 
 
-_PARTNER_LIST = "sort_array(collect_list(partner)) AS qsa"
-
-
 def partner_lists(tables: Tables) -> DataFrame:
     """Each company's partners as the sorted list `qsa` that its documents hold."""
     entries = _partner_entries(tables).where("cnpj_basico IS NOT NULL")
-    return entries.groupBy("cnpj_basico").agg(*exprs(_PARTNER_LIST))
+    return entries.groupBy("cnpj_basico").agg(*exprs(PARTNER_LIST))
 
 
-def _company_fields(tables: Tables) -> DataFrame:
+def _company_fields(tables: Tables, partners: str) -> DataFrame:
     """One row per company key with the finished fields that all its establishments share."""
 
     def packed(table: str, last_shown: str, name: str) -> DataFrame:
@@ -130,7 +136,7 @@ def _company_fields(tables: Tables) -> DataFrame:
     gathered = (
         parts.where("cnpj_basico IS NOT NULL")
         .groupBy("cnpj_basico")
-        .agg(*exprs("max(company) AS company", "max(regime) AS regime", _PARTNER_LIST))
+        .agg(*exprs("max(company) AS company", "max(regime) AS regime", partners))
         .selectExpr("*", "company.natureza_juridica AS legal_form")
     )
     return _described(gathered, "legal_form", tables["natureza"], "natureza_juridica").selectExpr(
@@ -154,9 +160,14 @@ def keyed_establishments(estabelecimento: DataFrame, through: str = LAST_SHOWN_C
     return greatest_per_key(keyed, ["cnpj"])
 
 
-def assemble(establishments: DataFrame, tables: Tables, keep: Sequence[str] = ()) -> DataFrame:
+def assemble(
+    establishments: DataFrame,
+    tables: Tables,
+    keep: Sequence[str] = (),
+    partners: str = PARTNER_LIST,
+) -> DataFrame:
     """The document of each keyed establishment row, after the row's columns in `keep`."""
-    companies = _company_fields(tables)
+    companies = _company_fields(tables, partners)
     status = labelled("situacao_cadastral", labels.STATUS, "lpad(situacao_cadastral, 2, '0')")
     placed = _described(establishments, "codigo_municipio", tables["municipio"], "municipio")
     joined_texts = ["municipio", *(c for c in companies.columns if c not in ("cnpj_basico", "qsa"))]

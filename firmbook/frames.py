@@ -54,6 +54,11 @@ def run_concurrently(
     return [future.result() for future in futures]
 
 
+def row_counts(*frames: DataFrame) -> list[int]:
+    """Count the rows of one or more frames side by side."""
+    return run_concurrently(frames[0].sparkSession, lambda frame: frame.count(), frames)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,8 +1,6 @@
 """Registry keys: 8 digits for the company, 4 for the establishment's order, 2 check digits."""
 
-from pyspark.sql import DataFrame
-
-from firmbook.functions.cases import first_match
+from firmbook.functions.cases import first_match, literals
 from firmbook.functions.text import has_content, matches, squeeze
 
 KEY_LENGTH = 14
@@ -55,29 +53,23 @@ def mask_key(digits: str) -> str:
     return f"concat({', '.join(groups)})"
 
 
-def _check_digit(number: str, weights: tuple[int, ...]) -> str:
-    """Eleven minus the remainder of the weighted digit sum, where 10 and 11 become 0."""
-    terms = (
-        f"({number} DIV {10**place}L % 10) * {weight}"
-        for place, weight in enumerate(reversed(weights))
-    )
-    return f"pmod(-({' + '.join(terms)}), 11) % 10"
-
-
-def with_key_verdict(rows: DataFrame) -> DataFrame:
-    """Judge the column `digits`, adding `expected_dv` and `verdict`.
+def expected_check_digits(digits: str) -> str:
+    """The two check digits that belong to a text of 14 digits; null for other lengths.
 
-    The verdict is `bad_length`, `repeated` (one digit throughout), `valid` or `wrong_check`.
+    Each is eleven minus the remainder of the weighted digits before it, where 10 and 11 become 0.
     """
-    verdicts = {
-        "expected_dv IS NULL": "bad_length",
-        f"digits = repeat(substr(digits, 1, 1), {KEY_LENGTH})": "repeated",
-        "endswith(digits, expected_dv)": "valid",
+    terms = "transform(weights, (weight, i) -> weight * (ascii(substr(body, i + 1, 1)) - 48))"
+    check_digit = f"pmod(aggregate({terms}, 0, (total, term) -> total - term), 11) % 10"
+    both = f"array({literals(FIRST_CHECK_WEIGHTS)}), array({literals(SECOND_CHECK_WEIGHTS)})"
+    key = f"aggregate(array({both}), left({digits}, 12), (body, weights) -> body || {check_digit})"
+    return f"if(length({digits}) = {KEY_LENGTH}, substr({key}, 13), NULL)"
+
+
+def key_verdict(digits: str) -> str:
+    """Judge digits as `bad_length`, `repeated` (one digit throughout), `valid` or `wrong_check`."""
+    rules = {
+        f"length({digits}) != {KEY_LENGTH}": "bad_length",
+        matches(digits, r"(.)\1*"): "repeated",
+        f"endswith({digits}, {expected_check_digits(digits)})": "valid",
     }
-    return rows.selectExpr(
-        "*",
-        f"if(length(digits) = {KEY_LENGTH}, try_cast(left(digits, 12) AS bigint), NULL) AS body",
-        f"body * 10 + {_check_digit('body', FIRST_CHECK_WEIGHTS)} AS extended",
-        f"concat(extended % 10, {_check_digit('extended', SECOND_CHECK_WEIGHTS)}) AS expected_dv",
-        f"{first_match(verdicts, 'wrong_check')} AS verdict",
-    ).drop("body", "extended")
+    return first_match(rules, "wrong_check")

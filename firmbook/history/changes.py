@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.documents.json_text import fingerprint
 from firmbook.frames import exprs, union_all
 from firmbook.functions.cases import first_match, literal
 from firmbook.functions.keys import is_company_key
@@ -29,26 +28,26 @@ def change_class(before: str, after: str) -> str:
     return first_match(rules, "changed")
 
 
-def fingerprints(documents: DataFrame) -> DataFrame:
-    """Each monthly document's fingerprint, and the first month in which its key had it."""
-    return documents.selectExpr("mes", "cnpj", f"{fingerprint('json')} AS fingerprint").selectExpr(
-        "*", "min(mes) OVER (PARTITION BY cnpj, fingerprint) AS first_mes"
-    )
+def with_first_month(fingerprints: DataFrame) -> DataFrame:
+    """Add `first_mes`, the earliest month in which the key had the same fingerprint."""
+    earliest = "min(mes) OVER (PARTITION BY cnpj, fingerprint)"
+    return fingerprints.selectExpr("*", f"{earliest} AS first_mes")
 
 
-def classify(documents: DataFrame, latest: str | None) -> DataFrame:
-    """Each key's change, given the documents of the month `latest` and of the one before."""
-    is_latest = f"mes = {literal(latest)}"
-    change = change_class(f"max(if({is_latest}, NULL, hash))", f"max(if({is_latest}, hash, NULL))")
-    hashes = documents.selectExpr("mes", "cnpj", "xxhash64(json) AS hash")
-    return hashes.groupBy("cnpj").agg(F.expr(f"{change} AS change"))
+def classify(fingerprints: DataFrame, last_two: Sequence[str]) -> DataFrame:
+    """Each key's change between the last two months; with only one month, every key is new."""
+    is_latest = f"mes = {literal(max(last_two, default=None))}"
+    change = change_class(
+        f"max(if({is_latest}, NULL, fingerprint))", f"max(if({is_latest}, fingerprint, NULL))"
+    )
+    return fingerprints.groupBy("cnpj").agg(F.expr(f"{change} AS change"))
 
 
-def change_summary(documents: DataFrame, months: Sequence[str]) -> DataFrame:
+def change_summary(fingerprints: DataFrame, months: Sequence[str]) -> DataFrame:
     """For each month but the first, the number of keys in each class of change."""
     change = change_class("before", "after")
     counts = (f"count_if({change} = '{kind}') AS {kind}_keys" for kind in CHANGE_CLASSES)
-    pairs = month_over_month(documents, ["cnpj"], "xxhash64(json)", months)
+    pairs = month_over_month(fingerprints, ["cnpj"], "fingerprint", months)
     return pairs.groupBy("mes").agg(*exprs(*counts))
 
 

@@ -27,8 +27,8 @@ def monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short hash of every monthly document, which is all that change detection must keep."""
     tables = Tables.from_parquet(spark, data_dir)
-    documents = snapshots.monthly_documents(tables["estabelecimento_mensal"], tables)
-    return changes.fingerprints(documents)
+    fingerprints = snapshots.monthly_fingerprints(tables["estabelecimento_mensal"], tables)
+    return changes.with_first_month(fingerprints)
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +36,9 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables.from_parquet(spark, data_dir)
     deliveries = tables["estabelecimento_mensal"]
     last_two = snapshots.months(deliveries)[-2:]
-    documents = snapshots.monthly_documents(deliveries.where(F.col("mes").isin(last_two)), tables)
+    recent = deliveries.where(F.col("mes").isin(last_two))
     classified, counts = Scratch(spark, "changes").save_measured(
-        changes.classify(documents, max(last_two, default=None)),
+        changes.classify(snapshots.monthly_fingerprints(recent, tables), last_two),
         *(f"count_if(change = '{kind}') AS {kind}" for kind in changes.CHANGE_CLASSES),
     )
     logger.info("documents by change: %s", counts)
@@ -49,8 +49,8 @@ def monthly_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents each drop adds, alters, keeps and loses: the size of its publication."""
     tables = Tables.from_parquet(spark, data_dir)
     deliveries = tables["estabelecimento_mensal"]
-    documents = snapshots.monthly_documents(deliveries, tables)
-    return changes.change_summary(documents, snapshots.months(deliveries))
+    fingerprints = snapshots.monthly_fingerprints(deliveries, tables)
+    return changes.change_summary(fingerprints, snapshots.months(deliveries))
 
 
 def establishment_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from firmbook.documents.assembly import LAST_SHOWN_COLUMN, assemble
-from firmbook.documents.json_text import as_json
+from firmbook.documents import assembly
+from firmbook.documents.json_text import as_json, fingerprint
 from firmbook.functions.keys import DOCUMENT_KEY, HAS_DOCUMENT_KEY
 from firmbook.operators.dedupe import greatest_per_key
 from firmbook.operators.joins import KeyFilter
@@ -29,8 +29,19 @@ def settle(deliveries: DataFrame, through: str = ESTABLISHMENT_COLUMNS[-1]) -> D
     return greatest_per_key(keyed(deliveries, through), ["mes", "cnpj"], by=["recebido_em"])
 
 
-def monthly_documents(deliveries: DataFrame, tables: Tables) -> DataFrame:
-    """`mes`, `cnpj` and `json` for all months at once, with company data from `tables`."""
+def _monthly_json(deliveries: DataFrame, tables: Tables, partners: str) -> DataFrame:
     delivered = KeyFilter(deliveries, "cnpj_basico")
     companies = tables.narrowed(lambda rows: delivered(rows, "cnpj_basico"))
-    return as_json(assemble(settle(deliveries, LAST_SHOWN_COLUMN), companies, keep=["mes"]))
+    settled = settle(deliveries, assembly.LAST_SHOWN_COLUMN)
+    return as_json(assembly.assemble(settled, companies, ["mes"], partners))
+
+
+def monthly_documents(deliveries: DataFrame, tables: Tables) -> DataFrame:
+    """`mes`, `cnpj` and `json` for all months at once, with company data from `tables`."""
+    return _monthly_json(deliveries, tables, assembly.PARTNER_LIST)
+
+
+def monthly_fingerprints(deliveries: DataFrame, tables: Tables) -> DataFrame:
+    """`mes`, `cnpj` and a `fingerprint` of each monthly document, gathering no partner lists."""
+    abridged = _monthly_json(deliveries, tables, assembly.PARTNER_DIGEST)
+    return abridged.selectExpr("mes", "cnpj", f"{fingerprint('json')} AS fingerprint")

@@ -1,28 +1,19 @@
 """What people ask the lookup service for, and how it serves them."""
 
-import string
-
 from pyspark.sql import DataFrame
 
 from firmbook.documents.lookup import requested_keys
-from firmbook.functions.cases import literals
 from firmbook.functions.dates import time_slot
-from firmbook.functions.keys import (
-    DOCUMENT_KEY,
-    KEY_LENGTH,
-    mask_key,
-    only_digits,
-    with_key_verdict,
-)
+from firmbook.functions.keys import DOCUMENT_KEY, KEY_LENGTH, key_verdict, mask_key, only_digits
+from firmbook.functions.text import matches
 from firmbook.operators.quantiles import percentiles
 from firmbook.storage.workspace import Scratch
 
 
 def normalized_keys(requests: DataFrame) -> DataFrame:
     """The digits that each request's key text holds, their masked form and their validity."""
-    digits = requests.selectExpr("request_id", f"{only_digits('key_text')} AS digits")
-    return with_key_verdict(digits).selectExpr(
-        "request_id", "digits", f"{mask_key('digits')} AS masked", "verdict = 'valid' AS is_valid"
+    return requests.selectExpr("request_id", f"{only_digits('key_text')} AS digits").selectExpr(
+        "*", f"{mask_key('digits')} AS masked", f"{key_verdict('digits')} = 'valid' AS is_valid"
     )
 
 
@@ -38,22 +29,27 @@ def frequent_keys(requests: DataFrame, one_in: int = 500) -> DataFrame:
 def suggested_corrections(requests: DataFrame, estabelecimento: DataFrame) -> DataFrame:
     """For 14-digit requests with wrong check digits, the registered keys one slip of typing away.
 
-    A slip is a wrong digit or two neighbours swapped. The check digits rule out about 99 in 100 of
-    those variants within the task, so only one or two per key are joined with the registry.
+    A slip is a wrong digit or two neighbours swapped, so it lies inside one of seven overlapping
+    windows of three digits. Keys are joined with each window blanked in turn; no more than a
+    thousand can agree on the rest.
     """
-    mistyped = with_key_verdict(requested_keys(requests).withColumnRenamed("cnpj", "digits"))
-    swapped = "reverse(substr(typed, position, 2))"
-    variants = (
-        mistyped.where("verdict = 'wrong_check'")
-        .selectExpr("digits AS typed", "requests")
-        .selectExpr("*", f"explode(sequence(1, {KEY_LENGTH})) AS position")
-        .selectExpr("*", f"explode(array({literals(string.digits)}, {swapped})) AS meant")
-        .selectExpr("typed", "requests", "overlay(typed, meant, position) AS digits")
-    )
-    possible = with_key_verdict(variants).where("verdict = 'valid'")
+    starts = range(1, KEY_LENGTH, 2)
+
+    def blanked(key: str) -> str:
+        forms = ", ".join(f"overlay({key}, '___', {start})" for start in starts)
+        return f"explode(array({forms})) AS blanked"
+
+    mistyped = requested_keys(requests).where(f"{key_verdict('cnpj')} = 'wrong_check'")
     registered = estabelecimento.selectExpr(f"{DOCUMENT_KEY} AS cnpj").distinct()
-    suggestions = possible.selectExpr("typed", "digits AS cnpj", "requests")
-    return suggestions.join(registered, "cnpj").select(suggestions.columns)
+    swapped = "overlay(typed, reverse(substr(typed, i, 2)), i) = cnpj"
+    return (
+        mistyped.selectExpr("cnpj AS typed", "requests", blanked("cnpj"))
+        .join(registered.selectExpr("cnpj", blanked("cnpj")).hint("merge"), "blanked")
+        .where(f"levenshtein(typed, cnpj) = 1 OR exists(sequence(1, {KEY_LENGTH}), i -> {swapped})")
+        .selectExpr("typed", "cnpj", "requests")
+        .distinct()
+        .where(f"{matches('cnpj', '[0-9]+')} AND {key_verdict('cnpj')} = 'valid'")
+    )
 
 
 def latency(requests: DataFrame) -> DataFrame:

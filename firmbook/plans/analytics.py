@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbook.frames import local_frame, run_concurrently
+from firmbook.frames import local_frame, row_counts, run_concurrently
 from firmbook.models.catalog import MODELS, Models
 from firmbook.plans.ingest import ingest_drop
 from firmbook.settings import DEFAULT_SETTINGS, Settings
@@ -99,9 +99,8 @@ def build_from_drop(
 def build_summary(built: dict[str, DataFrame]) -> DataFrame:
     """One row per built model with its layer, the way it is kept and its number of rows."""
     spark = next(iter(built.values())).sparkSession
-    counts = run_concurrently(spark, lambda frame: frame.count(), built.values())
     rows = (
         {"model": name, "row_count": count} | vars(MODELS[name])
-        for name, count in zip(built, counts, strict=True)
+        for name, count in zip(built, row_counts(*built.values()), strict=True)
     )
     return local_frame(spark, rows, SUMMARY_SCHEMA)

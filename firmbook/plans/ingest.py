@@ -50,10 +50,10 @@ def store_tables(tables: Tables, names: list[str], store_dir: str) -> Tables:
 
 
 def _deliveries(spark: SparkSession, drop_dir: str) -> dict[str, str]:
-    """For each table that has files, a digest of their names and sizes. No file is opened."""
+    """For each table that has files, a digest of their names, sizes and times. None is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(drop_dir)
-    files = listing.selectExpr("substring_index(path, '/', -1) AS file_name", "length")
-    file_hash = "CAST(xxhash64(file_name, length) AS decimal(20,0))"
+    files = listing.selectExpr("*", "substring_index(path, '/', -1) AS file_name")
+    file_hash = "CAST(xxhash64(file_name, length, modificationTime) AS decimal(20,0))"
     digests = (
         f"left(md5(string(sum({file_hash}) FILTER (WHERE {records.feeds(table)}))), 12) AS {table}"
         for table in COLUMNS

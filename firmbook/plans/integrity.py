@@ -99,5 +99,5 @@ def audit(rebuilt: DataFrame, store: PublishedStore) -> DataFrame:
 
 def _report(passed: int, total: int, failures: dict[str, str]) -> None:
     logger.info("integrity: %d of %d documents passed", passed, total)
-    for key, status in failures.items():
-        logger.info("integrity: %s %s", key, status)
+    if failures:
+        logger.warning("integrity: %d documents failed, among them %s", total - passed, failures)

@@ -21,6 +21,18 @@ STATE_SCHEMA = "cnpj string, hash string, created_at timestamp, writes bigint"
 PUBLISHED_SCHEMA = f"{STATE_SCHEMA}, change string, json string"
 
 
+class PublicationError(RuntimeError):
+    """A publication was stopped because it would leave wrong documents in the store."""
+
+
+def _label(month: str, revision: str) -> str:
+    return f"{month}~{revision}" if revision else month
+
+
+def _month_of(label: str) -> str:
+    return label.partition("~")[0]
+
+
 class HashState(UpsertTable):
     """Per key, the hash last written, when that was, and how often the key has been written."""
 
@@ -56,22 +68,29 @@ class PublishedStore:
         """The labels of all publications so far, latest first."""
         return [version.label for version in self.documents.changes.newest_first()]
 
-    def publish(self, documents: DataFrame, label: str) -> dict[str, int]:
+    def publish(self, documents: DataFrame, month: str, revision: str = "") -> dict[str, int]:
         """Publish the new and changed rows of `cnpj` and `json`, and count them by change.
 
         The state follows only once the documents are out. Should a run stop in between, the next
-        one brings the state up to date first. A label that is already published publishes nothing,
-        and reports the counts it had.
+        one brings the state up to date first. Repeating a month publishes nothing and reports the
+        counts it had; a correction of the month needs a new `revision`.
+
+        Raises:
+            PublicationError: If a later month is already published.
         """
+        label, earlier = _label(month, revision), self.labels()
         self._update_state()
-        if label not in self.labels():
+        if label not in earlier:
+            if earlier and _month_of(earlier[0]) > month:
+                raise PublicationError(f"{month} is older than the latest published month")
             entries = documents.selectExpr("cnpj", "json", f"{fingerprint('json')} AS hash")
             stamped = entries.withColumn("created_at", F.lit(datetime.now(UTC)))
             self.documents.upsert(self.state.differing(stamped), label)
             self._update_state()
-        published = self.publications().where(F.col("label") == label)
-        counts = {"new": 0, "changed": 0} | dict(published.groupBy("change").count().collect())
-        logger.info("%s: %d new and %d changed documents", label, counts["new"], counts["changed"])
+        version = next(v for v in self.documents.changes.newest_first() if v.label == label)
+        counted = self.documents.rows_of(version).groupBy("change").count().collect()
+        counts = {"new": 0, "changed": 0} | dict(counted)
+        logger.info("%s: %d new and %d changed documents", month, counts["new"], counts["changed"])
         return counts
 
     def _update_state(self) -> None:
@@ -79,13 +98,13 @@ class PublishedStore:
             self.state.upsert(self.documents.rows_of(latest), latest.label)
 
     def publications(self) -> DataFrame:
-        """Every document ever published: `label`, `cnpj`, `change` and `json`."""
+        """Every document ever published: `mes`, `cnpj`, `change` and `json`."""
         parts = [
-            self.documents.rows_of(version).withColumn("label", F.lit(version.label))
+            self.documents.rows_of(version).withColumn("mes", F.lit(_month_of(version.label)))
             for version in self.documents.changes.newest_first()
         ]
-        rows = union_all(parts or [empty_frame(self.spark, f"{PUBLISHED_SCHEMA}, label string")])
-        return rows.select("label", "cnpj", "change", "json")
+        rows = union_all(parts or [empty_frame(self.spark, f"{PUBLISHED_SCHEMA}, mes string")])
+        return rows.select("mes", "cnpj", "change", "json")
 
     def copies(self) -> DataFrame:
         """`cnpj` and `json` as last published. A filter on `cnpj` reaches the files."""

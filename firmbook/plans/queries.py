@@ -54,7 +54,9 @@ def monthly_release(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or fresh_folder(spark, "releases")
     log = _delivery_log(spark, data_dir)
     drops_dir, months = delivery_log.restore_files(log), delivery_log.months(log)
-    run_concurrently(spark, lambda m: release.ingest_month(spark, m, drops_dir, output_dir), months)
+    run_concurrently(
+        spark, lambda month: release.prepare_month(spark, month, drops_dir, output_dir), months
+    )
     reports = [release.release_month(spark, month, drops_dir, output_dir) for month in months]
     return local_frame(spark, reports, release.REPORT_SCHEMA)
 
@@ -106,7 +108,7 @@ def publish_changes(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = publish.PublishedStore(spark, output_dir or fresh_folder(spark, "published"))
     documents = snapshots.monthly_documents(tables["estabelecimento_mensal"], tables)
     publish.publish_months(documents, store)
-    return store.publications().withColumnRenamed("label", "mes")
+    return store.publications()
 
 
 def upsert_hash_state(

@@ -6,14 +6,15 @@ report, and `published/` the store that all months share.
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from firmbook.documents import assembly
 from firmbook.documents.json_text import as_json
+from firmbook.frames import row_counts
 from firmbook.plans.archive import Archive
 from firmbook.plans.ingest import IngestedDrop, ingest_drop
 from firmbook.plans.integrity import SAMPLE_SIZE, check_sample
-from firmbook.plans.publish import PublishedStore
+from firmbook.plans.publish import PublicationError, PublishedStore
 from firmbook.storage.files import Folder
 from firmbook.storage.versions import VersionedFolder
 
@@ -24,13 +25,26 @@ REPORT_SCHEMA = (
 )
 
 
-class ReleaseError(RuntimeError):
-    """A release was stopped because it would have left wrong documents published."""
+def prepare_month(
+    spark: SparkSession, month: str, drops_dir: str, output_dir: str
+) -> tuple[IngestedDrop, DataFrame]:
+    """Store a month's tables and its documents. This publishes nothing, so it may run ahead."""
+    month_dir = f"{output_dir}/months/{month}"
+    drop = ingest_drop(spark, f"{drops_dir}/{month}", f"{month_dir}/tables")
+    documents = VersionedFolder(spark, f"{month_dir}/documents")
+    if not documents.is_at(drop.delivery):
+        documents.write(as_json(assembly.documents(drop.tables)), drop.delivery)
+    return drop, documents.read("cnpj string, json string")
 
 
-def ingest_month(spark: SparkSession, month: str, drops_dir: str, output_dir: str) -> IngestedDrop:
-    """The first step of a release. It is independent of other months, so it may run ahead."""
-    return ingest_drop(spark, f"{drops_dir}/{month}", f"{output_dir}/months/{month}/tables")
+def _verify(drop: IngestedDrop, store: PublishedStore, sample_size: int) -> int:
+    """Check a sample of the published documents against the drop, and return its size."""
+    establishments = assembly.keyed_establishments(drop.tables["estabelecimento"])
+    seed = int(drop.delivery, 16)
+    checked = check_sample(establishments, drop.tables, store, sample_size, seed).collect()
+    if failed := [row.cnpj for row in checked if row.status != "ok"]:
+        raise PublicationError(f"the published copies of {failed} do not match the tables")
+    return len(checked)
 
 
 def release_month(
@@ -42,57 +56,41 @@ def release_month(
 ) -> dict:
     """Release the files in `<drops_dir>/<month>` and return the figures of `REPORT_SCHEMA`.
 
-    Each step is labelled with the month and its set of files. So a restart continues with the
-    first unfinished step, a repeat does nothing, and a late file leads to a correcting release.
+    Each step is labelled with the set of files that it was made from. So a restart continues with
+    the first unfinished step, a repeat does nothing, and a late file leads to a correction.
 
     Raises:
-        ReleaseError: If a later month is already published, or a sampled document is wrong.
+        PublicationError: If a later month is already published, or a sampled document is wrong.
     """
-    drop = ingest_month(spark, month, drops_dir, output_dir)
-    label = f"{month}_{drop.delivery}"
+    drop, documents = prepare_month(spark, month, drops_dir, output_dir)
     month_dir = Folder(spark, f"{output_dir}/months/{month}")
     report_name = f"report-{drop.delivery}.json"
     if month_dir.has(report_name):
         return json.loads(month_dir.read_text(report_name))
 
     store = PublishedStore(spark, f"{output_dir}/published")
-    if any(published.rpartition("_")[0] > month for published in store.labels()):
-        raise ReleaseError(f"{month} is older than the latest published month")
-
-    built = VersionedFolder(spark, f"{month_dir.path}/documents")
-    if not built.is_at(label):
-        built.write(as_json(assembly.documents(drop.tables)), label)
-    documents = built.read("cnpj string, json string")
-    published = store.publish(documents, label)
-
-    establishments = drop.tables["estabelecimento"]
-    checked = check_sample(
-        assembly.keyed_establishments(establishments),
-        drop.tables,
-        store,
-        sample_size,
-        seed=int(drop.delivery, 16),
-    ).collect()
-    if failed := [row.cnpj for row in checked if row.status != "ok"]:
-        raise ReleaseError(f"the published copies of {failed} do not match the tables of {month}")
+    published = store.publish(documents, month, revision=drop.delivery)
+    verified = _verify(drop, store, sample_size)
 
-    total, built_keys = establishments.count(), documents.count()
+    total = drop.tables["estabelecimento"].count()
     archive = Archive(spark, f"{month_dir.path}/archive")
-    archive.write(documents, total, label)
+    archive.write(documents, total, drop.delivery)
 
-    known_keys = built_keys - published["new"]
+    rejected, built, ever_published, archived = row_counts(
+        drop.rejected, documents, store.state.read(), archive.read()
+    )
     report = {
         "mes": month,
         "total": total,
-        "rejected": drop.rejected.count(),
-        "documents": built_keys,
+        "rejected": rejected,
+        "documents": built,
         "new_keys": published["new"],
         "changed_keys": published["changed"],
-        "same_keys": known_keys - published["changed"],
-        "gone_keys": store.state.read(before=label).count() - known_keys,
-        "sampled": len(checked),
-        "sample_ok": len(checked) - len(failed),
-        "archived": archive.read().count(),
+        "same_keys": built - published["new"] - published["changed"],
+        "gone_keys": ever_published - built,
+        "sampled": verified,
+        "sample_ok": verified,
+        "archived": archived,
     }
     month_dir.write_text(report_name, json.dumps(report))
     return report

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmbook.frames import exprs, local_frame, run_concurrently, union_all
 from firmbook.functions.cases import first_match, names_where
-from firmbook.functions.keys import FULL_KEY, only_digits, with_key_verdict
+from firmbook.functions.keys import FULL_KEY, expected_check_digits, key_verdict, only_digits
 from firmbook.models.catalog import MODELS, Models
 from firmbook.operators.joins import KeyFilter
 from firmbook.schemas import COLUMNS
@@ -145,7 +145,11 @@ def conflicts(tables: Tables) -> DataFrame:
 def check_digit_verdicts(estabelecimento: DataFrame) -> DataFrame:
     """Each distinct establishment key with the check digits that it should have, and a verdict."""
     keys = estabelecimento.selectExpr(f"{FULL_KEY} AS cnpj").where("cnpj IS NOT NULL").distinct()
-    return with_key_verdict(keys.selectExpr("*", f"{only_digits('cnpj')} AS digits")).drop("digits")
+    return keys.selectExpr("cnpj", f"{only_digits('cnpj')} AS digits").selectExpr(
+        "cnpj",
+        f"{expected_check_digits('digits')} AS expected_dv",
+        f"{key_verdict('digits')} AS verdict",
+    )
 
 
 def headquarters_findings(establishments: DataFrame) -> DataFrame:

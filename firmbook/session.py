@@ -1,5 +1,8 @@
 """Spark session settings."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Runtime settings that the jobs' speed depends on. Their results do not.
@@ -16,6 +19,14 @@ RUNTIME_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
+# Streaming state can outgrow the heap, so it is kept on disk and checkpointed by its changes.
+STREAMING_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,11 +37,15 @@ SESSION_DEFAULTS = {
 }
 
 
+def where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session's owner has not chosen a value."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def apply_runtime_defaults(spark: SparkSession) -> SparkSession:
-    """Set those of `RUNTIME_DEFAULTS` that the session's owner has left unset."""
-    for key, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Give the session the `RUNTIME_DEFAULTS`, where unset."""
+    for key, value in where_unset(spark, RUNTIME_DEFAULTS).items():
+        spark.conf.set(key, value)
     return spark
 
 
@@ -40,3 +55,19 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     if master:
         builder = builder.master(master)
     return apply_runtime_defaults(builder.getOrCreate())
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Runtime settings that hold inside a `with` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from firmbook.session import STREAMING_DEFAULTS, configured, where_unset
 from firmbook.storage.workspace import Scratch
 
 
@@ -33,20 +34,30 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the job, with the arguments of `DataStreamWriter.trigger`."""
-        return (
+    def start(
+        self, stream: DataFrame, state_partitions: int | None = None, **trigger
+    ) -> StreamingQuery:
+        """Start or resume the job, with the arguments of `DataStreamWriter.trigger`.
+
+        The number of state partitions is fixed at the first start, and Spark cannot adapt it to
+        the data. By default it is the session's number of shuffle partitions.
+        """
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
-            .trigger(**trigger)
-            .start()
+            .trigger(**trigger or {"processingTime": "0 seconds"})
         )
+        settings = where_unset(self.spark, STREAMING_DEFAULTS)
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with configured(self.spark, settings):
+            return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process all that has arrived so far, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, state_partitions, availableNow=True).awaitTermination()
         return self.result()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:

@@ -17,7 +17,7 @@ from firmbook.storage.workspace import fresh_folder
 from firmbook.streaming.documents import DocumentPublication
 from firmbook.streaming.ingest import FileIngestion, arriving_lines
 from firmbook.streaming.job import StreamJob
-from firmbook.streaming.replay import BATCHES, replay
+from firmbook.streaming.replay import BATCHES, replay, tasks_per_batch
 from firmbook.streaming.requests import LookupAnswers, LookupTraffic, RateLimitBreaches
 from firmbook.streaming.sessions import ScrapingSessions
 from firmbook.streaming.statuses import StatusAlerts, StatusCounts
@@ -32,7 +32,7 @@ ARRIVAL = {
 
 def _replayed(job: StreamJob, data_dir: str, log: str) -> DataFrame:
     rows = Tables.from_parquet(job.spark, data_dir)[log]
-    return job.catch_up(replay(rows, ARRIVAL[log], f"{job.folder}/inbox"))
+    return job.catch_up(replay(rows, ARRIVAL[log], f"{job.folder}/inbox"), tasks_per_batch(rows))
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:

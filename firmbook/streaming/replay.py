@@ -15,6 +15,12 @@ MIN_ROWS_PER_FILE = 5_000
 MAX_ROWS_PER_FILE = 1_000_000
 
 
+def tasks_per_batch(log: DataFrame, batches: int = BATCHES) -> int:
+    """Over how many files, and so tasks, each batch of a replay is spread."""
+    rows, cores = log.count() // batches, log.sparkSession.sparkContext.defaultParallelism
+    return max(2, min(cores, rows // MIN_ROWS_PER_FILE), rows // MAX_ROWS_PER_FILE)
+
+
 def replay(log: DataFrame, arrival: str, inbox_dir: str, batches: int = BATCHES) -> DataFrame:
     """The log's rows as a file stream that delivers them in order of `arrival`, in a few batches.
 
@@ -23,8 +29,7 @@ def replay(log: DataFrame, arrival: str, inbox_dir: str, batches: int = BATCHES)
     spark = log.sparkSession
     inbox = VersionedFolder(spark, inbox_dir)
     if inbox.latest() is None:
-        rows, cores = log.count() // batches, spark.sparkContext.defaultParallelism
-        files = batches * max(1, min(cores, rows // MIN_ROWS_PER_FILE), rows // MAX_ROWS_PER_FILE)
+        files = batches * tasks_per_batch(log, batches)
         # The hash spreads rows that arrived at the same moment over several files.
         ordered = log.repartitionByRange(files, arrival, F.xxhash64(*log.columns))
         inbox.commit(parquet_writer(ordered))

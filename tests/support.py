@@ -1,7 +1,6 @@
 """Helpers to build small inputs and to compare results."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -55,22 +54,6 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def configured(spark, settings):
-    """Runtime settings that hold inside a `with` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def duckdb_table(data_dir, sql):
     """The result of a DuckDB statement over a folder's Parquet tables."""
     with duckdb.connect() as connection:

@@ -5,6 +5,8 @@ from importlib import import_module
 import pytest
 
 from firmbook.duckdb_sql import FILES
+from firmbook.session import configured
+from tests.hostile import write_hostile_copy
 from tests.support import assert_matches_sql
 
 QUERIES = {
@@ -13,6 +15,29 @@ QUERIES = {
     if (query := getattr(import_module(f"firmbook.{file.parents[1].name}.queries"), name, None))
 }
 
+# Between them, these read every raw column in every way that the library does.
+RAW_VALUE_QUERIES = [
+    *(name for name in QUERIES if name.startswith("stage_")),
+    "company_dimension",
+    "market_distribution",
+    "kpi_dashboard",
+    "establishment_documents",
+    "monthly_snapshots",
+    "field_change_counts",
+    "rejected_rows",
+    "unparsable_values",
+    "conflicting_keys",
+    "check_digit_audit",
+    "tax_regime_stock",
+]
+
+
+@pytest.fixture(scope="module")
+def hostile_dir(small_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("hostile"))
+    write_hostile_copy(small_dir, folder)
+    return folder
+
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_statement(spark, small_dir, name):
@@ -26,3 +51,9 @@ def test_query_matches_its_statement(spark, small_dir, name):
 @pytest.mark.parametrize("name", ["market_opportunities", "best_markets", "tech_by_state"])
 def test_queries_with_high_thresholds_match_on_larger_tables(spark, medium_dir, name):
     assert_matches_sql(QUERIES[name](spark, medium_dir), name, medium_dir)
+
+
+@pytest.mark.parametrize("name", RAW_VALUE_QUERIES)
+def test_query_matches_on_damaged_tables_in_another_time_zone(spark, hostile_dir, name):
+    with configured(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        assert_matches_sql(QUERIES[name](spark, hostile_dir), name, hostile_dir)

@@ -17,7 +17,8 @@ from firmbook.duckdb_sql import statement
 from firmbook.models.catalog import MODELS
 from firmbook.plans import analytics, export, ingest, integrity, merge, queries, release
 from firmbook.plans.archive import Archive
-from firmbook.plans.publish import HashState, PublishedStore
+from firmbook.plans.publish import HashState, PublicationError, PublishedStore
+from firmbook.session import configured
 from firmbook.storage.versions import VersionedFolder
 from tests import support
 from tests.support import files_under, frame, raw, records, site, tuples, write_drop, write_file
@@ -96,7 +97,7 @@ def test_ranked_prospects_survive_their_files(spark, tmp_path):
         "cnpj_completo string, razao_social_clean string, score int, segmento string,"
         " acao_recomendada string, capital_social_valor decimal(18,2)"
     )
-    with support.configured(spark, support.MANY_TASKS):
+    with configured(spark, support.MANY_TASKS):
         found = export.export_ranked_prospects(frame(spark, schema, *rows[::-1]), str(tmp_path))
     assert sorted(found.collect()) == [(n, *row) for n, row in enumerate(rows, 1)]
     positions = []
@@ -151,14 +152,18 @@ def test_a_release_resumes_repeats_nothing_and_keeps_its_order(spark, tmp_path,
     finished = files_under(tmp_path / "out")
     assert (run("2025-11"), run("2025-10")) == (november, october)
     assert files_under(tmp_path / "out") == finished
-    with pytest.raises(release.ReleaseError, match="older"):
+    with pytest.raises(PublicationError, match="older"):
         run("2025-09")
 
+    late_company = {"cnpj_basico": C[:8], "razao_social": "ATRASADA"}
+    write_drop(tmp_path / "drops" / "2025-11", empresa=[late_company])
+    assert list(run("2025-11").values())[4:8] == [0, 1, 1, 1]
+
 
 def test_a_wrong_published_copy_stops_the_release_before_the_archive(spark, tmp_path, monkeypatch):
     write_drop(tmp_path / "2025-10", estabelecimento=[site(A)])
     monkeypatch.setattr(PublishedStore, "copies", lambda _: frame(spark, DOCUMENTS, (A, "{}")))
-    with pytest.raises(release.ReleaseError, match=A):
+    with pytest.raises(PublicationError, match=A):
         release.release_month(spark, "2025-10", str(tmp_path), str(tmp_path / "out"))
     assert not list(tmp_path.glob("out/months/*/archive"))
 

@@ -123,6 +123,17 @@ def test_a_key_without_14_digits_is_refused(tables):
         lookup.look_up_keys(tables, "11.222")
 
 
+def test_the_partner_digest_changes_exactly_when_the_list_does(spark):
+    def digest(*names):
+        partners = [{"cnpj_basico": COMPANY, "nome_socio": name} for name in names]
+        tables = tables_of(spark, estabelecimento=[site(KEY)], socio=partners)
+        keyed = assembly.keyed_establishments(tables["estabelecimento"])
+        return tuple(assembly.assemble(keyed, tables, partners=assembly.PARTNER_DIGEST).first().qsa)
+
+    assert digest("a", "b") == digest(" b", "a")
+    assert len({digest(), digest(None), digest("a"), digest("a", "a"), digest("a", "b")}) == 5
+
+
 def test_fingerprints_are_equal_exactly_for_equal_documents(spark, small_dir):
     found = document_fingerprints(spark, small_dir)
     assert_matches_sql(found.drop("fingerprint"), "first_equal_documents", small_dir)

@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 
 from firmbook.functions import cases, dates, keys, numbers, text
-from tests.support import configured, evaluate, frame
+from firmbook.session import configured
+from tests.support import evaluate, frame
 
 EXAMPLES = {
     text.squeeze: {
@@ -72,8 +73,8 @@ def test_key_verdicts(spark):
         "1122233300018": (None, "bad_length"),
         "": (None, "bad_length"),
     }
-    judged = keys.with_key_verdict(frame(spark, "digits string", *zip(expected)))
-    assert {row[0]: row[1:] for row in judged.collect()} == expected
+    judged = f"struct({keys.expected_check_digits('x')}, {keys.key_verdict('x')})"
+    assert evaluate(spark, judged, expected) == list(expected.values())
 
 
 def test_cp1252_is_decoded_for_every_defined_byte(spark):

@@ -8,8 +8,9 @@ import pytest
 
 from firmbook.operators import components, paths
 from firmbook.ownership.queries import owner_influence, ownership_links
+from firmbook.session import configured
 from firmbook.storage.workspace import Scratch
-from tests.support import MANY_TASKS, configured, frame
+from tests.support import MANY_TASKS, frame
 
 _RANDOM = random.Random(4)
 

@@ -18,7 +18,8 @@ from firmbook.operators.numbering import number_rows, top_per_group
 from firmbook.operators.periods import month_over_month
 from firmbook.operators.sampling import sample_share
 from firmbook.operators.similarity import similar_texts
-from tests.support import MANY_TASKS, SPLIT_SMALL_SKEW, configured, final_plan, frame, tuples
+from firmbook.session import configured
+from tests.support import MANY_TASKS, SPLIT_SMALL_SKEW, final_plan, frame, tuples
 
 
 def test_dedupe_compares_whole_rows_with_null_least(spark):

@@ -9,10 +9,11 @@ from urllib.parse import urljoin
 import pytest
 
 from firmbook.schemas import LOG_SCHEMAS
+from firmbook.session import configured
 from firmbook.sources import delivery_log, listings, queries
 from firmbook.sources.delimited import DelimitedFiles, read_lines
 from firmbook.sources.json_lines import read_json_lines
-from tests.support import configured, duckdb_table, frame, tuples, write_file
+from tests.support import duckdb_table, frame, tuples, write_file
 
 ARRIVAL = datetime(2025, 11, 1, tzinfo=UTC)
 

@@ -3,8 +3,10 @@
 import argparse
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,7 @@ from firmbook.quality.constraints import DROP_TESTS, run_tests
 from firmbook.session import build_session
 from firmbook.settings import DEFAULT_SETTINGS, Settings
 from firmbook.sources.tables import Tables
+from firmbook.storage.versions import VersionedFolder
 
 # A command returns whether its outcome is good, which becomes the exit status.
 Command = Callable[[SparkSession, argparse.Namespace], bool]
@@ -105,6 +108,22 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> bool:
     return all(row["passed"] for row in _print_rows(results))
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run one of the library's queries and store its result as Parquet."""
+    output = VersionedFolder(spark, args.output)
+    rows = output.write(args.query(spark, args.data)).count()
+    print(json.dumps({"written": output.latest().path, "rows": rows}))
+    return True
+
+
+def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    package, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"firmbook.{package}.queries"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(as_of=args.as_of, significant_capital=args.significant_capital)
 
@@ -116,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         "drops": "the folder with one subfolder of raw files per month",
         "drop": "the folder with one month's raw files",
         "tables": "the folder of an ingested drop",
+        "data": "the folder that holds each input table as <name>.parquet",
         "published": "the folder of the published store",
         "output": "the folder to write to",
     }
@@ -136,6 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--seed", type=int, default=0)
     add("archive", _archive, "tables", "output")
     add("test", _test, "tables", "output")
+    query = add("query", _query, "data", "output")
+    query.add_argument("query", type=_named_query, help="such as ownership.ultimate_owners")
     build = add("build", _build, "tables", "output")
     build.add_argument("--select", nargs="+", choices=MODELS, metavar="MODEL")
     for command in (build, add("marts", _marts, "drop", "output")):
@@ -147,8 +169,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command. The exit status is 1 for a bad outcome and 2 for input that is refused."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("firmbook").setLevel(logging.INFO)
-    return 0 if args.run(build_session(), args) else 1
+    try:
+        return 0 if args.run(build_session(), args) else 1
+    except (ValueError, FileNotFoundError) as error:
+        print(f"firmbook: error: {error}", file=sys.stderr)
+        return 2

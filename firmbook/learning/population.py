@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmbook.models.catalog import Models
 
 # One company in five is never learned from. Its key decides, so it is the same in every run.
-IS_HELD_OUT = "bigint(cnpj_basico) % 5 = 0"
+IS_HELD_OUT = "try_cast(cnpj_basico AS bigint) % 5 = 0"
 
 
 def _unrepeated(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from firmbook.operators.joins import enrich
 from firmbook.ownership.partners import seats
 from firmbook.storage.workspace import materialize
 
-_COMPANY_NODE = "bigint(cnpj_basico) AS node"
+_COMPANY_NODE = "try_cast(cnpj_basico AS bigint) AS node"
 
 
 def _as_key(node: str, name: str) -> str:

@@ -85,7 +85,7 @@ def export_answers(answers: DataFrame, output_dir: str) -> DataFrame:
     version = VersionedFolder(spark, output_dir).commit(writer)
     stored = spark.read.schema(answers.schema).parquet(version.path).select(answers.columns)
     if missing := stored.where("NOT found").count():
-        logger.info("%d keys were not found; see %s/found=false", missing, version.path)
+        logger.info("keys not found: %d; see %s/found=false", missing, version.path)
     return stored
 
 

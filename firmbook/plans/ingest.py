@@ -12,6 +12,7 @@ from firmbook.schemas import COLUMNS, REGISTRY_TABLES
 from firmbook.sources import records
 from firmbook.sources.delimited import DelimitedFiles, read_lines
 from firmbook.sources.tables import Tables
+from firmbook.storage.files import Folder
 from firmbook.storage.versions import VersionedFolder, parquet_writer
 
 logger = logging.getLogger(__name__)
@@ -71,7 +72,7 @@ def ingest_drop(spark: SparkSession, drop_dir: str, store_dir: str) -> IngestedD
     Raises:
         FileNotFoundError: If no file belongs to any table.
     """
-    outputs = _deliveries(spark, drop_dir)
+    outputs = _deliveries(spark, drop_dir) if Folder(spark, drop_dir).names() else {}
     if not outputs:
         raise FileNotFoundError(f"no registry files in {drop_dir}")
     delivered = list(outputs)

@@ -98,6 +98,6 @@ def audit(rebuilt: DataFrame, store: PublishedStore) -> DataFrame:
 
 
 def _report(passed: int, total: int, failures: dict[str, str]) -> None:
-    logger.info("integrity: %d of %d documents passed", passed, total)
+    logger.info("%d of %d documents passed", passed, total)
     if failures:
-        logger.warning("integrity: %d documents failed, among them %s", total - passed, failures)
+        logger.warning("%d documents failed, among them %s", total - passed, failures)

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from firmbook.cli import main
 from tests.support import site, write_drop
 
@@ -37,3 +39,16 @@ def test_commands_work_on_each_others_output(spark, tmp_path, capsys):
     status, built = run("build", "--select", "stage_companies", tables=tables, output="models")
     assert (status, [model["row_count"] for model in built]) == (0, [2])
     assert len(run("marts", "--as-of=2026-06-30", drop="drops/2025-12", output="marts")[1]) == 13
+
+
+def test_any_query_can_be_run_by_name(spark, tiny_dir, tmp_path, capsys):
+    folders = [f"--data={tiny_dir}", f"--output={tmp_path}"]
+    assert main(["query", "insights.tax_regime_stock", *folders]) == 0
+    assert json.loads(capsys.readouterr().out)["rows"] == 38
+    with pytest.raises(SystemExit):
+        main(["query", "insights.nothing", *folders])
+
+
+def test_a_missing_drop_is_reported_in_one_line(spark, tmp_path, capsys):
+    assert main(["release", "2031-01", f"--drops={tmp_path}", f"--output={tmp_path}/out"]) == 2
+    assert capsys.readouterr().err == f"firmbook: error: no registry files in {tmp_path}/2031-01\n"

@@ -73,9 +73,8 @@ def _lookup(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Compare a sample of published documents with the tables; fail if one is off."""
     tables = Tables.from_store(spark, args.tables)
-    establishments = assembly.keyed_establishments(tables["estabelecimento"])
     store = PublishedStore(spark, args.published)
-    checked = integrity.check_sample(establishments, tables, store, args.size, args.seed)
+    checked = integrity.check_sample(tables, store, args.size, args.seed)
     return all(row["status"] == "ok" for row in _print_rows(checked))
 
 

@@ -1,14 +1,14 @@
 """Build the documents of chosen keys without building the others."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmbook.documents.assembly import assemble, keyed_establishments
 from firmbook.documents.json_text import as_json
 from firmbook.frames import exprs, local_frame
-from firmbook.functions.cases import literals
 from firmbook.functions.keys import KEY_LENGTH, company_of, is_company_key, typed_key
 from firmbook.functions.text import matches
 from firmbook.operators.joins import KeyFilter
@@ -30,41 +30,45 @@ def requested_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-def _answer(keys: DataFrame, tables: Tables) -> DataFrame:
-    wanted = keyed_establishments(tables["estabelecimento"]).join(keys, "cnpj", "left_semi")
-    return keys.join(as_json(assemble(wanted, tables)), "cnpj", "left").selectExpr(
-        *keys.columns, "json IS NOT NULL AS found", "json"
-    )
+def _answers(keys: DataFrame, documents: DataFrame) -> DataFrame:
+    joined = keys.join(documents, "cnpj", "left")
+    return joined.selectExpr(*keys.columns, "json IS NOT NULL AS found", "json")
 
 
 def look_up(tables: Tables, keys: DataFrame) -> DataFrame:
     """Add `found` and `json` to a frame, of any size, of distinct 14-digit keys `cnpj`."""
     companies = keys.selectExpr(f"explode(array({company_of('cnpj')}, '{_MALFORMED}')) AS company")
     of_companies = KeyFilter(companies, "company")
-    return _answer(keys, tables.narrowed(lambda rows: of_companies(rows, _COMPANY)))
+    narrowed = tables.narrowed(lambda rows: of_companies(rows, _COMPANY))
+    wanted = keyed_establishments(narrowed["estabelecimento"]).join(keys, "cnpj", "left_semi")
+    return _answers(keys, as_json(assemble(wanted, narrowed)))
 
 
-def look_up_keys(tables: Tables, keys: str | Iterable[str]) -> DataFrame:
-    """`cnpj`, `found` and `json` for one typed key or a list of them.
+def documents_of(tables: Tables, keys: Collection[str]) -> DataFrame:
+    """`cnpj` and `json` for a few keys. Of a stored registry only their partitions are read."""
+    in_partitions = F.col("cnpj_prefix").isin([key[:2] for key in keys])
+    in_odd_partition = F.expr(f"NOT {matches('cnpj_prefix', '[0-9]{2}')}")
+    of_companies = F.expr(_COMPANY).isin([_MALFORMED, *(key[:8] for key in keys)])
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        if "cnpj_prefix" in rows.columns:
+            rows = rows.where(in_partitions | in_odd_partition)
+        return rows.where(of_companies)
+
+    narrowed = tables.narrowed(narrow)
+    wanted = keyed_establishments(narrowed["estabelecimento"]).where(F.col("cnpj").isin(list(keys)))
+    return as_json(assemble(wanted, narrowed))
 
-    Of a stored registry only the keys' partitions are read.
+
+def look_up_keys(tables: Tables, keys: str | Iterable[str]) -> DataFrame:
+    """`cnpj`, `found` and `json` for one key or a list of keys, with or without punctuation.
 
     Raises:
-        ValueError: If there is no key, or one without exactly 14 digits.
+        ValueError: If a key does not have exactly 14 digits.
     """
-    typed = [keys] if isinstance(keys, str) else list(keys)
-    digits = {key: re.sub("[^0-9]", "", key) for key in typed}
-    refused = [key for key in typed if len(digits[key]) != KEY_LENGTH]
-    if refused or not typed:
+    digits = {key: re.sub("[^0-9]", "", key) for key in ([keys] if isinstance(keys, str) else keys)}
+    if refused := [key for key in digits if len(digits[key]) != KEY_LENGTH]:
         raise ValueError(f"expected keys of {KEY_LENGTH} digits, got {refused}")
     wanted = sorted(set(digits.values()))
-
-    def of_keys(rows: DataFrame) -> DataFrame:
-        if "cnpj_prefix" in rows.columns:
-            prefixes = literals({key[:2] for key in wanted})
-            odd_prefix = f"NOT {matches('cnpj_prefix', '[0-9]{2}')}"
-            rows = rows.where(f"cnpj_prefix IN ({prefixes}) OR {odd_prefix}")
-        return rows.where(f"{_COMPANY} IN ({literals({_MALFORMED, *(key[:8] for key in wanted)})})")
-
     key_frame = local_frame(tables.spark, ({"cnpj": key} for key in wanted), "cnpj string")
-    return _answer(key_frame, tables.narrowed(of_keys))
+    return _answers(key_frame, documents_of(tables, wanted))

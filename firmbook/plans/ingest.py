@@ -32,12 +32,15 @@ class IngestedDrop:
 def store_table(rows: DataFrame, table: str, store_dir: str, label: str = "") -> None:
     """Write a raw table: a large one partitioned by key prefix, a code table as one file.
 
-    The rebalance lets Spark spread a large prefix over many tasks and merge small ones.
+    The rebalance lets Spark spread a large prefix over many tasks and merge small ones. Each file
+    is in key order, so that a search for one company skips most of it.
     """
     rows = rows.selectExpr(*COLUMNS[table])
     if table in REGISTRY_TABLES:
         placed = rows.selectExpr("*", f"{prefix_of('cnpj_basico')} AS cnpj_prefix")
-        writer = parquet_writer(placed.hint("rebalance", "cnpj_prefix")).partitionBy("cnpj_prefix")
+        spread = placed.hint("rebalance", "cnpj_prefix")
+        ordered = spread.sortWithinPartitions("cnpj_prefix", "cnpj_basico")
+        writer = parquet_writer(ordered).partitionBy("cnpj_prefix")
     else:
         writer = parquet_writer(rows.coalesce(1))
     VersionedFolder(rows.sparkSession, f"{store_dir}/{table}").commit(writer, label)

@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from firmbook.documents.assembly import DOCUMENT_FIELDS, assemble
+from firmbook.documents.assembly import DOCUMENT_FIELDS, keyed_establishments
 from firmbook.documents.cleaning import clean_lines
-from firmbook.documents.json_text import as_json, parsed
+from firmbook.documents.json_text import parsed
+from firmbook.documents.lookup import documents_of
 from firmbook.frames import local_frame
 from firmbook.functions.cases import first_match, names_where
 from firmbook.operators.joins import enrich
@@ -27,8 +28,9 @@ _COVERAGE = {"has_simples": "simples", "has_socio": "socio"}
 _SAMPLE_SCHEMA = "cnpj string, has_simples boolean, has_socio boolean"
 
 
-def choose_sample(establishments: DataFrame, tables: Tables, size: int, seed: int) -> list[Row]:
-    """Draw keyed establishments at random, at least one for each optional part of a document."""
+def choose_sample(tables: Tables, size: int, seed: int) -> list[Row]:
+    """Draw document keys at random, at least one for each optional part of a document."""
+    establishments = keyed_establishments(tables["estabelecimento"], through="cnpj_dv")
     keys = establishments.selectExpr("cnpj", "cnpj_basico", f"{draw('cnpj', seed)} AS draw")
     for flag, table in _COVERAGE.items():
         having = tables[table].selectExpr("cnpj_basico", f"true AS {flag}").distinct()
@@ -40,26 +42,20 @@ def choose_sample(establishments: DataFrame, tables: Tables, size: int, seed: in
 
 
 def check_sample(
-    establishments: DataFrame,
-    tables: Tables,
-    store: PublishedStore,
-    size: int = SAMPLE_SIZE,
-    seed: int = 0,
+    tables: Tables, store: PublishedStore, size: int = SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:
-    """Rebuild a sample of keyed establishments; each published copy is ok, differs or is missing.
+    """Rebuild a sample of documents; the published copy of each is ok, differs or is missing.
 
-    Copies are brought to canonical text first, so their spacing and escapes do not count.
+    An unequal copy is brought to canonical text first, so its spacing and escapes do not count.
     """
-    sample = choose_sample(establishments, tables, size, seed)
+    sample = choose_sample(tables, size, seed)
     keys = [row.cnpj for row in sample]
-    of_sample = F.col("cnpj_basico").isin([row.cnpj_basico for row in sample])
-    rebuilt = assemble(
-        establishments.where(F.col("cnpj").isin(keys)),
-        tables.narrowed(lambda rows: rows.where(of_sample)),
-    )
-    stored = store.copies().where(F.col("cnpj").isin(keys))
-    copies = clean_lines(stored.toDF("key", "line")).select("key", "json")
-    expected, published = dict(as_json(rebuilt).collect()), dict(copies.collect())
+    expected = dict(documents_of(tables, keys).collect())
+    published = dict(store.copies().where(F.col("cnpj").isin(keys)).collect())
+    unequal = [{"key": k, "line": text} for k, text in published.items() if text != expected[k]]
+    if unequal:
+        cleaned = clean_lines(local_frame(tables.spark, unequal, "key string, line string"))
+        published.update(cleaned.select("key", "json").collect())
 
     def status(key: str) -> str:
         if key not in published:

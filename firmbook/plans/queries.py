@@ -54,10 +54,10 @@ def monthly_release(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or fresh_folder(spark, "releases")
     log = _delivery_log(spark, data_dir)
     drops_dir, months = delivery_log.restore_files(log), delivery_log.months(log)
-    run_concurrently(
+    prepared = run_concurrently(
         spark, lambda month: release.prepare_month(spark, month, drops_dir, output_dir), months
     )
-    reports = [release.release_month(spark, month, drops_dir, output_dir) for month in months]
+    reports = [release.release_prepared(month) for month in prepared]
     return local_frame(spark, reports, release.REPORT_SCHEMA)
 
 
@@ -136,7 +136,8 @@ def integrity_check(
         rows = deliveries.where(F.col("mes") == previous)
         store.publish(snapshots.monthly_documents(rows, tables), previous)
     latest = snapshots.settle(deliveries.where(F.col("mes").isin(months[-1:])))
-    return integrity.check_sample(latest, tables, store, sample_size, seed)
+    current = tables.replacing(estabelecimento=latest)
+    return integrity.check_sample(current, store, sample_size, seed)
 
 
 def integrity_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ report, and `published/` the store that all months share.
 """
 
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from firmbook.documents.json_text import as_json
 from firmbook.frames import row_counts
 from firmbook.plans.archive import Archive
 from firmbook.plans.ingest import IngestedDrop, ingest_drop
-from firmbook.plans.integrity import SAMPLE_SIZE, check_sample
+from firmbook.plans.integrity import check_sample
 from firmbook.plans.publish import PublicationError, PublishedStore
 from firmbook.storage.files import Folder
 from firmbook.storage.versions import VersionedFolder
@@ -25,52 +26,60 @@ REPORT_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class PreparedMonth:
+    """A month whose tables and documents are stored under `output_dir`, ready to be released."""
+
+    month: str
+    output_dir: str
+    drop: IngestedDrop
+    documents: DataFrame
+
+
+def release_month(spark: SparkSession, month: str, drops_dir: str, output_dir: str) -> dict:
+    """Release the files in `<drops_dir>/<month>` and return the figures of `REPORT_SCHEMA`.
+
+    Each step is labelled with the set of files that it was made from. So a restart continues with
+    the first unfinished step, a repeat does nothing, and a late file leads to a correction.
+
+    Raises:
+        PublicationError: If a later month is already published, or a sampled document is wrong.
+    """
+    return release_prepared(prepare_month(spark, month, drops_dir, output_dir))
+
+
 def prepare_month(
     spark: SparkSession, month: str, drops_dir: str, output_dir: str
-) -> tuple[IngestedDrop, DataFrame]:
-    """Store a month's tables and its documents. This publishes nothing, so it may run ahead."""
+) -> PreparedMonth:
+    """The first half of a release. It publishes nothing, so months may be prepared side by side."""
     month_dir = f"{output_dir}/months/{month}"
     drop = ingest_drop(spark, f"{drops_dir}/{month}", f"{month_dir}/tables")
     documents = VersionedFolder(spark, f"{month_dir}/documents")
     if not documents.is_at(drop.delivery):
         documents.write(as_json(assembly.documents(drop.tables)), drop.delivery)
-    return drop, documents.read("cnpj string, json string")
+    return PreparedMonth(month, output_dir, drop, documents.read("cnpj string, json string"))
 
 
-def _verify(drop: IngestedDrop, store: PublishedStore, sample_size: int) -> int:
+def _verify(drop: IngestedDrop, store: PublishedStore) -> int:
     """Check a sample of the published documents against the drop, and return its size."""
-    establishments = assembly.keyed_establishments(drop.tables["estabelecimento"])
-    seed = int(drop.delivery, 16)
-    checked = check_sample(establishments, drop.tables, store, sample_size, seed).collect()
+    checked = check_sample(drop.tables, store, seed=int(drop.delivery, 16)).collect()
     if failed := [row.cnpj for row in checked if row.status != "ok"]:
         raise PublicationError(f"the published copies of {failed} do not match the tables")
     return len(checked)
 
 
-def release_month(
-    spark: SparkSession,
-    month: str,
-    drops_dir: str,
-    output_dir: str,
-    sample_size: int = SAMPLE_SIZE,
-) -> dict:
-    """Release the files in `<drops_dir>/<month>` and return the figures of `REPORT_SCHEMA`.
-
-    Each step is labelled with the set of files that it was made from. So a restart continues with
-    the first unfinished step, a repeat does nothing, and a late file leads to a correction.
-
-    Raises:
-        PublicationError: If a later month is already published, or a sampled document is wrong.
-    """
-    drop, documents = prepare_month(spark, month, drops_dir, output_dir)
-    month_dir = Folder(spark, f"{output_dir}/months/{month}")
+def release_prepared(prepared: PreparedMonth) -> dict:
+    """The second half of a release: publish, check, archive and report."""
+    month, drop, documents = prepared.month, prepared.drop, prepared.documents
+    spark = drop.tables.spark
+    month_dir = Folder(spark, f"{prepared.output_dir}/months/{month}")
     report_name = f"report-{drop.delivery}.json"
     if month_dir.has(report_name):
         return json.loads(month_dir.read_text(report_name))
 
-    store = PublishedStore(spark, f"{output_dir}/published")
+    store = PublishedStore(spark, f"{prepared.output_dir}/published")
     published = store.publish(documents, month, revision=drop.delivery)
-    verified = _verify(drop, store, sample_size)
+    verified = _verify(drop, store)
 
     total = drop.tables["estabelecimento"].count()
     archive = Archive(spark, f"{month_dir.path}/archive")

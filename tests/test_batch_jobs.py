@@ -13,6 +13,7 @@ from pathlib import Path
 import pytest
 
 from firmbook import Settings, Tables
+from firmbook.documents.lookup import look_up_keys
 from firmbook.duckdb_sql import statement
 from firmbook.models.catalog import MODELS
 from firmbook.plans import analytics, export, ingest, integrity, merge, queries, release
@@ -81,6 +82,7 @@ def test_rebuilding_a_prefix_reads_and_replaces_only_that_prefix(spark, tmp_path
     new = stored("new", A, C)
     (other_prefix,) = tmp_path.glob("new/*/*/cnpj_prefix=93/*.parquet")
     other_prefix.write_bytes(b"damaged on purpose: reading this would fail the job")
+    assert look_up_keys(new, A).first().found
     out.rebuild_prefix(new, "07")
     out.rebuild_prefix(new, "07")
     assert names() == [(A, "new"), (C, "old")]
@@ -169,18 +171,27 @@ def test_a_wrong_published_copy_stops_the_release_before_the_archive(spark, tmp_
 
 
 def test_a_sample_covers_rare_parts_and_follows_its_seed(spark):
-    keyed = spark.range(500).selectExpr("string(id) AS cnpj", "string(id) AS cnpj_basico")
-    tables = Tables.from_frames(
+    keys = [f"{company:08}000100" for company in range(500)]
+    tables = support.tables_of(
         spark,
-        simples=raw(spark, "simples", {"cnpj_basico": "17"}),
-        socio=raw(spark, "socio", {"cnpj_basico": "42"}, {"cnpj_basico": "42"}),
+        estabelecimento=map(site, keys),
+        simples=[{"cnpj_basico": "00000017"}],
+        socio=[{"cnpj_basico": "00000042"}] * 2,
     )
     first, again, other = (
-        {row.cnpj for row in integrity.choose_sample(keyed, tables, 10, seed)} for seed in (1, 1, 2)
+        {row.cnpj for row in integrity.choose_sample(tables, 10, seed)} for seed in (1, 1, 2)
     )
     assert len(first) == 10
     assert first == again != other
-    assert {"17", "42"} <= first & other
+    assert {keys[17], keys[42]} <= first & other
+
+
+def test_a_copy_that_differs_only_in_spacing_passes(spark, tmp_path):
+    tables = support.tables_of(spark, estabelecimento=[site(A, nome_fantasia="São João")])
+    document = json.loads(look_up_keys(tables, A).first().json) | {"nome_fantasia": " São  João"}
+    store = PublishedStore(spark, str(tmp_path))
+    store.publish(frame(spark, DOCUMENTS, (A, json.dumps(document))), "m1")
+    assert tuples(integrity.check_sample(tables, store)) == [(A, False, False, "ok")]
 
 
 def test_the_sample_check_agrees_with_the_change_classes(spark, tiny_dir):

@@ -6,7 +6,9 @@ SELECT
         qualificacao_socio: {{shown descricao}},
         data_entrada_sociedade: {{shown {{iso_date data_entrada_sociedade}} }},
         identificador_socio: coalesce(
-            MAP {'1': 'Pessoa Jurídica', '2': 'Pessoa Física', '3': 'Estrangeiro'}[identificador_socio],
+            MAP {
+                '1': 'Pessoa Jurídica', '2': 'Pessoa Física', '3': 'Estrangeiro'
+            }[identificador_socio],
             {{shown identificador_socio}}
         ),
         faixa_etaria: coalesce(

@@ -2,7 +2,8 @@ WITH runs AS (
     SELECT
         *,
         dense_rank() OVER (ORDER BY mes) - row_number() OVER (
-            PARTITION BY cnpj, situacao_cadastral, cnae_principal, codigo_municipio, correio_eletronico
+            PARTITION BY cnpj, situacao_cadastral, cnae_principal, codigo_municipio,
+                correio_eletronico
             ORDER BY mes
         ) AS run
     FROM {{rows monthly_snapshots}}

@@ -9,6 +9,7 @@ SELECT
     coalesce(later.segment, 'FORA') AS to_segment,
     count(*) AS companies
 FROM (SELECT cnpj_basico, mes, segment FROM segments WHERE previous_mes IS NOT NULL) later
-FULL JOIN (SELECT cnpj_basico, next_mes AS mes, segment FROM segments WHERE next_mes IS NOT NULL) earlier
-    USING (cnpj_basico, mes)
+FULL JOIN (
+    SELECT cnpj_basico, next_mes AS mes, segment FROM segments WHERE next_mes IS NOT NULL
+) earlier USING (cnpj_basico, mes)
 GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH anniversaries AS (
     SELECT *, unnest([1, 3, 5, 10]) AS horizon_years
-    FROM (SELECT DISTINCT * FROM {{rows stage_establishments}} WHERE tipo_estabelecimento = 'MATRIZ')
+    FROM (SELECT DISTINCT * FROM {{rows stage_establishments}})
+    WHERE tipo_estabelecimento = 'MATRIZ'
 )
 SELECT
     year(data_inicio_atividade)::INTEGER AS cohort, setor_economico, horizon_years,

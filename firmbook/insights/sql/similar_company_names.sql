@@ -8,7 +8,8 @@ cities AS (
 ),
 trigrams AS (
     SELECT cnpj_basico, codigo_municipio, len(grams) AS size, unnest(grams) AS gram
-    FROM (SELECT *, list_distinct([name[i:i + 2] FOR i IN range(1, length(name) - 1)]) AS grams FROM names)
+    FROM (SELECT *, list_distinct([name[i:i + 2] FOR i IN range(1, length(name) - 1)]) AS grams
+        FROM names)
     JOIN cities USING (cnpj_basico)
 )
 SELECT

@@ -10,7 +10,8 @@ year_ends AS (
     SELECT
         regime, cnpj_basico, ano,
         bool_or((entry <= day AND (exclusion IS NULL OR day < exclusion)) IS TRUE) AS inside
-    FROM periods, (SELECT range::INTEGER AS ano, make_date(range, 12, 31) AS day FROM range(2006, 2026))
+    FROM periods, (SELECT range::INTEGER AS ano, make_date(range, 12, 31) AS day
+        FROM range(2006, 2026))
     GROUP BY ALL
 )
 SELECT
@@ -18,6 +19,7 @@ SELECT
     count(*) FILTER (inside) AS companies,
     count(*) FILTER (inside AND NOT was_inside) AS entered,
     count(*) FILTER (was_inside AND NOT inside) AS exited
-FROM (SELECT *, lag(inside) OVER (PARTITION BY regime, cnpj_basico ORDER BY ano) AS was_inside FROM year_ends)
+FROM (SELECT *, lag(inside) OVER (PARTITION BY regime, cnpj_basico ORDER BY ano) AS was_inside
+    FROM year_ends)
 WHERE ano >= 2007
 GROUP BY ALL

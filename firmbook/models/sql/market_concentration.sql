@@ -5,7 +5,8 @@ WITH sectors AS (
     GROUP BY ALL
 ),
 shares AS (
-    SELECT *, 100 * size / sum(size) OVER (PARTITION BY regiao, uf, municipio_nome, is_capital) AS share
+    SELECT *, 100 * size / sum(size) OVER (PARTITION BY regiao, uf, municipio_nome, is_capital)
+        AS share
     FROM sectors
 )
 SELECT

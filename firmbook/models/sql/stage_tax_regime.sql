@@ -9,7 +9,8 @@ SELECT
     {{date raw.data_opcao_mei}} AS data_opcao_mei,
     {{date raw.data_exclusao_mei}} AS data_exclusao_mei,
     CASE
-        WHEN tem_opcao_simples AND nullif(raw.data_exclusao_simples, '0') IS NULL THEN 'SIMPLES_ATIVO'
+        WHEN tem_opcao_simples AND nullif(raw.data_exclusao_simples, '0') IS NULL
+            THEN 'SIMPLES_ATIVO'
         WHEN tem_opcao_mei AND nullif(raw.data_exclusao_mei, '0') IS NULL THEN 'MEI_ATIVO'
         WHEN tem_opcao_simples THEN 'SIMPLES_EXCLUIDO'
         WHEN tem_opcao_mei THEN 'MEI_EXCLUIDO'

@@ -7,7 +7,8 @@ WITH prospects AS (
 SELECT
     uf, municipio_nome,
     row_number() OVER (
-        PARTITION BY uf, municipio_nome ORDER BY score DESC, capital_social_valor DESC, cnpj_completo
+        PARTITION BY uf, municipio_nome ORDER BY score DESC, capital_social_valor DESC,
+            cnpj_completo
     )::INTEGER AS posicao,
     cnpj_completo, score, capital_social_valor
 FROM prospects

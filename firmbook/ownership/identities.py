@@ -15,7 +15,7 @@ A row without digits never links two persons, so a common name cannot chain stra
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.frames import exprs
+from firmbook.frames import exprs, union_all
 from firmbook.functions.keys import typed_key
 from firmbook.functions.text import fold
 from firmbook.models.intermediate import home_cities
@@ -39,7 +39,7 @@ _SCOPES = {
 
 
 def _mentions(partners: DataFrame, establishments: DataFrame) -> DataFrame:
-    """The distinct named rows of partners that are not companies, each with a `mention` number."""
+    """The distinct rows of partners that are not companies, each with a `mention` number."""
     name = fold(f"regexp_replace(nome_socio_raw, r'{_REMARK}', '')")
     number = "regexp_replace(documento_socio, '[^0-9*]+', '')"
     personal_number = f"regexp_substr({number}, r'{_VISIBLE_DIGITS}')"
@@ -50,9 +50,8 @@ def _mentions(partners: DataFrame, establishments: DataFrame) -> DataFrame:
     )
     return (
         enrich(rows.distinct(), home_cities(establishments), "cnpj_basico")
-        .selectExpr("*", f"{name} AS name", f"{digits} AS digits")
+        .selectExpr("*", f"nullif({name}, '') AS name", f"{digits} AS digits")
         .withColumn("mention", F.monotonically_increasing_id())
-        .where("name != ''")
     )
 
 
@@ -81,18 +80,8 @@ def _in_each_scope(mentions: DataFrame, carried: str) -> DataFrame:
     return mentions.selectExpr(carried, stacked).where("namesakes IS NOT NULL")
 
 
-def resolve(partners: DataFrame, establishments: DataFrame) -> DataFrame:
-    """One row per distinct mention of an individual, with the person that it is taken for.
-
-    `person_id` is a hash of the person's least spelling, so it does not depend on row order.
-    `matched_by` is `document`, the scope in which a namesake was found, or `name_only`.
-    """
-    scratch = Scratch(partners.sparkSession, "identities")
-    mentions = scratch.save(_mentions(partners, establishments))
-    documented = _documented_persons(mentions.where("digits IS NOT NULL"), scratch)
-    undocumented = mentions.where("digits IS NULL")
-
-    sought = _in_each_scope(undocumented, "mention")
+def _with_namesakes(undocumented: DataFrame, documented: DataFrame) -> DataFrame:
+    """Add the `person` that is a mention's only documented namesake nearby, and `matched_by`."""
     candidates = enrich(documented, undocumented.select("name").distinct(), "name", "left_semi")
     only_namesakes = (
         _in_each_scope(candidates, "person")
@@ -100,14 +89,31 @@ def resolve(partners: DataFrame, establishments: DataFrame) -> DataFrame:
         .agg(*exprs("min(person) AS person", "max(person) AS other"))
         .where("person = other")
     )
-    matches = enrich(sought, only_namesakes, "namesakes", "inner")
+    matches = enrich(_in_each_scope(undocumented, "mention"), only_namesakes, "namesakes", "inner")
     nearest = least_per_key(matches.drop("namesakes", "other"), ["mention"], by=["nearness"])
+    return undocumented.join(nearest, "mention", "left").fillna("name_only", "matched_by")
 
-    placed = documented.withColumn("matched_by", F.lit("document")).unionByName(
-        undocumented.join(nearest.drop("nearness"), "mention", "left")
+
+def resolve(partners: DataFrame, establishments: DataFrame) -> DataFrame:
+    """One row per distinct mention of an individual, with the person that it is taken for.
+
+    `person_id` is a hash of the person's least spelling, so it does not depend on row order.
+    `matched_by` is `document`, the scope in which a namesake was found, or `name_only`. A row
+    without a name stays, as `unnamed` and without a person.
+    """
+    scratch = Scratch(partners.sparkSession, "identities")
+    mentions = scratch.save(_mentions(partners, establishments))
+    named = mentions.where("name IS NOT NULL")
+    documented = _documented_persons(named.where("digits IS NOT NULL"), scratch)
+    placed = union_all(
+        [
+            documented.withColumn("matched_by", F.lit("document")),
+            _with_namesakes(named.where("digits IS NULL"), documented),
+            mentions.where("name IS NULL").withColumn("matched_by", F.lit("unnamed")),
+        ]
     )
     anchors = documented.groupBy("person").agg(F.expr("min(digits || ' ' || name) AS anchor"))
-    on_its_own = "concat_ws(' ', coalesce('city ' || city, 'company ' || cnpj_basico), name)"
+    on_its_own = "coalesce('city ' || city, 'company ' || cnpj_basico) || ' ' || name"
     resolved = scratch.save(
         enrich(placed, anchors, "person").selectExpr(
             "cnpj_basico",
@@ -116,7 +122,7 @@ def resolve(partners: DataFrame, establishments: DataFrame) -> DataFrame:
             "faixa_etaria_codigo",
             "name",
             f"md5(coalesce(anchor, {on_its_own})) AS person_id",
-            "coalesce(matched_by, 'name_only') AS matched_by",
+            "matched_by",
         )
     )
     scratch.keep_only(resolved)
@@ -132,4 +138,4 @@ def _with_person_facts(resolved: DataFrame) -> DataFrame:
         )
     )
     kept = [column for column in resolved.columns if column != "name"]
-    return enrich(resolved, facts, "person_id", "inner").select(*kept, *facts.columns[1:])
+    return enrich(resolved, facts, "person_id").select(*kept, *facts.columns[1:])

@@ -1,2 +1,2 @@
-WITH estabelecimento AS (FROM main.estabelecimento WHERE cnpj_basico LIKE '07%')
+WITH estabelecimento AS (FROM estabelecimento WHERE cnpj_basico LIKE '07%')
 FROM {{rows export_documents}}

@@ -7,7 +7,8 @@ WITH keys (table_name, column_name, must_be_unique, key) AS (
     UNION ALL SELECT 'municipio', 'codigo', true, codigo FROM municipio
     UNION ALL SELECT 'natureza', 'codigo', true, codigo FROM natureza
     UNION ALL SELECT 'qualificacao', 'codigo', true, codigo FROM qualificacao
-    UNION ALL SELECT 'stage_companies', 'cnpj_basico', true, cnpj_basico FROM {{rows stage_companies}}
+    UNION ALL SELECT 'stage_companies', 'cnpj_basico', true, cnpj_basico
+        FROM {{rows stage_companies}}
     UNION ALL SELECT 'stage_establishments', 'cnpj_completo', false, cnpj_completo
     FROM {{rows stage_establishments}}
 ),

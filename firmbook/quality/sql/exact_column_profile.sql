@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT 'empresa' AS table_name, * FROM empresa UNPIVOT INCLUDE NULLS (raw FOR column_name IN (*))
+    SELECT 'empresa' AS table_name, * FROM empresa
+        UNPIVOT INCLUDE NULLS (raw FOR column_name IN (*))
     UNION ALL SELECT 'socio', * FROM socio UNPIVOT INCLUDE NULLS (raw FOR column_name IN (*))
     UNION ALL SELECT 'simples', * FROM simples UNPIVOT INCLUDE NULLS (raw FOR column_name IN (*))
     UNION ALL SELECT 'estabelecimento', *

@@ -4,7 +4,8 @@ WITH assigned AS (
     LEFT JOIN {{rows file_marks}} ON contains(file_name, mark)
 ),
 expected AS (
-    SELECT DISTINCT mes, unnest((SELECT list(table_name) FROM {{rows file_marks}}) || ['other']) AS table_name
+    SELECT DISTINCT mes, unnest((SELECT list(table_name) FROM {{rows file_marks}}) || ['other'])
+        AS table_name
     FROM assigned
 )
 SELECT

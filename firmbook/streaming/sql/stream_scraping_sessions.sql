@@ -8,7 +8,8 @@ WITH gaps AS (
 numbered AS (
     SELECT
         *,
-        count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY client_id ORDER BY requested_at)
+        count(*) FILTER (gap > INTERVAL 30 MINUTE)
+            OVER (PARTITION BY client_id ORDER BY requested_at)
             AS session_no
     FROM gaps
 )

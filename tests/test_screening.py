@@ -34,13 +34,13 @@ def test_mentions_are_grouped_into_the_right_persons(spark):
         [person(30, "Ana Exemplo", None)],
         [person(31, "Outra Pessoa", None, age="9")],
     ]
-    ignored = [person(1, " ", "***111111**"), person(1, "UMA EMPRESA", "11222333000181")]
+    others = [person(1, " ", "***111111**"), person(1, "UMA EMPRESA", "11222333000181")]
     # Companies 1 to 9 lie in one city, 10 to 19 in the next, and so on.
     sites = (site(f"{n:08}000100", codigo_municipio=str(n // 10)) for n in range(40))
     models = Models(
         Tables.from_frames(
             spark,
-            socio=raw(spark, "socio", *(row for rows in persons for row in rows * 2), *ignored),
+            socio=raw(spark, "socio", *(row for rows in persons for row in rows * 2), *others),
             estabelecimento=raw(spark, "estabelecimento", *sites),
         )
     )
@@ -48,6 +48,8 @@ def test_mentions_are_grouped_into_the_right_persons(spark):
     for row in records(resolve(models["stage_partners"], models["stage_establishments"])):
         found[row["person_id"]].append(row)
 
+    assert [row["matched_by"] for row in found.pop(None)] == ["unnamed"]
+
     def mentions(rows):
         return sorted((row["cnpj_basico"], row["nome_socio"]) for row in rows)
 

@@ -156,10 +156,11 @@ def activities(cnae: DataFrame) -> DataFrame:
     """Activity codes with their economic sector and a technology flag."""
     activity_class = "try_cast(if(length(codigo) = 7, substr(codigo, 1, 5), codigo) AS int)"
     sectors = {
-        f"{activity_class} BETWEEN {low} AND {high}": sector
+        f"class >= {low} AND class <= {high}": sector
         for sector, (low, high) in vocabulary.SECTOR_RANGES.items()
     }
-    return accepted(cnae, "cnae").selectExpr(
+    classed = accepted(cnae, "cnae").selectExpr("*", f"{activity_class} AS class")
+    return classed.selectExpr(
         "codigo AS cnae_codigo",
         f"{upper_clean('descricao')} AS cnae_descricao",
         f"{first_match(sectors, 'NAO_CLASSIFICADO')} AS setor_economico",

@@ -6,10 +6,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.storage.workspace import materialize
+from firmbook.storage.workspace import Scratch
 
-# The draws are counted in 2 ** 14 equal ranges to find where a sample ends.
-RANGE_BITS = 14
+# No more keys than this are ever put in order.
+MAX_SORTED_KEYS = 5_000
 
 
 def draw(key: str, seed: int) -> str:
@@ -20,17 +20,21 @@ def draw(key: str, seed: int) -> str:
 def sample_share(rows: DataFrame, key: str, share: Fraction, seed: int) -> DataFrame:
     """Exactly `share` of the distinct keys, rounded up: those with the lowest draws.
 
-    Ranges of draws below the cut are taken whole. Only the one range that holds the cut is sorted.
+    The draw at which the sample ends is found byte by byte, each from a count in 256 ranges. Keys
+    in the ranges below it are taken as they are, and only the few in its own range are sorted.
     """
-    keys = materialize(rows.select(key).distinct(), "sample").selectExpr(
-        key, f"{draw(key, seed)} AS draw", f"shiftright(draw, {64 - RANGE_BITS}) AS draw_range"
+    keys, measured = Scratch(rows.sparkSession, "sample").save_measured(
+        rows.select(key).distinct().selectExpr(key, f"{draw(key, seed)} AS draw"), "count(*) AS n"
     )
-    sizes = sorted(keys.groupBy("draw_range").count().collect())
-    missing = math.ceil(share * sum(size for _, size in sizes))
-    for draw_range, size in sizes:
-        if size >= missing:
-            at_cut = keys.where(F.col("draw_range") == draw_range).orderBy("draw", key)
-            below_cut = keys.where(F.col("draw_range") < draw_range)
-            return below_cut.unionByName(at_cut.limit(missing)).select(key)
-        missing -= size
-    return keys.select(key)
+    missing, size_at_cut = math.ceil(share * measured["n"]), measured["n"]
+    below_cut, at_cut = keys.limit(0), keys
+    for shift in range(56, -1, -8):
+        if size_at_cut <= MAX_SORTED_KEYS:
+            break
+        draw_range = F.shiftright("draw", shift)
+        for cut, size_at_cut in sorted(at_cut.groupBy(draw_range).count().collect()):
+            if size_at_cut >= missing:
+                below_cut, at_cut = keys.where(draw_range < cut), keys.where(draw_range == cut)
+                break
+            missing -= size_at_cut
+    return below_cut.unionByName(at_cut.orderBy("draw", key).limit(missing)).select(key)

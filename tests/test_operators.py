@@ -16,7 +16,7 @@ from firmbook.operators.dedupe import greatest_per_key, least_per_key
 from firmbook.operators.neighbours import nearest_neighbours
 from firmbook.operators.numbering import number_rows, top_per_group
 from firmbook.operators.periods import month_over_month
-from firmbook.operators.sampling import sample_share
+from firmbook.operators.sampling import draw, sample_share
 from firmbook.operators.similarity import similar_texts
 from firmbook.session import configured
 from tests.support import MANY_TASKS, SPLIT_SMALL_SKEW, final_plan, frame, tuples
@@ -89,6 +89,14 @@ def test_samples_have_the_exact_size_and_depend_only_on_the_seed(spark):
     assert sample_share(rows.limit(0), "k", Fraction(1, 100), seed=1).isEmpty()
 
 
+def test_a_sample_is_the_keys_with_the_lowest_draws_however_the_cut_is_found(spark, monkeypatch):
+    rows = spark.range(5000).selectExpr("string(id) AS k")
+    lowest = tuples(rows.orderBy(F.expr(draw("k", 7))).limit(1667))
+    for sortable in (1, 5000):
+        monkeypatch.setattr("firmbook.operators.sampling.MAX_SORTED_KEYS", sortable)
+        assert tuples(sample_share(rows, "k", Fraction(1, 3), seed=7)) == lowest
+
+
 def test_month_over_month_notices_gaps(spark):
     rows = frame(
         spark,

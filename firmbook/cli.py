@@ -25,6 +25,7 @@ from firmbook.session import build_session
 from firmbook.settings import DEFAULT_SETTINGS, Settings
 from firmbook.sources.tables import Tables
 from firmbook.storage.versions import VersionedFolder
+from firmbook.streaming.ingest import FileIngestion, arriving_lines
 
 # A command returns whether its outcome is good, which becomes the exit status.
 Command = Callable[[SparkSession, argparse.Namespace], bool]
@@ -50,6 +51,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Append the files of any month that have arrived since the last call to tables by month."""
+    _print_rows(FileIngestion(spark, args.output).catch_up(arriving_lines(spark, args.drops)))
+    return True
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Write the documents as JSON lines by key prefix, or rebuild one prefix."""
     export, tables = JsonExport(spark, args.output), Tables.from_store(spark, args.tables)
@@ -148,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("release", _release, "drops", "output").add_argument("month", help="such as 2025-12")
     add("ingest", _ingest, "drop", "tables")
+    add("catch-up", _catch_up, "drops", "output")
     add("export", _export, "tables", "output").add_argument("--prefix", help="such as 07")
     add("lookup", _lookup, "tables", "output").add_argument("keys", nargs="+")
     check = add("check", _check, "tables", "published")

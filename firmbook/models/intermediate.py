@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from firmbook.frames import exprs
 from firmbook.functions.cases import first_match, literals, tier
 from firmbook.models.vocabulary import PARTNER_CLASSES, STATES_BY_REGION
+from firmbook.operators.joins import left_join_repeats
 from firmbook.settings import DEFAULT_SETTINGS, Settings
 
 
@@ -24,14 +25,16 @@ def company_overview(
     headquarters = establishments.where(
         "tipo_estabelecimento = 'MATRIZ' AND situacao_cadastral_desc IN ('ATIVA', 'SUSPENSA')"
     )
+    regimes = tax_regimes.selectExpr(
+        "cnpj_basico", "regime_tributario_atual", "tem_opcao_simples", "tem_opcao_mei"
+    )
     main_activities = activities.withColumnRenamed("cnae_codigo", "cnae_principal_codigo")
     places = municipalities.drop("uf").withColumnRenamed("municipio_codigo", "codigo_municipio")
     region_of_state = first_match(
         {f"uf IN ({literals(ufs.values())})": region for region, ufs in STATES_BY_REGION.items()}
     )
     return (
-        headquarters.join(companies, "cnpj_basico")
-        .join(tax_regimes, "cnpj_basico", "left")
+        left_join_repeats(headquarters.join(companies, "cnpj_basico"), regimes, "cnpj_basico")
         .join(main_activities, "cnae_principal_codigo", "left")
         .join(places, "codigo_municipio", "left")
         .selectExpr(

@@ -10,6 +10,9 @@ from firmbook.storage.workspace import Scratch
 # At eight bytes per hashed key, a broadcast of this many stays within a few dozen megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Copies of one row are restored in runs of this length, so that no array grows with their number.
+COPIES_PER_RUN = 10_000
+
 
 def enrich(rows: DataFrame, facts: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Join `rows` with `facts` that were just aggregated on `key`.
@@ -24,6 +27,22 @@ def enrich(rows: DataFrame, facts: DataFrame, key: str | list[str], how: str = "
     return rows.join(facts.withColumns(recomputed), columns, how)
 
 
+def left_join_repeats(rows: DataFrame, repeating: DataFrame, key: str) -> DataFrame:
+    """A left join whose right side may repeat a few distinct rows of one key very many times.
+
+    Adaptive execution cannot split the right side of a left join. So each distinct row crosses the
+    shuffle once, with its count, and the copies are restored behind the join.
+    """
+    counted = repeating.groupBy(*repeating.columns).agg(F.expr("count(*) AS copies"))
+    run_end = f"least(run + {COPIES_PER_RUN - 1}, coalesce(copies, 1))"
+    return (
+        rows.join(counted, key, "left")
+        .selectExpr("*", f"explode(sequence(1L, coalesce(copies, 1), {COPIES_PER_RUN}L)) AS run")
+        .selectExpr("*", f"explode(sequence(run, {run_end})) AS copy")
+        .drop("copies", "run", "copy")
+    )
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

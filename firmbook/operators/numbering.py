@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmbook.operators.joins import COPIES_PER_RUN
 from firmbook.storage.workspace import materialize
 
-# Copies of one row are unfolded in runs of this length, which can go to different tasks.
-COPIES_PER_RUN = 10_000
-
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """All rows in the given order, numbered from 1; equal rows take consecutive numbers.

@@ -23,6 +23,7 @@ def test_commands_work_on_each_others_output(spark, tmp_path, capsys):
     assert (status, report["new_keys"]) == (0, 1)
     tables = "out/months/2025-12/tables"
     assert run("ingest", drop="drops/2025-12", tables=tables)[1][0]["rejected"] == 0
+    assert sum(row["accepted"] for row in run("catch-up", drops="drops", output="live")[1]) == 3
     assert run("check", tables=tables, published="out/published")[0] == 0
     assert run("check", tables=tables, published="nowhere")[0] == 1
     assert run("export", "--prefix=11", tables=tables, output="export")[0] == 0

@@ -39,6 +39,14 @@ def test_enrich_lets_spark_split_a_hot_key(spark):
         assert "skew=true" in final_plan(joins.enrich(rows, facts, "k"))
 
 
+def test_repeats_are_counted_before_a_left_join_and_restored_after(spark, monkeypatch):
+    monkeypatch.setattr(joins, "COPIES_PER_RUN", 7)
+    rows = frame(spark, "k bigint, n string", (0, "a"), (0, "b"), (1, "c"), (None, "d"), (3, "e"))
+    repeating = spark.range(90).selectExpr("if(id % 3 = 0, 0, id) AS k", "nullif(id % 2, 0) AS v")
+    expected = tuples(rows.join(repeating, "k", "left"))
+    assert tuples(joins.left_join_repeats(rows, repeating, "k")) == expected
+
+
 def test_key_filter_broadcasts_only_few_keys(spark, monkeypatch):
     rows, keys = spark.range(100), spark.range(5)
     assert joins.KeyFilter(keys, "id")(rows, "id").count() == 5

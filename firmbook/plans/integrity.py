@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmbook.documents.assembly import DOCUMENT_FIELDS, keyed_establishments
 from firmbook.documents.cleaning import clean_lines
-from firmbook.documents.json_text import parsed
+from firmbook.documents.json_text import fingerprint, parsed
 from firmbook.documents.lookup import documents_of
 from firmbook.frames import local_frame
 from firmbook.functions.cases import first_match, names_where
@@ -41,6 +41,10 @@ def choose_sample(tables: Tables, size: int, seed: int) -> list[Row]:
     return sorted(leaders, key=lambda row: row not in covering)[:size]
 
 
+def _fingerprints(sampled: DataFrame) -> dict[str, str]:
+    return dict(sampled.selectExpr("cnpj", fingerprint("json")).collect())
+
+
 def check_sample(
     tables: Tables, store: PublishedStore, size: int = SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:
@@ -50,12 +54,11 @@ def check_sample(
     """
     sample = choose_sample(tables, size, seed)
     keys = [row.cnpj for row in sample]
-    expected = dict(documents_of(tables, keys).collect())
-    published = dict(store.copies().where(F.col("cnpj").isin(keys)).collect())
-    unequal = [{"key": k, "line": text} for k, text in published.items() if text != expected[k]]
-    if unequal:
-        cleaned = clean_lines(local_frame(tables.spark, unequal, "key string, line string"))
-        published.update(cleaned.select("key", "json").collect())
+    expected = _fingerprints(documents_of(tables, keys))
+    published = _fingerprints(store.copies().where(F.col("cnpj").isin(keys)))
+    if unequal := [key for key in published if published[key] != expected[key]]:
+        lines = store.copies().where(F.col("cnpj").isin(unequal)).toDF("key", "line")
+        published |= _fingerprints(clean_lines(lines).selectExpr("key AS cnpj", "json"))
 
     def status(key: str) -> str:
         if key not in published:

@@ -68,6 +68,6 @@ class StreamJob(ABC):
     def _hold(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
         """Compute the batch once and in full, as stateful operators require.
 
-        The saved copy belongs to the main session, which unlike the stream's plans adaptively.
+        The saved copy belongs to the main session, where adaptive execution is available.
         """
         return scratch.save(batch)

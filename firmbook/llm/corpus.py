@@ -11,6 +11,10 @@ HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 3 = 1, false)"
 # The columns by which `keyed` identifies a document.
 KEY = ["id", "variant"]
 KEY_SCHEMA = "id bigint, variant int"
+_KEY_COLUMNS = (
+    f"coalesce(CAST(doc_id AS bigint), {2**63 - 1}L) AS id",
+    "hash(coalesce(text, '')) AS variant",
+)
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -26,12 +30,13 @@ def keyed(docs: DataFrame) -> DataFrame:
     Rows with the same id and text are one document listed twice. Rows that share only the id are
     different documents, ordered by a hash of their text. A null id comes after all others.
     """
-    return docs.selectExpr(
-        "doc_id",
-        f"coalesce(CAST(doc_id AS bigint), {2**63 - 1}L) AS id",
-        "hash(coalesce(text, '')) AS variant",
-        "coalesce(text, '') AS text",
-    )
+    return docs.selectExpr("doc_id", *_KEY_COLUMNS, "coalesce(text, '') AS text")
+
+
+def documents_among(docs: DataFrame, keys: DataFrame, once: bool = False) -> DataFrame:
+    """The whole rows of `docs` whose `KEY` is in `keys`; with `once`, one row for each."""
+    rows = docs.selectExpr("struct(*) AS row", *_KEY_COLUMNS).join(keys.select(*KEY), KEY, "left_semi")
+    return (rows.dropDuplicates(KEY) if once else rows).select("row.*")
 
 
 class Steps(Scratch):

@@ -3,10 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmbook.llm.chat import INSTRUCTION_TEMPLATE, format_conversations, masked_texts
 from firmbook.llm.corpus import HELD_OUT, read_table
+from firmbook.llm.de_bruijn import remove_repeated_spans
+from firmbook.llm.decontamination import find_contamination
 from firmbook.llm.language_id import identify_language, learn_profiles
+from firmbook.llm.piece_codec import encode
+from firmbook.llm.piece_model import PieceModel
+from firmbook.llm.pii import fit_pii_model, personal_spans
+from firmbook.llm.pii_examples import made_up_examples
 from firmbook.llm.quality_classifier import fit_quality_model, quality_score
+from firmbook.llm.quality_rules import apply_rules
 from firmbook.llm.simhash import near_duplicate_groups
+from firmbook.llm.suffix_array import remove_earlier_seen
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the bytes of long strings that occurred earlier."""
+    return remove_earlier_seen(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "length AS n_bytes",
+        "length - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether decoding them gives it back."""
+    return encode(read_table(spark, data_dir, "documents"), PieceModel()).selectExpr(
+        "doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "round_trip"
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the long word sequences that occur elsewhere too."""
+    single_spaced = r"trim(regexp_replace(kept, r'[\t-\r][ \t-\r]*| [ \t-\r]+', ' '))"
+    return remove_repeated_spans(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "length AS n_words",
+        "aggregate(removed, 0L, (total, run) -> total + run.stop - run.start) AS n_removed",
+        f"sha2({single_spaced}, 256) AS kept_sha256",
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, then digest the turns and the trained text read back from them."""
+    read_back = format_conversations(turns).selectExpr(
+        "conv_id",
+        f"{INSTRUCTION_TEMPLATE.parse('formatted')} AS turns",
+        f"array_join({masked_texts()}, '') AS trained",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
+    listed = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2({listed}, 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `chat_digests` of every conversation."""
+    return chat_digests(read_table(spark, data_dir, "conversations"))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,13 +80,54 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in every document, with counts of those that are certain."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.stop)), ',')"
+
+    model = fit_pii_model(made_up_examples(spark))
+    return (
+        read_table(spark, data_dir, "documents")
+        .select("doc_id", personal_spans(model).alias("found"))
+        .selectExpr(
+            "doc_id",
+            *(
+                f"bigint(size(filter(found, s -> s.certain AND s.kind = '{kind}'))) AS n_{kind}"
+                for kind in ("email", "ip", "card", "phone")
+            ),
+            f"sha2({listed('filter(found, s -> s.certain)')}, 256) AS base_sha256",
+            f"{listed('found')} AS spans",
+        )
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and perplexity of every document, and whether the quality rules keep it."""
+    return apply_rules(read_table(spark, data_dir, "documents"))
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, learned from the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents")
-    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
-    return docs.select(
-        "doc_id", F.expr(f"{HELD_OUT} AS held_out"), quality_score(model).alias("score")
-    ).selectExpr("*", "CAST(score >= 0.5 AS int) AS predicted")
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    score = quality_score(fit_quality_model(docs, labels))
+    return docs.select("doc_id", F.expr(f"{HELD_OUT} AS held_out"), score.alias("score")).selectExpr(
+        "*", "CAST(score >= 0.5 AS int) AS predicted"
+    )
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and of which items."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items).selectExpr(
+        "doc_id",
+        "bigint(n_words) AS n_words",
+        "bigint(size(hits)) AS n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "size(hits) > 0 AS contaminated",
+    )
 
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,10 +207,12 @@ def map_scored(
     """
     order = model.order
     if model.entries <= max_broadcast_entries:
-        shared = docs.sparkSession.sparkContext.broadcast(HashArrays.of(model.table.toArrow(), order))
+        whole = HashArrays.of(model.table.toArrow(), order)
+        shared = docs.sparkSession.sparkContext.broadcast(tuple(whole))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (finish(rows) for batch in batches for rows in shared.value.scored(batch))
+            arrays = HashArrays(*shared.value)
+            return (finish(rows) for batch in batches for rows in arrays.scored(batch))
 
         return docs.mapInArrow(score, schema)
 

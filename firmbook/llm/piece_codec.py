@@ -6,6 +6,8 @@ frequent words, up to a size limit, are then broadcast, and the others are joine
 that use them.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -167,7 +169,7 @@ def _missing_words(
     for batch in slices(batches, _SLICE_BYTES):
         words, offsets = codec.words(batch["text"])
         words = words.dictionary_encode()
-        missing = np.asarray(lexicon.value.lookup(words.dictionary).is_null())
+        missing = np.asarray(_Lexicon(*lexicon.value).lookup(words.dictionary).is_null())
         codes = words.indices.to_numpy()
         at = np.flatnonzero((missing & ~_overlong(words.dictionary))[codes])
         uses, _ = tally(((np.searchsorted(offsets, at, "right") - 1) << 32) + codes[at])
@@ -193,7 +195,7 @@ def _assemble(
     for batch in slices(batches, _SLICE_BYTES):
         words, offsets = codec.words(batch["text"])
         words = words.dictionary_encode()
-        ids = _ids_of(words.dictionary, batch, codec, lexicon.value).take(words.indices)
+        ids = _ids_of(words.dictionary, batch, codec, _Lexicon(*lexicon.value)).take(words.indices)
         token_ids = pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
         round_trip = pc.equal(codec.decode(token_ids), batch["text"].cast(pa.binary()))
         yield pa.record_batch(
@@ -215,7 +217,7 @@ def encode(
     frequent, others = _split_by_frequency(
         _segmented_vocabulary(docs, model, codec, steps), max_broadcast_bytes
     )
-    tools = {"codec": codec, "lexicon": spark.sparkContext.broadcast(frequent)}
+    tools = {"codec": codec, "lexicon": spark.sparkContext.broadcast(tuple(frequent))}
     if others is None:
         steps.keep_only()
     else:

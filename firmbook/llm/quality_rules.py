@@ -2,6 +2,9 @@
 
 Text that its language's model finds far harder than usual is noise or another language. Text that
 it finds far easier is padding, lists or boilerplate.
+
+A model knows the texts that it was counted from by heart, noise above all. So each language's
+documents are halved by hash, and each half is scored by the model of the other.
 """
 
 from dataclasses import dataclass
@@ -32,8 +35,11 @@ class Rules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    lowest: float = 0.75
-    highest: float = 1.5
+    lowest: float = 0.7
+    highest: float = 2.0
+
+
+DEFAULT_RULES = Rules()
 
 
 def _repeated_words(texts: Texts, words: Spans) -> np.ndarray:
@@ -70,30 +76,39 @@ def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(others | dict(zip(COUNTS, counts, strict=True)))
 
 
+def _with_model_of_half(docs: DataFrame, shift: int) -> DataFrame:
+    """The documents with a digit before their `lang`: their own half, or with `shift` the other."""
+    half = f"(crc32(coalesce(text, '')) + {shift}) % 2"
+    language = f"coalesce(string(lang), '{UNDETERMINED}')"
+    return docs.selectExpr("doc_id", f"({half}) || {language} AS lang", "nvl(text, '') AS text")
+
+
 def apply_rules(
     docs: DataFrame,
-    rules: Rules = Rules(),
+    rules: Rules = DEFAULT_RULES,
+    trusted: DataFrame | None = None,
     order: int = kneser_ney.ORDER,
     max_broadcast_entries: int = kneser_ney.MAX_BROADCAST_ENTRIES,
 ) -> DataFrame:
     """For each row: `doc_id`, the `COUNTS`, `base_failed`, `kept`, `perplexity` and its band.
 
-    The models and the medians are learned from all the documents, by their `lang`. A null language
-    is one of its own, and a null text is empty and so too short. A repeated row counts each time.
-    A perplexity on the edge of its band is kept. No rows give no rows.
+    The models and the medians are learned from all the documents, by their `lang`. Junk that is
+    common in them then looks usual; to reject it too, count the models from `trusted` documents.
+
+    A null language is one of its own, and a null text is empty and so too short. A repeated row
+    counts each time. A perplexity on the edge of its band is kept. No rows give no rows.
     """
     steps = Steps(docs.sparkSession, "quality-rules")
-    docs = docs.selectExpr(
-        "doc_id",
-        f"coalesce(CAST(lang AS string), '{UNDETERMINED}') AS lang",
-        "coalesce(text, '') AS text",
-    )
     schema = ", ".join(
         [f"doc_id {dict(docs.dtypes)['doc_id']}, lang string, perplexity double"]
         + [f"{name} bigint" for name in COUNTS]
     )
-    model = kneser_ney.estimate(docs, steps, order)
-    scored = steps.save(kneser_ney.map_scored(docs, model, _measure, schema, max_broadcast_entries))
+    model = kneser_ney.estimate(_with_model_of_half(trusted or docs, 0), steps, order)
+    scored = steps.save(
+        kneser_ney.map_scored(
+            _with_model_of_half(docs, 1), model, _measure, schema, max_broadcast_entries
+        ).withColumn("lang", F.expr("substr(lang, 2)"))
+    )
     # Rounding bounds the distinct values that the median holds, however many documents there are.
     bands = steps.save(
         scored.groupBy("lang")

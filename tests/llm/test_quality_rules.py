@@ -3,7 +3,9 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -32,12 +34,12 @@ def grams_of(text, order):
     return Counter(padded[at : at + order] for at in range(len(padded) - order + 1))
 
 
-def textbook_probabilities(counts):
-    """Interpolated modified Kneser-Ney probabilities of the n-grams that were counted."""
-    if b"" in counts:
-        return {b"": 1 / 256}
-    lower = textbook_probabilities(Counter(gram[1:] for gram in counts))
-    n, discounts = Counter(counts.values()), {}
+def textbook_model(counts):
+    """The interpolated modified Kneser-Ney probability of an n-gram, as a function."""
+    if not any(counts):
+        return lambda gram: 1 / 256
+    lower = textbook_model(Counter(gram[1:] for gram in counts))
+    n, discounts = Counter(counts.values()), {0: 0}
     for k in (1, 2, 3):
         d = k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[k] and n[1] else 0
         discounts[k] = d if 0 < d < k else k / 2
@@ -45,10 +47,18 @@ def textbook_probabilities(counts):
     for gram, count in counts.items():
         totals[gram[:-1]] += count
         freed[gram[:-1]] += discounts[min(count, 3)]
-    return {
-        gram: (count - discounts[min(count, 3)] + freed[gram[:-1]] * lower[gram[1:]]) / totals[gram[:-1]]
-        for gram, count in counts.items()
-    }
+
+    @cache
+    def probability(gram):
+        context, backed_off = gram[:-1], lower(gram[1:])
+        kept = counts[gram] - discounts[min(counts[gram], 3)]
+        return (kept + freed[context] * backed_off) / totals[context] if totals[context] else backed_off
+
+    return probability
+
+
+def half_of(text):
+    return zlib.crc32((text or "").encode()) % 2
 
 
 @pytest.mark.parametrize("broadcast_entries", [0, kneser_ney.MAX_BROADCAST_ENTRIES])
@@ -60,8 +70,8 @@ def test_counts_and_perplexities_of_odd_rows(spark, broadcast_entries):
     rows = [(n, text, ["xx", "yy", None][(n or 0) % 3]) for n, text in with_odd_rows(texts)]
     grams = defaultdict(Counter)
     for _, text, lang in rows:
-        grams[lang].update(grams_of(text or "", 5))
-    models = {lang: textbook_probabilities(counts) for lang, counts in grams.items()}
+        grams[lang, half_of(text)].update(grams_of(text or "", 5))
+    models = {name: textbook_model(counts) for name, counts in grams.items()}
 
     docs = documents(spark, rows, SCHEMA)
     result = records(apply_rules(docs, max_broadcast_entries=broadcast_entries))
@@ -69,8 +79,8 @@ def test_counts_and_perplexities_of_odd_rows(spark, broadcast_entries):
     sources = {doc_id: (text or "", lang) for doc_id, text, lang in rows}
     for row in result:
         text, lang = sources[row["doc_id"]]
-        own, counts = grams_of(text, 5), counts_of(text)
-        cost = -sum(n * math.log(models[lang][gram]) for gram, n in own.items()) / own.total()
+        own, counts, model = grams_of(text, 5), counts_of(text), models[lang, 1 - half_of(text)]
+        cost = -sum(n * math.log(model(gram)) for gram, n in own.items()) / own.total()
         assert row["perplexity"] == pytest.approx(math.exp(cost), rel=1e-5)
         assert tuple(row[name] for name in COUNTS) == counts
         assert row["base_failed"] == (counts[0] < 10 or 5 * counts[4] > counts[0])
@@ -90,9 +100,10 @@ def test_both_ends_of_the_band_reject(spark, small_dir):
     # Noise, padding and a text under the wrong language, all made up for the test.
     rows, draw = stored(small_dir, "documents", "doc_id", "text", "lang"), random.Random(0)
     noise = " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(100))
-    padding = " ".join("=" * n for n in range(20, 60))
+    padding, *more_padding = (" ".join("=" * n for n in range(20, end)) for end in range(50, 60))
     german = next(text for _, text, lang in rows if lang == "de" and len(text) > 400)[:400]
     planted = [(-1, noise, "en"), (-2, padding, "en"), (-3, german, "fr")]
+    planted += [(None, text, "en") for text in more_padding]
     result = apply_rules(documents(spark, rows + planted, SCHEMA)).where("doc_id < 0")
     verdicts = {
         row["doc_id"]: (row["base_failed"], row["kept"], row["perplexity"] > row["band_high"])
@@ -101,6 +112,13 @@ def test_both_ends_of_the_band_reject(spark, small_dir):
     assert verdicts == {-1: (False, False, True), -2: (False, False, False), -3: (False, False, True)}
 
 
+def test_a_model_of_trusted_documents_rejects_junk_that_is_common(spark):
+    clean = [(n, prose(n, 300, 200), "xx") for n in range(30)]
+    junk = [(-1 - n, text.replace(" ", "$$$ "), lang) for n, text, lang in clean[:12]]
+    result = apply_rules(documents(spark, clean + junk, SCHEMA), trusted=frame(spark, SCHEMA, *clean))
+    assert all(row["kept"] == (row["doc_id"] >= 0) for row in records(result))
+
+
 def test_no_documents_give_no_rows(spark):
     assert records(apply_rules(documents(spark, [], SCHEMA))) == []
 

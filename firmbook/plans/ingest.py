@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmbook.frames import exprs, run_concurrently, union_all
+from firmbook.frames import empty_frame, exprs, run_concurrently, union_all
 from firmbook.functions.keys import prefix_of
-from firmbook.schemas import COLUMNS, REGISTRY_TABLES
+from firmbook.schemas import COLUMNS, REGISTRY_TABLES, raw_schema
 from firmbook.sources import records
-from firmbook.sources.delimited import DelimitedFiles, read_lines
+from firmbook.sources.delimited import DelimitedFiles, files_by_table, read_lines
 from firmbook.sources.tables import Tables
 from firmbook.storage.files import Folder
 from firmbook.storage.versions import VersionedFolder, parquet_writer
@@ -19,6 +19,9 @@ logger = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
 
+# The label of the empty version that replaces a table whose files have left the drop.
+_WITHDRAWN = "withdrawn"
+
 
 @dataclass(frozen=True)
 class IngestedDrop:
@@ -53,27 +56,31 @@ def store_tables(tables: Tables, names: list[str], store_dir: str) -> Tables:
     return Tables.from_store(tables.spark, store_dir)
 
 
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:12]
+
+
 def _deliveries(spark: SparkSession, drop_dir: str) -> dict[str, str]:
     """For each table that has files, a digest of their names, sizes and times. None is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(drop_dir)
-    files = listing.selectExpr("*", "substring_index(path, '/', -1) AS file_name")
-    file_hash = "CAST(xxhash64(file_name, length, modificationTime) AS decimal(20,0))"
-    digests = (
-        f"left(md5(string(sum({file_hash}) FILTER (WHERE {records.feeds(table)}))), 12) AS {table}"
-        for table in COLUMNS
-    )
-    found = files.agg(*exprs(*digests)).first().asDict()
-    return {table: digest for table, digest in found.items() if digest}
+    return {table: _digest(files) for table, files in files_by_table(spark, drop_dir).items()}
+
+
+def delivered_tables(spark: SparkSession, store_dir: str) -> list[str]:
+    """The tables of an ingested drop that it had files for, even files without a record."""
+    stored = {table: VersionedFolder(spark, f"{store_dir}/{table}").latest() for table in COLUMNS}
+    return [table for table, version in stored.items() if version and version.label != _WITHDRAWN]
 
 
 def ingest_drop(spark: SparkSession, drop_dir: str, store_dir: str) -> IngestedDrop:
     """Store the tables whose files lie anywhere under `drop_dir`, and quarantine bad records.
 
     A table that is already stored from the same files is skipped. One that was left half written,
-    or for which a late file has arrived since, is written again.
+    or for which a late file has arrived since, is written again. One whose files have been
+    withdrawn since becomes empty.
 
     Raises:
         FileNotFoundError: If no file belongs to any table.
+        ValueError: If a table's file has a name under which Spark would not read it.
     """
     outputs = _deliveries(spark, drop_dir) if Folder(spark, drop_dir).names() else {}
     if not outputs:
@@ -82,7 +89,10 @@ def ingest_drop(spark: SparkSession, drop_dir: str, store_dir: str) -> IngestedD
     for table in COLUMNS:
         if table not in delivered:
             logger.warning("no files for table %s in %s; skipped", table, drop_dir)
-    outputs[QUARANTINE] = hashlib.sha256(repr(outputs).encode()).hexdigest()[:12]
+    for table in delivered_tables(spark, store_dir):
+        if table not in delivered:
+            store_table(empty_frame(spark, raw_schema(table)), table, store_dir, _WITHDRAWN)
+    outputs[QUARANTINE] = _digest(outputs)
 
     quarantine = VersionedFolder(spark, f"{store_dir}/{QUARANTINE}")
     pending = [

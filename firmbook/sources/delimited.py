@@ -7,6 +7,7 @@ records by counting quotes: first inside each block, then over one summary row p
 is from Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics" (2019).
 """
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from firmbook.frames import exprs
 from firmbook.functions.cases import names_where
 from firmbook.functions.text import latin1, latin1_to_cp1252, matches
-from firmbook.schemas import COLUMNS
+from firmbook.schemas import COLUMNS, FILE_MARKS
 from firmbook.sources import records
 from firmbook.storage.files import Folder
 from firmbook.storage.workspace import Scratch
@@ -25,23 +26,55 @@ TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 # A very large file may be delivered as NAME, NAME.vol00001 and so on, cut between records.
 VOLUME_SUFFIX = r"\.vol[0-9]{5,}\z"
 
+# Spark's listing skips the files and folders with such names. They can be read as `shown~NAME~`.
+_HIDDEN_NAME = re.compile(r"\A[_.]|\._COPYING_\Z")
+_SHOWN_NAME = r"(?<![^/])shown~([^/]*)~(?![^/])"
+
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^;"]*+)'
 
 # Read as the rest of a quoted field, this line would be malformed. So it starts a record.
 _STARTS_RECORD = rf"""line RLIKE r'\A{_QUOTED_TEXT}"(?!;|\r?\z)'"""
 
-_FILE = "table_name, path"
+# Offsets start again in each volume, so quoting is followed per volume.
+_FILE_COLUMNS = ("table_name", "path", "volume")
+_FILE = ", ".join(_FILE_COLUMNS)
 _LINES_OF_BLOCK = f"PARTITION BY {_FILE}, block ORDER BY line_no"
 _BLOCKS_OF_FILE = f"PARTITION BY {_FILE} ORDER BY block"
 
 
+def shown_path(path: str) -> str:
+    """A relative path under which Spark lists a file, and which `locate_lines` turns back."""
+    return "/".join(
+        f"shown~{name}~" if _HIDDEN_NAME.search(name) or re.match(_SHOWN_NAME, name) else name
+        for name in path.split("/")
+    )
+
+
+def files_by_table(spark: SparkSession, folder: str) -> dict[str, list[tuple[str, int, int]]]:
+    """For each table that has files under the folder, their paths, sizes and times.
+
+    Raises:
+        ValueError: If Spark would skip one of them because of its name or its folder's.
+    """
+    found = {}
+    for path, *facts in sorted(Folder(spark, folder).files()):
+        for table, mark in FILE_MARKS.items():
+            if mark in path.rpartition("/")[2]:
+                if any(map(_HIDDEN_NAME.search, path.split("/"))):
+                    raise ValueError(f"Spark cannot list {path} in {folder}; give it another name")
+                found.setdefault(table, []).append((path, *facts))
+    return found
+
+
 def locate_lines(text: DataFrame, folder: str) -> DataFrame:
     """Give the rows of a batch or streaming text scan their file, relative to `folder`."""
     full_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    relative_path = f"substr({full_path}, {len(Folder(text.sparkSession, folder).url) + 2})"
+    stored_path = f"substr({full_path}, {len(Folder(text.sparkSession, folder).url) + 2})"
+    relative_path = f"regexp_replace({stored_path}, r'{_SHOWN_NAME}', '$1')"
     return text.selectExpr(
         f"regexp_replace({relative_path}, r'{VOLUME_SUFFIX}', '') AS path",
+        f"regexp_extract({relative_path}, r'{VOLUME_SUFFIX}', 0) AS volume",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS block",
         "value AS line",
@@ -100,6 +133,7 @@ def _irregular_lines(lines: DataFrame, tables: Collection[str]) -> DataFrame:
         .selectExpr(
             f"explode({names_where(irregular_in)}) AS table_name",
             "path",
+            "volume",
             "block",
             "line_no",
             f"{latin1('line')} AS line",
@@ -139,7 +173,7 @@ def _join_lines(irregular: DataFrame) -> DataFrame:
     )
     first_in_block = "if(begins_open, first_if_open, first_if_closed)"
 
-    blocks = lines.groupBy("table_name", "path", "block").agg(
+    blocks = lines.groupBy(*_FILE_COLUMNS, "block").agg(
         *exprs(
             "max_by(open_after, line_no) AS quotes",
             "bool_or(anchor) AS anchor",
@@ -152,8 +186,7 @@ def _join_lines(irregular: DataFrame) -> DataFrame:
         _with_quote_state(blocks, _BLOCKS_OF_FILE)
         .selectExpr("*", f"lag(open_after, 1, 0) OVER ({_BLOCKS_OF_FILE}) = 1 AS begins_open")
         .selectExpr(
-            "table_name",
-            "path",
+            *_FILE_COLUMNS,
             "block",
             "begins_open",
             f"last({first_in_block}, true) OVER ({earlier_blocks}) AS first_before",
@@ -164,10 +197,10 @@ def _join_lines(irregular: DataFrame) -> DataFrame:
     is_closed = f"sum(quotes) OVER (PARTITION BY {_FILE}, record_no) % 2 = 0"
     in_order = "sort_array(collect_list(struct(block, line_no, line)))"
     return (
-        lines.join(carried, ["table_name", "path", "block"])
+        lines.join(carried, [*_FILE_COLUMNS, "block"])
         .selectExpr("*", f"coalesce({first_in_block}, first_before) AS record_no")
         .selectExpr("*", f"if({is_closed}, NULL, line_no) AS stray_line")
-        .groupBy("table_name", "path", "record_no", "stray_line")
+        .groupBy(*_FILE_COLUMNS, "record_no", "stray_line")
         .agg(F.expr(rf"array_join({in_order}.line, '\n') AS text"))
         .selectExpr("path", "table_name", f"{latin1_to_cp1252('text')} AS record_text")
     )

@@ -3,14 +3,18 @@
 A drop can be analysed straight from the log, or restored to files and ingested again.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from firmbook.frames import exprs
+from firmbook.frames import exprs, run_concurrently
 from firmbook.functions.cases import literals, names_where
 from firmbook.functions.text import latin1, latin1_to_cp1252
 from firmbook.schemas import COLUMNS
 from firmbook.sources import records
+from firmbook.sources.delimited import shown_path
 from firmbook.sources.records import MONTH_OF_PATH
 from firmbook.sources.tables import Tables
 from firmbook.storage.files import Folder
@@ -100,26 +104,44 @@ def file_catalog(log: DataFrame) -> DataFrame:
 def restore_files(log: DataFrame, records_per_volume: int = RECORDS_PER_VOLUME) -> str:
     """Write the logged files, byte for byte, into a new workspace folder and return its path.
 
-    A long file comes out as several volumes, each written by its own task. Modification times are
-    set to the times of arrival, so that a file stream meets the files in that order.
+    A long file comes out as several volumes, each written by its own task, and each file under its
+    `shown_path`. Modification times are set to the times of arrival, so that a file stream meets
+    the files in that order.
     """
-    spark = log.sparkSession
+    work = Folder(log.sparkSession, fresh_folder(log.sparkSession, "deliveries"))
+    return _restore(log, work, records_per_volume)
+
+
+@contextmanager
+def restored_files(log: DataFrame) -> Iterator[str]:
+    """`restore_files` for the length of a `with` block, after which the copies are deleted."""
+    work = Folder(log.sparkSession, fresh_folder(log.sparkSession, "deliveries"))
+    try:
+        yield _restore(log, work, RECORDS_PER_VOLUME)
+    finally:
+        work.remove("drops")
+
+
+def _restore(log: DataFrame, work: Folder, records_per_volume: int) -> str:
     volume = f"(record_no - 1) DIV {records_per_volume}"
     target = f"if({volume} > 0, path || format_string('.vol%05d', {volume}), path)"
     placed = log.selectExpr("*", f"{target} AS target", "md5(target) AS slot")
 
-    work = Folder(spark, fresh_folder(spark, "deliveries"))
     ordered = placed.repartition("slot").sortWithinPartitions("slot", "record_no")
     texts = ordered.selectExpr("slot", "CAST(content AS string) AS value")
     texts.write.partitionBy("slot").text(f"{work.path}/slots")
 
-    Folder(spark, f"{work.path}/drops").create()
-    arrivals = placed.groupBy("target", "slot").agg(F.expr("unix_millis(max(arrived_at))"))
-    for name, slot, arrived_at in arrivals.collect():
+    def put_in_place(arrival: Row) -> None:
+        name, slot, arrived_at = arrival
         if ".." in name.split("/"):
             raise ValueError(f"the logged path {name!r} leads out of the drop folder")
-        written = Folder(spark, f"{work.path}/slots/slot={slot}").names()
+        written = Folder(work.spark, f"{work.path}/slots/slot={slot}").names()
         (part,) = (file for file in written if file.startswith("part-"))
-        work.move(f"slots/slot={slot}/{part}", f"drops/{name}")
-        work.set_modified(f"drops/{name}", arrived_at)
+        work.move(f"slots/slot={slot}/{part}", f"drops/{shown_path(name)}")
+        work.set_modified(f"drops/{shown_path(name)}", arrived_at)
+
+    Folder(work.spark, f"{work.path}/drops").create()
+    arrivals = placed.groupBy("target", "slot").agg(F.expr("unix_millis(max(arrived_at))"))
+    run_concurrently(work.spark, put_in_place, arrivals.collect())
+    work.remove("slots")
     return f"{work.path}/drops"

@@ -17,16 +17,14 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     its first number.
     """
     lines = read_lines(spark, folder).withColumn("position", F.monotonically_increasing_id())
+    block = ["path", "volume", "block"]
+    so_far = "sum(size) OVER (PARTITION BY path ORDER BY length(volume), volume, block)"
     shifts = (
-        lines.groupBy("path", "block")
+        lines.groupBy(*block)
         .agg(*exprs("min(position) AS first", "count(*) AS size"))
-        .selectExpr(
-            "path",
-            "block",
-            "sum(size) OVER (PARTITION BY path ORDER BY block) - size + 1 - first AS shift",
-        )
+        .selectExpr(*block, f"{so_far} - size + 1 - first AS shift")
     )
-    return lines.join(shifts, ["path", "block"]).selectExpr(
+    return lines.join(shifts, block).selectExpr(
         "path", "position + shift AS line_no", "line"
     )
 

@@ -8,19 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmbook.frames import empty_frame
 from firmbook.schemas import COLUMNS, LOG_SCHEMAS, REGISTRY_TABLES, raw_schema
-from firmbook.session import apply_runtime_defaults
 from firmbook.storage.files import Folder
 from firmbook.storage.versions import VersionedFolder
 
 
 class Tables:
-    """Named DataFrames, opened on first use: `tables["empresa"]`.
-
-    Opening tables also gives the session the runtime defaults of `firmbook.session`.
-    """
+    """Named DataFrames, opened on first use: `tables["empresa"]`."""
 
     def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
-        self.spark = apply_runtime_defaults(spark)
+        self.spark = spark
         self._load = load
         self._opened: dict[str, DataFrame] = {}
 

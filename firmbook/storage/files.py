@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +35,19 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._entry()))
 
+    def files(self, below: str = "") -> Iterator[tuple[str, int, int]]:
+        """Relative path, size and time of the files at any depth, also those that Spark skips."""
+        for status in self._fs.listStatus(self._entry(below)):
+            path = below + status.getPath().getName()
+            if status.isDirectory():
+                yield from self.files(f"{path}/")
+            else:
+                yield path, status.getLen(), status.getModificationTime()
+
+    def size(self) -> int:
+        """The bytes of all files at any depth."""
+        return self._fs.getContentSummary(self._entry()).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._fs.mkdirs(self._entry())
@@ -48,14 +64,18 @@ class Folder:
         self._fs.setTimes(self._entry(name), epoch_millis, -1)
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small new UTF-8 file, which appears whole or not at all."""
-        unfinished = f"_{name}.unfinished"
-        stream = self._fs.create(self._entry(unfinished))
+        """Write or replace a small UTF-8 file. Readers never see a part of the new text."""
+        unfinished = self._entry(f"_{uuid.uuid4().hex}.unfinished")
+        stream = self._fs.create(unfinished)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(unfinished, name)
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(unfinished, self._entry(name), options)
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""

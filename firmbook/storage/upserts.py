@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from firmbook.frames import empty_frame, union_all
+from firmbook.frames import union_all
 from firmbook.operators.dedupe import greatest_per_key
 from firmbook.operators.joins import enrich
-from firmbook.storage.versions import Version, VersionedFolder, parquet_writer
+from firmbook.storage.appends import AppendTable, Part
+from firmbook.storage.shards import narrowed_to, read_sharded, sharded_writer
+from firmbook.storage.versions import Version
+from firmbook.storage.workspace import Scratch
 
 
-class UpsertTable:
-    """Parquet files of changed rows, merged by key on reading.
+class UpsertTable(AppendTable):
+    """Batches of changed rows, merged by key on reading and on compaction.
 
-    An upsert costs what its rows cost, however large the table is. Every `compact_every` upserts
-    the merged table is written as a snapshot, which bounds the number of files a read merges.
+    An upsert costs what its rows cost, however large the table is.
 
     Args:
         schema: The table's columns, as DDL.
@@ -32,54 +34,50 @@ class UpsertTable:
         precedence: Sequence[str] = (),
         compact_every: int = 12,
     ):
-        self.spark = spark
-        self.schema = schema
+        super().__init__(spark, path, schema, compact_every=compact_every)
         self.key = key
         self.precedence = precedence
-        self.compact_every = compact_every
-        self.changes = VersionedFolder(spark, f"{path}/changes")
-        self.snapshots = VersionedFolder(spark, f"{path}/snapshots")
-        self._empty = empty_frame(spark, schema)
 
     def upsert(self, rows: DataFrame, label: str) -> Version:
         """Insert or replace rows, at most one per key. Repeating the last label does nothing."""
-        if self.changes.is_at(label):
-            return self.changes.latest()
-        version = self.changes.commit(parquet_writer(rows.selectExpr(*self._empty.columns)), label)
-        if len(self._parts()) > self.compact_every:
-            self.snapshots.commit(parquet_writer(self.read()), str(version.number))
-        return version
-
-    def rows_of(self, version: Version) -> DataFrame:
-        """The rows of one upsert."""
-        return self.spark.read.schema(self.schema).parquet(version.path)
-
-    def read(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
+        return self.append(rows, label)
+
+    def read(self, before: str | None = None) -> DataFrame:
         """The current row of every key.
 
         Args:
             before: Leave out the last upsert if it has this label. A step that is repeated after
                 a restart thus sees what it saw the first time.
-            among: The values of interest for some of the key columns. Other rows are dropped
-                ahead of the merge.
         """
-        parts = self._parts(before)
-        frames = [self.rows_of(part) for part in parts] or [self._empty]
-        rows = union_all(frame.selectExpr("*", f"{n} AS part") for n, frame in enumerate(frames))
-        if among is not None:
-            rows = enrich(rows, among.distinct(), among.columns, "left_semi")
+        return self._combined(self._parts(before))
+
+    def _stacked(self, parts: list[Part]) -> DataFrame:
+        stored = (self._stored(part.version) for part in parts)
+        return union_all(rows.selectExpr("*", f"{n} AS part") for n, rows in enumerate(stored))
+
+    def _winners(self, stacked: DataFrame, parts: list[Part]) -> DataFrame:
         if len(parts) > 1:
-            rows = greatest_per_key(rows, self.key, by=[*self.precedence, "part"])
-        return rows.selectExpr(*self._empty.columns)
-
-    def _parts(self, before: str | None = None) -> list[Version]:
-        """The latest usable snapshot and the upserts after it, oldest first."""
-        snapshots = {int(snapshot.label): snapshot for snapshot in self.snapshots.newest_first()}
-        parts = []
-        for age, version in enumerate(self.changes.newest_first()):
-            if age == 0 and version.label == before:
-                continue
-            parts.append(snapshots.get(version.number, version))
-            if version.number in snapshots:
-                break
-        return parts[::-1]
+            stacked = greatest_per_key(stacked, self.key, by=[*self.precedence, "part"])
+        return stacked.selectExpr(*self._empty.columns)
+
+    def _combined(self, parts: list[Part]) -> DataFrame:
+        return self._winners(self._stacked(parts), parts) if parts else self._empty
+
+
+class ShardedTable(UpsertTable):
+    """An `UpsertTable` stored by its first key column, so that some keys can be read alone."""
+
+    def read_keys(
+        self, keys: DataFrame, scratch: Scratch | None = None, before: str | None = None
+    ) -> DataFrame:
+        """`read` for the values in `keys`, which has the first key column and perhaps others."""
+        if not (parts := self._parts(before)):
+            return self._empty
+        near = narrowed_to(self._stacked(parts), keys, self.key[0], scratch)
+        return self._winners(enrich(near, keys.distinct(), keys.columns, "left_semi"), parts)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return sharded_writer(rows, self.key[0])
+
+    def _stored(self, version: Version) -> DataFrame:
+        return read_sharded(self.spark, version.path, self.schema)

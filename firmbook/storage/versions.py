@@ -21,7 +21,7 @@ _VERSION_NAME = re.compile(r"version=([0-9]{8})-?(.*)")
 
 @dataclass(frozen=True)
 class Version:
-    """One complete write. The label says what it holds, such as a month or a batch."""
+    """One write. The label says what it holds, such as a month or a batch."""
 
     number: int
     label: str
@@ -40,15 +40,18 @@ class VersionedFolder:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def _attempts(self) -> list[re.Match]:
-        return [found for name in self.folder.names() if (found := _VERSION_NAME.fullmatch(name))]
+    def attempts(self) -> list[Version]:
+        """Every write that was begun, oldest first, from one listing of the folder."""
+        names = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
+        return [Version(int(n[1]), unquote(n[2]), f"{self.folder.path}/{n[0]}") for n in names]
+
+    def is_complete(self, attempt: Version) -> bool:
+        """Whether a write was finished."""
+        return self.folder.has(f"{attempt.path.rpartition('/')[2]}/_SUCCESS")
 
     def newest_first(self) -> Iterator[Version]:
         """The complete versions, checked lazily from the latest backwards."""
-        for attempt in reversed(self._attempts()):
-            if self.folder.has(f"{attempt[0]}/_SUCCESS"):
-                path = f"{self.folder.path}/{attempt[0]}"
-                yield Version(int(attempt[1]), unquote(attempt[2]), path)
+        return filter(self.is_complete, reversed(self.attempts()))
 
     def latest(self) -> Version | None:
         """The version in force, if any."""
@@ -61,11 +64,11 @@ class VersionedFolder:
 
     def is_unfinished(self) -> bool:
         """Whether writes were begun but none was completed."""
-        return self.latest() is None and bool(self._attempts())
+        return self.latest() is None and bool(self.attempts())
 
     def commit(self, writer: DataFrameWriter, label: str = "") -> Version:
         """Run a configured writer into a new version."""
-        number = max((int(attempt[1]) for attempt in self._attempts()), default=0) + 1
+        number = max((attempt.number for attempt in self.attempts()), default=0) + 1
         suffix = f"-{quote(label, safe='')}" if label else ""
         path = f"{self.folder.path}/version={number:08d}{suffix}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
@@ -85,12 +88,3 @@ class VersionedFolder:
         if schema is None:
             raise FileNotFoundError(f"no complete version in {self.folder.path}")
         return empty_frame(self.spark, schema)
-
-    def read_all(self, schema: str) -> DataFrame:
-        """The rows of all Parquet versions, for a data set to which each version adds."""
-        empty = empty_frame(self.spark, schema)
-        paths = [version.path for version in self.newest_first()]
-        if not paths:
-            return empty
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).selectExpr(*empty.columns)

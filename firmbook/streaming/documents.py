@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from firmbook.documents.cleaning import usable_documents
 from firmbook.operators.dedupe import greatest_per_key
-from firmbook.storage.upserts import UpsertTable
+from firmbook.storage.upserts import ShardedTable
 from firmbook.storage.workspace import Scratch
 from firmbook.streaming.job import StreamJob
 
@@ -21,9 +21,9 @@ class DocumentPublication(StreamJob):
     """
 
     @cached_property
-    def documents(self) -> UpsertTable:
+    def documents(self) -> ShardedTable:
         schema = "cnpj string, exported_at timestamp, line_id bigint, json string"
-        return UpsertTable(self.spark, f"{self.folder}/documents", schema, ["cnpj"], _RECENCY)
+        return ShardedTable(self.spark, f"{self.folder}/documents", schema, ["cnpj"], _RECENCY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable_documents(stream)

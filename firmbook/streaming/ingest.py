@@ -1,5 +1,7 @@
 """Ingest delivered files as they arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,17 +9,30 @@ from firmbook.frames import exprs, run_concurrently, union_all
 from firmbook.plans.ingest import QUARANTINE
 from firmbook.schemas import COLUMNS, raw_schema
 from firmbook.sources import records
-from firmbook.sources.delimited import TEXT_OPTIONS, DelimitedFiles, locate_lines
-from firmbook.storage.versions import VersionedFolder, parquet_writer
+from firmbook.sources.delimited import TEXT_OPTIONS, DelimitedFiles, files_by_table, locate_lines
+from firmbook.storage.appends import AppendTable
 from firmbook.storage.workspace import Scratch
 from firmbook.streaming.job import StreamJob
+from firmbook.streaming.replay import MAX_BATCH_BYTES
+
+logger = logging.getLogger(__name__)
+
+
+def arriving_lines(
+    spark: SparkSession, drops_dir: str, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """A stream of the lines of the files that appear under the months' folders, oldest first.
 
+    A batch has the files that fit in `batch_bytes`, or a single larger one.
 
-def arriving_lines(spark: SparkSession, drops_dir: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the lines of the files that appear under the months' folders, oldest first."""
+    Raises:
+        ValueError: If a table's file has a name under which Spark would not read it.
+    """
+    waiting = files_by_table(spark, drops_dir)
+    logger.info("%d files of tables in %s", sum(map(len, waiting.values())), drops_dir)
     # By default a file whose timestamp is a week older than the newest would be ignored.
     reader = spark.readStream.options(
-        **TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        **TEXT_OPTIONS, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
     )
     return locate_lines(reader.text(drops_dir), drops_dir)
 
@@ -25,8 +40,10 @@ def arriving_lines(spark: SparkSession, drops_dir: str, files_per_batch: int = 1
 class FileIngestion(StreamJob):
     """Append the records of `arriving_lines` to their tables or the quarantine, by month."""
 
-    def _folder_of(self, name: str) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.folder}/{name}")
+    def _stored(self, name: str) -> AppendTable:
+        is_table = name != QUARANTINE
+        schema = f"path string, {raw_schema(name)}" if is_table else records.REJECTED_SCHEMA
+        return AppendTable(self.spark, f"{self.folder}/{name}", f"{schema}, mes string", "mes")
 
     def _hold(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
         """Cache the lines instead of saving them, which would lose their order within a block."""
@@ -42,22 +59,20 @@ class FileIngestion(StreamJob):
 
     def _append(self, files: DelimitedFiles, tables: list[str], label: str) -> None:
         def append(name: str) -> None:
-            if self._folder_of(name).is_at(label):
-                return
             rows = files.rejected() if name == QUARANTINE else files.accepted(name)
             dated = rows.selectExpr("*", f"{records.MONTH_OF_PATH} AS mes")
-            self._folder_of(name).commit(parquet_writer(dated).partitionBy("mes"), label)
+            self._stored(name).append(dated, label)
 
         run_concurrently(self.spark, append, [*tables, QUARANTINE])
         files.release()
 
     def table(self, name: str) -> DataFrame:
         """The accepted rows of a table, with `path` and `mes`."""
-        return self._folder_of(name).read_all(f"path string, {raw_schema(name)}, mes string")
+        return self._stored(name).read()
 
     def rejected(self) -> DataFrame:
         """The quarantined records, with `mes`."""
-        return self._folder_of(QUARANTINE).read_all(f"{records.REJECTED_SCHEMA}, mes string")
+        return self._stored(QUARANTINE).read()
 
     def result(self) -> DataFrame:
         """Accepted records, rejected records and distinct companies per month and table."""

@@ -4,20 +4,19 @@ Each returns its stored result once the log is used up. Tables and checkpoints g
 where a later call resumes, or else to a new folder in the workspace.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from firmbook.documents import assembly
 from firmbook.documents.json_text import as_json
 from firmbook.sources import delivery_log
 from firmbook.sources.tables import Tables
-from firmbook.storage.versions import VersionedFolder
+from firmbook.storage.files import Folder
+from firmbook.storage.upserts import ShardedTable
 from firmbook.storage.workspace import fresh_folder
 from firmbook.streaming.documents import DocumentPublication
 from firmbook.streaming.ingest import FileIngestion, arriving_lines
 from firmbook.streaming.job import StreamJob
-from firmbook.streaming.replay import BATCHES, replay, tasks_per_batch
+from firmbook.streaming.replay import BATCHES, MAX_BATCH_BYTES, replay, tasks_per_batch
 from firmbook.streaming.requests import LookupAnswers, LookupTraffic, RateLimitBreaches
 from firmbook.streaming.sessions import ScrapingSessions
 from firmbook.streaming.statuses import StatusAlerts, StatusCounts
@@ -38,9 +37,10 @@ def _replayed(job: StreamJob, data_dir: str, log: str) -> DataFrame:
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the logged files in the order they came, and count what each month's tables got."""
     log = Tables.from_parquet(spark, data_dir)["drop_records"]
-    files_per_batch = max(1, math.ceil(log.select("path").distinct().count() / BATCHES))
-    lines = arriving_lines(spark, delivery_log.restore_files(log), files_per_batch)
-    return FileIngestion(spark, fresh_folder(spark, "ingestion")).catch_up(lines)
+    with delivery_log.restored_files(log) as drops_dir:
+        batch_bytes = min(Folder(spark, drops_dir).size() // BATCHES + 1, MAX_BATCH_BYTES)
+        lines = arriving_lines(spark, drops_dir, batch_bytes)
+        return FileIngestion(spark, fresh_folder(spark, "ingestion")).catch_up(lines)
 
 
 def stream_publish_documents(
@@ -72,11 +72,9 @@ def stream_answer_lookups(
 ) -> DataFrame:
     """One answer per request: the document, not found, or an impossible key."""
     output_dir = output_dir or fresh_folder(spark, "answers")
-    stored = VersionedFolder(spark, f"{output_dir}/documents")
-    if stored.latest() is None:
-        stored.write(as_json(assembly.documents(Tables.from_parquet(spark, data_dir))))
-    job = LookupAnswers(spark, output_dir, stored.read("cnpj string, json string"))
-    return _replayed(job, data_dir, "key_lookups")
+    stored = ShardedTable(spark, f"{output_dir}/documents", "cnpj string, json string", ["cnpj"])
+    stored.upsert(as_json(assembly.documents(Tables.from_parquet(spark, data_dir))), "registry")
+    return _replayed(LookupAnswers(spark, output_dir, stored), data_dir, "key_lookups")
 
 
 def stream_lookup_traffic(

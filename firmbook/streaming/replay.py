@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from firmbook.storage.files import Folder
 from firmbook.storage.versions import VersionedFolder, parquet_writer
 
+# A small log is replayed in this many batches, and a large one in as many as the size takes.
 BATCHES = 3
+MAX_BATCH_BYTES = 1 << 30
 
 # A batch is cut into a file per core, as far as these sizes allow.
 MIN_ROWS_PER_FILE = 5_000
@@ -22,7 +24,7 @@ def tasks_per_batch(log: DataFrame, batches: int = BATCHES) -> int:
 
 
 def replay(log: DataFrame, arrival: str, inbox_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The log's rows as a file stream that delivers them in order of `arrival`, in a few batches.
+    """The log's rows as a file stream that delivers them in batches, in order of `arrival`.
 
     The files are written to `inbox_dir` once, so a restarted job finds the same stream there.
     """
@@ -37,6 +39,7 @@ def replay(log: DataFrame, arrival: str, inbox_dir: str, batches: int = BATCHES)
     parts = [name for name in folder.names() if name.startswith("part-")]
     for name in parts:
         folder.set_modified(name, 1000 * (1 + int(name.split("-")[1])))
+    batches = max(batches, math.ceil(folder.size() / MAX_BATCH_BYTES))
     files_per_batch = max(1, math.ceil(len(parts) / batches))
     reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder.path)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from firmbook.frames import exprs
 from firmbook.insights.demand import normalized_keys
-from firmbook.operators.joins import KeyFilter
-from firmbook.storage.upserts import UpsertTable
-from firmbook.storage.versions import VersionedFolder
+from firmbook.operators.joins import enrich
+from firmbook.storage.appends import AppendTable
+from firmbook.storage.upserts import ShardedTable, UpsertTable
 from firmbook.storage.workspace import Scratch
 from firmbook.streaming.job import StreamJob
 
@@ -35,33 +35,39 @@ class RequestJob(StreamJob):
 
 
 class LookupAnswers(RequestJob):
-    """Answer each request from stored documents, a static frame of `cnpj` and `json`."""
+    """Answer each request from stored documents, such as those of a `PublishedStore`.
+
+    A batch reads only its keys' share of them, as they are at that time.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, documents: DataFrame, max_delay: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        documents: ShardedTable,
+        max_delay: str | None = None,
     ):
         super().__init__(spark, folder, max_delay)
         self.documents = documents
-        self.answers = VersionedFolder(spark, f"{folder}/answers")
+        schema = "request_id bigint, outcome string, cnpj string, json string"
+        self.answers = AppendTable(spark, f"{folder}/answers", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         keys = normalized_keys(super().transform(stream))
         return keys.selectExpr("request_id", "if(is_valid, digits, NULL) AS cnpj")
 
     def store(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
-        if self.answers.is_at(label):
-            return
-        asked_for = KeyFilter(batch, "cnpj", scratch)
-        answers = batch.join(asked_for(self.documents, "cnpj"), "cnpj", "left").selectExpr(
+        asked_for = self.documents.read_keys(batch.select("cnpj"), scratch)
+        answers = enrich(batch, asked_for.select("cnpj", "json"), "cnpj").selectExpr(
             "request_id",
             "if(cnpj IS NULL, 'invalid', if(json IS NULL, 'not_found', 'found')) AS outcome",
             "cnpj",
             "json",
         )
-        self.answers.write(answers, label)
+        self.answers.append(answers, label)
 
     def result(self) -> DataFrame:
-        return self.answers.read_all("request_id bigint, outcome string, cnpj string, json string")
+        return self.answers.read()
 
 
 class LookupTraffic(RequestJob):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from firmbook.frames import exprs, union_all
 from firmbook.functions.dates import time_slot
 from firmbook.functions.keys import typed_key
-from firmbook.storage.upserts import UpsertTable
+from firmbook.storage.upserts import ShardedTable
 from firmbook.storage.workspace import Scratch
 from firmbook.streaming.requests import RequestJob
 
@@ -41,17 +41,19 @@ class ScrapingSessions(RequestJob):
     """
 
     @cached_property
-    def sessions(self) -> UpsertTable:
+    def sessions(self) -> ShardedTable:
         schema = (
             "client_id bigint, first_at timestamp, last_at timestamp, requests bigint,"
             " distinct_keys bigint, absorbed boolean"
         )
-        return UpsertTable(self.spark, f"{self.folder}/sessions", schema, _SESSION)
+        return ShardedTable(self.spark, f"{self.folder}/sessions", schema, _SESSION)
 
     @cached_property
-    def keys_by_slot(self) -> UpsertTable:
+    def keys_by_slot(self) -> ShardedTable:
         schema = "client_id bigint, slot bigint, cnpj string"
-        return UpsertTable(self.spark, f"{self.folder}/keys", schema, ["client_id", "slot", "cnpj"])
+        # By slot first, so that a batch reads only the times that its sessions span.
+        key = ["slot", "client_id", "cnpj"]
+        return ShardedTable(self.spark, f"{self.folder}/keys", schema, key)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -76,7 +78,7 @@ class ScrapingSessions(RequestJob):
                 "true AS is_new",
             )
         )
-        stored = self.sessions.read(before=label, among=batch.select("client_id"))
+        stored = self.sessions.read_keys(batch.select("client_id"), scratch, before=label)
         has_news = "bool_or(is_new) OVER (PARTITION BY client_id, session_start)"
         spans = scratch.save(
             _with_session_start(union_all([slots, stored.where("NOT absorbed")]))
@@ -89,13 +91,14 @@ class ScrapingSessions(RequestJob):
         absorbed = spans.where("is_new IS NULL AND first_at != session_start").selectExpr(
             *_SESSION, "true AS absorbed"
         )
-        self.sessions.upsert(union_all([self._with_distinct_keys(altered), absorbed]), label)
+        updates = union_all([self._with_distinct_keys(altered, scratch), absorbed])
+        self.sessions.upsert(updates, label)
 
-    def _with_distinct_keys(self, sessions: DataFrame) -> DataFrame:
+    def _with_distinct_keys(self, sessions: DataFrame, scratch: Scratch) -> DataFrame:
         first, last = (time_slot(edge, GAP_SECONDS) for edge in ("first_at", "last_at"))
         slots = sessions.selectExpr(*_SESSION, f"explode(sequence({first}, {last})) AS slot")
         counts = (
-            self.keys_by_slot.read(among=slots.select("client_id", "slot"))
+            self.keys_by_slot.read_keys(slots.select("client_id", "slot"), scratch)
             .join(slots, ["client_id", "slot"])
             .groupBy(*_SESSION)
             .agg(F.expr("count(DISTINCT cnpj) AS distinct_keys"))

@@ -1,7 +1,8 @@
 """Follow registration statuses while monthly rows, late rows and corrections arrive.
 
 A correction can concern any month, so nothing may expire. The state is therefore kept in stored
-tables, and a batch reads and rewrites only the rows of the keys that it touches.
+tables, sharded and ordered by key. A batch writes only the rows of the keys that it touches, and a
+small batch reads only their share of the state.
 """
 
 from functools import cached_property
@@ -14,7 +15,7 @@ from firmbook.history import snapshots
 from firmbook.models.staging import status_class
 from firmbook.operators.dedupe import greatest_per_key
 from firmbook.schemas import columns_through
-from firmbook.storage.upserts import UpsertTable
+from firmbook.storage.upserts import ShardedTable, UpsertTable
 from firmbook.storage.workspace import Scratch
 from firmbook.streaming.job import StreamJob
 
@@ -31,8 +32,8 @@ class StatusCounts(StreamJob):
     _GROUP = ("uf", "situacao_cadastral_desc")
 
     @cached_property
-    def current_rows(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/rows", _delivery_schema("uf"), ["cnpj"])
+    def current_rows(self) -> ShardedTable:
+        return ShardedTable(self.spark, f"{self.folder}/rows", _delivery_schema("uf"), ["cnpj"])
 
     @cached_property
     def counts(self) -> UpsertTable:
@@ -43,7 +44,7 @@ class StatusCounts(StreamJob):
         return snapshots.keyed(stream, "uf")
 
     def store(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
-        stored = self.current_rows.read(before=label, among=batch.select("cnpj"))
+        stored = self.current_rows.read_keys(batch.select("cnpj"), scratch, before=label)
         row = f"struct({', '.join(self._ROW)})"
         moves = scratch.save(
             union_all([stored.selectExpr("*", "true AS is_stored"), batch])
@@ -84,8 +85,8 @@ class StatusAlerts(StreamJob):
     _DETAILS = ("previous_mes", "new_status", "motivo")
 
     @cached_property
-    def monthly_rows(self) -> UpsertTable:
-        return UpsertTable(
+    def monthly_rows(self) -> ShardedTable:
+        return ShardedTable(
             self.spark,
             f"{self.folder}/rows",
             _delivery_schema(self._LAST_COLUMN),
@@ -94,12 +95,12 @@ class StatusAlerts(StreamJob):
         )
 
     @cached_property
-    def alerts(self) -> UpsertTable:
+    def alerts(self) -> ShardedTable:
         schema = (
             "cnpj string, mes string, previous_mes string, new_status string, motivo string,"
             " withdrawn boolean"
         )
-        return UpsertTable(self.spark, f"{self.folder}/alerts", schema, ["cnpj", "mes"])
+        return ShardedTable(self.spark, f"{self.folder}/alerts", schema, ["cnpj", "mes"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return snapshots.keyed(stream, self._LAST_COLUMN)
@@ -111,7 +112,7 @@ class StatusAlerts(StreamJob):
         history = "OVER (PARTITION BY cnpj ORDER BY mes)"
         details = f"struct({', '.join(self._DETAILS)})"
         due = (
-            rows.read(among=touched)
+            rows.read_keys(touched, scratch)
             .selectExpr(
                 "cnpj",
                 "mes",
@@ -126,7 +127,7 @@ class StatusAlerts(StreamJob):
             .where("old_status = 'ATIVA' AND new_status != 'ATIVA'")
             .selectExpr("cnpj", "mes", f"{details} AS due")
         )
-        standing = self.alerts.read(before=label, among=touched).where("NOT withdrawn")
+        standing = self.alerts.read_keys(touched, scratch, before=label).where("NOT withdrawn")
         updates = (
             due.join(standing.selectExpr("cnpj", "mes", f"{details} AS standing"), rows.key, "full")
             .where("NOT due <=> standing")

@@ -9,6 +9,7 @@ from firmbook import Tables
 from firmbook.duckdb_sql import statement
 from firmbook.frames import local_frame
 from firmbook.schemas import COLUMNS, FILE_MARKS, raw_schema
+from firmbook.storage.shards import SHARDS
 
 # Keeps small data spread over several tasks, as large data would be.
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -54,6 +55,19 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def damage_all_but(folder, kept):
+    """Overwrite the Parquet files outside the subfolders named `kept`, so that reads fail."""
+    others = [file for file in Path(folder).rglob("*.parquet") if file.parent.name != kept]
+    assert others
+    for file in others:
+        file.write_bytes(b"damaged on purpose")
+
+
+def shard_of(spark, key):
+    """The name of the subfolder in which a sharded table keeps a text key."""
+    return f"shard={evaluate(spark, f'pmod(xxhash64(x), {SHARDS})', [key])[0]}"
+
+
 def duckdb_table(data_dir, sql):
     """The result of a DuckDB statement over a folder's Parquet tables."""
     with duckdb.connect() as connection:

@@ -8,11 +8,13 @@ from urllib.parse import urljoin
 
 import pytest
 
+from firmbook.plans.ingest import ingest_drop
 from firmbook.schemas import LOG_SCHEMAS
 from firmbook.session import configured
 from firmbook.sources import delivery_log, listings, queries
 from firmbook.sources.delimited import DelimitedFiles, read_lines
 from firmbook.sources.json_lines import read_json_lines
+from firmbook.streaming.ingest import FileIngestion, arriving_lines
 from tests.support import duckdb_table, frame, tuples, write_file
 
 ARRIVAL = datetime(2025, 11, 1, tzinfo=UTC)
@@ -98,6 +100,37 @@ def test_a_long_file_is_restored_in_volumes_and_read_as_one(spark):
     assert tuples(rejected) == [("2025-10/x/A.CNAECSV", "cnae", "too_few", "short")]
 
 
+def test_volumes_with_small_splits_lose_no_record_in_batch_or_stream(spark, tmp_path):
+    fields = [(str(n), f"line {n}\nand {'more ' * (n % 7)}") for n in range(400)]
+    log = log_of(spark, {"m/A.CNAECSV": [f'"{code}";"{text}"' for code, text in fields]})
+    folder = delivery_log.restore_files(log, 100)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000b"}):
+        batch = DelimitedFiles(read_lines(spark, folder))
+        stream = FileIngestion(spark, str(tmp_path))
+        stream.catch_up(arriving_lines(spark, folder, batch_bytes=8000))
+        for accepted in (batch.accepted("cnae"), stream.table("cnae")):
+            assert tuples(accepted.select("codigo", "descricao")) == sorted(fields, key=repr)
+        assert batch.rejected().isEmpty() and stream.rejected().isEmpty()
+    assert len(list(tmp_path.glob("cnae/changes/*"))) == 2
+
+
+def test_logged_files_are_read_under_names_that_spark_hides(spark):
+    paths = ["m/_late/B.CNAECSV", "m/_C.CNAECSV", "m/.CNAECSV", "_m/CNAECSV._COPYING_"]
+    paths.append("m/shown~CNAECSV~")
+    folder = delivery_log.restore_files(log_of(spark, dict.fromkeys(paths, ["1;a", "2;b"])), 1)
+    accepted = DelimitedFiles(read_lines(spark, folder)).accepted("cnae")
+    assert dict(accepted.groupBy("path").count().collect()) == dict.fromkeys(paths, 2)
+
+
+def test_a_delivered_file_that_spark_would_skip_is_an_error(spark, tmp_path):
+    write_file(tmp_path / "m" / "A.CNAECSV", "1;a")
+    write_file(tmp_path / "m" / "_late" / "B.CNAECSV", "2;b")
+    with pytest.raises(ValueError, match="_late/B.CNAECSV"):
+        ingest_drop(spark, f"{tmp_path}/m", f"{tmp_path}/store")
+    with pytest.raises(ValueError, match="_late/B.CNAECSV"):
+        arriving_lines(spark, str(tmp_path))
+
+
 def test_a_logged_path_cannot_leave_the_drop_folder(spark):
     with pytest.raises(ValueError, match="leads out"):
         delivery_log.restore_files(log_of(spark, {"2025-10/../../A.CNAECSV": ["1;a"]}))

@@ -6,10 +6,12 @@ from urllib.parse import urlparse
 
 import pytest
 
-from firmbook.storage.upserts import UpsertTable
+from firmbook.storage.appends import AppendTable
+from firmbook.storage.files import Folder
+from firmbook.storage.upserts import ShardedTable, UpsertTable
 from firmbook.storage.versions import VersionedFolder
 from firmbook.storage.workspace import Scratch, workspace_root
-from tests.support import frame, tuples
+from tests.support import damage_all_but, final_plan, frame, shard_of, tuples
 
 
 def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
@@ -23,7 +25,6 @@ def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
 
     folder.write(spark.range(5), "second")
     assert folder.read().count() == 5
-    assert folder.read_all("id bigint").count() == 8
 
 
 def test_a_label_cannot_leave_the_folder(spark, tmp_path):
@@ -45,7 +46,37 @@ def test_upserts_equal_a_dictionary_through_compactions(spark, tmp_path):
         assert dict(table.read().collect()) == expected
         assert dict(table.read(before=str(step)).collect()) == before
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
-    assert tuples(table.read(among=frame(spark, "k int", (5,), (5,), (77,)))) == [(5, "new")]
+
+
+def test_appended_batches_are_compacted_without_rewriting_old_ones(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint, odd bigint", "odd", compact_every=3)
+    for step in range(7):
+        table.append(spark.range(step, step + 1).selectExpr("id", "id % 2 AS odd"), str(step))
+    assert tuples(table.read()) == [(n, n % 2) for n in range(7)]
+    assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 3
+    assert [merge.label for merge in table.merges.attempts()] == ["1-1-3", "1-4-6"]
+
+
+def test_a_few_keys_are_read_from_their_share_of_a_sharded_table(spark, tmp_path):
+    table = ShardedTable(spark, str(tmp_path), "k string, v string", ["k"])
+    assert table.read_keys(frame(spark, "k string", ("5",))).isEmpty()
+    table.upsert(spark.range(900).selectExpr("string(id) AS k", "'old' AS v"), "a")
+    table.upsert(spark.range(0, 900, 5).selectExpr("string(id) AS k", "'new' AS v"), "b")
+    many = table.read_keys(spark.range(500, 1000).selectExpr("string(id) AS k"))
+    assert dict(many.groupBy("v").count().collect()) == {"old": 320, "new": 80}
+
+    damage_all_but(tmp_path, shard_of(spark, "5"))
+    one = frame(spark, "k string", ("5",), ("5",), (None,))
+    assert tuples(table.read_keys(one)) == [("5", "new")]
+    assert tuples(table.read_keys(one, before="b")) == [("5", "old")]
+    assert "EqualTo(k,5)" in final_plan(table.read_keys(one))
+
+
+def test_a_small_file_can_be_replaced(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_text("note", "the first text")
+    folder.write_text("note", "second")
+    assert (folder.names(), folder.read_text("note")) == (["note"], "second")
 
 
 def test_precedence_beats_the_order_of_upserts(spark, tmp_path):

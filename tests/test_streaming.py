@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from firmbook.frames import local_frame
 from firmbook.schemas import LOG_SCHEMAS
+from firmbook.storage.upserts import ShardedTable
 from firmbook.storage.versions import VersionedFolder
 from firmbook.streaming.documents import DocumentPublication
 from firmbook.streaming.ingest import FileIngestion, arriving_lines
@@ -15,7 +16,7 @@ from firmbook.streaming.replay import replay
 from firmbook.streaming.requests import LookupAnswers, LookupTraffic, RateLimitBreaches
 from firmbook.streaming.sessions import ScrapingSessions
 from firmbook.streaming.statuses import StatusAlerts, StatusCounts
-from tests.support import frame, site, tuples, write_file
+from tests.support import damage_all_but, frame, shard_of, site, tuples, write_file
 
 START = datetime(2025, 12, 1, tzinfo=UTC)
 KEY, OTHER_KEY = "11222333000181", "11222333000262"
@@ -65,13 +66,17 @@ def feed(spark, tmp_path, catch_up):
     return add
 
 
-def test_replay_delivers_every_row_in_order_of_arrival(spark, tmp_path):
+@pytest.mark.parametrize(("batch_bytes", "expected_batches"), [(1 << 30, 4), (100, 8)])
+def test_replay_delivers_every_row_in_order_of_arrival(
+    spark, tmp_path, monkeypatch, batch_bytes, expected_batches
+):
+    monkeypatch.setattr("firmbook.streaming.replay.MAX_BATCH_BYTES", batch_bytes)
     batches = []
     stream = replay(spark.range(300).repartition(7), "id", str(tmp_path / "inbox"), batches=4)
     writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(sorted(rows.collect())))
     writer.option("checkpointLocation", str(tmp_path / "checkpoint"))
     writer.trigger(availableNow=True).start().awaitTermination()
-    assert len(batches) == 4
+    assert len(batches) == expected_batches
     assert [row.id for batch in batches for row in batch] == list(range(300))
 
 
@@ -119,8 +124,21 @@ def test_alerts_are_raised_moved_and_withdrawn(spark, tmp_path, feed):
     assert feed(job, log, delivery(KEY, "m1", 2, "03"), delivery(KEY, "m2", 0, "02")) == []
 
 
+def stored_documents(spark, folder, *keys):
+    documents = ShardedTable(spark, str(folder), "cnpj string, json string", ["cnpj"])
+    documents.upsert(frame(spark, documents.schema, *((key, "{}") for key in keys)), "all")
+    return documents
+
+
+def test_a_batch_of_one_request_reads_only_its_share_of_the_documents(spark, tmp_path, feed):
+    documents = stored_documents(spark, tmp_path / "documents", KEY, *map(str, range(100)))
+    damage_all_but(tmp_path / "documents", shard_of(spark, KEY))
+    job = LookupAnswers(spark, str(tmp_path / "job"), documents)
+    assert feed(job, "key_lookups", request(0, 0, key_text=KEY)) == [(0, "found", KEY, "{}")]
+
+
 def test_each_request_is_answered_once(spark, tmp_path, feed):
-    documents = frame(spark, "cnpj string, json string", (KEY, "{}"), ("11222333000100", "{}"))
+    documents = stored_documents(spark, tmp_path / "documents", KEY, "11222333000100")
     job = LookupAnswers(spark, str(tmp_path / "job"), documents)
     texts = ["11.222.333/0001-81", OTHER_KEY, "11222333000100", None]
     requests = [request(n, -9999 * n, key_text=text) for n, text in enumerate(texts)]

@@ -16,10 +16,12 @@ from firmbook.documents.lookup import look_up_keys
 from firmbook.models.catalog import MODELS
 from firmbook.plans import analytics, integrity
 from firmbook.plans.archive import Archive
-from firmbook.plans.export import JsonExport, export_answers
+from firmbook.plans.export import JsonExport, export_answers, export_market_reports
 from firmbook.plans.ingest import ingest_drop
+from firmbook.plans.mirror import Mirror
 from firmbook.plans.publish import PublishedStore
 from firmbook.plans.release import release_month
+from firmbook.plans.validate import validate_drops
 from firmbook.quality.constraints import DROP_TESTS, run_tests
 from firmbook.session import build_session
 from firmbook.settings import DEFAULT_SETTINGS, Settings
@@ -38,6 +40,13 @@ def _print_rows(report: DataFrame) -> list[dict]:
     return rows
 
 
+def _print_answers(answers: DataFrame) -> bool:
+    rows = answers.collect()
+    for row in rows:
+        print(row.json if row.found else json.dumps({"not_found": row.cnpj}))
+    return all(row.found for row in rows)
+
+
 def _release(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Ingest a month's files, publish what changed, check a sample and write the archive."""
     print(json.dumps(release_month(spark, args.month, args.drops, args.output)))
@@ -71,10 +80,31 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Print and store the documents of some keys; fail if one is not found."""
     answers = look_up_keys(Tables.from_store(spark, args.tables), args.keys)
-    rows = export_answers(answers, args.output).collect()
-    for row in rows:
-        print(row.json if row.found else json.dumps({"not_found": row.cnpj}))
-    return all(row.found for row in rows)
+    return _print_answers(export_answers(answers, args.output))
+
+
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Print the published documents of some keys; fail if one was never published."""
+    return _print_answers(PublishedStore(spark, args.published).fetch(args.keys))
+
+
+def _mirror(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Bring a copy of all documents up to the archive that a manifest names."""
+    print(json.dumps(Mirror(spark, args.output).update(args.manifest)))
+    return True
+
+
+def _reports(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Write the market distribution, the opportunities and the dashboard as ordered CSV files."""
+    reports = export_market_reports(Tables.from_store(spark, args.tables), args.output)
+    print(json.dumps({name: rows.count() for name, rows in reports.items()}))
+    return True
+
+
+def _validate(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run the data tests on ingested months; fail if a test does or a table is missing."""
+    results = validate_drops(spark, args.stores, args.output, args.month)
+    return all(row["status"] == "pass" for row in _print_rows(results))
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -141,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
         "drops": "the folder with one subfolder of raw files per month",
         "drop": "the folder with one month's raw files",
         "tables": "the folder of an ingested drop",
+        "stores": "the folder with one ingested drop per month",
         "data": "the folder that holds each input table as <name>.parquet",
         "published": "the folder of the published store",
         "output": "the folder to write to",
@@ -158,6 +189,10 @@ def _parser() -> argparse.ArgumentParser:
     add("catch-up", _catch_up, "drops", "output")
     add("export", _export, "tables", "output").add_argument("--prefix", help="such as 07")
     add("lookup", _lookup, "tables", "output").add_argument("keys", nargs="+")
+    add("fetch", _fetch, "published").add_argument("keys", nargs="+")
+    add("mirror", _mirror, "output").add_argument("manifest", help="the address of info.json")
+    add("reports", _reports, "tables", "output")
+    add("validate", _validate, "stores", "output").add_argument("--month", help="only this one")
     check = add("check", _check, "tables", "published")
     check.add_argument("--size", type=int, default=integrity.SAMPLE_SIZE)
     check.add_argument("--seed", type=int, default=0)

@@ -60,8 +60,8 @@ def documents_of(tables: Tables, keys: Collection[str]) -> DataFrame:
     return as_json(assemble(wanted, narrowed))
 
 
-def look_up_keys(tables: Tables, keys: str | Iterable[str]) -> DataFrame:
-    """`cnpj`, `found` and `json` for one key or a list of keys, with or without punctuation.
+def digit_keys(keys: str | Iterable[str]) -> list[str]:
+    """The distinct keys among one key or a list of keys, with or without punctuation.
 
     Raises:
         ValueError: If a key does not have exactly 14 digits.
@@ -69,6 +69,11 @@ def look_up_keys(tables: Tables, keys: str | Iterable[str]) -> DataFrame:
     digits = {key: re.sub("[^0-9]", "", key) for key in ([keys] if isinstance(keys, str) else keys)}
     if refused := [key for key in digits if len(digits[key]) != KEY_LENGTH]:
         raise ValueError(f"expected keys of {KEY_LENGTH} digits, got {refused}")
-    wanted = sorted(set(digits.values()))
+    return sorted(set(digits.values()))
+
+
+def look_up_keys(tables: Tables, keys: str | Iterable[str]) -> DataFrame:
+    """`cnpj`, `found` and `json` for the `digit_keys` of one key or a list of keys."""
+    wanted = digit_keys(keys)
     key_frame = local_frame(tables.spark, ({"cnpj": key} for key in wanted), "cnpj string")
     return _answers(key_frame, documents_of(tables, wanted))

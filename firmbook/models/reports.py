@@ -5,10 +5,27 @@ from pyspark.sql import functions as F
 
 from firmbook.frames import exprs
 from firmbook.functions.numbers import exact_mean, percent
-from firmbook.models.markets import STATE_MARKET
+from firmbook.models.markets import CITY_MARKET, STATE_MARKET
 from firmbook.operators.dedupe import greatest_per_key
 from firmbook.operators.numbering import number_rows, top_per_group
 
+# The order in which each market report is read. Its key settles ties.
+REPORT_ORDERS = {
+    "market_distribution": ("regiao", "uf", "total_empresas DESC", *CITY_MARKET[2:]),
+    "market_opportunities": (
+        "score_oportunidade DESC",
+        "empresas_qualificadas DESC",
+        *STATE_MARKET,
+    ),
+    "kpi_dashboard": ("segmento", "total_empresas_ativas DESC", "geografia"),
+}
+
+
+def in_report_order(name: str, mart: DataFrame) -> DataFrame:
+    """A mart of `REPORT_ORDERS` with its rows numbered. The code tables bound how many it has."""
+    order = ", ".join(f"{term} NULLS LAST" for term in REPORT_ORDERS[name])
+    return mart.selectExpr(f"bigint(row_number() OVER (ORDER BY {order})) AS posicao", "*")
+
 
 def _priority_order(prospects: DataFrame) -> list[Column]:
     """Highest score and capital first; the other columns settle ties, in their order."""

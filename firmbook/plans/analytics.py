@@ -13,7 +13,7 @@ from firmbook.plans.ingest import ingest_drop
 from firmbook.settings import DEFAULT_SETTINGS, Settings
 from firmbook.sources.tables import Tables
 from firmbook.storage.versions import VersionedFolder
-from firmbook.storage.workspace import materialize
+from firmbook.storage.workspace import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -44,8 +44,8 @@ def build_models(
     """Build the selected models, or all, together with those that they need.
 
     Every model becomes a temporary view of its name; tables are also stored in `output_dir`. Staged
-    rows carry the run's `processed_at` and marts the analysis date `data_analise`. The intermediate
-    views are computed once into the workspace, since each feeds several marts.
+    rows carry the run's `processed_at` and marts the analysis date `data_analise`. Since each
+    intermediate model feeds several marts, those read a copy of it that lasts for the build.
 
     Raises:
         BuildError: After all models that do not depend on a failed one have been built.
@@ -58,6 +58,7 @@ def build_models(
     }
     built: dict[str, DataFrame] = {}
     failed: dict[str, Exception] = {}
+    scratch = Scratch(spark, "intermediate-models")
 
     def build(name: str) -> None:
         model = MODELS[name]
@@ -66,14 +67,13 @@ def build_models(
             frame = models[name].withColumns(stamp)
             if model.materialized == "table":
                 frame = VersionedFolder(spark, f"{output_dir}/{name}").write(frame)
-            elif model.layer == "intermediate":
-                frame = materialize(frame, name)
+            source = scratch.save(frame) if model.layer == "intermediate" else frame
         except Exception as error:
             logger.exception("model %s failed", name)
             failed[name] = error
             return
         frame.createOrReplaceTempView(name)
-        models[name] = frame.drop(*stamp)
+        models[name] = source.drop(*stamp)
         built[name] = frame
 
     def is_ready(name: str) -> bool:
@@ -82,6 +82,7 @@ def build_models(
     for layer in LAYERS:
         due = [name for name in MODELS if name in wanted and MODELS[name].layer == layer]
         run_concurrently(spark, build, [name for name in due if is_ready(name)])
+    scratch.keep_only()
     if failed:
         skipped = sorted(wanted - built.keys() - failed.keys())
         raise BuildError(failed, skipped) from next(iter(failed.values()))

@@ -18,6 +18,24 @@ ARCHIVE_FILES = "part-*.gz"
 DOCUMENTS_PER_FILE = 200_000
 
 
+def size_and_checksum(spark: SparkSession, address: str) -> dict:
+    """`zip_size` and `zip_md5checksum` of the archive in a folder, hashed a file per task."""
+    parts = spark.read.format("binaryFile").option("pathGlobFilter", ARCHIVE_FILES).load(address)
+    files = sorted(parts.selectExpr("_metadata.file_name", "length", "md5(content)").collect())
+    listing = "".join(f"{digest}  {name}\n" for name, _, digest in files)
+    checksum = hashlib.md5(listing.encode(), usedforsecurity=False).digest()
+    return {
+        "zip_size": sum(size for _, size, _ in files),
+        "zip_md5checksum": base64.b64encode(checksum).decode(),
+    }
+
+
+def read_archive(spark: SparkSession, address: str) -> DataFrame:
+    """`cnpj` and `json` of the documents of the archive in a folder."""
+    lines = spark.read.text(address, pathGlobFilter=ARCHIVE_FILES)
+    return lines.selectExpr(f"{key_of('value')} AS cnpj", "value AS json")
+
+
 class Archive:
     """Gzipped JSON lines, each beginning with its key, and `info.json` beside them.
 
@@ -50,18 +68,8 @@ class Archive:
         raise FileNotFoundError(f"no complete archive in {self.versions.folder.path}")
 
     def _describe(self, folder: Folder, total: int) -> dict:
-        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", ARCHIVE_FILES)
-        parts = reader.load(folder.path)
-        files = sorted(parts.selectExpr("_metadata.file_name", "length", "md5(content)").collect())
-        listing = "".join(f"{digest}  {name}\n" for name, _, digest in files)
-        checksum = hashlib.md5(listing.encode(), usedforsecurity=False).digest()
-        return {
-            "total": total,
-            "last_updated": datetime.now(UTC).isoformat(),
-            "zip_size": sum(size for _, size, _ in files),
-            "zip_url": folder.url,
-            "zip_md5checksum": base64.b64encode(checksum).decode(),
-        }
+        stamp = {"total": total, "last_updated": datetime.now(UTC).isoformat()}
+        return stamp | {"zip_url": folder.url} | size_and_checksum(self.spark, folder.path)
 
     def manifest(self) -> dict:
         """The manifest of the latest archive."""
@@ -69,5 +77,4 @@ class Archive:
 
     def read(self) -> DataFrame:
         """`cnpj` and `json` of the documents in the latest archive."""
-        lines = self.spark.read.text(self._current().path, pathGlobFilter=ARCHIVE_FILES)
-        return lines.selectExpr(f"{key_of('value')} AS cnpj", "value AS json")
+        return read_archive(self.spark, self._current().path)

@@ -1,4 +1,4 @@
-"""Files for consumers outside of Spark: JSON lines by key prefix, and the ranked prospect list."""
+"""Files for consumers outside of Spark: JSON lines by key prefix, and ordered CSV reports."""
 
 import logging
 import re
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from firmbook.documents.assembly import documents
 from firmbook.documents.json_text import as_json, key_of
-from firmbook.frames import empty_frame, union_all
+from firmbook.frames import empty_frame, run_concurrently, union_all
 from firmbook.functions.keys import prefix_of
-from firmbook.models.reports import ranked_prospects
+from firmbook.models.catalog import Models
+from firmbook.models.reports import REPORT_ORDERS, in_report_order, ranked_prospects
 from firmbook.sources.tables import Tables
 from firmbook.storage.files import Folder
 from firmbook.storage.versions import Version, VersionedFolder, parquet_writer
+from firmbook.storage.workspace import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -89,12 +91,29 @@ def export_answers(answers: DataFrame, output_dir: str) -> DataFrame:
     return stored
 
 
-def export_ranked_prospects(segmentation: DataFrame, output_dir: str) -> DataFrame:
-    """Write the ranking as CSV files that are in order when taken by name, and read them back."""
-    spark = segmentation.sparkSession
-    ranking = ranked_prospects(segmentation)
-    writer = ranking.write.format("csv").options(**CSV_OPTIONS)
+def export_csv(ordered: DataFrame, output_dir: str) -> DataFrame:
+    """Replace a folder's CSV files, which are in order when taken by name, and read them back."""
+    spark = ordered.sparkSession
+    writer = ordered.write.format("csv").options(**CSV_OPTIONS)
     version = VersionedFolder(spark, output_dir).commit(writer)
     # The reader takes quoted empty text for null unless null goes by a name that no value has.
     reader = spark.read.options(**CSV_OPTIONS, multiLine="true", nullValue=uuid.uuid4().hex)
-    return reader.schema(ranking.schema).csv(version.path)
+    return reader.schema(ordered.schema).csv(version.path)
+
+
+def export_ranked_prospects(segmentation: DataFrame, output_dir: str) -> DataFrame:
+    """`export_csv` for the whole segmentation in order of sales priority."""
+    return export_csv(ranked_prospects(segmentation), output_dir)
+
+
+def export_market_reports(tables: Tables, output_dir: str) -> dict[str, DataFrame]:
+    """`export_csv` for each market report, into a subfolder of its name."""
+    models, scratch = Models(tables), Scratch(tables.spark, "overview")
+    models["company_overview"] = scratch.save(models["company_overview"])
+
+    def export(name: str) -> tuple[str, DataFrame]:
+        return name, export_csv(in_report_order(name, models[name]), f"{output_dir}/{name}")
+
+    exported = dict(run_concurrently(tables.spark, export, REPORT_ORDERS))
+    scratch.keep_only()
+    return exported

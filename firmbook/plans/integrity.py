@@ -9,8 +9,9 @@ from firmbook.documents.assembly import DOCUMENT_FIELDS, keyed_establishments
 from firmbook.documents.cleaning import clean_lines
 from firmbook.documents.json_text import fingerprint, parsed
 from firmbook.documents.lookup import documents_of
-from firmbook.frames import local_frame
-from firmbook.functions.cases import first_match, names_where
+from firmbook.frames import local_frame, union_all
+from firmbook.functions.cases import first_match, literals, names_where
+from firmbook.functions.keys import DOCUMENT_KEY, HAS_DOCUMENT_KEY
 from firmbook.operators.joins import enrich
 from firmbook.operators.numbering import top_per_group
 from firmbook.operators.sampling import draw
@@ -23,19 +24,57 @@ logger = logging.getLogger(__name__)
 SAMPLE_SIZE = 10
 FAILURES_LOGGED = 20
 
+# How many rows beyond the sample are drawn in the hope that they cover all parts.
+SPARE_DRAWS = 100
+
 # The optional parts of a document. A sample covers each, so that every join gets checked.
 _COVERAGE = {"has_simples": "simples", "has_socio": "socio"}
 _SAMPLE_SCHEMA = "cnpj string, has_simples boolean, has_socio boolean"
 
 
-def choose_sample(tables: Tables, size: int, seed: int) -> list[Row]:
-    """Draw document keys at random, at least one for each optional part of a document."""
+def _first_drawn(tables: Tables, size: int, seed: int) -> list[Row] | None:
+    """The keys with the lowest draws and their flags, if a sample can be taken from them alone.
+
+    No table is shuffled: each task keeps its few lowest rows, and only those are looked up.
+    """
+    rows = tables["estabelecimento"].where(HAS_DOCUMENT_KEY)
+    keys = rows.selectExpr(f"{DOCUMENT_KEY} AS cnpj", "cnpj_basico")
+    drawn = keys.withColumn("draw", F.expr(draw("cnpj", seed)))
+    lowest = drawn.orderBy("draw", "cnpj", "cnpj_basico").take(size + SPARE_DRAWS)
+    companies = literals([None, *(row.cnpj_basico for row in lowest)])
+    having = union_all(
+        tables[table]
+        .where(f"cnpj_basico IN ({companies})")
+        .selectExpr("cnpj_basico", f"'{flag}' AS flag")
+        for flag, table in _COVERAGE.items()
+    )
+    present = set(map(tuple, having.distinct().collect()))
+    flagged = {
+        row.cnpj: Row(**row.asDict(), **{f: (row.cnpj_basico, f) in present for f in _COVERAGE})
+        for row in lowest
+    }
+    suffice = len(flagged) >= size and {flag for _, flag in present} == _COVERAGE.keys()
+    return list(flagged.values()) if suffice or len(lowest) < size + SPARE_DRAWS else None
+
+
+def _first_of_each_kind(tables: Tables, size: int, seed: int) -> list[Row]:
+    """The keys with the lowest draws for each combination of flags, out of all keys."""
     establishments = keyed_establishments(tables["estabelecimento"], through="cnpj_dv")
     keys = establishments.selectExpr("cnpj", "cnpj_basico", f"{draw('cnpj', seed)} AS draw")
     for flag, table in _COVERAGE.items():
         having = tables[table].selectExpr("cnpj_basico", f"true AS {flag}").distinct()
         keys = enrich(keys, having, "cnpj_basico").fillna(False, flag)
-    leaders = top_per_group(keys, list(_COVERAGE), "draw, cnpj", size, "position").collect()
+    return top_per_group(keys, list(_COVERAGE), "draw, cnpj", size, "position").collect()
+
+
+def choose_sample(tables: Tables, size: int, seed: int) -> list[Row]:
+    """Draw document keys at random, at least one for each optional part of a document.
+
+    All keys are joined with the parts only if one of those is too rare for the first draws.
+    """
+    leaders = _first_drawn(tables, size, seed)
+    if leaders is None:
+        leaders = _first_of_each_kind(tables, size, seed)
     leaders.sort(key=lambda row: (row.draw, row.cnpj))
     covering = [next((row for row in leaders if row[flag]), None) for flag in _COVERAGE]
     return sorted(leaders, key=lambda row: row not in covering)[:size]

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.history.snapshots import settle
-from firmbook.operators.periods import distinct_months
+from firmbook.history.snapshots import months, settle
 from firmbook.schemas import ESTABLISHMENT_COLUMNS, raw_schema
 from firmbook.storage.versions import VersionedFolder
 
@@ -36,7 +35,7 @@ def merge_months(deliveries: DataFrame, table_dir: str) -> DataFrame:
     table = VersionedFolder(deliveries.sparkSession, table_dir)
     if latest := table.latest():
         deliveries = deliveries.where(F.col("mes") > latest.label)
-    for month in distinct_months(deliveries):
+    for month in months(deliveries):
         snapshot = settle(deliveries.where(F.col("mes") == month))
         table.write(merged(table.read(CURRENT_SCHEMA), snapshot), month)
     return table.read(CURRENT_SCHEMA)

@@ -1,6 +1,7 @@
 """Incremental publication: only documents that are new or differ from their last version go out."""
 
 import logging
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +9,22 @@ from pyspark.sql import functions as F
 
 from firmbook.documents.cleaning import usable_documents
 from firmbook.documents.json_text import fingerprint
-from firmbook.frames import empty_frame, union_all
+from firmbook.documents.lookup import digit_keys
+from firmbook.frames import empty_frame, local_frame, union_all
 from firmbook.history.changes import change_class
 from firmbook.operators.dedupe import greatest_per_key
+from firmbook.operators.joins import MAX_BROADCAST_KEYS
 from firmbook.operators.periods import distinct_months
-from firmbook.storage.upserts import UpsertTable
+from firmbook.storage.upserts import ShardedTable, UpsertTable
+from firmbook.storage.versions import Version
 from firmbook.storage.workspace import Scratch
 
 logger = logging.getLogger(__name__)
 
 STATE_SCHEMA = "cnpj string, hash string, created_at timestamp, writes bigint"
-PUBLISHED_SCHEMA = f"{STATE_SCHEMA}, change string, json string"
+PUBLISHED_SCHEMA = f"{STATE_SCHEMA}, mes string, change string, json string"
+
+_CHANGE_COUNTS = [f"count_if(change = '{kind}') AS {kind}" for kind in ("new", "changed")]
 
 
 class PublicationError(RuntimeError):
@@ -61,55 +67,79 @@ class PublishedStore:
 
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
-        self.documents = UpsertTable(spark, f"{store_dir}/documents", PUBLISHED_SCHEMA, ["cnpj"])
+        self.documents = ShardedTable(spark, f"{store_dir}/documents", PUBLISHED_SCHEMA, ["cnpj"])
         self.state = HashState(spark, f"{store_dir}/state")
 
     def labels(self) -> list[str]:
         """The labels of all publications so far, latest first."""
         return [version.label for version in self.documents.changes.newest_first()]
 
+    def publication_of(self, month: str, revision: str = "") -> Version | None:
+        """The month's latest publication, if it was made from this revision."""
+        versions = self.documents.changes.newest_first()
+        latest = next((version for version in versions if _month_of(version.label) == month), None)
+        return latest if latest and latest.label == _label(month, revision) else None
+
     def publish(self, documents: DataFrame, month: str, revision: str = "") -> dict[str, int]:
         """Publish the new and changed rows of `cnpj` and `json`, and count them by change.
 
         The state follows only once the documents are out. Should a run stop in between, the next
-        one brings the state up to date first. Repeating a month publishes nothing and reports the
-        counts it had; a correction of the month needs a new `revision`.
+        one brings the state up to date first. Repeating a month's latest `revision` publishes
+        nothing and reports the counts it had. Any other, also an earlier one, is a correction.
 
         Raises:
             PublicationError: If a later month is already published.
         """
-        label, earlier = _label(month, revision), self.labels()
         self._update_state()
-        if label not in earlier:
-            if earlier and _month_of(earlier[0]) > month:
-                raise PublicationError(f"{month} is older than the latest published month")
-            entries = documents.selectExpr("cnpj", "json", f"{fingerprint('json')} AS hash")
-            stamped = entries.withColumn("created_at", F.lit(datetime.now(UTC)))
-            self.documents.upsert(self.state.differing(stamped), label)
+        if done := self.publication_of(month, revision):
+            counts = self.documents.rows_of(done).selectExpr(*_CHANGE_COUNTS).first().asDict()
+        elif (latest := self.documents.changes.latest()) and _month_of(latest.label) > month:
+            raise PublicationError(f"{month} is older than the latest published month")
+        else:
+            counts = self._send(documents.select("cnpj", "json"), month, _label(month, revision))
             self._update_state()
-        version = next(v for v in self.documents.changes.newest_first() if v.label == label)
-        counted = self.documents.rows_of(version).groupBy("change").count().collect()
-        counts = {"new": 0, "changed": 0} | dict(counted)
         logger.info("%s: %d new and %d changed documents", month, counts["new"], counts["changed"])
         return counts
 
+    def _send(self, texts: DataFrame, month: str, label: str) -> dict[str, int]:
+        """Compare hashes alone, then fetch the texts of the keys that differ and store them."""
+        scratch = Scratch(self.spark, "publication")
+        hashes = texts.selectExpr("cnpj", f"{fingerprint('json')} AS hash")
+        due, counts = scratch.save_measured(self.state.differing(hashes), *_CHANGE_COUNTS)
+        if sum(counts.values()) <= MAX_BROADCAST_KEYS:
+            due = F.broadcast(due)
+        stamps = {"mes": F.lit(month), "created_at": F.lit(datetime.now(UTC))}
+        self.documents.upsert(texts.join(due, "cnpj").withColumns(stamps), label)
+        scratch.keep_only()
+        return counts
+
     def _update_state(self) -> None:
         if latest := self.documents.changes.latest():
             self.state.upsert(self.documents.rows_of(latest), latest.label)
 
     def publications(self) -> DataFrame:
         """Every document ever published: `mes`, `cnpj`, `change` and `json`."""
-        parts = [
-            self.documents.rows_of(version).withColumn("mes", F.lit(_month_of(version.label)))
-            for version in self.documents.changes.newest_first()
-        ]
-        rows = union_all(parts or [empty_frame(self.spark, f"{PUBLISHED_SCHEMA}, mes string")])
+        parts = map(self.documents.rows_of, self.documents.changes.newest_first())
+        rows = union_all([empty_frame(self.spark, PUBLISHED_SCHEMA), *parts])
         return rows.select("mes", "cnpj", "change", "json")
 
     def copies(self) -> DataFrame:
-        """`cnpj` and `json` as last published. A filter on `cnpj` reaches the files."""
+        """`cnpj` and `json` as last published. A filter on `cnpj` skips the other keys' pages."""
         return self.documents.read().select("cnpj", "json")
 
+    def fetch(self, keys: DataFrame | str | Iterable[str]) -> DataFrame:
+        """`cnpj`, `found`, `published_mes` and `json`, reading only these keys' share of the store.
+
+        Args:
+            keys: One key or a list of keys as people type them, or a frame of distinct `cnpj`.
+        """
+        if not isinstance(keys, DataFrame):
+            keys = local_frame(self.spark, ({"cnpj": k} for k in digit_keys(keys)), "cnpj string")
+        keys = keys.select("cnpj")
+        return keys.join(self.documents.read_keys(keys), "cnpj", "left").selectExpr(
+            "cnpj", "json IS NOT NULL AS found", "mes AS published_mes", "json"
+        )
+
 
 def publish_months(monthly_documents: DataFrame, store: PublishedStore) -> None:
     """Publish rows of `mes`, `cnpj` and `json` one month at a time, earliest first."""

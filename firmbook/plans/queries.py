@@ -3,6 +3,7 @@
 Output goes to `output_dir`, or else to a new folder in the workspace.
 """
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,17 @@ from firmbook.documents.json_text import as_json
 from firmbook.frames import empty_frame, exprs, local_frame, run_concurrently, union_all
 from firmbook.history import snapshots
 from firmbook.models.catalog import Models
-from firmbook.plans import analytics, export, ingest, integrity, merge, publish, release
-from firmbook.plans.archive import Archive
+from firmbook.plans import analytics, export, ingest, integrity, merge, publish, release, validate
+from firmbook.plans.archive import MANIFEST, Archive
+from firmbook.plans.mirror import UPDATE_SCHEMA, Mirror
 from firmbook.schemas import REGISTRY_TABLES
 from firmbook.settings import DEFAULT_SETTINGS, Settings
 from firmbook.sources import delivery_log
+from firmbook.sources.delimited import shown_path
 from firmbook.sources.tables import Tables
-from firmbook.storage.workspace import fresh_folder, materialize
+from firmbook.storage.workspace import Scratch, fresh_folder, materialize
+
+logger = logging.getLogger(__name__)
 
 INGEST_SUMMARY_SCHEMA = (
     "mes string, table_name string, cnpj_prefix string,"
@@ -30,35 +35,84 @@ ARCHIVE_SUMMARY_SCHEMA = (
     " last_updated string, zip_size bigint, zip_url string, zip_md5checksum string"
 )
 
+# What the market reports are told apart and ordered by, and their capital.
+REPORT_SUMMARY_COLUMNS = (
+    "mart",
+    "posicao",
+    "segmento",
+    "geografia",
+    "regiao",
+    "uf",
+    "municipio_nome",
+    "is_capital",
+    "setor_economico",
+    "total_empresas",
+    "total_empresas_ativas",
+    "empresas_qualificadas",
+    "score_oportunidade",
+    "capital_social_total",
+)
+
 
 def _delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables.from_parquet(spark, data_dir)["drop_records"]
 
 
-def ingest_drops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest every logged drop from its files, and measure each stored partition."""
-    output_dir = output_dir or fresh_folder(spark, "tables")
+def _ingested(spark: SparkSession, data_dir: str, stores_dir: str) -> dict[str, Tables]:
+    """Ingest the logged drops side by side, each into the subfolder of its month."""
+    log = _delivery_log(spark, data_dir)
+    with delivery_log.restored_files(log) as drops_dir:
+
+        def ingested(month: str) -> tuple[str, Tables]:
+            drop_dir = f"{drops_dir}/{shown_path(month)}"
+            return month, ingest.ingest_drop(spark, drop_dir, f"{stores_dir}/{month}").tables
+
+        return dict(run_concurrently(spark, ingested, delivery_log.months(log)))
+
+
+def _prepared(spark: SparkSession, data_dir: str, output_dir: str) -> list[release.PreparedMonth]:
+    """Prepare the releases of the logged drops side by side; the earliest comes first."""
     log = _delivery_log(spark, data_dir)
-    drops_dir = delivery_log.restore_files(log)
+    with delivery_log.restored_files(log) as drops_dir:
 
-    def ingested(month: str) -> DataFrame:
-        drop = ingest.ingest_drop(spark, f"{drops_dir}/{month}", f"{output_dir}/{month}")
-        return ingest.partition_summary(drop.tables).withColumn("mes", F.lit(month))
+        def prepared(month: str) -> release.PreparedMonth:
+            drop_dir = f"{drops_dir}/{shown_path(month)}"
+            return release.prepare_month(spark, month, drop_dir, output_dir)
 
-    summaries = run_concurrently(spark, ingested, delivery_log.months(log))
+        return run_concurrently(spark, prepared, delivery_log.months(log))
+
+
+def ingest_drops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest every logged drop from its files, and measure each stored partition."""
+    stored = _ingested(spark, data_dir, output_dir or fresh_folder(spark, "tables"))
+    summaries = (
+        ingest.partition_summary(tables).withColumn("mes", F.lit(month))
+        for month, tables in stored.items()
+    )
     return union_all([empty_frame(spark, INGEST_SUMMARY_SCHEMA), *summaries])
 
 
+def validate_drops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest every logged drop and run all declared tests on it; a missing table is no pass."""
+    output_dir = output_dir or fresh_folder(spark, "validation")
+    _ingested(spark, data_dir, f"{output_dir}/tables")
+    return validate.validate_drops(spark, f"{output_dir}/tables", f"{output_dir}/failures")
+
+
 def monthly_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Release every logged drop in turn, and report each month's figures."""
-    output_dir = output_dir or fresh_folder(spark, "releases")
-    log = _delivery_log(spark, data_dir)
-    drops_dir, months = delivery_log.restore_files(log), delivery_log.months(log)
-    prepared = run_concurrently(
-        spark, lambda month: release.prepare_month(spark, month, drops_dir, output_dir), months
-    )
-    reports = [release.release_prepared(month) for month in prepared]
-    return local_frame(spark, reports, release.REPORT_SCHEMA)
+    prepared = _prepared(spark, data_dir, output_dir or fresh_folder(spark, "releases"))
+    return local_frame(spark, map(release.release_prepared, prepared), release.REPORT_SCHEMA)
+
+
+def mirror_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Release every logged drop in turn, and report what each does to a mirror that follows."""
+    output_dir = output_dir or fresh_folder(spark, "mirrored")
+    mirror, updates = Mirror(spark, f"{output_dir}/mirror"), []
+    for prepared in _prepared(spark, data_dir, f"{output_dir}/releases"):
+        release.release_prepared(prepared)
+        updates.append({"mes": prepared.month} | mirror.update(f"{output_dir}/releases/{MANIFEST}"))
+    return local_frame(spark, updates, f"mes string, {UPDATE_SCHEMA}")
 
 
 def export_documents(
@@ -92,6 +146,16 @@ def export_ranked_prospects(
     return export.export_ranked_prospects(segmentation, output_dir)
 
 
+def export_market_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the two market marts and the dashboard to CSV files, each in its reading order."""
+    tables = Tables.from_parquet(spark, data_dir)
+    reports = export.export_market_reports(tables, output_dir or fresh_folder(spark, "reports"))
+    named = (rows.withColumn("mart", F.lit(name)) for name, rows in reports.items())
+    return union_all(named).select(*REPORT_SUMMARY_COLUMNS)
+
+
 def lookup_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -102,13 +166,31 @@ def lookup_documents(
     return export.export_answers(answers, output_dir or fresh_folder(spark, "answers"))
 
 
-def publish_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the monthly documents incrementally, and list what went out in each month."""
-    tables = Tables.from_parquet(spark, data_dir)
+def _published(tables: Tables, output_dir: str | None) -> publish.PublishedStore:
+    spark = tables.spark
     store = publish.PublishedStore(spark, output_dir or fresh_folder(spark, "published"))
     documents = snapshots.monthly_documents(tables["estabelecimento_mensal"], tables)
     publish.publish_months(documents, store)
-    return store.publications()
+    return store
+
+
+def publish_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the monthly documents incrementally, and list what went out in each month."""
+    return _published(Tables.from_parquet(spark, data_dir), output_dir).publications()
+
+
+def fetch_published_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the monthly documents, then answer the logged requests from the store alone."""
+    tables, scratch = Tables.from_parquet(spark, data_dir), Scratch(spark, "fetched")
+    keys = scratch.save(lookup.requested_keys(tables["key_lookups"]).select("cnpj"))
+    answers, measured = scratch.save_measured(
+        _published(tables, output_dir).fetch(keys), "count_if(NOT found) AS missing"
+    )
+    scratch.keep_only(answers)
+    logger.info("keys never published: %d", measured["missing"])
+    return answers
 
 
 def upsert_hash_state(
@@ -194,8 +276,9 @@ def drop_to_marts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     output_dir = output_dir or fresh_folder(spark, "marts")
     log = _delivery_log(spark, data_dir)
     if months := delivery_log.months(log):
-        drops_dir = delivery_log.restore_files(delivery_log.of_month(log, months[-1]))
-        built = analytics.build_from_drop(spark, f"{drops_dir}/{months[-1]}", output_dir)
+        with delivery_log.restored_files(delivery_log.of_month(log, months[-1])) as drops_dir:
+            drop_dir = f"{drops_dir}/{shown_path(months[-1])}"
+            built = analytics.build_from_drop(spark, drop_dir, output_dir)
     else:
         built = analytics.build_models(Tables.from_frames(spark), f"{output_dir}/models")
     return built["kpi_dashboard"].drop("data_analise")

@@ -1,7 +1,8 @@
 """The monthly release: ingest, publish what changed, check it, archive everything.
 
 Under the output folder, `months/<month>/` holds the month's stored tables, documents, archive and
-report, and `published/` the store that all months share.
+report, and `published/` the store that all months share. `info.json` is the manifest of the latest
+release, so consumers need to know only that address.
 """
 
 import json
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmbook.documents import assembly
 from firmbook.documents.json_text import as_json
 from firmbook.frames import row_counts
-from firmbook.plans.archive import Archive
+from firmbook.plans.archive import MANIFEST, Archive
 from firmbook.plans.ingest import IngestedDrop, ingest_drop
 from firmbook.plans.integrity import check_sample
 from firmbook.plans.publish import PublicationError, PublishedStore
@@ -40,20 +41,19 @@ def release_month(spark: SparkSession, month: str, drops_dir: str, output_dir: s
     """Release the files in `<drops_dir>/<month>` and return the figures of `REPORT_SCHEMA`.
 
     Each step is labelled with the set of files that it was made from. So a restart continues with
-    the first unfinished step, a repeat does nothing, and a late file leads to a correction.
+    the first unfinished step, a repeat does nothing, and a late or withdrawn file leads to a
+    correction.
 
     Raises:
         PublicationError: If a later month is already published, or a sampled document is wrong.
     """
-    return release_prepared(prepare_month(spark, month, drops_dir, output_dir))
+    return release_prepared(prepare_month(spark, month, f"{drops_dir}/{month}", output_dir))
 
 
-def prepare_month(
-    spark: SparkSession, month: str, drops_dir: str, output_dir: str
-) -> PreparedMonth:
+def prepare_month(spark: SparkSession, month: str, drop_dir: str, output_dir: str) -> PreparedMonth:
     """The first half of a release. It publishes nothing, so months may be prepared side by side."""
     month_dir = f"{output_dir}/months/{month}"
-    drop = ingest_drop(spark, f"{drops_dir}/{month}", f"{month_dir}/tables")
+    drop = ingest_drop(spark, drop_dir, f"{month_dir}/tables")
     documents = VersionedFolder(spark, f"{month_dir}/documents")
     if not documents.is_at(drop.delivery):
         documents.write(as_json(assembly.documents(drop.tables)), drop.delivery)
@@ -73,21 +73,25 @@ def release_prepared(prepared: PreparedMonth) -> dict:
     month, drop, documents = prepared.month, prepared.drop, prepared.documents
     spark = drop.tables.spark
     month_dir = Folder(spark, f"{prepared.output_dir}/months/{month}")
-    report_name = f"report-{drop.delivery}.json"
-    if month_dir.has(report_name):
-        return json.loads(month_dir.read_text(report_name))
-
     store = PublishedStore(spark, f"{prepared.output_dir}/published")
+
+    def report_name() -> str:
+        return f"report-{store.publication_of(month, drop.delivery).number:08d}.json"
+
+    if store.publication_of(month, drop.delivery) and month_dir.has(report_name()):
+        return json.loads(month_dir.read_text(report_name()))
+
     published = store.publish(documents, month, revision=drop.delivery)
     verified = _verify(drop, store)
 
-    total = drop.tables["estabelecimento"].count()
+    total, rejected, built, ever_published = row_counts(
+        drop.tables["estabelecimento"], drop.rejected, documents, store.state.read()
+    )
     archive = Archive(spark, f"{month_dir.path}/archive")
     archive.write(documents, total, drop.delivery)
+    archived = archive.read().count()
+    Folder(spark, prepared.output_dir).write_text(MANIFEST, json.dumps(archive.manifest()))
 
-    rejected, built, ever_published, archived = row_counts(
-        drop.rejected, documents, store.state.read(), archive.read()
-    )
     report = {
         "mes": month,
         "total": total,
@@ -101,5 +105,5 @@ def release_prepared(prepared: PreparedMonth) -> dict:
         "sample_ok": verified,
         "archived": archived,
     }
-    month_dir.write_text(report_name, json.dumps(report))
+    month_dir.write_text(report_name(), json.dumps(report))
     return report

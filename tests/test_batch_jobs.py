@@ -13,12 +13,18 @@ from pathlib import Path
 import pytest
 
 from firmbook import Settings, Tables
+from firmbook.documents import assembly
+from firmbook.documents.json_text import as_json
 from firmbook.documents.lookup import look_up_keys
 from firmbook.duckdb_sql import statement
+from firmbook.frames import local_frame
 from firmbook.models.catalog import MODELS
 from firmbook.plans import analytics, export, ingest, integrity, merge, queries, release
-from firmbook.plans.archive import Archive
+from firmbook.plans.archive import Archive, read_archive
+from firmbook.plans.mirror import ArchiveRefused, Mirror
 from firmbook.plans.publish import HashState, PublicationError, PublishedStore
+from firmbook.plans.validate import validate_drops
+from firmbook.schemas import LOG_SCHEMAS
 from firmbook.session import configured
 from firmbook.storage.versions import VersionedFolder
 from tests import support
@@ -147,7 +153,11 @@ def test_a_release_resumes_repeats_nothing_and_keeps_its_order(spark, tmp_path,
         run("2025-11")
     assert not list(tmp_path.glob("out/months/2025-11/archive/*/info.json"))
     finished = files_under(tmp_path / "out")
+    manifest = tmp_path / "out" / "info.json"
+    assert "2025-10" in json.loads(manifest.read_text())["zip_url"]
     november = run("2025-11")
+    assert "2025-11" in json.loads(manifest.read_text())["zip_url"]
+    finished = {file: time for file, time in finished.items() if file.parent != manifest.parent}
     assert finished.items() < files_under(tmp_path / "out").items()
     assert list(november.values()) == ["2025-11", 3, 0, 2, 1, 1, 0, 1, 2, 2, 2]
 
@@ -162,6 +172,81 @@ def test_a_release_resumes_repeats_nothing_and_keeps_its_order(spark, tmp_path,
     assert list(run("2025-11").values())[4:8] == [0, 1, 1, 1]
 
 
+def test_withdrawing_a_wrong_file_restores_the_release_before_it(spark, tmp_path):
+    drop, out = tmp_path / "m", f"{tmp_path}/out"
+
+    def released_names():
+        report = release.release_month(spark, "m", str(tmp_path), out)
+        manifest = json.loads(Path(out, "info.json").read_text())
+        store = PublishedStore(spark, f"{out}/published")
+        copies = (store.copies(), read_archive(spark, manifest["zip_url"]))
+        names = [json.loads(rows.first().json)["razao_social"] for rows in copies]
+        return report["new_keys"], report["changed_keys"], names
+
+    write_drop(drop, estabelecimento=[site(A)])
+    assert released_names() == (1, 0, ["", ""])
+    write_drop(drop, empresa=[{"cnpj_basico": A[:8], "razao_social": "ERRADA"}])
+    assert released_names() == (0, 1, ["ERRADA", "ERRADA"])
+    (drop / "K1.EMPRECSV").unlink()
+    assert released_names() == (0, 1, ["", ""])
+    assert Tables.from_store(spark, f"{out}/months/m/tables")["empresa"].isEmpty()
+
+
+def test_a_mirror_skips_a_known_manifest_and_refuses_a_wrong_archive(spark, tmp_path):
+    archive, mirror = Archive(spark, f"{tmp_path}/archive"), Mirror(spark, f"{tmp_path}/mirror")
+
+    def offer(*sites, **forged):
+        documents = as_json(assembly.documents(support.tables_of(spark, estabelecimento=sites)))
+        archive.write(documents, len(sites))
+        (tmp_path / "info.json").write_text(json.dumps(archive.manifest() | forged))
+
+    def update():
+        figures = mirror.update(f"{tmp_path}/info.json")
+        return [figures[name] for name in ("documents", "added", "changed", "removed")]
+
+    offer(site(A), site(B))
+    assert update() == [2, 2, 0, 0]
+    loaded = files_under(tmp_path / "mirror")
+    assert update() == [2, 0, 0, 0]
+    for forged in ("zip_size", "zip_md5checksum"):
+        offer(site(C), **{forged: 1})
+        with pytest.raises(ArchiveRefused, match=forged):
+            update()
+    assert files_under(tmp_path / "mirror") == loaded
+    offer(site(A, uf="SP"), site(C))
+    assert update() == [2, 1, 1, 1]
+    offer()
+    assert update() == [0, 0, 0, 2]
+
+
+def test_a_fetch_gives_the_last_published_text_from_its_share_of_the_store(spark, tmp_path):
+    store = PublishedStore(spark, str(tmp_path))
+    others = [(str(n), "") for n in range(50)]
+    store.publish(frame(spark, DOCUMENTS, (A, "a1"), (B, "b1"), *others), "m1")
+    store.publish(frame(spark, DOCUMENTS, (A, "a2")), "m2")
+    assert tuples(store.fetch([A, B, "93.000.003/0001-03", A])) == [
+        (A, True, "m2", "a2"),
+        (B, True, "m1", "b1"),
+        (C, False, None, None),
+    ]
+    support.damage_all_but(tmp_path, support.shard_of(spark, A))
+    assert tuples(store.fetch(A)) == [(A, True, "m2", "a2")]
+
+
+def test_validation_tells_failing_empty_and_missing_tables_apart(spark, tmp_path):
+    write_drop(tmp_path / "drop", pais=[{"codigo": "1"}, {"descricao": "no code"}], motivo=[])
+    write_file(tmp_path / "drop" / "K2.PAISCSV", "1;again")
+    ingest.ingest_drop(spark, f"{tmp_path}/drop", f"{tmp_path}/stores/m")
+    found = tuples(validate_drops(spark, f"{tmp_path}/stores", f"{tmp_path}/failures", "m"))
+    assert len(found) == 20
+    assert [row for row in found if row[4:] != (None, "missing")] == [
+        ("m", "motivo", "codigo", "not_null", 0, "pass"),
+        ("m", "motivo", "codigo", "unique", 0, "pass"),
+        ("m", "pais", "codigo", "not_null", 1, "fail"),
+        ("m", "pais", "codigo", "unique", 1, "fail"),
+    ]
+
+
 def test_a_wrong_published_copy_stops_the_release_before_the_archive(spark, tmp_path, monkeypatch):
     write_drop(tmp_path / "2025-10", estabelecimento=[site(A)])
     monkeypatch.setattr(PublishedStore, "copies", lambda _: frame(spark, DOCUMENTS, (A, "{}")))
@@ -186,6 +271,18 @@ def test_a_sample_covers_rare_parts_and_follows_its_seed(spark):
     assert {keys[17], keys[42]} <= first & other
 
 
+def test_a_sample_of_common_parts_needs_no_join_of_all_keys(spark, tiny_dir, monkeypatch):
+    def chosen():
+        sample = integrity.choose_sample(Tables.from_parquet(spark, tiny_dir), 10, seed=3)
+        return [(row.cnpj, row.has_simples, row.has_socio) for row in sample]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(integrity, "_first_drawn", lambda *_: None)
+        out_of_all_keys = chosen()
+    monkeypatch.setattr(integrity, "_first_of_each_kind", fail)
+    assert chosen() == out_of_all_keys
+
+
 def test_a_copy_that_differs_only_in_spacing_passes(spark, tmp_path):
     tables = support.tables_of(spark, estabelecimento=[site(A, nome_fantasia="São João")])
     document = json.loads(look_up_keys(tables, A).first().json) | {"nome_fantasia": " São  João"}
@@ -228,6 +325,12 @@ def test_merging_resumes_with_the_first_unmerged_month(spark, tiny_dir, tmp_path
     assert len(list(tmp_path.iterdir())) == deliveries.select("mes").distinct().count()
 
 
+def test_a_month_of_keyless_rows_marks_nothing_as_gone(spark, tmp_path):
+    schema = LOG_SCHEMAS["estabelecimento_mensal"]
+    rows = local_frame(spark, [site(A, mes="m1"), {"mes": "m2"}], schema)
+    assert tuples(merge.merge_months(rows, str(tmp_path)).select("cnpj", "gone")) == [(A, False)]
+
+
 def test_a_build_takes_settings_and_a_selection(spark, tiny_dir, tmp_path):
     settings = Settings(as_of=date(2030, 7, 1), significant_capital=10**15)
     tables = Tables.from_parquet(spark, tiny_dir)

@@ -33,6 +33,11 @@ def test_commands_work_on_each_others_output(spark, tmp_path, capsys):
     assert status == 1
     assert {answer.get("razao_social") for answer in answers} == {"SÃO JOÃO €", None}
 
+    assert run("fetch", KEY, published="out/published")[1][0]["razao_social"] == "SÃO JOÃO €"
+    assert run("mirror", f"{tmp_path}/out/info.json", output="mirror")[1][0]["added"] == 1
+    assert run("reports", tables=tables, output="reports")[1][0]["market_distribution"] == 0
+    assert run("validate", "--month=tables", stores="out/months/2025-12", output="invalid")[0] == 1
+
     status, results = run("test", tables=tables, output="failures")
     failed = {result["table_name"] for result in results if not result["passed"]}
     assert (status, failed) == (1, {"empresa", "stage_companies"})

@@ -1,97 +1,51 @@
 """Bring JSON lines of unknown shape to the canonical text of a document.
 
-Spark's JSON functions need a schema or else reorder members and rewrite numbers, and they accept
-lines that are not well formed. So each line is rewritten in Python, in Arrow batches.
+Most lines are canonical already, and Spark proves that with built-in functions. It cannot rewrite
+the others, because its JSON functions need a schema or else reorder members and rewrite numbers.
+Only those are handed to Python.
 """
 
-import json
-import re
-from collections.abc import Iterator
-from json.encoder import encode_basestring
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
-
-from firmbook.frames import ship_with_tasks
-
-ship_with_tasks(__name__)
+from pyspark.sql import functions as F
 
-# The member in which export runs wrap a document.
-WRAPPER = "json_output"
+from firmbook.documents.rewriting import WRAPPER, rewrite
+from firmbook.functions.text import has_content, matches
 
-RESULT_COLUMNS = ("status", "cnpj", "json")
+_VERDICT = "struct<status: string, cnpj: string, json: string>"
 
-# Unicode white space. Python alone also counts the four ASCII separator controls.
-_WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
-
-# Well-formed JSON without an escape, unusual white space, or a space beside punctuation or another
-# space is canonical as it stands.
-_MAY_NEED_REWRITING = re.compile(r'[\\\s](?:(?<! )|(?=[][{}:," ])|(?<=[][{}:,"].))')
 _WRAPPER_OPENING = f'{{"{WRAPPER}":'
 
-
-def _squeeze(text: str) -> str:
-    return _WHITE_SPACE.sub(" ", text).strip(" ")
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _decoder() -> json.JSONDecoder:
-    """Reads objects as tuples of members and numbers as the bytes they were written with."""
-    return json.JSONDecoder(
-        object_pairs_hook=tuple,
-        parse_int=str.encode,
-        parse_float=str.encode,
-        parse_constant=_refuse,
+# No white space but single spaces within strings, and no escapes but of quotes and backslashes.
+_WORD = r'(?:[^"\\\p{IsWhite_Space}]++|\\["\\])++'
+_CANONICAL = rf'(?:[^"\\\p{{IsWhite_Space}}]++|"(?:{_WORD}(?: {_WORD})*+)?")*+'
+
+
+def _with_evident_verdicts(lines: DataFrame) -> DataFrame:
+    """Add a `verdict` for blank lines and for keyed documents that need no rewriting, else null."""
+    is_wrapped = f"startswith(line, '{_WRAPPER_OPENING}') AND endswith(line, '}}')"
+    skipped = len(_WRAPPER_OPENING) + 1
+    body = f"if({is_wrapped}, substr(line, {skipped}, length(line) - {skipped}), line)"
+    # The parser ignores what follows a value. So the body is put in a list before a tab, which no
+    # canonical text can hold: it is exactly one value if the tab comes out second.
+    listed = r"""try_parse_json('[' || body || r',"\t"]')"""
+    is_canonical = f"is_valid_utf8(body) AND {matches('body', _CANONICAL)}"
+    key = "variant_get(parsed, '$[0].cnpj')"
+    is_document = (
+        r"try_variant_get(parsed, '$[1]', 'string') = '\t'"
+        f" AND variant_get(parsed, '$[0].{WRAPPER}') IS NULL"
+        f" AND schema_of_variant({key}) = 'STRING' AND string({key}) != ''"
+    )
+    verdict = (
+        f"CASE WHEN {is_document} THEN CAST(('ok', string({key}), body) AS {_VERDICT})"
+        f" WHEN {has_content('line')} IS NOT TRUE THEN CAST(('blank', NULL, NULL) AS {_VERDICT})"
+        " END"
+    )
+    return (
+        lines.selectExpr("*", f"{body} AS body")
+        .selectExpr("*", f"if({is_canonical}, {listed}, NULL) AS parsed")
+        .selectExpr(*lines.columns, f"{verdict} AS verdict")
     )
-
-
-def _canonical(value) -> str:
-    kind = type(value)
-    if kind is str:
-        return encode_basestring(_squeeze(value))
-    if kind is tuple:
-        members = [f"{encode_basestring(name)}:{_canonical(item)}" for name, item in value]
-        return "{" + ",".join(members) + "}"
-    if kind is list:
-        return "[" + ",".join(map(_canonical, value)) + "]"
-    return value.decode() if kind is bytes else json.dumps(value)
-
-
-def _clean(line: bytes, decoder: json.JSONDecoder) -> tuple[str, bytes | None, bytes | None]:
-    try:
-        text = line.decode()
-        if not text or _WHITE_SPACE.fullmatch(text):
-            return "blank", None, None
-        outer = decoder.decode(text)
-        if not isinstance(outer, tuple):
-            return "invalid", None, None
-        document = dict(outer).get(WRAPPER, outer)
-        key = dict(document).get("cnpj") if isinstance(document, tuple) else None
-        if not key or not isinstance(key, str):
-            return "no_key", None, None
-        if _MAY_NEED_REWRITING.search(text) or (document is not outer and len(outer) > 1):
-            text = _canonical(document)
-        elif document is not outer:
-            text = text[len(_WRAPPER_OPENING) : -1]
-        # Half a surrogate pair has no UTF-8 form, so it stays escaped.
-        return "ok", key.encode(errors="backslashreplace"), text.encode(errors="backslashreplace")
-    except (ValueError, RecursionError):
-        return "invalid", None, None
-
-
-def _clean_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = _decoder()
-    for batch in batches:
-        results = [_clean(line or b"", decoder) for line in batch["line"].to_pylist()]
-        cleaned = batch.drop_columns("line")
-        for index, name in enumerate(RESULT_COLUMNS):
-            values = pa.array([result[index] for result in results], pa.string())
-            cleaned = cleaned.append_column(name, values)
-        yield cleaned
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -101,9 +55,20 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     string `cnpj`) or `ok`. Only then are `cnpj` and `json` set: the unwrapped document in compact
     form with every string value squeezed. Member names, their order and numbers stay as written.
     """
-    carried = [field for field in lines.schema if field.name != "line"]
-    schema = StructType(carried + [StructField(name, StringType()) for name in RESULT_COLUMNS])
-    return lines.withColumn("line", lines["line"].cast("binary")).mapInArrow(_clean_batches, schema)
+
+    def rewrite_given(batch: pa.Array) -> pa.Array:
+        verdicts = [None if line is None else rewrite(line) for line in batch.to_pylist()]
+        return pa.array(verdicts, pa.struct(dict.fromkeys(["status", "cnpj", "json"], pa.string())))
+
+    # Declared so that a later filter on the status does not make Spark evaluate it all twice.
+    rewritten = F.arrow_udf(rewrite_given, _VERDICT).asNondeterministic()
+    unsettled = F.expr("if(verdict IS NULL, binary(line), NULL)")
+    carried = [column for column in lines.columns if column != "line"]
+    return (
+        _with_evident_verdicts(lines)
+        .withColumn("verdict", F.coalesce("verdict", rewritten(unsettled)))
+        .select(*carried, "verdict.*")
+    )
 
 
 def usable_documents(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs on exported JSON lines against plain Python. The broken lines are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
@@ -68,6 +69,46 @@ def test_odd_lines_through_files(spark):
     assert {lines[row[0]]: row[1:] for row in clean_lines(restored).collect()} == expected
 
 
+def cleaned(spark, lines):
+    numbered = frame(spark, "n int, line string", *enumerate(lines))
+    return [row[1:] for row in sorted(clean_lines(numbered).collect())]
+
+
+def test_depth_is_no_limit_with_any_spacing(spark):
+    compact = '{"cnpj":"1","a":' + '[{"b":' * 5000 + "0" + "}]" * 5000 + "}"
+    lines = [compact, compact.replace(":", " : ")]
+    assert cleaned(spark, lines) == [("ok", "1", compact)] * 2
+
+
+def test_only_lines_that_need_rewriting_enter_python(spark, monkeypatch):
+    monkeypatch.setattr("firmbook.documents.cleaning.rewrite", lambda _: ("rewritten", None, None))
+    document = '{"cnpj":"1","a":["x, \\"y\\" \\\\ é",-1.50e3,null]}'
+    lines = [document, f'{{"json_output":{document}}}', " ", None, '{"cnpj": "1"}']
+    assert [row[0] for row in cleaned(spark, lines)] == ["ok", "ok", "blank", "blank", "rewritten"]
+
+
+def test_damaged_lines_are_judged_like_a_json_parser_does(spark):
+    draw, document = random.Random(0), '{"cnpj":"1","a":[1.5,{"b":"c d"},[],true]}'
+    lines = []
+    for line in [document, f'{{"json_output":{document}}}'] * 1500:
+        for _ in range(draw.randint(1, 2)):
+            at = draw.randrange(len(line) + 1)
+            line = line[:at] + draw.choice(["", *'{}[],:"01- ']) + line[at + draw.randrange(2) :]
+        lines.append(line)
+
+    def verdict(line):
+        try:
+            outer = json.loads(line)
+        except ValueError:
+            return "invalid", None
+        inner = outer.get("json_output", outer)
+        has_key = inner.get("cnpj") and isinstance(inner["cnpj"], str)
+        return ("ok", squeezed(inner)) if has_key else ("no_key", None)
+
+    found = [(status, text and json.loads(text)) for status, _, text in cleaned(spark, lines)]
+    assert found == list(map(verdict, lines))
+
+
 def test_cleaned_lines(spark, small_dir, usable):
     found = clean_json_lines(spark, small_dir).collect()
     assert len(found) == len(duckdb_rows(small_dir, "FROM export_lines"))

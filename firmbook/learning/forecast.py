@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from firmbook.frames import exprs
 from firmbook.storage.workspace import materialize
 
-HISTORY_YEARS = 6
-
-# In a state's level, each year counts this much of the year after it.
+# In the trend and in a state's level, each year counts this much of the year after it.
 YEARLY_DISCOUNT = 0.7
 
 
@@ -23,13 +21,16 @@ def _growth_and_season(national: np.ndarray) -> tuple[float, np.ndarray]:
     years = np.flatnonzero(totals)
     growth = 1.0
     if len(years) > 1:
-        growth = np.exp(np.polyfit(years, np.log(totals[years]), 1, w=np.sqrt(totals[years]))[0])
+        weights = totals[years] * YEARLY_DISCOUNT ** (years[-1] - years)
+        relative = np.log(totals[years] / totals[years[-1]])
+        (spread, joint), _ = np.cov(years - years[-1], relative, bias=True, aweights=weights)
+        growth = np.exp(joint / spread)
     by_month = national.sum(axis=0) + 1
     return float(growth), by_month / by_month.sum()
 
 
 def openings_forecast(establishments: DataFrame, year: int) -> DataFrame:
-    """Forecast the twelve months of `year` from the years before it, next to what happened."""
+    """Forecast the twelve months of `year` from all years before it, next to what happened."""
     openings = materialize(
         establishments.where(f"uf IS NOT NULL AND year(data_inicio_atividade) <= {year}")
         .groupBy(
@@ -43,21 +44,21 @@ def openings_forecast(establishments: DataFrame, year: int) -> DataFrame:
         "openings",
     )
     history = openings.where("years_ago > 0")
-    recent = history.where(f"years_ago <= {HISTORY_YEARS}")
+    months = history.groupBy("years_ago", "month").sum("openings").collect()
 
-    national = np.zeros((HISTORY_YEARS, 12))
-    for years_ago, month, count in recent.groupBy("years_ago", "month").sum("openings").collect():
+    national = np.zeros((max((row.years_ago for row in months), default=1), 12))
+    for years_ago, month, count in months:
         national[-years_ago, month - 1] = count
     growth, season = _growth_and_season(national)
 
     # Each year since the series began is evidence of the level, shrunk by the growth since then.
-    observed_years = np.arange(1, len(np.trim_zeros(national.sum(axis=1), "f")) + 1)
-    exposure = float(np.sum((YEARLY_DISCOUNT / growth) ** observed_years)) or 1.0
-    evidence = f"if(years_ago <= {HISTORY_YEARS}, openings * pow({YEARLY_DISCOUNT}, years_ago), 0)"
+    with np.errstate(over="ignore"):
+        exposure = float(np.sum((YEARLY_DISCOUNT / growth) ** np.arange(1, len(national) + 1)))
+    evidence = F.expr(f"sum(openings * pow({YEARLY_DISCOUNT}, years_ago))")
     shares = ", ".join(f"{share}D" for share in season)
     return (
         history.groupBy("uf")
-        .agg(F.expr(f"sum({evidence}) / {exposure}D AS level"))
+        .agg((evidence / exposure).alias("level"))
         .selectExpr("*", f"posexplode(array({shares})) AS (position, share)")
         .selectExpr("uf", "position + 1 AS month", "level * share AS forecast")
         .join(openings.where("years_ago = 0"), ["uf", "month"], "left")

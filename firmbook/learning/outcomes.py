@@ -29,7 +29,7 @@ PRIOR_PRECISION = 10.0
 
 # What is known of a company from its founding. Numbers are centred and scaled to about one.
 PROFILE = {
-    "capital": "if(capital_social_valor > 0, least(log10(1 + capital_social_valor), 8) - 4, 0)",
+    "capital": "if(capital_social_valor > 0, log10(1 + capital_social_valor) - 4, 0)",
     "capital_state": "CASE WHEN capital_social_valor > 0 THEN 'funded'"
     " WHEN capital_social_valor IS NULL THEN 'unknown' ELSE 'none' END",
     "size": "porte_empresa_desc",

@@ -1,5 +1,7 @@
 """Companies as points in capital, age and number of partners: their clusters and neighbours."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,8 @@ from firmbook.functions.keys import company_of
 from firmbook.operators.neighbours import nearest_neighbours
 from firmbook.storage.workspace import Scratch
 
+logger = logging.getLogger(__name__)
+
 FEATURES = {
     "capital": "ln(1 + max(capital_social_valor))",
     "age": "double(max(anos_funcionamento))",
@@ -38,8 +42,11 @@ def standardized_features(dimension: DataFrame) -> DataFrame:
     return points.withColumns({name: standardized(name) for name in FEATURES})
 
 
-def clusters(points: DataFrame, count: int = 8, seed: int = 1) -> DataFrame:
-    """Each company's `cluster_id` by k-means. Equal points are fitted once, with a weight."""
+def clusters(points: DataFrame, count: int = 8, seed: int = 1, max_passes: int = 300) -> DataFrame:
+    """Each company's `cluster_id` by k-means. Equal points are fitted once, with a weight.
+
+    If the centres still move after `max_passes`, a warning is logged.
+    """
     vector = array_to_vector(F.array(*FEATURES)).alias("features")
     scratch = Scratch(points.sparkSession, "distinct-points")
     weighted, measured = scratch.save_measured(
@@ -47,8 +54,10 @@ def clusters(points: DataFrame, count: int = 8, seed: int = 1) -> DataFrame:
     )
     if measured["points"] < 2:
         return points.selectExpr("cnpj_basico", "0 AS cluster_id")
-    k_means = KMeans(k=count, seed=seed, weightCol="weight", maxIter=50, tol=0.01)
+    k_means = KMeans(k=count, seed=seed, weightCol="weight", maxIter=max_passes, tol=0.01)
     model = k_means.fit(weighted.select(vector, "weight"))
+    if model.summary.numIter == max_passes:
+        logger.warning("k-means has not converged after %d passes", max_passes)
     scratch.keep_only()
     assigned = model.transform(points.select("cnpj_basico", vector))
     return assigned.selectExpr("cnpj_basico", "prediction AS cluster_id")

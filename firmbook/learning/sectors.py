@@ -1,41 +1,41 @@
-"""Guess a company's sector from the words of its names, with naive Bayes."""
+"""Guess a company's sector from the words of its names, with naive Bayes.
+
+The model is a table of all words and sectors, which is joined to the names. It has no size limit.
+"""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.functions.cases import literal, literals
 from firmbook.functions.text import fold
 from firmbook.learning.population import unambiguous_companies
 from firmbook.models.catalog import Models
+from firmbook.operators.joins import enrich
 from firmbook.storage.workspace import materialize
 
-# The model knows this many words at most, which bounds its size.
-VOCABULARY_SIZE = 50_000
+# Each word is taken to have been seen in this many more companies, of the usual mix of sectors.
+# So a rare word, such as a surname, says little.
+PRIOR_COMPANIES = 20
 
-# A word is kept if its chi-squared statistic lies this many standard deviations above chance.
-MIN_SIGNIFICANCE = 5
-MIN_COMPANIES_PER_WORD = 5
+# A word that every company is given. It carries the sectors' prior probabilities.
+_ANY_COMPANY = " "
 
 
-def _telling_words(training: DataFrame, sector_sizes: dict[str, int]) -> list[str]:
-    """The words whose spread over the sectors is least like chance. Surnames and brands are not."""
-    total, freedom = sum(sector_sizes.values()), len(sector_sizes) - 1
-    shares = ", ".join(f"'{sector}', {size / total}D" for sector, size in sector_sizes.items())
-    share = f"map({shares})[setor_economico]"
-    likelihood_ratio = f"2 * (sum(count * ln(count / {share})) - sum(count) * ln(sum(count)))"
-    words = (
-        training.selectExpr("setor_economico", "explode(words) AS word")
-        .groupBy("word", "setor_economico")
-        .count()
-        .groupBy("word")
-        .agg(F.expr("sum(count) AS companies"), F.expr(f"{likelihood_ratio} AS statistic"))
-        .where(f"companies >= {MIN_COMPANIES_PER_WORD}")
-        .where(f"statistic > {freedom} + {MIN_SIGNIFICANCE} * sqrt(2 * {freedom})")
-        .orderBy(F.desc("statistic"), "word")
+def _evidence(training: DataFrame) -> DataFrame:
+    """Per `word`, the `weights` that it adds to the log odds of the sectors that it was seen in."""
+    counts = materialize(
+        training.selectExpr("setor_economico AS sector", "explode(words) AS word")
+        .groupBy("word", "sector")
+        .count(),
+        "word-counts",
+    )
+    shares = counts.where(f"word = '{_ANY_COMPANY}'").selectExpr(
+        "sector", "count / sum(count) OVER () AS share"
     )
-    return [row.word for row in words.take(VOCABULARY_SIZE)]
+    weight = f"ln(if(word = '{_ANY_COMPANY}', share, 1 + count / ({PRIOR_COMPANIES} * share)))"
+    # Decimals add up to the same sum in any order, so ties fall the same way in every run.
+    entry = f"struct(sector, CAST({weight} AS decimal(8,5)) AS weight)"
+    weighted = enrich(counts, shares, "sector", "inner")
+    return weighted.groupBy("word").agg(F.expr(f"collect_list({entry}) AS weights"))
 
 
 def sector_from_name(models: Models) -> DataFrame:
@@ -46,23 +46,19 @@ def sector_from_name(models: Models) -> DataFrame:
             "cnpj_basico",
             "nullif(setor_economico, 'NAO_CLASSIFICADO') AS setor_economico",
             "(NOT held_out AND setor_economico != 'NAO_CLASSIFICADO') IS TRUE AS teaches",
-            f"array_distinct(split({text}, ' ')) AS words",
+            f"array_union(split({text}, ' '), array('{_ANY_COMPANY}')) AS words",
         ),
         "company-words",
     )
-    training, unseen = companies.where("teaches"), companies.where("NOT teaches")
-    sector_sizes = dict(sorted(training.groupBy("setor_economico").count().collect()))
-    vocabulary = _telling_words(training, sector_sizes) if len(sector_sizes) > 1 else []
-    if not vocabulary:
-        commonest = max(sector_sizes, key=sector_sizes.get, default="NAO_CLASSIFICADO")
-        return _answer(unseen, literal(commonest))
-
-    sectors = f"array({literals(sector_sizes)})"
-    label = f"array_position({sectors}, setor_economico) - 1 AS label"
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    model = NaiveBayes(smoothing=0.3).fit(vectorizer.transform(training.selectExpr("words", label)))
-    return _answer(model.transform(vectorizer.transform(unseen)), f"{sectors}[int(prediction)]")
-
-
-def _answer(companies: DataFrame, sector: str) -> DataFrame:
-    return companies.selectExpr("cnpj_basico", "setor_economico", f"{sector} AS predicted_sector")
+    uses = companies.where("NOT teaches").selectExpr(
+        "cnpj_basico", "setor_economico", "explode(words) AS word"
+    )
+    best = "coalesce(max(struct(score, sector)).sector, 'NAO_CLASSIFICADO') AS predicted_sector"
+    return (
+        enrich(uses, _evidence(companies.where("teaches")), "word")
+        .selectExpr("cnpj_basico", "setor_economico", "inline_outer(weights)")
+        .groupBy("cnpj_basico", "setor_economico", "sector")
+        .agg(F.expr("sum(weight) AS score"))
+        .groupBy("cnpj_basico", "setor_economico")
+        .agg(F.expr(best))
+    )

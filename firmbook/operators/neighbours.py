@@ -1,15 +1,20 @@
 """Exact nearest neighbours of a few seed points among any number of points."""
 
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from firmbook.frames import empty_frame, union_all
 from firmbook.operators.numbering import top_per_group
+from firmbook.storage.workspace import Scratch
 
-# The seeds travel with every task, and the work per point grows with their number.
-MAX_SEEDS = 10_000
+# The seeds travel with every task, so they are searched for this many at a time.
+SEEDS_PER_SCAN = 10_000
+
+_RESULT_SCHEMA = "seed string, position int, neighbour string, distance double"
 
 
 def nearest_neighbours(
@@ -17,13 +22,23 @@ def nearest_neighbours(
 ) -> DataFrame:
     """`seed`, `position`, `neighbour` and Euclidean `distance`, for the `count` nearest others.
 
-    Both frames have a unique text `key` and the features. The points are scanned once and are not
-    shuffled: each Arrow batch passes on only its own best per seed. Ties go to the least key.
+    Both frames have a unique text `key` and the features. The points are scanned once per block of
+    seeds and are not shuffled: each Arrow batch passes on only its own best per seed. Ties go to
+    the least key.
     """
-    wanted = [tuple(row) for row in seeds.select(key, *features).take(MAX_SEEDS + 1)]
-    if len(wanted) > MAX_SEEDS:
-        raise ValueError(f"at most {MAX_SEEDS} seeds can be searched for at once")
-
+    scratch = Scratch(points.sparkSession, "neighbours")
+    all_seeds = map(tuple, scratch.save(seeds.select(key, *features)).toLocalIterator())
+    found = [
+        scratch.save(_scan(points, block, key, features, count))
+        for block in batched(all_seeds, SEEDS_PER_SCAN)
+    ]
+    scratch.keep_only(*found)
+    return union_all([empty_frame(points.sparkSession, _RESULT_SCHEMA), *found])
+
+
+def _scan(
+    points: DataFrame, wanted: Sequence[tuple], key: str, features: Sequence[str], count: int
+) -> DataFrame:
     def best_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ordered = batch.sort_by(key)

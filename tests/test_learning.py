@@ -78,6 +78,24 @@ def test_names_tell_the_sector_far_better_than_the_majority(spark, small_dir, po
     assert (known.setor_economico == known.predicted_sector).mean() > majority + 0.3
 
 
+def test_a_word_that_one_company_taught_still_counts(spark):
+    names = {1: ("OFICINA", "45111"), 2: ("OBRAS", "41204"), 5: ("Oficina", ""), 10: ("Obras", "")}
+    tables = tables_of(
+        spark,
+        empresa=[{"cnpj_basico": f"{n:08}", "razao_social": names[n][0]} for n in names],
+        estabelecimento=[site(f"{n:08}000100", cnae_principal=names[n][1]) for n in names],
+        cnae=[{"codigo": "45111"}, {"codigo": "41204"}],
+    )
+    found = tuples(sectors.sector_from_name(Models(tables)))
+    assert found == [("00000005", None, "COMERCIO"), ("00000010", None, "CONSTRUCAO")]
+
+
+def test_clustering_warns_if_it_has_not_converged(spark, caplog):
+    features = (f"double(hash(id, '{name}') % 100) AS {name}" for name in profiles.FEATURES)
+    profiles.clusters(spark.range(300).selectExpr("id AS cnpj_basico", *features), max_passes=1)
+    assert "not converged" in caplog.text
+
+
 def test_clusters_are_tight_and_settled(spark, small_dir, points):
     found = queries.company_clusters(spark, small_dir).toPandas().set_index("cnpj_basico")
     assert len(found) == len(points)
@@ -122,7 +140,8 @@ def test_the_forecast_follows_growth_and_ignores_the_future(spark):
         return [row.forecast for row in forecast.openings_forecast(sites, 2025).collect()]
 
     assert forecasts({2022: 12, 2023: 24, 2024: 48, 2025: 500}) == pytest.approx([8] * 12)
-    assert forecasts({1990: 5}) == [0] * 12
+    assert all(0 < value < 0.1 for value in forecasts({2015: 12}))
+    assert forecasts({2010: 600, 2024: 48}) != forecasts({2024: 48})
 
 
 def test_models_answer_even_when_there_is_nothing_to_learn(spark):

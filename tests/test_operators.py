@@ -141,7 +141,8 @@ def test_similar_texts_finds_exactly_the_pairs_of_a_full_comparison(spark, thres
     assert {(block, *sorted((a, b))): value for block, a, b, value in found} == expected
 
 
-def test_nearest_neighbours_are_exact_across_batches(spark):
+def test_nearest_neighbours_are_exact_across_batches_and_blocks_of_seeds(spark, monkeypatch):
+    monkeypatch.setattr("firmbook.operators.neighbours.SEEDS_PER_SCAN", 3)
     rng = random.Random(3)
     points = {f"p{n:03}": (float(rng.randrange(6)), float(rng.randrange(20))) for n in range(300)}
     rows = frame(spark, "k string, x double, y double", *((k, *p) for k, p in points.items()))

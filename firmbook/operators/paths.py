@@ -2,10 +2,11 @@
 
 Following one edge per Spark job would take as many jobs as the longest chain has links. These
 operators compose the edges with themselves as they go, so the step doubles and a chain of a
-thousand links takes ten passes. Every pass is saved to the workspace.
+thousand links takes about ten passes. Every pass is saved to the workspace.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,51 @@ from firmbook.frames import exprs, union_all
 from firmbook.operators.dedupe import least_per_key
 from firmbook.storage.workspace import Scratch
 
-# Edges are composed only while that yields at most this many times the graph's own edges.
+# A composition of edges may yield at most this many times the graph's own edges.
 MAX_EDGE_GROWTH = 4
 
 
+def _walks_through(edges: DataFrame) -> DataFrame:
+    """For each `node`, the number of `walks` of two edges that have it in the middle."""
+    ends = edges.selectExpr("stack(2, src, 1D, 0D, dst, 0D, 1D) AS (node, leaves, enters)")
+    return ends.groupBy("node").agg(F.expr("sum(leaves) * sum(enters) AS walks")).where("walks > 0")
+
+
+class _Shortcuts:
+    """The edges and, on each further level, shortcuts over two of the level before.
+
+    If a level would be too large, the nodes with the most walks through them are not bridged. So
+    a hub costs the walks that cross it one more pass, and the rest of the graph nothing.
+    """
+
+    def __init__(self, edges: DataFrame, scratch: Scratch):
+        self._scratch = scratch
+        first, measured = scratch.save_measured(
+            edges.selectExpr("src", "dst", "1 AS length"), "count(*) AS edges"
+        )
+        self.levels = [first]
+        self._budget = MAX_EDGE_GROWTH * measured["edges"]
+        self._exhausted = False
+
+    def add_level(self) -> None:
+        if self._exhausted:
+            return
+        last = self.levels[-1]
+        middles = _walks_through(last).selectExpr("*", "int(log2(walks)) AS magnitude")
+        totals = sorted(middles.groupBy("magnitude").sum("walks").collect())
+        affordable = sum(so_far <= self._budget for so_far in accumulate(row[1] for row in totals))
+        self._exhausted = not affordable
+        if affordable:
+            bridged = middles.where(f"magnitude <= {totals[affordable - 1].magnitude}")
+            doubled = (
+                last.join(bridged, F.expr("dst = node"), "left_semi")
+                .join(last.selectExpr("src AS dst", "dst AS beyond"), "dst")
+                .selectExpr("src", "beyond AS dst", "2 * length AS length")
+            )
+            useful = doubled.where(f"src != dst AND length <= {min(self._budget, 2**29)}")
+            self.levels.append(self._scratch.save(useful.distinct()))
+
+
 class _Steps:
     """`edges` links the ends of all walks of `length` links, with their summed `weight`."""
 
@@ -43,9 +85,7 @@ class _Steps:
         self.length *= 2
 
     def _walks_of_two_steps(self) -> float:
-        ends = self.edges.selectExpr("stack(2, src, 1D, 0D, dst, 0D, 1D) AS (node, leaves, enters)")
-        through = ends.groupBy("node").agg(F.expr("sum(leaves) * sum(enters) AS walks"))
-        return through.agg(F.expr("coalesce(sum(walks), 0)")).first()[0]
+        return _walks_through(self.edges).agg(F.expr("coalesce(sum(walks), 0)")).first()[0]
 
     def release(self) -> None:
         self._scratch.keep_only()
@@ -59,28 +99,33 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 def _spread(edges: DataFrame, seeds: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Carry each seed's `origin` from its `node` along the edges, keeping per `key` the least `by`.
 
-    Before each pass, every entry at a distance below `reach` is known. Those within one step of
-    `reach` are extended by a step, which yields all entries below `reach` plus the step's length.
+    A pass extends only the entries that the pass before found or improved, by every edge and
+    shortcut, and writes only what it improves in turn.
     """
     scratch = Scratch(edges.sparkSession, "spread")
-    steps = _Steps(edges.selectExpr("src", "dst", "1D AS weight"))
-    known, reach = scratch.save(seeds.selectExpr("node", "origin", "0 AS distance")), 1
+    shortcuts = _Shortcuts(edges, scratch)
+    found = [scratch.save(seeds.selectExpr("node", "origin", "0 AS distance"))]
+    ranking = dict.fromkeys(column for column in (*by, "origin", "distance") if column not in key)
+    old, new = (", ".join(f"{side}.{column}" for column in ranking) for side in ("old", "new"))
+    no_better = " AND ".join([*(f"old.{k} = new.{k}" for k in key), f"({old}) <= ({new})"])
     while True:
         arrivals = (
-            known.where(f"distance >= {reach - steps.length}")
-            .join(steps.edges, F.expr("node = src"))
-            .selectExpr("dst AS node", "origin", f"distance + {steps.length} AS distance")
+            found[-1]
+            .join(union_all(shortcuts.levels), F.expr("node = src"))
+            .selectExpr("dst AS node", "origin", "distance + length AS distance")
         )
-        known, measured = scratch.save_measured(
-            least_per_key(known.unionByName(arrivals), key, by),
-            "coalesce(max(distance), 0) AS farthest",
+        improved, measured = scratch.save_measured(
+            least_per_key(arrivals, key, by)
+            .alias("new")
+            .join(union_all(found).alias("old"), F.expr(no_better), "left_anti"),
+            "count(*) AS entries",
         )
-        scratch.keep_only(known)
-        reach += steps.length
-        if measured["farthest"] < reach - 1:
-            steps.release()
+        if not measured["entries"]:
+            known = scratch.save(least_per_key(union_all(found), key, by))
+            scratch.keep_only(known)
             return known
-        steps.lengthen()
+        found.append(improved)
+        shortcuts.add_level()
 
 
 def distances_from(edges: DataFrame, starts: DataFrame) -> DataFrame:

@@ -71,13 +71,15 @@ def test_distances_and_nearest_starts(spark, edges):
     assert sorted(found) == sorted(nearest.values())
 
 
-def test_a_long_chain_takes_few_passes(spark, monkeypatch):
+@pytest.mark.parametrize(("spokes", "most_saves"), [(0, 25), (300, 30)])
+def test_a_long_chain_takes_few_passes_also_below_a_hub(spark, monkeypatch, spokes, most_saves):
     saves, save = [], Scratch.save
     monkeypatch.setattr(Scratch, "save", lambda *args: saves.append(1) or save(*args))
-    chain = spark.range(1000).selectExpr("id AS src", "id + 1 AS dst")
-    found = paths.distances_from(chain, frame(spark, "node bigint", (0,))).collect()
-    assert sorted(found) == [(node, 0, node) for node in range(1001)]
-    assert len(saves) < 25
+    edges = [(n, n + 1) for n in range(1000)]
+    edges += [edge for n in range(spokes) for edge in ((2000 + n, 0), (0, 3000 + n))]
+    found = paths.distances_from(as_frame(spark, edges), frame(spark, "node bigint", (0,)))
+    assert sorted(found.collect()) == sorted((n, 0, d) for n, d in search(edges, 0).items())
+    assert len(saves) < most_saves
 
 
 def test_connected_components(spark, edges):

@@ -4,11 +4,14 @@ A row names a person by six visible digits of a masked number, if by any, and by
 spelling varies. Neither is enough alone: namesakes abound, and many persons share six digits.
 
 1. Rows with equal digits are one person if their names agree, apart from case, accents,
-   punctuation and trailing remarks, in any word order or with middle names cut to initials.
-2. A row without digits joins the person of that name who is the only one in its company, failing
+   punctuation, trailing remarks and word order. At equal age, one mistyped letter is allowed too.
+2. A name whose middle names are cut to initials or left out joins the full name with its digits,
+   if it fits only one person whose age does not contradict its own.
+3. A row without digits joins the person of that name who is the only one in its company, failing
    that in its company's city, failing that in the country among those of its age band.
-3. The remaining rows are one person per name and city, or per name and company without a city.
+4. The remaining rows are one person per name and city, or per name and company without a city.
 
+Names meet through shared keys and are never compared in pairs, so frequent digits cost no more.
 A row without digits never links two persons, so a common name cannot chain strangers together.
 """
 
@@ -55,20 +58,69 @@ def _mentions(partners: DataFrame, establishments: DataFrame) -> DataFrame:
     )
 
 
+def _same_name_edges(spellings: DataFrame) -> DataFrame:
+    """Edges between spellings with the same words, or the same after each loses at most a letter.
+
+    Only letters of words with five or more may be lost, since short names differ by one.
+    """
+    any_order = "array_join(sort_array(split(name, ' ')), ' ')"
+    in_long_word = r"substr('    ' || name, at, 9) RLIKE r'\S{5}'"
+    with_a_slip = (
+        f"transform(filter(sequence(1, length(name)), at -> {in_long_word}),"
+        " at -> overlay(name, '', at, 1))"
+    )
+    aged = f"transform(array_union(array(name), {with_a_slip}), form -> concat_ws('|', form, age))"
+    forms = spellings.selectExpr("*", f"explode(array_append({aged}, {any_order})) AS form")
+    return star_edges(forms.selectExpr("person AS node", "xxhash64(digits, form) AS tie"))
+
+
+def _shortened_name_edges(spellings: DataFrame) -> DataFrame:
+    """Edges from a spelling's `person` to the only other one whose name it is a short form of."""
+    words, middle_word = "split(name, ' ')", r"r'(?<= )(\S)\S* '"
+
+    def one_middle_word_as(replacement: str) -> str:
+        changed = f"transform({words}, (word, n) -> if(n = middle, {replacement}, word))"
+        return f"transform(sequence(1, size({words}) - 2), middle -> array_join({changed}, ' '))"
+
+    all_at_once = (f"regexp_replace(name, {middle_word}, '{to}')" for to in ("$1 ", ""))
+    short_forms = (
+        f"concat(array({', '.join(all_at_once)}),"
+        f" {one_middle_word_as('left(word, 1)')}, {one_middle_word_as('NULL')})"
+    )
+    bearers = (
+        spellings.where(f"size({words}) > 2 AND name NOT RLIKE ' . '")
+        .selectExpr("digits", f"explode({short_forms}) AS name", "age AS their_age", "person")
+        .groupBy("digits", "name", "their_age")
+        .agg(*exprs("min(person) AS one", "max(person) AS other"))
+    )
+    return (
+        spellings.join(bearers, ["digits", "name"])
+        .where("(age != their_age) IS NOT TRUE")
+        .groupBy(F.expr("person AS src"))
+        .agg(*exprs("min(one) AS dst", "max(other) AS other"))
+        .where("dst = other")
+        .drop("other")
+    )
+
+
+def _merged(spellings: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """The spellings with one `person` number for all that the edges connect."""
+    groups = connected_components(edges).selectExpr("node AS person", "component")
+    renumbered = enrich(spellings, groups, "person").withColumn(
+        "person", F.coalesce("component", "person")
+    )
+    return scratch.save(renumbered.drop("component"))
+
+
 def _documented_persons(documented: DataFrame, scratch: Scratch) -> DataFrame:
     """Add `person`, a number, to the mentions that have digits."""
+    age = "mode(nullif(faixa_etaria_codigo, '0'), true) AS age"
     spellings = scratch.save(
-        documented.groupBy("digits", "name").agg(F.expr("min(mention) AS node"))
-    )
-    any_order = "array_join(sort_array(split(name, ' ')), ' ')"
-    with_initials = r"regexp_replace(name, r'(?<= )(\S)\S*(?= )', '$1')"
-    forms = spellings.selectExpr(
-        "node", f"explode(array(digits || {any_order}, digits || {with_initials})) AS tie"
-    )
-    persons = spellings.join(connected_components(star_edges(forms)), "node", "left").selectExpr(
-        "digits", "name", "coalesce(component, node) AS person"
+        documented.groupBy("digits", "name").agg(*exprs("min(mention) AS person", age))
     )
-    return scratch.save(documented.join(persons, ["digits", "name"]))
+    for edges_of in (_same_name_edges, _shortened_name_edges):
+        spellings = _merged(spellings, edges_of(spellings), scratch)
+    return scratch.save(documented.join(spellings.drop("age"), ["digits", "name"]))
 
 
 def _in_each_scope(mentions: DataFrame, carried: str) -> DataFrame:

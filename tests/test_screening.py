@@ -1,11 +1,13 @@
 """Partner identities and shell scores. Persons, numbers and contacts are made up for the tests."""
 
+import random
 from collections import defaultdict
+from itertools import combinations
 
 from firmbook import Models, Tables
 from firmbook.insights.shells import shell_scores
 from firmbook.ownership.identities import resolve
-from tests.support import raw, records, site
+from tests.support import raw, records, site, tables_of
 
 
 def person(company, name, document, age="4"):
@@ -59,6 +61,44 @@ def test_mentions_are_grouped_into_the_right_persons(spark):
     assert {row["matched_by"] for row in largest} == {"document", "same_city"}
 
 
+def resolved_groups(spark, mentions):
+    """The positions of the mentions, each a name, a number and an age, by person found."""
+    rows = [person(n, *mention) for n, mention in enumerate(mentions)]
+    models, groups = Models(tables_of(spark, socio=rows)), defaultdict(list)
+    for row in records(resolve(models["stage_partners"], models["stage_establishments"])):
+        groups[row["person_id"]].append(int(row["cnpj_basico"]))
+    return sorted(map(sorted, groups.values()))
+
+
+def test_short_forms_join_only_the_one_person_that_they_fit(spark):
+    names = [("Joao Paulo Silva", "4"), ("Joao Pedro Silva", "8"), ("Joao P Silva", "8")]
+    names += [("Joao Silva", "0"), ("Maria Clara Souza", "5"), ("Maria Clara Sousa", "5")]
+    names += [("Maria Souza", "5"), ("Maria Clara Sonza", "9"), ("Maria C Souza", "2")]
+    groups = resolved_groups(spark, [(name, "***123456**", age) for name, age in names])
+    assert groups == [[0], [1, 2], [3], [4, 5, 6], [7], [8]]
+
+
+def test_planted_variants_are_resolved_with_high_precision_and_recall(spark):
+    draw = random.Random(0)
+    words = ["".join(draw.choices("ABCDEILMNORSTU", k=6)) for _ in range(30)]
+    mentions, truth = [], []
+    for _ in range(600):
+        first, middle, last = draw.sample(words, 3)
+        full, slip = f"{first} {middle} {last}", draw.randrange(6)
+        variants = [full.lower(), f"{last}, {first} {middle}", f"{first} {middle[0]}. {last}"]
+        variants += [f"{first} {last}", f"{first} {middle} {last[:slip]}Z{last[slip + 1 :]}"]
+        number, age = f"***{draw.randrange(150):06}**", str(draw.randint(3, 8))
+        truth.append(range(len(mentions), len(mentions) + 3))
+        mentions += [(name, number, age) for name in (full, *draw.sample(variants, 2))]
+    true_pairs, found_pairs = (
+        {pair for group in groups for pair in combinations(group, 2)}
+        for groups in (truth, resolved_groups(spark, mentions))
+    )
+    right = len(true_pairs & found_pairs)
+    assert right / len(found_pairs) > 0.95
+    assert right / len(true_pairs) > 0.95
+
+
 def test_planted_shells_outscore_ordinary_companies_and_an_accountants_clients(spark):
     shells, clients = range(60), range(60, 120)
     companies, sites, partners = [], [], []

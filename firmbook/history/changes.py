@@ -44,11 +44,33 @@ def classify(fingerprints: DataFrame, last_two: Sequence[str]) -> DataFrame:
 
 
 def change_summary(fingerprints: DataFrame, months: Sequence[str]) -> DataFrame:
-    """For each month but the first, the number of keys in each class of change."""
-    change = change_class("before", "after")
-    counts = (f"count_if({change} = '{kind}') AS {kind}_keys" for kind in CHANGE_CLASSES)
-    pairs = month_over_month(fingerprints, ["cnpj"], "fingerprint", months)
-    return pairs.groupBy("mes").agg(*exprs(*counts))
+    """For each month, its keys by how they compare with their last published document.
+
+    The `new_keys` and `changed_keys` are what the month publishes. `gone_keys` were in the month
+    before and are not in this one. `returned_keys` are back after such a gap; they are also counted
+    as changed or same.
+    """
+    history = "OVER (PARTITION BY cnpj ORDER BY drop_no)"
+    next_month = month_at("drop_no + 1", months)
+    linked = fingerprints.selectExpr("*", f"{drop_number(months)} AS drop_no").selectExpr(
+        "mes",
+        f"{change_class(f'lag(fingerprint) {history}', 'fingerprint')} AS change",
+        f"lag(drop_no) {history} < drop_no - 1 AS returned",
+        f"if(lead(drop_no) {history} = drop_no + 1, NULL, {next_month}) AS gap",
+    )
+
+    def keys(kind: str) -> str:
+        return f"count_if(change = '{kind}') AS {kind}_keys"
+
+    counts = (*map(keys, CHANGE_CLASSES), "count_if(returned) AS returned_keys")
+    return (
+        linked.selectExpr(
+            "stack(2, mes, change, returned, gap, 'gone', false) AS (mes, change, returned)"
+        )
+        .where("mes IS NOT NULL")
+        .groupBy("mes")
+        .agg(*exprs(*counts))
+    )
 
 
 def versions(deliveries: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from firmbook.functions.numbers import exact_mean, percent, ratio, rounded
 from firmbook.operators.joins import join_null_safe
 from firmbook.operators.quantiles import medians, percentiles
 from firmbook.settings import DEFAULT_SETTINGS, Settings
+from firmbook.storage.workspace import materialize
 
 CITY = ("regiao", "uf", "municipio_nome", "is_capital")
 CITY_MARKET = (*CITY, "setor_economico")
@@ -75,71 +76,95 @@ def sector_specialization(overview: DataFrame) -> DataFrame:
     """Each city market against the size it would have with the national mix of sectors.
 
     A location quotient above 1 marks a local cluster; below 1, a market that may be underserved.
+    Every city is listed with every sector that is active anywhere, so a quotient can be 0.
     """
-    city, sector, country = (
-        f"double(sum(total_empresas) OVER ({scope}))"
-        for scope in (f"PARTITION BY {', '.join(CITY)}", "PARTITION BY setor_economico", "")
-    )
-    return (
+    sector_total = "sum(total_empresas) OVER (PARTITION BY setor_economico) AS in_sector"
+    sectors = "sort_array(collect_set(struct(setor_economico, in_sector)) OVER ()) AS sectors"
+    cities = (
         _city_market_sizes(overview)
-        .selectExpr("*", f"{city} * {sector} / {country} AS empresas_esperadas")
-        .selectExpr("*", "total_empresas / empresas_esperadas AS quociente_locacional")
+        .selectExpr("*", sector_total)
+        .selectExpr("*", sectors, "sum(total_empresas) OVER () AS in_country")
+        .groupBy(*CITY, "sectors", "in_country")
+        .agg(
+            *exprs(
+                "double(sum(total_empresas)) AS in_city",
+                "map_from_entries(collect_list((array(setor_economico), total_empresas))) AS sizes",
+            )
+        )
+    )
+    return cities.selectExpr("*", "inline(sectors)").selectExpr(
+        *CITY_MARKET,
+        "coalesce(sizes[array(setor_economico)], 0) AS total_empresas",
+        "in_city * in_sector / in_country AS empresas_esperadas",
+        "total_empresas / empresas_esperadas AS quociente_locacional",
     )
 
 
+# The kinds of company that a market's profile counts.
+_COUNTED = {
+    "micro_empresas": "porte_empresa_desc = 'MICRO_EMPRESA'",
+    "pequenas_empresas": "porte_empresa_desc = 'PEQUENA_EMPRESA'",
+    "demais_empresas": "porte_empresa_desc = 'DEMAIS_EMPRESAS'",
+    "empresas_tech": "is_tech_sector",
+    "empresas_capital_alto": "is_capital_significativo",
+    "empresas_consolidadas": "anos_funcionamento >= 5",
+    "empresas_simples": "regime_tributario_atual = 'SIMPLES_ATIVO'",
+    "empresas_mei": "regime_tributario_atual = 'MEI_ATIVO'",
+    "empresas_regime_normal": "regime_tributario_atual = 'REGIME_NORMAL'",
+    "empresas_com_email": "email_clean != ''",
+    "empresas_com_telefone": "telefone1_formatado != ''",
+}
+
+
 def market_distribution(overview: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """A profile of the active companies of each sizeable sector in each city.
 
-    Companies are first counted by all that the profile tells apart. The totals and the medians
-    both read that one shuffle, so the overview's joins run once.
+    The companies are read once and summed by market and capital. The totals and the exact medians
+    both start from those stored sums.
     """
-    traits = exprs(
-        "capital_social_valor",
-        "is_capital_significativo",
-        "porte_empresa_desc",
-        "is_tech_sector",
-        "anos_funcionamento",
-        "regime_tributario_atual",
-        "email_clean != '' AS has_email",
-        "telefone1_formatado != '' AS has_phone",
-    )
-    kinds = overview.where("is_empresa_ativa").groupBy(*CITY_MARKET, *traits).count()
-
-    def companies(condition: str, name: str) -> str:
-        return f"sum(if({condition}, count, 0)) AS {name}"
-
-    def mean(column: str) -> str:
-        return ratio(f"sum({column} * count)", f"sum(if({column} IS NULL, 0, count))")
-
-    profiles = kinds.groupBy(*CITY_MARKET).agg(
-        *exprs(
-            "sum(count) AS total_empresas",
-            "sum(count) AS empresas_ativas",
-            companies("porte_empresa_desc = 'MICRO_EMPRESA'", "micro_empresas"),
-            companies("porte_empresa_desc = 'PEQUENA_EMPRESA'", "pequenas_empresas"),
-            companies("porte_empresa_desc = 'DEMAIS_EMPRESAS'", "demais_empresas"),
-            companies("is_tech_sector", "empresas_tech"),
-            f"{percent('empresas_tech', 'total_empresas')} AS percentual_tech",
-            companies("is_capital_significativo", "empresas_capital_alto"),
-            "CAST(sum(capital_social_valor * count) AS decimal(28,2)) AS capital_social_total",
-            f"{mean('capital_social_valor')} AS capital_social_medio",
-            f"{mean('anos_funcionamento')} AS media_anos_funcionamento",
-            companies("anos_funcionamento >= 5", "empresas_consolidadas"),
-            companies("regime_tributario_atual = 'SIMPLES_ATIVO'", "empresas_simples"),
-            companies("regime_tributario_atual = 'MEI_ATIVO'", "empresas_mei"),
-            companies("regime_tributario_atual = 'REGIME_NORMAL'", "empresas_regime_normal"),
-            companies("has_email", "empresas_com_email"),
-            companies("has_phone", "empresas_com_telefone"),
-        )
+    sums = {name: f"count_if({condition})" for name, condition in _COUNTED.items()} | {
+        "total_empresas": "count(*)",
+        "funded": "count(capital_social_valor)",
+        "capital": "sum(capital_social_valor)",
+        "dated": "count(anos_funcionamento)",
+        "years": "sum(anos_funcionamento)",
+    }
+    amounts = materialize(
+        overview.where("is_empresa_ativa")
+        .groupBy(*CITY_MARKET, "capital_social_valor")
+        .agg(*exprs(*(f"{total} AS {name}" for name, total in sums.items()))),
+        "market-amounts",
     )
     over_city = f"OVER (PARTITION BY {', '.join(CITY)})"
-    sizeable = profiles.selectExpr(
-        "*", f"{_concentration(over_city)} AS indice_concentracao"
-    ).where(f"total_empresas >= {settings.min_market_size}")
-    median = medians(kinds, CITY_MARKET, "capital_social_valor", weight="count")
-    columns = list(sizeable.columns)
-    columns.insert(columns.index("capital_social_medio") + 1, "median AS capital_social_mediano")
-    return join_null_safe(sizeable, median, CITY_MARKET, "left").selectExpr(*columns)
+    sizeable = (
+        amounts.groupBy(*CITY_MARKET)
+        .agg(*exprs(*(f"sum({name}) AS {name}" for name in sums)))
+        .selectExpr("*", f"{_concentration(over_city)} AS indice_concentracao")
+        .where(f"total_empresas >= {settings.min_market_size}")
+    )
+    median = medians(amounts, CITY_MARKET, "capital_social_valor", copies="funded")
+    return join_null_safe(sizeable, median, CITY_MARKET, "left").selectExpr(
+        *CITY_MARKET,
+        "total_empresas",
+        "total_empresas AS empresas_ativas",
+        "micro_empresas",
+        "pequenas_empresas",
+        "demais_empresas",
+        "empresas_tech",
+        f"{percent('empresas_tech', 'total_empresas')} AS percentual_tech",
+        "empresas_capital_alto",
+        "CAST(capital AS decimal(28,2)) AS capital_social_total",
+        f"{ratio('capital', 'funded')} AS capital_social_medio",
+        "median AS capital_social_mediano",
+        f"{ratio('years', 'dated')} AS media_anos_funcionamento",
+        "empresas_consolidadas",
+        "empresas_simples",
+        "empresas_mei",
+        "empresas_regime_normal",
+        "empresas_com_email",
+        "empresas_com_telefone",
+        "indice_concentracao",
+    )
 
 
 def _state_markets(overview: DataFrame) -> DataFrame:

@@ -18,19 +18,22 @@ BANDS_PER_E_FOLD = 64
 
 
 def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str], weight: str = "1"
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str], copies: str = ""
 ) -> DataFrame:
     """Per group, the non-null values at given positions of their ascending order.
 
     `ranks` maps each output column to an expression for its position, from 1, in terms of `size`,
-    the group's number of values, each row counting `weight` times. The result has the keys, `size`
-    and those columns; groups without values have no row.
+    the group's number of values. Rows that are already one per group and value name their count in
+    `copies`. The result has the keys, `size` and those columns; groups without values have no row.
     """
     group = ", ".join(keys)
-    counted = (
-        rows.groupBy(*keys, value)
-        .agg(F.expr(f"sum(if({value} IS NULL, 0, {weight})) AS copies"))
-        .selectExpr("*", f"floor(asinh(double({value})) * {BANDS_PER_E_FOLD}) AS band")
+    if not copies:
+        rows, copies = rows.groupBy(*keys, value).count(), "count"
+    counted = rows.selectExpr(
+        *keys,
+        value,
+        f"if({value} IS NULL, 0, {copies}) AS copies",
+        f"floor(asinh(double({value})) * {BANDS_PER_E_FOLD}) AS band",
     )
     wanted_bands = (
         counted.groupBy(*keys, "band")
@@ -49,10 +52,10 @@ def values_at_ranks(
     return placed.groupBy(*keys).agg(*exprs("max(size) AS size", *picks))
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
+def medians(rows: DataFrame, keys: Sequence[str], value: str, copies: str = "") -> DataFrame:
     """The exact `median` per group, as a double; an even count averages the middle two."""
     ranks = {"low": "(size + 1) DIV 2", "high": "size DIV 2 + 1"}
-    middle = values_at_ranks(rows, keys, value, ranks, weight)
+    middle = values_at_ranks(rows, keys, value, ranks, copies)
     return middle.selectExpr(*keys, "double((low + high) / 2) AS median")
 
 

@@ -152,10 +152,11 @@ def check_digit_verdicts(estabelecimento: DataFrame) -> DataFrame:
     )
 
 
-def headquarters_findings(establishments: DataFrame) -> DataFrame:
-    """Companies whose staged establishments do not have one headquarters that is open if any is.
+def headquarters_findings(establishments: DataFrame, companies: DataFrame) -> DataFrame:
+    """Companies that do not have one staged headquarters that is open if any establishment is.
 
-    The marts see a company through its open headquarters, so they miss or repeat these.
+    The marts see a company through its open headquarters, so they miss or repeat these. A company
+    counts if either of the two staged tables has it.
     """
     findings = {
         "headquarters = 0": "no_headquarters",
@@ -170,9 +171,11 @@ def headquarters_findings(establishments: DataFrame) -> DataFrame:
         "open_headquarters": f"{is_headquarters} AND {is_open}",
         "active_branches": is_active_branch,
     }
+    sites = establishments.groupBy("cnpj_basico", "cnpj_completo").agg(
+        *exprs(*(f"bool_or({rule}) AS {role}" for role, rule in roles.items()))
+    )
     return (
-        establishments.groupBy("cnpj_basico", "cnpj_completo")
-        .agg(*exprs(*(f"bool_or({rule}) AS {role}" for role, rule in roles.items())))
+        union_all([sites, companies.select("cnpj_basico").distinct()])
         .groupBy("cnpj_basico")
         .agg(*exprs(*(f"count_if({role}) AS {role}" for role in roles)))
         .selectExpr("*", f"{first_match(findings)} AS finding")

@@ -1,8 +1,10 @@
 """A first look at every column of a drop, and at how it differs from the drop before."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
-from firmbook.frames import exprs
+from firmbook.frames import exprs, local_frame, union_all
 from firmbook.functions.numbers import distinct_sketch
 
 
@@ -28,27 +30,44 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return profiles.selectExpr("inline(profiles)")
 
 
-def fill_counts(monthly_rows: DataFrame) -> DataFrame:
-    """Per `mes` and other column, the number of rows and of those with a value."""
-    counts = (
-        f"struct('{column}' AS column_name, count(*) AS row_count, count({column}) AS filled)"
-        for column in monthly_rows.columns
-        if column != "mes"
+def fill_counts(tables: Mapping[str, DataFrame], months: Sequence[str]) -> DataFrame:
+    """For every month, table and column but `mes`, the number of rows and of those with a value.
+
+    A table that has no rows in a month is listed with zeros.
+    """
+
+    def counted(table: str, rows: DataFrame) -> DataFrame:
+        counts = (
+            f"struct('{column}' AS column_name, count(*) AS row_count, count({column}) AS filled)"
+            for column in rows.drop("mes").columns
+        )
+        by_month = rows.groupBy("mes").agg(*exprs(f"array({', '.join(counts)}) AS counts"))
+        return by_month.selectExpr("mes", f"'{table}' AS table_name", "inline(counts)")
+
+    found = union_all(counted(table, rows) for table, rows in tables.items())
+    cells = (
+        {"mes": month, "table_name": table, "column_name": column}
+        for table, rows in tables.items()
+        for column in rows.drop("mes").columns
+        for month in months
     )
-    by_month = monthly_rows.groupBy("mes").agg(*exprs(f"array({', '.join(counts)}) AS counts"))
-    return by_month.selectExpr("mes", "inline(counts)")
+    schema = "mes string, table_name string, column_name string"
+    grid = local_frame(found.sparkSession, cells, schema)
+    return grid.join(found, grid.columns, "left").fillna(0)
 
 
 def drift(counts: DataFrame, max_row_change: float = 0.1, max_deviations: int = 4) -> DataFrame:
-    """Compare the `fill_counts` of each `table_name` with those of its previous delivery.
+    """Compare the `fill_counts` of each `table_name` with those of the month before.
 
-    A column has `drifted` if the table's size changed by more than `max_row_change`, or if its
-    share of filled values moved by more than `max_deviations` standard errors and a percentage
-    point. The second condition keeps huge tables from raising alarms over trifles.
+    A column has `drifted` if the table is missing or its size changed by more than
+    `max_row_change`, or if its share of filled values moved by more than `max_deviations` standard
+    errors and a percentage point. The last condition keeps huge tables from raising alarms over
+    trifles. Rates that would divide by no rows are null.
     """
     previous = "OVER (PARTITION BY table_name, column_name ORDER BY mes)"
-    pooled = "(filled + previous_filled) / (row_count + previous_rows)"
-    error = f"sqrt({pooled} * (1 - {pooled}) * (1 / row_count + 1 / previous_rows))"
+    pooled = "try_divide(filled + previous_filled, row_count + previous_rows)"
+    scale = "try_divide(1, row_count) + try_divide(1, previous_rows)"
+    tolerance = f"greatest(0.01, {max_deviations} * sqrt({pooled} * (1 - {pooled}) * ({scale})))"
     return (
         counts.selectExpr(
             "*",
@@ -61,10 +80,10 @@ def drift(counts: DataFrame, max_row_change: float = 0.1, max_deviations: int =
             "table_name",
             "column_name",
             "row_count",
-            "row_count / previous_rows - 1 AS row_change",
-            "filled / row_count AS fill_rate",
-            "fill_rate - previous_filled / previous_rows AS fill_change",
-            f"abs(row_change) > {max_row_change}"
-            f" OR abs(fill_change) > greatest(0.01, {max_deviations} * {error}) AS drifted",
+            "try_divide(row_count, previous_rows) - 1 AS row_change",
+            "try_divide(filled, row_count) AS fill_rate",
+            "fill_rate - try_divide(previous_filled, previous_rows) AS fill_change",
+            f"row_count = 0 OR previous_rows = 0 OR abs(row_change) > {max_row_change}"
+            f" OR abs(fill_change) > {tolerance} AS drifted",
         )
     )

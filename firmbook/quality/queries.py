@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmbook.frames import union_all
 from firmbook.functions.keys import FULL_KEY
-from firmbook.models.queries import stage_establishments
+from firmbook.models.catalog import Models
 from firmbook.operators.sampling import sample_share
 from firmbook.quality import constraints, losses, profile
-from firmbook.schemas import REGISTRY_TABLES
+from firmbook.schemas import COLUMNS, REGISTRY_TABLES
 from firmbook.sources import delivery_log
 from firmbook.sources.tables import Tables
 from firmbook.storage.workspace import fresh_folder
@@ -46,7 +46,10 @@ def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headquarters_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies with no headquarters, with several, or active only through their branches."""
-    return constraints.headquarters_findings(stage_establishments(spark, data_dir))
+    models = Models.from_parquet(spark, data_dir)
+    return constraints.headquarters_findings(
+        models["stage_establishments"], models["stage_companies"]
+    )
 
 
 def check_digit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +67,10 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tables that shrank or grew and columns that emptied or filled since the drop before."""
+    """Tables that are missing, shrank or grew, and columns that emptied or filled, per drop."""
     log = Tables.from_parquet(spark, data_dir)["drop_records"]
-
-    def counts(table: str) -> DataFrame:
-        filled = profile.fill_counts(delivery_log.accepted_rows(log, table))
-        return filled.selectExpr("*", f"'{table}' AS table_name")
-
-    return profile.drift(union_all(map(counts, REGISTRY_TABLES)))
+    tables = {table: delivery_log.accepted_rows(log, table) for table in COLUMNS}
+    return profile.drift(profile.fill_counts(tables, delivery_log.months(log)))
 
 
 def random_key_sample(

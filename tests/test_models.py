@@ -129,10 +129,17 @@ def test_drift_flags_an_emptied_column_and_a_shrunken_table(spark):
 
 
 @pytest.mark.parametrize("query", [queries.market_distribution, queries.kpi_dashboard])
-def test_a_mart_scans_each_table_once_and_only_the_columns_it_needs(spark, small_dir, query):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(query(spark, small_dir)))
+def test_a_mart_scans_each_table_once_and_shuffles_little(spark, small_dir, monkeypatch, query):
+    stored = []
+    monkeypatch.setattr("firmbook.models.markets.materialize", lambda f, _: stored.append(f) or f)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        result = query(spark, small_dir)
+        plan = final_plan(stored[0] if stored else result)
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert len(scans) == 5
     assert not re.search("razao_social|nome_fantasia|logradouro", " ".join(scans))
+    # The joins of the overview take four shuffles. Market sums that are stored take one more.
+    assert plan.count("Exchange hashpartitioning") <= (5 if stored else 7)
 
 
 def test_a_company_with_a_third_of_the_headquarters_rows_is_split(spark, medium_dir):

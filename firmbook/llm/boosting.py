@@ -4,6 +4,7 @@ They are fitted on a bounded sample. Applying them is either a vectorised walk o
 a SQL expression.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -93,11 +94,17 @@ def _best_splits(binned, nodes, node_count, gradients, hessians):
 
 
 def fit_forest(
-    rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 4, rate: float = 0.3
+    rows: np.ndarray,
+    labels: np.ndarray,
+    trees: int,
+    depth: int,
+    rate: float = 0.3,
+    feature_share: float = 1.0,
 ) -> Forest:
     """Boost on the logistic loss, choosing splits from per-bin sums of its derivatives.
 
-    Without rows, the forest gives even odds.
+    Each tree sees a random `feature_share` of the features, so that with few labels the forest
+    does not rest on the first feature that happens to fit. Without rows, it gives even odds.
     """
     edges = np.array([_bin_edges(column) for column in rows.T])
     binned = np.array([np.searchsorted(*pair) for pair in zip(edges, rows.T, strict=True)])
@@ -108,13 +115,15 @@ def fit_forest(
         leaves=np.zeros((trees, 2**depth)),
     )
     margins, everyone = np.full(len(rows), forest.bias), np.arange(len(rows))
+    draw = np.random.default_rng(0)
     for tree in range(trees):
+        seen = np.sort(draw.permutation(len(edges))[: math.ceil(feature_share * len(edges))])
         predicted = sigmoid(margins)
         gradients, hessians = predicted - labels, predicted * (1 - predicted)
         nodes = np.zeros(len(rows), np.int64)
         for width in (2**level for level in range(depth)):
-            feature, last_bin, splits = _best_splits(binned, nodes, width, gradients, hessians)
-            level = slice(width - 1, 2 * width - 1)
+            best, last_bin, splits = _best_splits(binned[seen], nodes, width, gradients, hessians)
+            feature, level = seen[best], slice(width - 1, 2 * width - 1)
             forest.features[tree, level] = feature
             forest.thresholds[tree, level] = np.where(splits, edges[feature, last_bin], np.inf)
             right = splits[nodes] & (binned[feature[nodes], everyone] > last_bin[nodes])

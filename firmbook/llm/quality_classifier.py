@@ -116,7 +116,8 @@ def fit_quality_model(
     )
     width = document_statistics(pa.array([""])).shape[1]
     rows = examples["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    return fit_forest(rows, examples["label"].to_numpy())
+    truth = examples["label"].to_numpy()
+    return fit_forest(rows, truth, trees=80, depth=3, rate=0.15, feature_share=0.15)
 
 
 def quality_score(model: Forest, text: Column | str = "text") -> Column:

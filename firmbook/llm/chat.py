@@ -18,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.llm.expressions import excerpt, fixed_width, let, quote, running
+from firmbook.functions.cases import literal
+from firmbook.llm.expressions import excerpt, fixed_width, let, running
 
 
 @dataclass(frozen=True)
@@ -46,12 +47,12 @@ class ChatTemplate:
             f"{re.escape(control[0])}(?={backslashes}{re.escape(control[1:])})"
             for control in self.controls
         )
-        return quote(f"({'|'.join(forms)}){consumed}")
+        return literal(f"({'|'.join(forms)}){consumed}")
 
     def escape(self, field: str, level: str) -> str:
         """Level 0 changes nothing, 1 escapes control strings, and 2 their escaped forms too."""
         bare, any_form = (
-            f"regexp_replace({field}, {self._controls_with(backslashes)}, {quote(r'$1\\')})"
+            f"regexp_replace({field}, {self._controls_with(backslashes)}, {literal(r'$1\\')})"
             for backslashes in ("", r"\\*+")
         )
         return f"CASE {level} WHEN 0 THEN {field} WHEN 1 THEN {bare} ELSE {any_form} END"
@@ -62,22 +63,23 @@ class ChatTemplate:
 
     def render(self, role: str, text: str) -> str:
         """One turn, from fields that are already escaped."""
-        start, middle, end = map(quote, (self.turn_start, self.role_end, self.turn_end))
+        start, middle, end = map(literal, (self.turn_start, self.role_end, self.turn_end))
         return f"concat({start}, {role}, {middle}, {text}, {end})"
 
     def parse(self, rendered: str) -> str:
         """The turns of a text as an array of `role` and `text`; null if it breaks the grammar."""
-        chunks = f"split({rendered}, {quote(re.escape(self.turn_end))})"
+        chunks = f"split({rendered}, {literal(re.escape(self.turn_end))})"
         fields = (
             f"split(substring(chunk, {len(self.turn_start) + 1}),"
-            f" {quote(re.escape(self.role_end))})"
+            f" {literal(re.escape(self.role_end))})"
         )
         well_formed = (
-            f"startswith(chunk, {quote(self.turn_start)}) AND size(fields) = 2"
+            f"startswith(chunk, {literal(self.turn_start)}) AND size(fields) = 2"
             f" AND NOT exists(fields, field -> field RLIKE {self._controls_with('')})"
         )
         role, text = self.unescape("fields[0]"), self.unescape("fields[1]")
-        turn = let("fields", fields, f"if({well_formed}, struct({role} AS role, {text} AS text), NULL)")
+        content = f"struct({role} AS role, {text} AS text)"
+        turn = let("fields", fields, f"if({well_formed}, {content}, NULL)")
         turns = f"transform(slice(chunks, 1, size(chunks) - 1), chunk -> {turn})"
         complete = "element_at(chunks, -1) = '' AND forall(parsed, one -> one IS NOT NULL)"
         return let("chunks", chunks, let("parsed", turns, f"if({complete}, parsed, NULL)"))
@@ -141,11 +143,14 @@ def format_conversations(
     rendered = f"transform(turns.shown, t -> {template.render('t.role', 't.text')})"
     turn_stops = running("transform(rendered, turn -> length(turn))", "{} + {}")
     text_stop = f"turn_stop - {len(template.turn_end)}"
-    trained = f"array_contains(array({', '.join(map(quote, trained_roles))}), t.source.role)"
+    trained = f"array_contains(array({', '.join(map(literal, trained_roles))}), t.source.role)"
     span = f"struct({text_stop} - length(t.shown.text) AS start, {text_stop} AS stop)"
     mask = f"zip_with(turns, {turn_stops}, (t, turn_stop) -> if({trained}, {span}, NULL))"
     return gathered.selectExpr("*", f"{rendered} AS rendered").selectExpr(
-        "conv_id", "part", "array_join(rendered, '') AS formatted", f"array_compact({mask}) AS loss_mask"
+        "conv_id",
+        "part",
+        "array_join(rendered, '') AS formatted",
+        f"array_compact({mask}) AS loss_mask",
     )
 
 

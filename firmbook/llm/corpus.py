@@ -35,7 +35,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def documents_among(docs: DataFrame, keys: DataFrame, once: bool = False) -> DataFrame:
     """The whole rows of `docs` whose `KEY` is in `keys`; with `once`, one row for each."""
-    rows = docs.selectExpr("struct(*) AS row", *_KEY_COLUMNS).join(keys.select(*KEY), KEY, "left_semi")
+    rows = docs.selectExpr("struct(*) AS row", *_KEY_COLUMNS).join(keys, KEY, "left_semi")
     return (rows.dropDuplicates(KEY) if once else rows).select("row.*")
 
 

@@ -70,7 +70,8 @@ def benchmark_phrases(items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
 
 def _plans(index: DataFrame, phrases: DataFrame, scratch: Scratch) -> DataFrame:
     """Each distinct `phrase` with a `number` and its `probes`: term and offset, rarest first."""
-    terms = phrases.select("phrase").distinct().selectExpr("*", "posexplode(phrase) AS (offset, term)")
+    distinct = phrases.select("phrase").distinct()
+    terms = distinct.selectExpr("phrase", "posexplode(phrase) AS (offset, term)")
     frequencies = KeyFilter(terms, "term", scratch)(index, "term").groupBy("term").count()
     return scratch.save(
         terms.join(frequencies, "term")

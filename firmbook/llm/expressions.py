@@ -1,11 +1,6 @@
 """SQL expressions that the operators written in Spark SQL share."""
 
 
-def quote(text: str) -> str:
-    """A text as a SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def let(name: str, value: str, body: str) -> str:
     """`body`, in which `name` stands for `value`. Spark computes the value once."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -69,12 +69,14 @@ def _close_pairs(
     pending = [(height, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while pending:
         level, a, b = pending.pop()
-        (our_masks, our_patterns), (their_masks, their_patterns) = our_tree[level], their_tree[level]
+        our_masks, our_patterns = our_tree[level]
+        their_masks, their_patterns = their_tree[level]
         exists = (a < len(our_masks)) & (b < len(their_masks)) & (~same_page | (a <= b))
         a, b = a[exists], b[exists]
         differences = (our_patterns[a] ^ their_patterns[b]) & our_masks[a] & their_masks[b]
         differences = differences.view(np.uint64)
-        near = (np.bitwise_count(differences) <= max_distance) & (differences < 2 ** (64 - block_bits))
+        share_block = differences < 2 ** (64 - block_bits)
+        near = share_block & (np.bitwise_count(differences) <= max_distance)
         a, b = a[near], b[near]
         if level == 0:
             yield a, b

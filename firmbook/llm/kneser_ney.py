@@ -70,7 +70,7 @@ def _keys(language: str, grams: np.ndarray) -> np.ndarray:
 
 
 def _adjusted_counts(docs: DataFrame, order: int, scratch: Scratch) -> DataFrame:
-    """`lang`, `order`, `gram` and `n`: occurrences at the top order, distinct bytes before below."""
+    """`lang`, `order`, `gram` and `n`: occurrences at the top order, else distinct precursors."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,7 +102,8 @@ def _discounts(counts: DataFrame) -> DataFrame:
         *exprs(*(f"count_if(n = {k}) AS n{k}" for k in (1, 2, 3, 4)))
     )
     estimates = ", ".join(
-        f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})" for k in (1, 2, 3)
+        f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})"
+        for k in (1, 2, 3)
     )
     usable = "(d, i) -> if(d > 0 AND d < i + 1, d, (i + 1) / 2)"
     return rare.selectExpr("lang", "order", f"transform(array({estimates}), {usable}) AS discounts")
@@ -222,7 +223,7 @@ def map_scored(
 
     chunks = 1 + docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0] // CHUNK_BYTES
     chunked = docs.selectExpr("*", f"pmod(xxhash64(*), {chunks}) AS chunk").groupBy("chunk")
-    needed = chunked.applyInArrow(lambda chunk: _needed_keys(chunk, order), "user bigint, key bigint")
+    needed = chunked.applyInArrow(lambda rows: _needed_keys(rows, order), "user bigint, key bigint")
     return chunked.cogroup(needed.join(model.table, "key").groupBy("user")).applyInArrow(
         score_chunk, schema
     )

@@ -78,7 +78,8 @@ def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
         languages = batch["lang"].dictionary_encode()
         owners, grams, counts = _count_grams(batch["text"], languages.indices.to_numpy())
-        return pa.record_batch({"lang": languages.dictionary.take(owners), "gram": grams, "n": counts})
+        names = languages.dictionary.take(owners)
+        return pa.record_batch({"lang": names, "gram": grams, "n": counts})
 
     for parts in batched(map(counted, slices(batches)), _SLICES_PER_SUM):
         totals = pa.Table.from_batches(parts).group_by(["lang", "gram"], use_threads=False)

@@ -62,7 +62,7 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
         .selectExpr(
             "*", f"explode(sequence(greatest(stop - {model.longest_piece}, 0), stop - 1)) AS start"
         )
-        .join(F.broadcast(pieces), F.expr("piece = substring(word, start + 1, stop - start)"), "left")
+        .join(F.broadcast(pieces), F.expr("piece = substr(word, start + 1, stop - start)"), "left")
         .where("id IS NOT NULL OR stop - start = 1")
         .groupBy(*words.columns)
         .agg(F.expr(f"sort_array(collect_list({edge})) AS edges"))

@@ -72,7 +72,8 @@ class _Codec:
         """The words of all texts, and the offsets of each text's words among them."""
         texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
         if self._adds_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            spaced = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
         data, offsets = flat_bytes(texts)
         characters = code_points(data)
         opens_word = np.ones(len(characters), bool)
@@ -93,7 +94,8 @@ class _Codec:
         if self._adds_space:
             filled = np.flatnonzero(np.diff(offsets))
             first_ids = ids[np.searchsorted(bounds, offsets[filled], "right") - 1]
-            padded[filled] = (data[offsets[filled]] == ord(" ")) & (first_ids != self._space_byte_id)
+            is_space = data[offsets[filled]] == ord(" ")
+            padded[filled] = is_space & (first_ids != self._space_byte_id)
         return pc.if_else(padded, pc.binary_replace_slice(texts, 0, 1, b""), texts)
 
 
@@ -109,7 +111,8 @@ class _Lexicon(NamedTuple):
         data, bounds = flat_bytes(words)
         at = find(self.hashes, xxh64(data, bounds[:-1], bounds[1:]).view(np.int64))
         known = (at >= 0) & ~_overlong(words)
-        starts, lengths = self.offsets[at], np.where(known, self.offsets[at + 1] - self.offsets[at], 0)
+        starts = self.offsets[at]
+        lengths = np.where(known, self.offsets[at + 1] - starts, 0)
         found = list_array(lengths, self.ids[ranges(starts, lengths)].astype(np.int32))
         return pa.ListArray.from_arrays(found.offsets, found.values, mask=pa.array(~known))
 
@@ -137,7 +140,8 @@ def _segmented_vocabulary(docs: DataFrame, model: PieceModel, codec: _Codec, ste
         .agg(F.expr("int(log2(sum(uses))) AS tier")),
         "count(*) AS words",
     )
-    tasks = max(1 + measured["words"] // _WORDS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1 + measured["words"] // _WORDS_PER_TASK, cores)
     hashed = (
         words.withColumn("hash", F.xxhash64("word"))
         .repartition(tasks, "hash")
@@ -150,7 +154,8 @@ def _split_by_frequency(vocabulary: DataFrame, max_bytes: int) -> tuple[_Lexicon
     """A lexicon of the highest tiers that fit in `max_bytes`, and the other words if any."""
     sizes = dict(vocabulary.groupBy("tier").agg(F.expr("sum(12 + 4 * size(ids))")).collect())
     tiers = sorted(sizes.keys() - {None}, reverse=True)
-    fitting = tiers[: np.searchsorted(np.cumsum([sizes[tier] for tier in tiers]), max_bytes, "right")]
+    totals = np.cumsum([sizes[tier] for tier in tiers])
+    fitting = tiers[: np.searchsorted(totals, max_bytes, "right")]
     frequent = F.coalesce(F.col("tier").isin(fitting), F.lit(False))
 
     table = vocabulary.where(frequent).select("hash", "ids").orderBy("hash").toArrow()

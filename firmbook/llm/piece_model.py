@@ -2,6 +2,7 @@
 
 import os
 from itertools import pairwise
+from pathlib import Path
 
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
@@ -28,8 +29,8 @@ class PieceModel:
     """
 
     def __init__(self, path: str | None = None):
-        with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE), "rb") as file:
-            self._proto = ModelProto.FromString(file.read())
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
+        self._proto = ModelProto.FromString(file.read_bytes())
         trainer, normalizer = self._proto.trainer_spec, self._proto.normalizer_spec
         if (
             trainer.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM)

@@ -13,17 +13,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmbook.functions.cases import literal
 from firmbook.llm.boosting import Forest, fit_forest, sigmoid
-from firmbook.llm.expressions import excerpt, fixed_width, let, quote, running
+from firmbook.llm.expressions import excerpt, fixed_width, let, running
 from firmbook.llm.pii_candidates import FEATURES, KINDS, candidates, features
 
 MAX_TRAINING_CANDIDATES = 50_000
 
-_KIND_NAMES = f"array({', '.join(map(quote, KINDS))})"
+_KIND_NAMES = f"array({', '.join(map(literal, KINDS))})"
 
 
 class PiiModel(NamedTuple):
-    """Trees, the line that turns their margin into calibrated log odds, and a threshold per kind."""
+    """Trees, the line from their margin to calibrated log odds, and a threshold per kind."""
 
     forest: Forest
     slope: float
@@ -78,7 +79,8 @@ def fit_pii_model(
     )
     rows = np.array([row.features for row in sample]).reshape(-1, len(FEATURES))
     kinds = np.array([row.kind for row in sample])
-    labels, held = (np.array([row[name] for row in sample], bool) for name in ("label", "calibrates"))
+    labels = np.array([row.label for row in sample], bool)
+    held = np.array([row.calibrates for row in sample], bool)
 
     forest = fit_forest(rows[~held], labels[~held], trees=30, depth=4, rate=0.5)
     margins, kinds, labels = forest.margins(rows[held]), kinds[held], labels[held]
@@ -106,8 +108,9 @@ def _selected(model: PiiModel, text: str) -> str:
     )
     thresholds = ", ".join(f"{threshold!r}D" for threshold in model.thresholds)
     passing = f"sort_array(filter({scored}, s -> s.probability >= array({thresholds})[s.kind]))"
-    adding = let("reach", _reach("passing"), "filter(passing, (s, i) -> NOT s.judged OR s.stop > reach[i])")
-    ordered = f"sort_array(transform({adding}, s -> struct(s.start AS start, s.kind AS kind, s AS s)))"
+    uncovered = "filter(passing, (s, i) -> NOT s.judged OR s.stop > reach[i])"
+    kept = let("reach", _reach("passing"), uncovered)
+    ordered = f"sort_array(transform({kept}, s -> (s.start AS start, s.kind AS kind, s AS s)))"
     named = (
         f"transform({ordered}, o -> struct({_KIND_NAMES}[o.kind] AS kind, o.start AS start,"
         " o.s.stop AS stop, NOT o.s.judged AS certain, o.s.probability AS probability))"
@@ -134,5 +137,6 @@ def redacted(model: PiiModel, text: str = "text") -> Column:
     piece = f"concat({excerpt('wide', 'reach[i]', 's.start')}, '[', upper(s.kind), ']')"
     pieces = f"array_join(transform(found, (s, i) -> if(s.start < reach[i], '', {piece})), '')"
     rest = excerpt("wide", "element_at(reach, -1)", "length(wide) DIV 4")
-    rewritten = let("wide", fixed_width(text), let("reach", _reach("found"), f"concat({pieces}, {rest})"))
+    joined = let("reach", _reach("found"), f"concat({pieces}, {rest})")
+    rewritten = let("wide", fixed_width(text), joined)
     return F.expr(let("found", _selected(model, text), f"if(size(found) > 0, {rewritten}, {text})"))

@@ -6,7 +6,8 @@ does not start again inside a run that has already failed.
 
 from typing import NamedTuple
 
-from firmbook.llm.expressions import excerpt, let, quote, running
+from firmbook.functions.cases import literal
+from firmbook.llm.expressions import excerpt, let, running
 
 KINDS = ("email", "ip", "card", "phone", "identity", "account", "secret")
 
@@ -21,7 +22,7 @@ def _passes_luhn(value: str) -> str:
     """Every second digit from the right is doubled and its digits added; the sum ends in 0."""
     terms = (
         f"transform(regexp_extract_all(reverse({_digits(value)}), '.', 0),"
-        " (digit, place) -> int(if(place % 2 = 0, digit, translate(digit, '0123456789', '0246813579'))))"
+        " (d, place) -> int(if(place % 2 = 0, d, translate(d, '0123456789', '0246813579'))))"
     )
     total = f"aggregate({terms}, 0, (total, term) -> total + term)"
     return f"if(length({_digits(value)}) BETWEEN 12 AND 19, {total} % 10 = 0, false)"
@@ -29,7 +30,7 @@ def _passes_luhn(value: str) -> str:
 
 def _passes_mod_97(value: str) -> str:
     """The check of an IBAN: with its first four characters moved last, it leaves 1."""
-    characters = f"regexp_extract_all(concat(substr({value}, 5, 40), left({value}, 4)), '[0-9A-Z]', 0)"
+    characters = f"regexp_extract_all(substr({value}, 5, 40) || left({value}, 4), '[0-9A-Z]', 0)"
     step = "(rest, c) -> (rest * if(c > '9', 100, 10) + int(conv(c, 36, 10))) % 97"
     return f"aggregate({characters}, 0, {step}) = 1"
 
@@ -56,15 +57,18 @@ GENERATORS = (
     Generator("card", r"[0-9](?:[ -]?[0-9])++", _passes_luhn("value")),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", f"length({_digits('value')}) BETWEEN 9 AND 15"),
     # An address with "at" spelled out.
-    Generator("email", r"(?<![\w.+-])[\w.+-]++ ?[(\[]at[)\]] ?[\w-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]++)++"),
+    Generator(
+        "email",
+        r"(?<![\w.+-])[\w.+-]++ ?[(\[]at[)\]] ?[\w-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]++)++",
+    ),
     # IPv6.
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}+(?![\w:])"),
     # A card number in its usual groups, also where more digits follow it.
     Generator("card", r"(?<![0-9])(?:[0-9]{13,19}+|[0-9]{4}(?:[ .-][0-9]{4}){3})(?![0-9])"),
     # A phone number without its country.
-    Generator("phone", r"(?<![\w+(])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,5}[ .-][0-9]{4}(?![0-9])"),
+    Generator("phone", r"(?<![\w+(])(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,5}[ .-]\d{4}(?!\d)"),
     # A US social security number or a Brazilian taxpayer number.
-    Generator("identity", r"(?<![0-9])[0-9]{3}(?:-[0-9]{2}-[0-9]{4}|(?:\.[0-9]{3}){2}-[0-9]{2})(?![0-9])"),
+    Generator("identity", r"(?<!\d)\d{3}(?:-\d{2}-\d{4}|\.\d{3}\.\d{3}-\d{2})(?!\d)"),
     # An IBAN.
     Generator("account", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
     # A long token with a digit in it, and any value that is assigned to a name.
@@ -82,7 +86,7 @@ CUES = {
     "identity": "ssn|social security|cpf|taxpayer",
     "network": "\\bip|host|server|client|address",
     "credential": "token|secret|passw|pwd|key|bearer|auth|credential",
-    "impersonal": "order|invoice|version|isbn|serial|part|ticket|commit|sha|checksum|total|tracking",
+    "impersonal": "order|invoice|version|isbn|serial|part|ticket|commit|sha|checksum|total|track",
 }
 
 _FORMAT_FEATURES = (
@@ -104,8 +108,8 @@ _FORMAT_FEATURES = (
 )
 
 _CONTEXT_FEATURES = (
-    *(f"before RLIKE {quote(f'(?i){words}')}" for words in CUES.values()),
-    f"""before RLIKE {quote('''[=:] ?["']?$''')}""",
+    *(f"before RLIKE {literal(f'(?i){words}')}" for words in CUES.values()),
+    f"""before RLIKE {literal('''[=:] ?["']?$''')}""",
     "before RLIKE '[0-9][ .-]?$'",
     "before RLIKE '[A-Za-z_/-]$'",
     "after RLIKE '^[ .-]?[0-9]'",
@@ -120,7 +124,7 @@ FEATURES = (
 
 
 def _proposals(text: str, number: int, generator: Generator) -> str:
-    pattern = quote(generator.pattern)
+    pattern = literal(generator.pattern)
     return let(
         "matched",
         f"regexp_extract_all({text}, {pattern}, 0)",
@@ -143,7 +147,7 @@ def candidates(text: str) -> str:
     )
     fruitful = f"filter(array({proposals}), g -> size(g.matches) > 0)"
     located = f"flatten(transform({fruitful}, g -> transform({stops}, (stop, i) -> {span})))"
-    return f"if({text} RLIKE {quote(_CLUE)}, {located}, array())"
+    return f"if({text} RLIKE {literal(_CLUE)}, {located}, array())"
 
 
 def features(wide_text: str) -> str:

@@ -51,14 +51,14 @@ class _Family(NamedTuple):
 
 _BARE = ("{}", "{},", "{}.", "({})")
 _IMPERSONAL = ("order {}", "invoice no. {}", "serial {}", "part {}", "tracking: {}", "ticket {}")
-_ASSIGNED = ('token = "{}"', "API_KEY={}", "password: {}", "secret = '{}'", '"auth": "{}"', "pwd={}")
+_ASSIGNED = ('token = "{}"', "API_KEY={}", "password: {}", "secret = '{}'", '"auth": "{}"')
 _CARDS = ("#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####", "####.####.####.####")
 _PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "(##) #####-####")
 _IBANS = ("DE## #### #### #### #### ##", "GB##^^^^##############", "FR#########################")
 _TOKENS = ("%" * 32, "%" * 40, "%" * 64, "^" * 40, "*" * 24, "*" * 43)
 
 _FAMILIES = (
-    _Family("email", ("~~~~.##@~~~~~.example", "~~~~~ [at] ~~~~ [dot] test", "~~~(at)~~~~.test"), _BARE),
+    _Family("email", ("~~~~.##@~~~.test", "~~~~~ [at] ~~~~ [dot] test", "~~~(at)~~~~.test"), _BARE),
     _Family("ip", ("1##.##.#.1##", "2001:db8::%%%%", ":".join(["%%%%"] * 8)), (*_BARE, "host {}")),
     _Family("card", _CARDS, (*_BARE, "card {}", "Visa: {}"), _with_luhn_digit),
     _Family("card", _CARDS[:2], ("{} ################", "#### {}", "{} ###"), _with_luhn_digit),

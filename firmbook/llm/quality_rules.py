@@ -45,7 +45,8 @@ DEFAULT_RULES = Rules()
 def _repeated_words(texts: Texts, words: Spans) -> np.ndarray:
     """How many of each text's words lie in a window that it has twice or more."""
     rows = shifted(words.rows, REPEAT_WINDOW)
-    first = first_equal(rows[0] + rows[-1] * len(texts), *shifted(texts.codes(words), REPEAT_WINDOW))
+    windows = shifted(texts.codes(words), REPEAT_WINDOW)
+    first = first_equal(rows[0] + rows[-1] * len(texts), *windows)
     starts = np.flatnonzero((np.bincount(first)[first] > 1) & (rows[0] == rows[-1]))
     starts += rows[0][starts] << 32
     starts, stops = union(starts, starts + REPEAT_WINDOW)
@@ -55,7 +56,7 @@ def _repeated_words(texts: Texts, words: Spans) -> np.ndarray:
 def _duplicate_lines(texts: Texts, words: Spans) -> np.ndarray:
     """How many of each text's lines have a word and equal an earlier line."""
     lines = texts.lines()
-    has_word = np.searchsorted(words.starts, lines.stops) > np.searchsorted(words.starts, lines.starts)
+    has_word = np.diff(np.searchsorted(words.starts, lines.stops), prepend=0) > 0
     seen = first_equal(lines.rows, texts.codes(lines)) != np.arange(len(lines.starts))
     return np.bincount(lines.rows[has_word & seen], minlength=len(texts))
 
@@ -119,7 +120,8 @@ def apply_rules(
     )
     steps.keep_only(scored, bands)
     base_failed = (
-        f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+        f"n_words < {rules.min_words}"
+        f" OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     )
     return scored.join(bands, "lang").selectExpr(
         "doc_id",

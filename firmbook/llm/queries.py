@@ -1,7 +1,6 @@
 """Each corpus operator applied to its whole table, with a summary of the outcome per document."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firmbook.llm.chat import INSTRUCTION_TEMPLATE, format_conversations, masked_texts
 from firmbook.llm.corpus import HELD_OUT, read_table
@@ -112,8 +111,8 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
     score = quality_score(fit_quality_model(docs, labels))
-    return docs.select("doc_id", F.expr(f"{HELD_OUT} AS held_out"), score.alias("score")).selectExpr(
-        "*", "CAST(score >= 0.5 AS int) AS predicted"
+    return docs.select("doc_id", score.alias("score")).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted"
     )
 
 

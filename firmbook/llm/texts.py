@@ -75,7 +75,8 @@ class Texts:
 
     def codes(self, spans: Spans) -> np.ndarray:
         """Numbers that are equal exactly for spans of equal bytes."""
-        return byte_slices(self.data, spans.starts, spans.stops).dictionary_encode().indices.to_numpy()
+        values = byte_slices(self.data, spans.starts, spans.stops)
+        return values.dictionary_encode().indices.to_numpy()
 
     def count(self, marked: np.ndarray) -> np.ndarray:
         """How many of each text's bytes are marked."""

@@ -35,7 +35,7 @@ def test_a_union_of_intervals_covers_the_same_and_leaves_gaps(intervals):
     starts, lengths = np.array(intervals, np.int64).reshape(-1, 2).T
     merged_starts, merged_stops = arrays.union(starts, starts + lengths)
     covered = np.flatnonzero(arrays.inside(merged_starts, merged_stops, 50))
-    assert set(covered) == {at for start, length in intervals for at in range(start, start + length)}
+    assert set(covered) == {start + n for start, length in intervals for n in range(length)}
     assert (merged_starts[1:] > merged_stops[:-1]).all()
 
 

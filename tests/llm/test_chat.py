@@ -37,7 +37,8 @@ def test_only_conflicting_content_is_escaped(spark):
 @pytest.mark.parametrize("template", [INSTRUCTION_TEMPLATE, HEADER_TEMPLATE])
 def test_hostile_and_odd_turns_read_back_unchanged(spark, template):
     draw = random.Random(0)
-    parts = [*template.controls, *(c[1:] for c in template.controls), *"<[\\\\$\né", template.role_end]
+    parts = [*template.controls, *(control[1:] for control in template.controls)]
+    parts += [*"<[\\\\$\né", template.role_end]
     texts = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(600)]
     roles = ["user", "assistant", "assistant", None, template.role_end]
     rows = [
@@ -62,7 +63,8 @@ def test_the_parts_of_a_long_conversation_add_up_to_it(spark):
     turns = documents(spark, [(1, n, "assistant", f"</s>{n}") for n in range(2500)], SCHEMA)
     parts = sorted(format_conversations(turns, turns_per_part=1000).collect())
     assert [len(part.loss_mask) for part in parts] == [1000, 1000, 500]
-    assert "".join(part.formatted for part in parts) == format_conversations(turns).first().formatted
+    whole = format_conversations(turns).first()
+    assert "".join(part.formatted for part in parts) == whole.formatted
 
 
 def test_a_marker_that_content_could_imitate_is_refused():

@@ -74,7 +74,8 @@ def test_empty_tables(spark):
 def test_the_summary_of_the_sample(spark, small_dir):
     rows = stored(small_dir, "documents", "doc_id", "text")
     expected = []
-    for doc_id, length, hits, items in scan(rows, stored(small_dir, "benchmark", "item_id", "text")):
+    benchmark = stored(small_dir, "benchmark", "item_id", "text")
+    for doc_id, length, hits, items in scan(rows, benchmark):
         digest = hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
         expected.append((doc_id, length, len(hits), len(items), digest, bool(hits)))
     assert any(row[-1] for row in expected)

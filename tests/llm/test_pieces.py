@@ -32,7 +32,7 @@ def test_ids_equal_the_library_also_for_words_beyond_the_broadcast(spark, model_
     draw = random.Random(0)
     pieces = [library.id_to_piece(n).replace("▁", " ") for n in range(259, len(library))]
     texts = ["".join(draw.choices(pieces[:limit], k=40)) for limit in [300, 3000, None] * 60]
-    texts += [f"a{unit * n}b" for unit in (" ", "=", ".", "l", "-", "*", "an") for n in range(1, 50)]
+    texts += [f"a{unit * n}b" for unit in (*" =.l-*", "an") for n in range(1, 50)]
     texts += ["a ▁ b", "<s> </s> <0x41>", "x" * 100_000, " " * 1000, prose(0, 30_000, 500)]
     rows = with_odd_rows(texts)
     result = encode(documents(spark, rows), PieceModel(model_path), max_broadcast_bytes=40_000)

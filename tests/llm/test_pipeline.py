@@ -13,12 +13,12 @@ from tests.support import records
 SCHEMA = "doc_id bigint, text string, n_chars bigint"
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, tiny_dir):
-    texts = dict(stored(tiny_dir, "documents", "doc_id", "text"))
-    good = [texts[n] for n, quality in stored(tiny_dir, "labels", "doc_id", "quality") if quality]
+def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir):
+    texts = dict(stored(small_dir, "documents", "doc_id", "text"))
+    good = [texts[n] for n, quality in stored(small_dir, "labels", "doc_id", "quality") if quality]
     # Reversing the words keeps a text's statistics, and breaks any benchmark passage in it.
     plain = [" ".join(text.split(" ")[::-1]) for text in sorted(set(good)) if len(text) > 1500]
-    ((passage,), *_) = stored(tiny_dir, "benchmark", "text")
+    ((passage,), *_) = stored(small_dir, "benchmark", "text")
     planted = {
         1: plain[0],
         2: plain[1].replace(" ", "$$$ "),
@@ -32,7 +32,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tiny_dir):
     docs = documents(spark, [(n, text, None) for n, text in rows], SCHEMA)
     schema, survivors = docs.schema.simpleString(), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = materialize(stage(spark, docs, tiny_dir), "test")
+        docs = materialize(stage(spark, docs, small_dir), "test")
         assert docs.schema.simpleString() == schema
         survivors.append([row["doc_id"] for row in records(docs) if row["doc_id"] in planted])
     assert [sorted(ids, key=str) for ids in survivors] == [
@@ -43,9 +43,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tiny_dir):
     ]
 
     cleaned = {row["doc_id"]: row for row in records(docs)}
-    assert cleaned[5]["text"].endswith(" [EMAIL]") and cleaned[5]["n_chars"] == len(cleaned[5]["text"])
+    assert cleaned[5]["text"].endswith(" [EMAIL]")
+    assert cleaned[5]["n_chars"] == len(cleaned[5]["text"])
     library = SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE))
-    encoded = records(corpus_pipeline.tokenize(spark, docs, tiny_dir))
+    encoded = records(corpus_pipeline.tokenize(spark, docs, small_dir))
     assert {row["doc_id"]: library.decode(row["token_ids"]) for row in encoded} == {
         doc_id: row["text"] or "" for doc_id, row in cleaned.items()
     }
@@ -56,4 +57,5 @@ def test_a_run_over_empty_tables_gives_no_rows(spark, tiny_dir, tmp_path):
         sample = spark.read.parquet(f"{tiny_dir}/{table}.parquet")
         sample.limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert (result.columns, result.count()) == (["doc_id", "token_ids", "round_trip", "n_tokens"], 0)
+    assert result.columns == ["doc_id", "token_ids", "round_trip", "n_tokens"]
+    assert result.isEmpty()

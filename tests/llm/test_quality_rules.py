@@ -52,7 +52,9 @@ def textbook_model(counts):
     def probability(gram):
         context, backed_off = gram[:-1], lower(gram[1:])
         kept = counts[gram] - discounts[min(counts[gram], 3)]
-        return (kept + freed[context] * backed_off) / totals[context] if totals[context] else backed_off
+        if not totals[context]:
+            return backed_off
+        return (kept + freed[context] * backed_off) / totals[context]
 
     return probability
 
@@ -109,13 +111,15 @@ def test_both_ends_of_the_band_reject(spark, small_dir):
         row["doc_id"]: (row["base_failed"], row["kept"], row["perplexity"] > row["band_high"])
         for row in records(result)
     }
-    assert verdicts == {-1: (False, False, True), -2: (False, False, False), -3: (False, False, True)}
+    too_hard, too_easy = (False, False, True), (False, False, False)
+    assert verdicts == {-1: too_hard, -2: too_easy, -3: too_hard}
 
 
 def test_a_model_of_trusted_documents_rejects_junk_that_is_common(spark):
     clean = [(n, prose(n, 300, 200), "xx") for n in range(30)]
     junk = [(-1 - n, text.replace(" ", "$$$ "), lang) for n, text, lang in clean[:12]]
-    result = apply_rules(documents(spark, clean + junk, SCHEMA), trusted=frame(spark, SCHEMA, *clean))
+    trusted = frame(spark, SCHEMA, *clean)
+    result = apply_rules(documents(spark, clean + junk, SCHEMA), trusted=trusted)
     assert all(row["kept"] == (row["doc_id"] >= 0) for row in records(result))
 
 

@@ -20,7 +20,9 @@ from firmbook.llm.simhash import near_duplicate_groups
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the labelled ones, scores below one half."""
-    model = fit_quality_model(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
+    model = fit_quality_model(
+        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    )
     return docs.where(quality_score(model) >= 0.5)
 
 

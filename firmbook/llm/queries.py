@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmbook.frames import exprs
 from firmbook.llm.chat import INSTRUCTION_TEMPLATE, format_conversations, masked_texts
 from firmbook.llm.corpus import HELD_OUT, read_table
 from firmbook.llm.de_bruijn import remove_repeated_spans
@@ -46,21 +47,32 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, then digest the turns and the trained text read back from them."""
-    read_back = format_conversations(turns).selectExpr(
-        "conv_id",
-        f"{INSTRUCTION_TEMPLATE.parse('formatted')} AS turns",
-        f"array_join({masked_texts()}, '') AS trained",
-        "bigint(length(formatted)) AS formatted_chars",
-    )
+def chat_digests(turns: DataFrame, turns_per_part: int = 1000) -> DataFrame:
+    """Format conversations, then digest the turns and the trained text read back from them.
+
+    A long conversation is formatted and parsed in parts. Only SHA-256 needs them in one place.
+    """
     listed = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
-    return read_back.selectExpr(
+    conversations = (
+        format_conversations(turns, turns_per_part=turns_per_part)
+        .selectExpr("*", f"{INSTRUCTION_TEMPLATE.parse('formatted')} AS turns")
+        .selectExpr("*", f"{listed} AS listed", f"array_join({masked_texts()}, '') AS trained")
+        .groupBy("conv_id")
+        .agg(
+            *exprs(
+                "sum(size(turns)) AS n_turns",
+                "sum(length(trained)) AS loss_chars",
+                "sum(length(formatted)) AS formatted_chars",
+                "sort_array(collect_list(struct(part IS NULL, part, listed, trained))) AS parts",
+            )
+        )
+    )
+    return conversations.selectExpr(
         "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        f"sha2({listed}, 256) AS turns_sha256",
-        "bigint(length(trained)) AS loss_chars",
-        "sha2(trained, 256) AS loss_sha256",
+        "n_turns",
+        "sha2(array_join(parts.listed, ''), 256) AS turns_sha256",
+        "loss_chars",
+        "sha2(array_join(parts.trained, ''), 256) AS loss_sha256",
         "formatted_chars",
     )
 

@@ -65,6 +65,7 @@ def test_the_parts_of_a_long_conversation_add_up_to_it(spark):
     assert [len(part.loss_mask) for part in parts] == [1000, 1000, 500]
     whole = format_conversations(turns).first()
     assert "".join(part.formatted for part in parts) == whole.formatted
+    assert tuples(queries.chat_digests(turns, 100)) == tuples(queries.chat_digests(turns, 5000))
 
 
 def test_a_marker_that_content_could_imitate_is_refused():

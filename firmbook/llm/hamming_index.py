@@ -4,14 +4,17 @@ Neighbours in Gray order share many bits. A node of the index holds the bits on
 fingerprints below it agree, as a mask and a pattern (Tang et al., 2015). Two nodes whose patterns
 already differ too much are dropped with everything below them.
 
-Fingerprints within distance d agree on one of any d + 1 disjoint blocks of bits. So there is one
-index per block, over fingerprints rotated to have that block first, and a search stays among
-those that share it. Spark sorts each index and cuts it into pages of bounded size, however
-crowded a block is. Pages are paired by their root nodes, and a task descends one pair at a time.
+If the bits are cut into d + k blocks, fingerprints within distance d agree on k of them (Manku,
+Jain and Das Sarma, 2007). So there is one index per choice of k blocks, over codes that have those
+blocks first as their key, and a search stays among the codes of one key. k grows with the number
+of fingerprints. Spark sorts each index and cuts it into pages of bounded size, however crowded a
+key is. Pages are paired by their root nodes, and a task descends one pair at a time.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.frames import ship_with_tasks
+from firmbook.functions.cases import literals
 from firmbook.llm.arrays import runs
 from firmbook.storage.workspace import Scratch
 
@@ -26,11 +30,15 @@ ship_with_tasks(__name__)
 
 PAGE_SIZE = 10_000
 
+# Keys are not lengthened if that takes more indexes than this.
+MAX_INDEXES = 100
+
 # A descent works on this many pairs of nodes at a time.
 _PAIRS_PER_STEP = 1 << 15
 
 _PAGE_SCHEMA = (
-    "rotation int, head bigint, tail bigint, mask bigint, pattern bigint, codes array<bigint>"
+    "layout int, head bigint, tail bigint, mask bigint, pattern bigint,"
+    " codes array<bigint>, fingerprints array<bigint>"
 )
 
 Level = tuple[np.ndarray, np.ndarray]
@@ -50,17 +58,18 @@ def _levels(codes: np.ndarray, height: int) -> list[Level]:
 
 def _cut_pages(batches: Iterator[pa.RecordBatch], page_size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rotations, all_codes = batch["rotation"].to_numpy(), batch["code"].to_numpy()
-        for start, length in zip(*runs(rotations), strict=True):
-            for at in range(start, start + length, page_size):
-                codes = all_codes[at : min(at + page_size, start + length)]
+        for start, length in zip(*runs(batch["layout"].to_numpy()), strict=True):
+            for at in range(0, length, page_size):
+                page = batch.slice(start, length).slice(at, page_size)
+                codes = page["code"].to_numpy()
                 mask, pattern = _levels(codes, len(codes).bit_length())[-1]
                 root = {"head": codes[:1], "tail": codes[-1:], "mask": mask, "pattern": pattern}
-                yield pa.record_batch({"rotation": rotations[[at]], **root, "codes": [codes]})
+                leaves = {"codes": [codes], "fingerprints": [page["fingerprint"].to_numpy()]}
+                yield pa.record_batch({"layout": page["layout"][:1]} | root | leaves)
 
 
 def _close_pairs(
-    ours: np.ndarray, theirs: np.ndarray, max_distance: int, block_bits: int
+    ours: np.ndarray, theirs: np.ndarray, max_distance: int, key_bits: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Indexes of the close codes of two pages, found by descending their trees together."""
     height = max(len(ours), len(theirs)).bit_length()
@@ -75,8 +84,8 @@ def _close_pairs(
         a, b = a[exists], b[exists]
         differences = (our_patterns[a] ^ their_patterns[b]) & our_masks[a] & their_masks[b]
         differences = differences.view(np.uint64)
-        share_block = differences < 2 ** (64 - block_bits)
-        near = share_block & (np.bitwise_count(differences) <= max_distance)
+        share_key = differences < 2 ** (64 - key_bits)
+        near = share_key & (np.bitwise_count(differences) <= max_distance)
         a, b = a[near], b[near]
         if level == 0:
             yield a, b
@@ -97,73 +106,101 @@ def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _link_pages(
-    batches: Iterator[pa.RecordBatch], max_distance: int, block_bits: int
+    batches: Iterator[pa.RecordBatch], max_distance: int, key_bits: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rotation, *pages in zip(batch["rotation"].to_pylist(), *batch.columns[1:], strict=True):
-            ours, theirs = (page.values.to_numpy() for page in pages)
-            codes, member = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
-            roots = np.arange(len(codes))
-            for a, b in _close_pairs(ours, theirs, max_distance, block_bits):
+        for row in zip(*batch.columns, strict=True):
+            ours, theirs, *fingerprints = (listed.values.to_numpy() for listed in row)
+            nodes, member = np.unique(np.concatenate(fingerprints), return_inverse=True)
+            roots = np.arange(len(nodes))
+            for a, b in _close_pairs(ours, theirs, max_distance, key_bits):
                 roots = _unite(roots, member[a], member[len(ours) + b])
-            codes = codes.view(np.uint64)
-            restored = ((codes >> rotation) | (codes << (-rotation % 64))).view(np.int64)
-            linked = roots != np.arange(len(codes))
-            yield pa.record_batch({"src": restored[linked], "dst": restored[roots[linked]]})
-
-
-def _in_gray_order(fingerprints: DataFrame, rotations: range) -> DataFrame:
-    ranked = fingerprints.select(
-        "fingerprint", F.explode(F.lit(list(rotations))).alias("rotation")
-    ).selectExpr("rotation", "(fingerprint << rotation) | (fingerprint >>> -rotation) AS code")
-    ranked = ranked.withColumn("gray_rank", F.col("code"))
+            linked = roots != np.arange(len(nodes))
+            yield pa.record_batch({"src": nodes[linked], "dst": nodes[roots[linked]]})
+
+
+def key_blocks_for(count: int, max_distance: int) -> int:
+    """The fewest key blocks with which `count` random fingerprints have at most a page per key."""
+    blocks = 1
+    while (
+        count >> (64 // (max_distance + blocks) * blocks) > PAGE_SIZE
+        and math.comb(max_distance + blocks + 1, max_distance) <= MAX_INDEXES
+    ):
+        blocks += 1
+    return blocks
+
+
+def _in_gray_order(fingerprints: DataFrame, blocks: int, key_blocks: int) -> DataFrame:
+    """Each fingerprint with its `code` in every `layout`. Bits that fill no block stay last."""
+    width = 64 // blocks
+    shifts = range(64 - width, -1, -width)[:blocks]
+    layouts = ", ".join(
+        f"array({literals(sorted(shifts, key=lambda shift: shift not in key))})"
+        for key in combinations(shifts, key_blocks)
+    )
+    moved = (
+        f"((fingerprint >>> sources[{place}]) & (-1L >>> {64 - width})) << {shift}"
+        for place, shift in enumerate(shifts)
+    )
+    ranked = (
+        fingerprints.selectExpr("*", f"posexplode(array({layouts})) AS (layout, sources)")
+        .withColumn("code", F.expr(f"{' | '.join(moved)} | fingerprint & {2 ** shifts[-1] - 1}"))
+        .withColumn("gray_rank", F.col("code"))
+    )
     for shift in (1, 2, 4, 8, 16, 32):
         ranked = ranked.withColumn("gray_rank", F.expr(f"gray_rank ^ (gray_rank >>> {shift})"))
-    return ranked.orderBy("rotation", "gray_rank").select("rotation", "code")
+    return ranked.orderBy("layout", "gray_rank").select("layout", "code", "fingerprint")
 
 
-def _page_pairs(pages: DataFrame, max_distance: int, block_bits: int) -> DataFrame:
+def _page_pairs(pages: DataFrame, max_distance: int, key_bits: int) -> DataFrame:
     """The heads of the pages that may hold close codes; a page is paired with itself too.
 
-    Pages are ranges of the order, so only a page's first and last block continue in others.
+    Pages are ranges of the order, so only a page's first and last key continue in others.
     """
-    blocks = [F.shiftrightunsigned(end, 64 - block_bits) for end in ("head", "tail")]
+    keys = [F.shiftrightunsigned(end, 64 - key_bits) for end in ("head", "tail")]
     roots = pages.select(
-        "rotation",
-        F.explode(F.array_distinct(F.array(*blocks))).alias("block"),
+        "layout",
+        F.explode(F.array_distinct(F.array(*keys))).alias("key"),
         F.struct("head", "mask", "pattern").alias("a"),
     )
     return (
-        roots.join(roots.withColumnRenamed("a", "b"), ["rotation", "block"])
+        roots.join(roots.withColumnRenamed("a", "b"), ["layout", "key"])
         .where("a.head <= b.head")
         .where(f"bit_count((a.pattern ^ b.pattern) & a.mask & b.mask) <= {max_distance}")
-        .selectExpr("rotation", "a.head AS our_head", "b.head AS their_head")
+        .selectExpr("layout", "a.head AS our_head", "b.head AS their_head")
         .distinct()
     )
 
 
 def spanning_links(
-    fingerprints: DataFrame, max_distance: int, scratch: Scratch, page_size: int = PAGE_SIZE
+    fingerprints: DataFrame,
+    max_distance: int,
+    scratch: Scratch,
+    key_blocks: int = 1,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Edges `src`, `dst` that connect what all pairs within `max_distance` bits would connect.
 
     `fingerprints` has one bigint column `fingerprint`, without repeats. A pair of pages gives
-    fewer edges than it has fingerprints, so a dense group never turns into all its pairs.
+    fewer edges than it has fingerprints, so a dense group never turns into all its pairs. The
+    outcome is the same for any `key_blocks` and `page_size`.
     """
-    if not 0 <= max_distance < 64:
-        raise ValueError("max_distance must be from 0 to 63")
-    block_bits = 64 // (max_distance + 1)
-    rotations = range(0, block_bits * (max_distance + 1), block_bits)
+    blocks = max_distance + key_blocks
+    if not 0 < key_blocks <= blocks <= 64:
+        raise ValueError("max_distance must be from 0 to 64 minus the number of key blocks")
+    key_bits = 64 // blocks * key_blocks
     pages = scratch.save(
-        _in_gray_order(fingerprints, rotations).mapInArrow(
+        _in_gray_order(fingerprints, blocks, key_blocks).mapInArrow(
             partial(_cut_pages, page_size=page_size), _PAGE_SCHEMA
         )
     )
-    paired = _page_pairs(pages, max_distance, block_bits)
+    paired = _page_pairs(pages, max_distance, key_bits)
     for side in ("our", "their"):
-        codes = pages.selectExpr("rotation", f"head AS {side}_head", f"codes AS {side}_codes")
-        paired = paired.join(codes, ["rotation", f"{side}_head"])
-    return paired.select("rotation", "our_codes", "their_codes").mapInArrow(
-        partial(_link_pages, max_distance=max_distance, block_bits=block_bits),
+        page = f"struct(codes, fingerprints) AS {side}"
+        leaves = pages.selectExpr("layout", f"head AS {side}_head", page)
+        paired = paired.join(leaves, ["layout", f"{side}_head"])
+    both = paired.select("our.codes", "their.codes", "our.fingerprints", "their.fingerprints")
+    return both.toDF("ours", "theirs", "our_prints", "their_prints").mapInArrow(
+        partial(_link_pages, max_distance=max_distance, key_bits=key_bits),
         "src bigint, dst bigint",
     )

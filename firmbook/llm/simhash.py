@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from firmbook.frames import ship_with_tasks
 from firmbook.llm.arrays import inside, offsets_of, ranges, xxh64
 from firmbook.llm.corpus import Steps, keyed
-from firmbook.llm.hamming_index import PAGE_SIZE, spanning_links
+from firmbook.llm.hamming_index import key_blocks_for, spanning_links
 from firmbook.llm.texts import Texts, sliced_udf
 from firmbook.operators.components import connected_components
 from firmbook.operators.joins import enrich
@@ -56,10 +56,7 @@ def fingerprint(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS)
 
 
 def near_duplicate_groups(
-    docs: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    max_distance: int = MAX_DISTANCE,
-    page_size: int = PAGE_SIZE,
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """For each row: `doc_id`, its `KEY`, `fingerprint`, `component_id` and `is_first`.
 
@@ -71,10 +68,12 @@ def near_duplicate_groups(
     prints = steps.save(
         keyed(docs).withColumn("fingerprint", fingerprint("text", shingle_words)).drop("text")
     )
-    distinct = steps.save(
-        prints.groupBy("fingerprint").agg(F.expr("min(struct(id, variant, doc_id)) AS first"))
+    distinct, measured = steps.save_measured(
+        prints.groupBy("fingerprint").agg(F.expr("min(struct(id, variant, doc_id)) AS first")),
+        "count(*) AS fingerprints",
     )
-    links = spanning_links(distinct.select("fingerprint"), max_distance, steps, page_size)
+    key_blocks = key_blocks_for(measured["fingerprints"], max_distance)
+    links = spanning_links(distinct.select("fingerprint"), max_distance, steps, key_blocks)
     components = connected_components(links).selectExpr("node AS fingerprint", "component")
     grouped = distinct.join(components, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")

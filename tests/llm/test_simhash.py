@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from firmbook.llm import queries
-from firmbook.llm.hamming_index import spanning_links
+from firmbook.llm.hamming_index import key_blocks_for, spanning_links
 from firmbook.llm.simhash import near_duplicate_groups
 from firmbook.session import configured
 from firmbook.storage.workspace import Scratch
@@ -43,8 +43,12 @@ def expected_groups(rows):
     ]
 
 
-@pytest.mark.parametrize(("distance", "page_size"), [(4, 50), (7, 10_000)])
-def test_the_index_links_exactly_what_all_pairs_would(spark, distance, page_size):
+def test_keys_lengthen_with_the_corpus():
+    assert [key_blocks_for(10**power, 4) for power in (0, 7, 8, 10, 11)] == [1, 1, 2, 2, 3]
+
+
+@pytest.mark.parametrize(("distance", "index"), [(4, (1, 50)), (4, (3, 200)), (7, (1, 10_000))])
+def test_the_index_links_exactly_what_all_pairs_would(spark, distance, index):
     draw = random.Random(0)
 
     def near(code, bits):
@@ -56,7 +60,7 @@ def test_the_index_links_exactly_what_all_pairs_would(spark, distance, page_size
     codes = {*codes, *(near(codes[5], 3) for _ in range(400))}
     signed = frame(spark, "fingerprint bigint", *(((c + 2**63) % 2**64 - 2**63,) for c in codes))
     with configured(spark, MANY_TASKS):
-        links = tuples(spanning_links(signed, distance, Scratch(spark, "test"), page_size))
+        links = tuples(spanning_links(signed, distance, Scratch(spark, "test"), *index))
     unsigned = [(a % 2**64, b % 2**64) for a, b in links]
     assert groups(codes, unsigned) == close_groups(codes, distance)
 

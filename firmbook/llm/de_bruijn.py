@@ -20,10 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.frames import exprs, ship_with_tasks
-from firmbook.llm import passages
 from firmbook.llm.arrays import mix, ranges, sliding
 from firmbook.llm.corpus import Steps, keyed
-from firmbook.llm.passages import BLOCK_BYTES, OFFSET_BITS, OFFSET_MASK, WordUnits, block_rows
+from firmbook.llm.passages import (
+    BLOCK_BYTES,
+    FINDINGS_SCHEMA,
+    OFFSET_BITS,
+    OFFSET_MASK,
+    Candidates,
+    WordUnits,
+    block_rows,
+    find_candidates,
+    findings,
+    in_documents,
+    remove_spans,
+)
 from firmbook.llm.texts import list_array
 
 ship_with_tasks(__name__)
@@ -31,7 +42,7 @@ ship_with_tasks(__name__)
 WINDOW_WORDS = 35
 
 _VERIFIED_SCHEMA = (
-    f"found array<struct<{passages.FINDINGS_SCHEMA}>>,"
+    f"found array<struct<{FINDINGS_SCHEMA}>>,"
     " readings array<struct<unitig bigint, words binary>>"
 )
 
@@ -108,12 +119,12 @@ def _read_spans(block: pa.Table, spans: pa.Table, k: int) -> pa.Table:
         "unitig": pa.array([edge for edge, _ in excerpts], pa.int64()),
         "words": pa.array(digests, pa.binary()),
     }
-    lists = {"found": passages.findings(block, units, firsts, stops - 1), "readings": readings}
+    lists = {"found": findings(block, units, firsts, stops - 1), "readings": readings}
     structs = {name: pa.record_batch(columns).to_struct_array() for name, columns in lists.items()}
     return pa.table({name: list_array([len(rows)], rows) for name, rows in structs.items()})
 
 
-def _verified_spans(candidates: passages.Candidates, k: int, steps: Steps) -> DataFrame:
+def _verified_spans(candidates: Candidates, k: int, steps: Steps) -> DataFrame:
     """The findings: where the passages run along repeated unitigs."""
     for seed in count():
         walks = candidates.blocks.drop("digests").mapInArrow(
@@ -128,7 +139,7 @@ def _verified_spans(candidates: passages.Candidates, k: int, steps: Steps) -> Da
             .cogroup(spans.groupBy("source"))
             .applyInArrow(lambda block, rows: _read_spans(block, rows, k), _VERIFIED_SCHEMA)
         )
-        steps.keep_only(*candidates, read)
+        steps.keep_only(*candidates.tables, read)
         variants = read.select(F.inline("readings")).distinct().groupBy("unitig").count()
         if variants.where("count > 1").isEmpty():
             return read.select(F.inline("found"))
@@ -147,7 +158,7 @@ def remove_repeated_spans(
     `keyed`). No rows give no rows.
     """
     docs, steps = keyed(docs), Steps(docs.sparkSession, "de-bruijn")
-    candidates = passages.find_candidates(docs, WordUnits, window, steps, block_bytes)
-    spans = passages.in_documents(_verified_spans(candidates, window, steps), candidates.places)
-    cut = passages.remove_spans(docs, spans, WordUnits, steps)
+    candidates = find_candidates(docs, WordUnits, window, steps, block_bytes)
+    spans = in_documents(_verified_spans(candidates, window, steps), candidates.places)
+    cut = remove_spans(docs, spans, WordUnits, steps)
     return cut.withColumn("kept", F.col("kept").cast("string"))

@@ -23,7 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.frames import exprs, ship_with_tasks
-from firmbook.llm import arrays
+from firmbook.llm.arrays import (
+    first_equal,
+    inside,
+    mix,
+    octets,
+    offsets_of,
+    ranges,
+    runs,
+    sliding,
+    union,
+)
 from firmbook.llm.corpus import KEY, KEY_SCHEMA, Steps
 from firmbook.llm.exchange import PARCEL_SCHEMA, RECORDS_PER_BUCKET, Exchange, gather
 from firmbook.llm.texts import Texts, binary_array, list_array, slices
@@ -58,7 +68,7 @@ class ByteUnits:
     def grams(self, longest: int) -> tuple[np.ndarray, int]:
         """A number for the next few units at each position, and how many units it stands for."""
         width = min(longest, 8)
-        return arrays.octets(self.texts.data) << (64 - 8 * width), width
+        return octets(self.texts.data) << (64 - 8 * width), width
 
     def byte_ranges(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where ranges of positions lie in the bytes."""
@@ -90,29 +100,34 @@ class Candidates(NamedTuple):
 
     `places` has the `KEY`, `start`, `stop` and `digest` of each, and `firsts` those of the earliest
     with each digest. `blocks` has the latter in corpus order: a `block` number and the arrays
-    `digests`, `contents` and `copies`.
+    `digests`, `contents` and `copies`. `text_bytes` is the size of the whole corpus.
     """
 
     places: DataFrame
     firsts: DataFrame
     blocks: DataFrame
+    text_bytes: int
+
+    @property
+    def tables(self) -> tuple[DataFrame, ...]:
+        return self.places, self.firsts, self.blocks
 
 
 def _anchors(batch: pa.RecordBatch, unit: type[Units], window: int) -> np.ndarray:
     """Hash, id, variant, first window and number of windows for each anchor of a batch."""
     units, anchor_size = unit(batch["text"]), (window + 1) // 2
     grams, width = units.grams(anchor_size)
-    ranked = (arrays.mix(grams) << 32) | np.arange(len(grams), dtype=np.uint64)
-    chosen = arrays.sliding(np.minimum, ranked, window - anchor_size + 1)
+    ranked = (mix(grams) << 32) | np.arange(len(grams), dtype=np.uint64)
+    chosen = sliding(np.minimum, ranked, window - anchor_size + 1)
 
-    starts = np.concatenate([arrays.runs(chosen)[0], units.starts[units.starts < len(chosen)]])
+    starts = np.concatenate([runs(chosen)[0], units.starts[units.starts < len(chosen)]])
     starts.sort()
     rows = np.searchsorted(units.starts, starts, "right") - 1
     lengths = np.minimum(np.diff(starts, append=len(chosen)), units.stops[rows] - window + 1 - starts)
     starts, rows, lengths = starts[lengths > 0], rows[lengths > 0], lengths[lengths > 0]
 
     anchors = (chosen[starts] & 0xFFFFFFFF).view(np.int64)
-    hashes = arrays.mix(*(grams[anchors + at] for at in range(0, anchor_size - width + 1, width)))
+    hashes = mix(*(grams[anchors + at] for at in range(0, anchor_size - width + 1, width)))
     keys = (batch[name].to_numpy()[rows] for name in KEY)
     return np.stack([hashes.view(np.int64), *keys, starts - units.starts[rows], lengths])
 
@@ -124,15 +139,15 @@ def _send_anchors(
     and all but one of them go to arbitrary buckets, so a frequent anchor crowds none."""
     for batch in batches:
         records = np.hstack([_anchors(part, unit, window) for part in slices([batch])])
-        first = arrays.first_equal(records[0])
+        first = first_equal(records[0])
         repeated = (np.bincount(first)[first] > 1).astype(np.int64)
-        route = np.where(first == np.arange(len(first)), arrays.mix(records[0]), arrays.mix(*records))
+        route = np.where(first == np.arange(len(first)), mix(records[0]), mix(*records))
         yield exchange.send(route % exchange.buckets, *records, repeated)
 
 
 def _keep_repeated(parcels: pa.Table) -> pa.Table:
     hashes, ids, variants, starts, lengths, repeated = gather(parcels, 6)
-    first = arrays.first_equal(hashes)
+    first = first_equal(hashes)
     windows = {"id": ids, "variant": variants.astype(np.int32), "start": starts}
     return pa.table(windows | {"stop": starts + lengths}).filter(
         (repeated > 0) | (np.bincount(first)[first] > 1)
@@ -148,7 +163,7 @@ def _merged_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
     """Row, start and stop of the union of each row's `spans`."""
     spans = batch["spans"].flatten().to_numpy()
     origins = pc.list_parent_indices(batch["spans"]).to_numpy() << 32
-    starts, stops = arrays.union(origins + (spans >> 32), origins + (spans & 0xFFFFFFFF))
+    starts, stops = union(origins + (spans >> 32), origins + (spans & 0xFFFFFFFF))
     return starts >> 32, starts & 0xFFFFFFFF, stops & 0xFFFFFFFF
 
 
@@ -159,7 +174,7 @@ def _cut_passages(
         units, (rows, starts, stops) = unit(batch["text"]), _merged_spans(batch)
         pieces = -((starts - stops) // WINDOWS_PER_PASSAGE)
         rows, starts, stops = (np.repeat(values, pieces) for values in (rows, starts, stops))
-        starts += arrays.ranges(np.zeros_like(pieces), pieces) * WINDOWS_PER_PASSAGE
+        starts += ranges(np.zeros_like(pieces), pieces) * WINDOWS_PER_PASSAGE
         stops = np.minimum(stops, starts + WINDOWS_PER_PASSAGE) + window - 1
 
         bounds = units.byte_ranges(units.starts[rows] + starts, units.starts[rows] + stops)
@@ -228,7 +243,7 @@ def find_candidates(
         )
     )
     steps.keep_only(places, firsts, blocks)
-    return Candidates(places, firsts, blocks)
+    return Candidates(places, firsts, blocks, text_bytes)
 
 
 def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,7 +255,7 @@ def findings(block: pa.Table, units: Units, firsts: np.ndarray, lasts: np.ndarra
     """The columns of `FINDINGS_SCHEMA` for closed ranges of positions in a block's `units`."""
     rows = np.searchsorted(units.starts, firsts, "right") - 1
     origins = (rows << 32) - units.starts[rows]
-    starts, stops = arrays.union(origins + firsts, origins + lasts + 1)
+    starts, stops = union(origins + firsts, origins + lasts + 1)
     digests = block["digests"][0].values.take(starts >> 32)
     return {"digest": digests, "first": starts & 0xFFFFFFFF, "last": (stops & 0xFFFFFFFF) - 1}
 
@@ -257,7 +272,7 @@ def _remove(batches: Iterator[pa.RecordBatch], unit: type[Units]) -> Iterator[pa
         units, (rows, starts, stops) = unit(batch["text"]), _merged_spans(batch)
         data, text_offsets = units.texts.data, units.texts.offsets
         cut_starts, cut_stops = units.byte_ranges(units.starts[rows] + starts, units.starts[rows] + stops)
-        kept = ~arrays.inside(cut_starts, cut_stops, len(data))
+        kept = ~inside(cut_starts, cut_stops, len(data))
         kept[text_offsets[1:] - 1] = False
         cut_bytes = np.bincount(rows, cut_stops - cut_starts, len(batch)).astype(np.int64)
         spans = pa.StructArray.from_arrays([starts, stops], ["start", "stop"])
@@ -266,7 +281,7 @@ def _remove(batches: Iterator[pa.RecordBatch], unit: type[Units]) -> Iterator[pa
                 "doc_id": batch["doc_id"],
                 "length": units.stops - units.starts,
                 "removed": list_array(np.bincount(rows, minlength=len(batch)), spans),
-                "kept": binary_array(data[kept], arrays.offsets_of(np.diff(text_offsets) - 1 - cut_bytes)),
+                "kept": binary_array(data[kept], offsets_of(np.diff(text_offsets) - 1 - cut_bytes)),
             }
         )
 

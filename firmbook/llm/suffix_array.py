@@ -10,19 +10,32 @@ If a position's two ranks lie as far apart as its two halves, the first is alrea
 whole. Such pairs skip the sort, so later rounds move little more than the borders of repeats.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from firmbook.frames import ship_with_tasks
-from firmbook.llm import passages
+from firmbook.frames import ship_with_tasks, union_all
 from firmbook.llm.arrays import first_equal, inside, mix
 from firmbook.llm.corpus import KEY, Steps, keyed
 from firmbook.llm.exchange import PARCEL_SCHEMA, RECORDS_PER_BUCKET, Exchange, gather, pack, unpack
-from firmbook.llm.passages import BLOCK_BYTES, OFFSET_BITS, OFFSET_MASK, ByteUnits, block_rows
+from firmbook.llm.passages import (
+    BLOCK_BYTES,
+    FINDINGS_SCHEMA,
+    OFFSET_BITS,
+    OFFSET_MASK,
+    ByteUnits,
+    Candidates,
+    block_rows,
+    find_candidates,
+    findings,
+    in_documents,
+    remove_spans,
+)
 
 ship_with_tasks(__name__)
 
@@ -31,8 +44,14 @@ MIN_REPEAT_BYTES = 100
 # The first round needs no ranks: its pair is two times eight bytes of the text itself.
 _FIRST_REACH = 16
 
+# A pair takes up to this many bytes in a shuffle. A round sorts its buckets in waves that are no
+# larger than the corpus, unless that is too little to be worth a job.
+_BYTES_PER_PAIR = 10
+MIN_WAVE_BYTES = 512 << 20
+
 # `lags` holds each position minus its rank, which is constant along a repeat and packs well.
-_RANKS_SCHEMA = "block bigint, sizes binary, lags binary, repeats bigint"
+# `repeats` counts the positions that are not their own rank, and `pairs` what is to sort next.
+_RANKS_SCHEMA = "block bigint, sizes binary, lags binary, repeats bigint, pairs bigint"
 
 
 def _fitting(sizes: np.ndarray, reach: int) -> np.ndarray:
@@ -56,10 +75,17 @@ class _Round(NamedTuple):
     """One reranking, from prefixes of `known` bytes to prefixes of `reach` bytes."""
 
     known: int
-    reach: int
+    threshold: int
     to_buckets: Exchange
     to_blocks: Exchange
 
+    @property
+    def reach(self) -> int:
+        return min(max(2 * self.known, _FIRST_REACH), self.threshold)
+
+    def _needs_sorting(self, sizes: np.ndarray, lags: np.ndarray) -> np.ndarray:
+        return _fitting(sizes, self.reach) & (lags != np.roll(lags, self.known - self.reach))
+
     def _pairs(self, block: pa.RecordBatch | pa.Table) -> _Pairs:
         if not self.known:
             units = ByteUnits(block["contents"][0].values)
@@ -69,21 +95,20 @@ class _Round(NamedTuple):
             return _Pairs(at, grams[at], grams[at + self.reach - width], sizes, lags)
 
         (sizes,), (lags,) = (unpack(block[name][0].as_py(), 1) for name in ("sizes", "lags"))
-        offset, fits = self.reach - self.known, _fitting(sizes, self.reach)
-        at = np.flatnonzero(fits & (lags != np.roll(lags, -offset)))
+        at, offset = np.flatnonzero(self._needs_sorting(sizes, lags)), self.reach - self.known
         positions = (block["block"][0].as_py() << OFFSET_BITS) + at
         left, right = positions - lags[at], positions + offset - lags[at + offset]
-        return _Pairs(at, left, right, sizes, lags * fits)
+        return _Pairs(at, left, right, sizes, lags * _fitting(sizes, self.reach))
 
-    def send_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each distinct pair of a block to the pair's bucket, with its first position."""
+    def send_pairs(self, batches: Iterator[pa.RecordBatch], wave: range) -> Iterator[pa.RecordBatch]:
+        """Send a block's distinct pairs for the buckets of a wave, each with its first position."""
         for block in block_rows(batches):
             at, left, right, *_ = self._pairs(block)
-            distinct = np.flatnonzero(first_equal(left, right) == np.arange(len(at)))
-            left, right = left[distinct], right[distinct]
-            positions = (block["block"][0].as_py() << OFFSET_BITS) + at[distinct]
-            buckets = mix(right, left) % self.to_buckets.buckets
-            yield self.to_buckets.send(buckets, left, right, positions)
+            buckets = (mix(right, left) >> 32) * self.to_buckets.buckets >> 32
+            due = np.flatnonzero((buckets >= wave.start) & (buckets < wave.stop))
+            due = due[first_equal(left[due], right[due]) == np.arange(len(due))]
+            positions = (block["block"][0].as_py() << OFFSET_BITS) + at[due]
+            yield self.to_buckets.send(buckets[due], left[due], right[due], positions)
 
     def sort_pairs(self, parcels: pa.Table) -> pa.Table:
         """Answer each position of a bucket whose pair occurs earlier with the earliest position."""
@@ -102,36 +127,50 @@ class _Round(NamedTuple):
         lags[positions & OFFSET_MASK] = positions - ranks
         first = at[first_equal(left, right)]
         lags[at] = at - first + lags[first]
+        open_next = self._replace(known=self.reach)._needs_sorting(sizes, lags)
         packed = {"sizes": [pack([sizes])], "lags": [pack([lags])]}
-        return pa.table({"block": block["block"], **packed, "repeats": [np.count_nonzero(lags)]})
+        counts = {"repeats": [np.count_nonzero(lags)], "pairs": [np.count_nonzero(open_next)]}
+        return pa.table({"block": block["block"]} | packed | counts)
+
+    def answers(self, ranks: DataFrame, wave: range) -> DataFrame:
+        """The outcome of sorting the buckets of a wave, addressed to the blocks."""
+        pairs = ranks.mapInArrow(partial(self.send_pairs, wave=wave), PARCEL_SCHEMA)
+        by_bucket = self.to_buckets.deliver(pairs).groupBy("bucket")
+        return by_bucket.applyInArrow(lambda parcels: self.sort_pairs(parcels), PARCEL_SCHEMA)
+
+    def next_ranks(self, ranks: DataFrame, answers: DataFrame) -> DataFrame:
+        """Rows of `_RANKS_SCHEMA` for prefixes of `reach` bytes."""
+        # Packed ranks are far smaller than the work on them, so their tasks are not sized by bytes.
+        tasks = math.ceil(self.to_blocks.buckets / 4)
+        answers = self.to_blocks.deliver(answers).repartition(tasks, "bucket")
+        return (
+            ranks.repartition(tasks, "block")
+            .groupBy("block")
+            .cogroup(answers.groupBy("bucket"))
+            .applyInArrow(lambda block, parcels: self.rerank(block, parcels), _RANKS_SCHEMA)
+        )
 
 
-def _rank_suffixes(candidates: passages.Candidates, threshold: int, steps: Steps) -> DataFrame:
+def _rank_suffixes(candidates: Candidates, threshold: int, steps: Steps) -> DataFrame:
     """Rows of `_RANKS_SCHEMA` for prefixes of `threshold` bytes."""
-    positions = candidates.firsts.selectExpr("coalesce(sum(stop - start), 0)").first()[0]
-    # Packed ranks are far smaller than the work on them, so their tasks are not sized by bytes.
-    tasks = 1 + positions // (4 * BLOCK_BYTES)
+    pairs = candidates.firsts.selectExpr("coalesce(sum(stop - start), 0)").first()[0]
+    to_blocks = Exchange(1 + pairs // BLOCK_BYTES, width=2)
+    pairs_per_wave = max(candidates.text_bytes, MIN_WAVE_BYTES) / _BYTES_PER_PAIR
+    wave_size = math.ceil(pairs_per_wave / RECORDS_PER_BUCKET)
     ranks, known = candidates.blocks.select("block", "contents"), 0
-    to_buckets = Exchange(1 + positions // RECORDS_PER_BUCKET, width=3)
-    to_blocks = Exchange(1 + positions // BLOCK_BYTES, width=2)
-    while True:
-        reach = min(max(2 * known, _FIRST_REACH), threshold)
-        this = _Round(known, reach, to_buckets, to_blocks)
-        pairs = to_buckets.deliver(ranks.mapInArrow(this.send_pairs, PARCEL_SCHEMA))
-        answers = to_blocks.deliver(
-            pairs.groupBy("bucket").applyInArrow(lambda rows: this.sort_pairs(rows), PARCEL_SCHEMA)
-        )
+    while known < threshold:
+        buckets = range(1 + pairs // RECORDS_PER_BUCKET)
+        this = _Round(known, threshold, Exchange(len(buckets), width=3), to_blocks)
+        waves = (buckets[first : first + wave_size] for first in buckets[::wave_size])
+        answers = union_all(steps.save(this.answers(ranks, wave)) for wave in waves)
         ranks, measured = steps.save_measured(
-            ranks.repartition(tasks, "block")
-            .groupBy("block")
-            .cogroup(answers.repartition(tasks, "bucket").groupBy("bucket"))
-            .applyInArrow(lambda block, parcels: this.rerank(block, parcels), _RANKS_SCHEMA),
-            "sum(repeats) AS repeats",
+            this.next_ranks(ranks, answers), "sum(repeats) AS repeats", "sum(pairs) AS pairs"
         )
-        steps.keep_only(*candidates, ranks)
-        known = reach
-        if known == threshold or not measured["repeats"]:
-            return ranks
+        steps.keep_only(*candidates.tables, ranks)
+        if not measured["repeats"]:
+            break
+        known, pairs = this.reach, measured["pairs"]
+    return ranks
 
 
 def remove_earlier_seen(
@@ -148,21 +187,21 @@ def remove_earlier_seen(
     no copy of itself. No rows give no rows.
     """
     docs, steps = keyed(docs), Steps(docs.sparkSession, "suffix-array")
-    candidates = passages.find_candidates(docs, ByteUnits, min_bytes, steps, block_bytes)
+    candidates = find_candidates(docs, ByteUnits, min_bytes, steps, block_bytes)
 
     def repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in block_rows(batches):
             starts = np.flatnonzero(unpack(block["lags"][0].as_py(), 1))
             units = ByteUnits(block["contents"][0].values)
-            yield pa.record_batch(passages.findings(block, units, starts, starts + min_bytes - 1))
+            yield pa.record_batch(findings(block, units, starts, starts + min_bytes - 1))
 
     found = (
         _rank_suffixes(candidates, min_bytes, steps)
         .join(candidates.blocks, "block")
         .select("lags", "digests", "contents")
-        .mapInArrow(repeated_runs, passages.FINDINGS_SCHEMA)
+        .mapInArrow(repeated_runs, FINDINGS_SCHEMA)
     )
     # Every suffix of a passage's later copy has the rank of the first copy's, which is earlier.
     copies = candidates.places.join(candidates.firsts, [*KEY, "start"], "left_anti").drop("digest")
-    spans = passages.in_documents(found, candidates.firsts).unionByName(copies)
-    return passages.remove_spans(docs, spans, ByteUnits, steps)
+    spans = in_documents(found, candidates.firsts).unionByName(copies)
+    return remove_spans(docs, spans, ByteUnits, steps)

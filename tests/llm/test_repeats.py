@@ -7,7 +7,7 @@ from itertools import groupby
 
 import pytest
 
-from firmbook.llm import de_bruijn, queries
+from firmbook.llm import de_bruijn, queries, suffix_array
 from firmbook.llm.de_bruijn import remove_repeated_spans
 from firmbook.llm.suffix_array import remove_earlier_seen
 from tests.llm.samples import documents, in_corpus_order, ordered, prose, stored, with_odd_rows
@@ -81,7 +81,9 @@ def test_earlier_seen_bytes_are_removed(spark):
 
 
 @pytest.mark.parametrize("window", [7, 37])
-def test_suffix_ranks_hold_among_dense_repeats(spark, window):
+def test_suffix_ranks_hold_among_dense_repeats_in_several_waves(spark, monkeypatch, window):
+    monkeypatch.setattr(suffix_array, "RECORDS_PER_BUCKET", 2000)
+    monkeypatch.setattr(suffix_array, "MIN_WAVE_BYTES", 120_000)
     rows = dense_rows("aaaaaab", "")
     result = remove_earlier_seen(documents(spark, rows), window, block_bytes=4000)
     assert tuples(result) == without_earlier_seen(rows, window)

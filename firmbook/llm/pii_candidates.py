@@ -65,8 +65,11 @@ GENERATORS = (
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}+(?![\w:])"),
     # A card number in its usual groups, also where more digits follow it.
     Generator("card", r"(?<![0-9])(?:[0-9]{13,19}+|[0-9]{4}(?:[ .-][0-9]{4}){3})(?![0-9])"),
-    # A phone number without its country.
-    Generator("phone", r"(?<![\w+(])(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,5}[ .-]\d{4}(?!\d)"),
+    # A phone number in its usual groups, with or without its country.
+    Generator(
+        "phone",
+        r"(?<![\w+(])(?:\+\d{1,3} )?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,5}[ .-]\d{4}(?!\d)",
+    ),
     # A US social security number or a Brazilian taxpayer number.
     Generator("identity", r"(?<!\d)\d{3}(?:-\d{2}-\d{4}|\.\d{3}\.\d{3}-\d{2})(?!\d)"),
     # An IBAN.
@@ -79,13 +82,14 @@ GENERATORS = (
 # Every generator needs one of these characters, so a text without any is scanned only once.
 _CLUE = r"[0-9@=:(\[]"
 
-# Words in front of a span that tell what it is.
+# Beginnings of words, also within camelCase, that tell what the span behind them is.
+_WORD_START = "(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
 CUES = {
     "payment": "card|visa|mastercard|amex|iban|account|pay",
     "telephone": "phone|tel\\b|call|mobile|fax|contact",
     "identity": "ssn|social security|cpf|taxpayer",
-    "network": "\\bip|host|server|client|address",
-    "credential": "token|secret|passw|pwd|key|bearer|auth|credential",
+    "network": "ip|host|server|client|address",
+    "credential": "token|secret|passw|pwd|key|apikey|bearer|auth|credential",
     "impersonal": "order|invoice|version|isbn|serial|part|ticket|commit|sha|checksum|total|track",
 }
 
@@ -108,7 +112,7 @@ _FORMAT_FEATURES = (
 )
 
 _CONTEXT_FEATURES = (
-    *(f"before RLIKE {literal(f'(?i){words}')}" for words in CUES.values()),
+    *(f"before RLIKE {literal(f'{_WORD_START}(?i:{words})')}" for words in CUES.values()),
     f"""before RLIKE {literal('''[=:] ?["']?$''')}""",
     "before RLIKE '[0-9][ .-]?$'",
     "before RLIKE '[A-Za-z_/-]$'",

@@ -63,7 +63,7 @@ _FAMILIES = (
     _Family("card", _CARDS, (*_BARE, "card {}", "Visa: {}"), _with_luhn_digit),
     _Family("card", _CARDS[:2], ("{} ################", "#### {}", "{} ###"), _with_luhn_digit),
     _Family("card", _CARDS, ("card number {}", "my Mastercard is {}"), _with_wrong_luhn_digit),
-    _Family("phone", (*_PHONES, "+# (###) ###-####"), (*_BARE, "call {}", "Tel: {}")),
+    _Family("phone", (*_PHONES, "+# (###) ###-####"), (*_BARE, "call {}", "Tel: {}", "{} ###")),
     _Family("phone", ("0## #### ####", "### ### ####"), ("phone {}", "mobile: {}", "fax {}")),
     _Family("identity", ("###-##-####", "###.###.###-##"), (*_BARE, "SSN {}", "CPF: {}")),
     _Family("account", _IBANS, (*_BARE, "IBAN {}", "pay to {}"), _with_iban_digits),

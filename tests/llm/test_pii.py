@@ -75,6 +75,8 @@ def test_context_decides_and_redaction_keeps_the_rest(spark, model):
         "é😀 write to ann@mail.example, or 10.0.0.1": "é😀 write to [EMAIL], or [IP]",
         f'so token = "{hexadecimal}" ok': 'so token = "[SECRET]" ok',
         "4111111111111111 5500005555555559 end": "[CARD] [CARD] end",
+        f'Natasha: myToken = "{hexadecimal}"': 'Natasha: myToken = "[SECRET]"',
+        "+1 (202) 555-0143 192.168.100.200": "[PHONE] [IP]",
         "please call 202-555-0143 now": "please call [PHONE] now",
         "+1 (202) 555-0143﻿!": "[PHONE]﻿!",
         "1.2.3.4@mail.example": "[EMAIL]",

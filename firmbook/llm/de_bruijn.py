@@ -128,7 +128,8 @@ def _verified_spans(candidates: Candidates, k: int, steps: Steps) -> DataFrame:
     """The findings: where the passages run along repeated unitigs."""
     for seed in count():
         walks = candidates.blocks.drop("digests").mapInArrow(
-            partial(_walk, k=k, seed=seed), "edge bigint, entry bigint, position bigint, copies bigint"
+            partial(_walk, k=k, seed=seed),
+            "edge bigint, entry bigint, position bigint, copies bigint",
         )
         unitigs = steps.save(_compact(steps.save(_repeated_edges(walks))))
         spans = walks.join(unitigs, "edge").selectExpr(

@@ -123,7 +123,8 @@ def _anchors(batch: pa.RecordBatch, unit: type[Units], window: int) -> np.ndarra
     starts = np.concatenate([runs(chosen)[0], units.starts[units.starts < len(chosen)]])
     starts.sort()
     rows = np.searchsorted(units.starts, starts, "right") - 1
-    lengths = np.minimum(np.diff(starts, append=len(chosen)), units.stops[rows] - window + 1 - starts)
+    windows_left = units.stops[rows] - window + 1 - starts
+    lengths = np.minimum(np.diff(starts, append=len(chosen)), windows_left)
     starts, rows, lengths = starts[lengths > 0], rows[lengths > 0], lengths[lengths > 0]
 
     anchors = (chosen[starts] & 0xFFFFFFFF).view(np.int64)
@@ -191,7 +192,7 @@ def _fill_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
     first_block = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
     for number, batch in enumerate(slices(batches, block_bytes, "content")):
         if number == _BLOCKS_PER_TASK:
-            raise OverflowError("too much text in one partition; raise spark.sql.shuffle.partitions")
+            raise OverflowError("too much text in a partition; raise spark.sql.shuffle.partitions")
         lists = [list_array([len(batch)], column) for column in batch.columns]
         yield pa.record_batch(
             [pa.array([first_block + number]), *lists], ["block", "digests", "contents", "copies"]
@@ -214,8 +215,8 @@ def find_candidates(
             partial(_send_anchors, unit=unit, window=window, exchange=exchange), PARCEL_SCHEMA
         )
     )
-    repeated = exchange.deliver(anchors).groupBy("bucket").applyInArrow(_keep_repeated, _SPANS_SCHEMA)
-    windows = steps.save(_by_document(repeated))
+    by_bucket = exchange.deliver(anchors).groupBy("bucket")
+    windows = steps.save(_by_document(by_bucket.applyInArrow(_keep_repeated, _SPANS_SCHEMA)))
     steps.keep_only(windows)
     passages = steps.save(
         docs.select(*KEY, "text")
@@ -271,7 +272,8 @@ def _remove(batches: Iterator[pa.RecordBatch], unit: type[Units]) -> Iterator[pa
     for batch in slices(batches):
         units, (rows, starts, stops) = unit(batch["text"]), _merged_spans(batch)
         data, text_offsets = units.texts.data, units.texts.offsets
-        cut_starts, cut_stops = units.byte_ranges(units.starts[rows] + starts, units.starts[rows] + stops)
+        origins = units.starts[rows]
+        cut_starts, cut_stops = units.byte_ranges(origins + starts, origins + stops)
         kept = ~inside(cut_starts, cut_stops, len(data))
         kept[text_offsets[1:] - 1] = False
         cut_bytes = np.bincount(rows, cut_stops - cut_starts, len(batch)).astype(np.int64)

@@ -100,7 +100,9 @@ class _Round(NamedTuple):
         left, right = positions - lags[at], positions + offset - lags[at + offset]
         return _Pairs(at, left, right, sizes, lags * _fitting(sizes, self.reach))
 
-    def send_pairs(self, batches: Iterator[pa.RecordBatch], wave: range) -> Iterator[pa.RecordBatch]:
+    def send_pairs(
+        self, batches: Iterator[pa.RecordBatch], wave: range
+    ) -> Iterator[pa.RecordBatch]:
         """Send a block's distinct pairs for the buckets of a wave, each with its first position."""
         for block in block_rows(batches):
             at, left, right, *_ = self._pairs(block)

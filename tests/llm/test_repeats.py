@@ -21,7 +21,7 @@ def outcome(units, starts, window):
         gone[start : start + window] = b"\1" * window
     groups = [list(run) for is_gone, run in groupby(range(len(units)), gone.__getitem__) if is_gone]
     runs = [{"start": run[0], "stop": run[-1] + 1} for run in groups]
-    return len(units), runs, [unit for unit, is_gone in zip(units, gone, strict=True) if not is_gone]
+    return len(units), runs, [unit for at, unit in enumerate(units) if not gone[at]]
 
 
 def windows(units, window):
@@ -71,7 +71,7 @@ def planted_rows():
 def dense_rows(alphabet, separator):
     """Texts over so few symbols that repeats overlap and branch everywhere."""
     draw = random.Random(0)
-    return list(enumerate(separator.join(draw.choices(alphabet, k=draw.randrange(300))) for _ in range(150)))
+    return [(n, separator.join(draw.choices(alphabet, k=draw.randrange(300)))) for n in range(150)]
 
 
 def test_earlier_seen_bytes_are_removed(spark):
@@ -96,10 +96,12 @@ def test_repeated_word_spans_are_removed_everywhere(spark):
 
 
 def test_a_branching_graph_with_colliding_hashes_is_verified_and_rebuilt(spark, monkeypatch):
-    sound = de_bruijn._edge_hashes
-    monkeypatch.setattr(
-        de_bruijn, "_edge_hashes", lambda units, k, seed: sound(units, k, seed) >> (0 if seed else 54)
-    )
+    sound_hashes = de_bruijn._edge_hashes
+
+    def poor_at_first(units, k, seed):
+        return sound_hashes(units, k, seed) >> (0 if seed else 54)
+
+    monkeypatch.setattr(de_bruijn, "_edge_hashes", poor_at_first)
     rows = dense_rows(["a", "b", "é"], " ")
     result = remove_repeated_spans(documents(spark, rows), 11, block_bytes=8000)
     assert kept_words(result) == without_repeated_spans(rows, 11)

@@ -16,7 +16,7 @@ from firmbook.frames import exprs, union_all
 from firmbook.functions.dates import iso_date_text
 from firmbook.functions.keys import DOCUMENT_KEY, HAS_DOCUMENT_KEY
 from firmbook.functions.text import split_codes, squeeze_or_empty
-from firmbook.operators.dedupe import greatest_per_key
+from firmbook.operators.dedupe import greatest_per_key, without_lesser_repeats
 from firmbook.operators.joins import enrich
 from firmbook.schemas import columns_through
 from firmbook.sources.tables import Tables
@@ -153,11 +153,14 @@ def _company_fields(tables: Tables, partners: str) -> DataFrame:
     )
 
 
+def _with_keys(estabelecimento: DataFrame, through: str = LAST_SHOWN_COLUMN) -> DataFrame:
+    columns = columns_through("estabelecimento", through)
+    return estabelecimento.where(HAS_DOCUMENT_KEY).selectExpr(f"{DOCUMENT_KEY} AS cnpj", *columns)
+
+
 def keyed_establishments(estabelecimento: DataFrame, through: str = LAST_SHOWN_COLUMN) -> DataFrame:
     """One row per document key `cnpj`, the greatest, with the raw columns up to `through`."""
-    columns = columns_through("estabelecimento", through)
-    keyed = estabelecimento.where(HAS_DOCUMENT_KEY).selectExpr(f"{DOCUMENT_KEY} AS cnpj", *columns)
-    return greatest_per_key(keyed, ["cnpj"])
+    return greatest_per_key(_with_keys(estabelecimento, through), ["cnpj"])
 
 
 def assemble(
@@ -193,4 +196,5 @@ def assemble(
 
 def documents(tables: Tables, keep: Sequence[str] = ()) -> DataFrame:
     """The documents of a drop, one per establishment key."""
-    return assemble(keyed_establishments(tables["estabelecimento"]), tables, keep)
+    establishments = without_lesser_repeats(_with_keys(tables["estabelecimento"]), "cnpj")
+    return assemble(establishments, tables, keep)

@@ -6,7 +6,7 @@ from firmbook.documents import assembly
 from firmbook.documents.json_text import as_json, fingerprint
 from firmbook.functions.keys import DOCUMENT_KEY, HAS_DOCUMENT_KEY
 from firmbook.operators.dedupe import greatest_per_key
-from firmbook.operators.joins import KeyFilter
+from firmbook.operators.joins import MAX_BROADCAST_KEYS, KeyFilter
 from firmbook.operators.periods import distinct_months
 from firmbook.schemas import ESTABLISHMENT_COLUMNS, columns_through
 from firmbook.sources.tables import Tables
@@ -30,10 +30,12 @@ def settle(deliveries: DataFrame, through: str = ESTABLISHMENT_COLUMNS[-1]) -> D
 
 
 def _monthly_json(deliveries: DataFrame, tables: Tables, partners: str) -> DataFrame:
-    delivered = KeyFilter(deliveries, "cnpj_basico")
-    companies = tables.narrowed(lambda rows: delivered(rows, "cnpj_basico"))
+    # An estimate needs no shuffle, and spares a full drop the listing of its companies.
+    if deliveries.selectExpr("approx_count_distinct(cnpj_basico)").first()[0] < MAX_BROADCAST_KEYS:
+        delivered = KeyFilter(deliveries, "cnpj_basico")
+        tables = tables.narrowed(lambda rows: delivered(rows, "cnpj_basico"))
     settled = settle(deliveries, assembly.LAST_SHOWN_COLUMN)
-    return as_json(assembly.assemble(settled, companies, ["mes"], partners))
+    return as_json(assembly.assemble(settled, tables, ["mes"], partners))
 
 
 def monthly_documents(deliveries: DataFrame, tables: Tables) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmbook.operators.joins import KeyFilter
+
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Keep the greatest row of each key, comparing `by` and then the other columns in order.
@@ -20,6 +22,17 @@ def least_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -
     return _one_per_key(rows, key, by, "min")
 
 
+def without_lesser_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """`greatest_per_key` for wide stored rows whose `key` seldom repeats.
+
+    The keys alone are counted first. Only the rows of repeated keys are then shuffled and sorted.
+    """
+    hashes = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
+    repeated, of_key = KeyFilter(hashes.where("count > 1"), "key_hash"), f"xxhash64({key})"
+    settled = greatest_per_key(repeated(rows, of_key), [key])
+    return repeated.dropped(rows, of_key).unionByName(settled)
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str], pick: str) -> DataFrame:
     compared = [*by, *(column for column in rows.columns if column not in (*key, *by))]
     picked = F.expr(f"{pick}(struct({', '.join(compared)})) AS picked")

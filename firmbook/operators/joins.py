@@ -71,3 +71,9 @@ class KeyFilter:
         if self._hashes is None:
             return rows
         return rows.join(self._hashes, F.expr(f"xxhash64({key}) = wanted_hash"), "left_semi")
+
+    def dropped(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows that the filter does not pass."""
+        if self._hashes is None:
+            return rows.limit(0)
+        return rows.join(self._hashes, F.expr(f"xxhash64({key}) = wanted_hash"), "left_anti")

@@ -13,6 +13,7 @@ from firmbook.functions.keys import KEY_LENGTH, company_of, is_company_key, type
 from firmbook.functions.text import matches
 from firmbook.operators.joins import KeyFilter
 from firmbook.sources.tables import Tables
+from firmbook.storage.workspace import Scratch
 
 # A malformed company key, such as a padded one, can still be part of a well-formed document key.
 # All such rows count as one company, which every lookup reads.
@@ -35,10 +36,10 @@ def _answers(keys: DataFrame, documents: DataFrame) -> DataFrame:
     return joined.selectExpr(*keys.columns, "json IS NOT NULL AS found", "json")
 
 
-def look_up(tables: Tables, keys: DataFrame) -> DataFrame:
+def look_up(tables: Tables, keys: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Add `found` and `json` to a frame, of any size, of distinct 14-digit keys `cnpj`."""
     companies = keys.selectExpr(f"explode(array({company_of('cnpj')}, '{_MALFORMED}')) AS company")
-    of_companies = KeyFilter(companies, "company")
+    of_companies = KeyFilter(companies, "company", scratch)
     narrowed = tables.narrowed(lambda rows: of_companies(rows, _COMPANY))
     wanted = keyed_establishments(narrowed["estabelecimento"]).join(keys, "cnpj", "left_semi")
     return _answers(keys, as_json(assemble(wanted, narrowed)))

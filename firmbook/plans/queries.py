@@ -22,7 +22,7 @@ from firmbook.settings import DEFAULT_SETTINGS, Settings
 from firmbook.sources import delivery_log
 from firmbook.sources.delimited import shown_path
 from firmbook.sources.tables import Tables
-from firmbook.storage.workspace import Scratch, fresh_folder, materialize
+from firmbook.storage.workspace import Scratch, fresh_folder
 
 logger = logging.getLogger(__name__)
 
@@ -160,10 +160,12 @@ def lookup_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Answer all keys in the request log at once, with a document or as not found."""
-    tables = Tables.from_parquet(spark, data_dir)
-    keys = materialize(lookup.requested_keys(tables["key_lookups"]), "requested-keys")
-    answers = lookup.look_up(tables, keys)
-    return export.export_answers(answers, output_dir or fresh_folder(spark, "answers"))
+    tables, scratch = Tables.from_parquet(spark, data_dir), Scratch(spark, "requested-keys")
+    keys = scratch.save(lookup.requested_keys(tables["key_lookups"]))
+    answers = lookup.look_up(tables, keys, scratch)
+    stored = export.export_answers(answers, output_dir or fresh_folder(spark, "answers"))
+    scratch.keep_only()
+    return stored
 
 
 def _published(tables: Tables, output_dir: str | None) -> publish.PublishedStore:

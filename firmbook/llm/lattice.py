@@ -13,37 +13,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.frames import local_frame
+from firmbook.functions.cases import literals
+from firmbook.llm.expressions import let
 from firmbook.llm.piece_model import NEVER, PIECE_SCHEMA, PieceModel
 
+# The fold's state. For each position so far, `via` has the index of the best path's last edge and
+# `totals` that path's score. Spark copies the state at every step, so it holds only numbers.
+_ORIGIN = "struct(array(-1) AS via, array(0D) AS totals)"
+
 # Some edge `c` spans the start of `e` and is formed while both of its own ends are still open.
-# Of simultaneous merges the leftmost goes first.
-_MERGED_ACROSS = """exists(edges, c ->
-    c.start < e.start AND c.stop > e.start
-    AND c.stop <= e.stop AND c.start >= best[e.start].start
-    AND c.merged_at < best[e.start].seams[c.start - best[e.start].start]
+# Of simultaneous merges the leftmost goes first. Such edges lie between `e` and the edge before it.
+_BEFORE = "best.via[e.start]"
+_MERGED_ACROSS = f"""exists(slice(lattice, {_BEFORE} + 2, e.index - {_BEFORE} - 1), c ->
+    c.start < e.start AND c.stop > e.start AND c.start >= lattice[{_BEFORE}].start
+    AND c.merged_at < lattice[{_BEFORE}].seams[c.start - lattice[{_BEFORE}].start]
     AND c.merged_at <= e.seams[c.stop - e.start])"""
 
 
 def _viterbi(model: PieceModel) -> str:
-    """SQL for the ids along the best path through `edges`, which are ordered by stop and start."""
-    character_bytes = "regexp_extract_all(hex(substring(word, e.stop, 1)), '..', 0)"
-    byte_id = f"array({', '.join(map(str, model.byte_ids))})[int(conv(digits, 16, 10))]"
-    ids = f"if(e.id IS NULL, transform({character_bytes}, digits -> {byte_id}), array(e.id))"
-    total = "best[e.start].total + e.score"
-    allowed = f"NOT {_MERGED_ACROSS}" if model.is_bpe else "true"
-    path = f"struct({total} AS total, concat(best[e.start].ids, {ids}) AS ids, e.start, e.seams)"
-    origin = (
-        "CAST(struct(0, array(), 0, array())"
-        " AS struct<total: double, ids: array<int>, start: int, seams: array<int>>)"
-    )
-    return f"""aggregate(
-        edges,
-        array({origin}),
-        (best, e) -> if(
-            (size(best) = e.stop OR {total} > best[e.stop].total) AND {allowed},
-            array_append(slice(best, 1, e.stop), {path}),
-            best),
-        best -> best[length(word)].ids)"""
+    """SQL for the `via` of all positions, from `edges` that are ordered by stop and start."""
+    numbered = "(e, n) -> (n AS index, e.stop, e.start, e.score, e.merged_at, e.seams)"
+    total = "best.totals[e.start] + e.score"
+    # One step to each position is allowed. If no longer edge is, it is the single character.
+    allowed = f"e.start IN (0, e.stop - 1) OR NOT {_MERGED_ACROSS}" if model.is_bpe else "true"
+
+    def taken(via: str, totals: str) -> str:
+        state = f"(array_append({via}, e.index) AS via, array_append({totals}, {total}) AS totals)"
+        return f"if({allowed}, {state}, best)"
+
+    step = f"""CASE
+        WHEN size(best.via) = e.stop THEN {taken("best.via", "best.totals")}
+        WHEN {total} > best.totals[e.stop]
+            THEN {taken("slice(best.via, 1, e.stop)", "slice(best.totals, 1, e.stop)")}
+        ELSE best END"""
+    fold = f"aggregate(lattice, {_ORIGIN}, (best, e) -> {step}).via"
+    return let("lattice", f"transform(edges, {numbered})", fold)
+
+
+def _path_ids(model: PieceModel) -> str:
+    """SQL for the ids of the edges that `via` leads along, traced back from the word's end."""
+    stops = """aggregate(sequence(length(word), 1, -1), array(length(word)), (stops, at) ->
+        if(at = edges[via[stops[0]]].start, array_prepend(stops, at), stops))"""
+    character_bytes = "regexp_extract_all(hex(substr(word, at, 1)), '..', 0)"
+    byte_id = f"array({literals(model.byte_ids)})[int(conv(digits, 16, 10))]"
+    spelled, piece_id = f"transform({character_bytes}, digits -> {byte_id})", "edges[via[at]].id"
+    ids = f"if({piece_id} IS NULL, {spelled}, array({piece_id}))"
+    return f"flatten(transform({stops}, at -> {ids}))"
 
 
 def segment(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -66,5 +81,5 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
         .where("id IS NOT NULL OR stop - start = 1")
         .groupBy(*words.columns)
         .agg(F.expr(f"sort_array(collect_list({edge})) AS edges"))
-        .selectExpr(*words.columns, f"{_viterbi(model)} AS ids")
+        .selectExpr(*words.columns, f"{let('via', _viterbi(model), _path_ids(model))} AS ids")
     )

@@ -4,6 +4,8 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
+
 from firmbook.llm import queries
 from firmbook.llm.decontamination import benchmark_phrases, build_index, find_contamination, search
 from firmbook.storage.workspace import Scratch
@@ -39,7 +41,9 @@ def report(spark, rows, items):
     return tuples(result.drop("id", "variant"))
 
 
-def test_windows_short_items_and_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_keys", [0, 1_000_000])
+def test_windows_short_items_and_odd_rows(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("firmbook.operators.joins.MAX_BROADCAST_KEYS", broadcast_keys)
     passage = prose(0, 30).split()
     items = [(1, " ".join(passage)), (2, " ".join(passage[5:17])), (3, "One"), (4, "two, Words")]
     items += [(5, "la " * 12), (6, None), (7, "?!"), (None, "no id here"), (4, "two words")]
@@ -54,7 +58,7 @@ def test_windows_short_items_and_odd_rows(spark):
         "la " * 5000,
         f"{prose(1, 60_000)} {' '.join(passage[3:16])}",
     ]
-    rows = with_odd_rows(texts)
+    rows = [*with_odd_rows(texts), (0, texts[0])]
     assert report(spark, rows, items) == ordered(scan(rows, items))
 
 

@@ -107,6 +107,16 @@ def test_a_branching_graph_with_colliding_hashes_is_verified_and_rebuilt(spark,
     assert kept_words(result) == without_repeated_spans(rows, 11)
 
 
+def test_rows_that_share_only_their_id_are_different_documents(spark):
+    rows = [(1, f"{prose(0, 40)} a"), (1, f"{prose(0, 40)} b")]
+    assert sorted(row.kept for row in remove_repeated_spans(documents(spark, rows)).collect()) == [
+        " a",
+        " b",
+    ]
+    kept = sorted(len(row.kept) for row in remove_earlier_seen(documents(spark, rows)).collect())
+    assert kept == [1, len(rows[0][1].encode())]
+
+
 @pytest.mark.parametrize("remove", [remove_earlier_seen, remove_repeated_spans])
 def test_no_documents_give_no_rows(spark, remove):
     assert tuples(remove(documents(spark, []))) == []

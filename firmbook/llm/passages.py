@@ -156,15 +156,19 @@ def _keep_repeated(parcels: pa.Table) -> pa.Table:
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
-    """Each document's distinct `spans`, with start and stop in the two halves of a number."""
-    return spans.groupBy(*KEY).agg(F.expr("collect_set(shiftleft(start, 32) + stop) AS spans"))
+    """Each document's distinct `spans`, with start and length in the two halves of a number.
+
+    The JVM hashes a number by the XOR of its halves, so with start and stop most would collide.
+    """
+    packed = "shiftleft(start, 32) + stop - start"
+    return spans.groupBy(*KEY).agg(F.expr(f"collect_set({packed}) AS spans"))
 
 
 def _merged_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, start and stop of the union of each row's `spans`."""
     spans = batch["spans"].flatten().to_numpy()
-    origins = pc.list_parent_indices(batch["spans"]).to_numpy() << 32
-    starts, stops = union(origins + (spans >> 32), origins + (spans & 0xFFFFFFFF))
+    starts = (pc.list_parent_indices(batch["spans"]).to_numpy() << 32) + (spans >> 32)
+    starts, stops = union(starts, starts + (spans & 0xFFFFFFFF))
     return starts >> 32, starts & 0xFFFFFFFF, stops & 0xFFFFFFFF
 
 

@@ -65,7 +65,7 @@ def planted_rows():
     texts += [f"{prose(n, 3)} {' '.join(words[n : 2 * n])} {n}" for n in range(33, 38)]
     texts += [long_text, f"intro {long_text[5000:]}", prose(3, 50) + " " + prose(3, 50)]
     texts += [base[:60], base[60:120], *(f"{n} {base[:700]} {prose(n, 5)}" for n in range(200))]
-    return with_odd_rows(texts)
+    return with_odd_rows([*texts, "a" * 300_000])
 
 
 def dense_rows(alphabet, separator):

@@ -3,7 +3,8 @@
 The index is built once and serves any number of searches. A search begins with the postings of
 each phrase's rarest term, moved back by that term's offset, and intersects them with the lists of
 ever more frequent terms. Those lists are joined by document and position, never by term alone, so
-the most common word is spread over all tasks.
+the most common word is spread over all tasks. Before that join they are narrowed to the documents
+that still hold a candidate, so nearly all of the index is only scanned.
 """
 
 import string
@@ -11,20 +12,27 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.frames import exprs
+from firmbook.frames import exprs, union_all
 from firmbook.llm.corpus import KEY, Steps, keyed
-from firmbook.operators.joins import KeyFilter
+from firmbook.operators.joins import MAX_BROADCAST_KEYS, KeyFilter
 from firmbook.storage.workspace import Scratch
 
 WINDOW_WORDS = 10
 
+# Half of what may be broadcast, because candidates are not spread evenly over the segments.
+DOCUMENTS_PER_WAVE = MAX_BROADCAST_KEYS // 2
+
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
 _WORDS = r"regexp_extract_all(text, r'[0-9A-Za-z\x{80}-\x{10FFFF}]+', 0)"
 
 # Every document ends with this term, which no word can have. Its position is the word count.
 _END_TERM = "xxhash64('')"
 
+# The names of one task's files begin alike. Spark applies a filter on this to its list of files.
+_SEGMENT = "hash(substring_index(_metadata.file_name, '-', 2))"
+
 _DOCUMENT = ", ".join(KEY)
+_POSTING = ["term", *KEY, "position"]
 
 
 def _term(word: str) -> str:
@@ -33,17 +41,19 @@ def _term(word: str) -> str:
     return f"xxhash64(if(length({word}) = octet_length({word}), lower({word}), {translated}))"
 
 
-def build_index(docs: DataFrame) -> DataFrame:
-    """A posting for every word: `term`, the document's `KEY` and the word's `position`.
+def build_index(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store a posting for every word: `term`, the document's `KEY`, `position` and `segment`.
 
-    Each partition is a segment in term order, so when stored as Parquet a term's list is together.
+    A segment holds all postings of the documents of one task, in term order. A filter on `segment`
+    opens no other segment's files.
     """
-    return (
+    postings = scratch.save(
         keyed(docs)
         .selectExpr(*KEY, f"posexplode(concat({_WORDS}, array(''))) AS (position, word)")
         .selectExpr(f"{_term('word')} AS term", *KEY, "position")
         .sortWithinPartitions("term")
     )
+    return postings.selectExpr("*", f"{_SEGMENT} AS segment")
 
 
 def document_lengths(index: DataFrame) -> DataFrame:
@@ -82,26 +92,55 @@ def _plans(index: DataFrame, phrases: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _lists_of(probes: DataFrame, index: DataFrame, scratch: Scratch) -> DataFrame:
+    """The index without most postings of the terms that none of the `probes` asks for."""
+    return KeyFilter(probes.select(F.inline("probes")), "term", scratch)(index, "term")
+
+
 def _intersect(
-    candidates: DataFrame, probes: DataFrame, index: DataFrame, slop: int, scratch: Scratch
+    candidates: DataFrame, probes: DataFrame, postings: DataFrame, slop: int, scratch: Scratch
 ) -> DataFrame:
-    """The candidates for which the index has each of their phrase's `probes` in its place."""
-    terms = probes.select(F.inline("probes"))
-    postings = KeyFilter(terms, "term", scratch)(index, "term")
-    expected = (
+    """The candidates for which `postings` has each of their phrase's `probes` in its place."""
+    nearby = KeyFilter(candidates, _DOCUMENT, scratch)(postings, _DOCUMENT)
+    confirmed = (
         candidates.join(probes, "number")
         .selectExpr(*candidates.columns, "size(probes) AS needed", "inline(probes)")
         .selectExpr("*", f"explode(sequence({-slop}, {slop})) AS shift")
         .withColumn("position", F.expr("start + offset + shift"))
-    )
-    confirmed = (
-        expected.join(KeyFilter(candidates, _DOCUMENT, scratch)(postings, _DOCUMENT), index.columns)
-        .groupBy("number", *KEY, "start")
+        .join(nearby, _POSTING, "left_semi")
+        .groupBy(*candidates.columns)
         .agg(*exprs("size(collect_set(offset)) = max(needed) AS complete"))
         .where("complete")
     )
     unprobed = candidates.join(probes.where("size(probes) = 0"), "number", "left_semi")
-    return scratch.save(confirmed.drop("complete").unionByName(unprobed))
+    return confirmed.drop("complete").unionByName(unprobed)
+
+
+def _intersect_in_waves(
+    candidates: DataFrame, probes: DataFrame, postings: DataFrame, slop: int, scratch: Scratch
+) -> DataFrame:
+    """`_intersect` for lists too long to shuffle, such as those of the most common words.
+
+    A wave takes so few segments that the documents of their candidates can be broadcast. Together
+    the waves read each segment once.
+    """
+    candidates, counted = scratch.save_measured(
+        candidates,
+        f"approx_count_distinct(xxhash64({_DOCUMENT})) AS documents",
+        "approx_count_distinct(segment) AS segments",
+    )
+    waves = 1 + min(counted["documents"] // DOCUMENTS_PER_WAVE, counted["segments"])
+    wave_of = f"pmod(segment, {waves})"
+    by_wave = scratch.save(
+        candidates.selectExpr("*", f"{wave_of} AS wave").hint("rebalance", "wave"), "wave"
+    )
+
+    def confirmed_in(wave: int) -> DataFrame:
+        due = by_wave.where(f"wave = {wave}").drop("segment", "wave")
+        lists = postings.where(f"{wave_of} = {wave}") if waves > 1 else postings
+        return scratch.save(_intersect(due, probes, lists, slop, scratch))
+
+    return union_all(map(confirmed_in, range(waves)))
 
 
 def search(index: DataFrame, phrases: DataFrame, scratch: Scratch, slop: int = 0) -> DataFrame:
@@ -115,13 +154,14 @@ def search(index: DataFrame, phrases: DataFrame, scratch: Scratch, slop: int = 0
     candidates = scratch.save(
         KeyFilter(rarest, "term", scratch)(index, "term")
         .join(rarest, "term")
-        .selectExpr("number", *KEY, "position - offset AS start")
+        .selectExpr("number", *KEY, "position - offset AS start", "segment")
     )
     # The second term removes most candidates, so that few are expanded by all remaining terms.
-    for part in ("slice(probes, 2, 1)", "slice(probes, 3, size(probes))"):
-        probes = plans.selectExpr("number", f"{part} AS probes")
-        candidates = _intersect(candidates, probes, index, slop, scratch)
-    return candidates.distinct().join(plans, "number").select("phrase", *KEY, "start")
+    second = plans.selectExpr("number", "slice(probes, 2, 1) AS probes")
+    others = plans.selectExpr("number", "slice(probes, 3, size(probes)) AS probes")
+    likely = _intersect(candidates, second, _lists_of(second, index, scratch), slop, scratch)
+    found = _intersect_in_waves(likely, others, _lists_of(others, index, scratch), slop, scratch)
+    return found.distinct().join(plans, "number").select("phrase", *KEY, "start")
 
 
 def find_contamination(
@@ -135,7 +175,7 @@ def find_contamination(
     repeated items count once. Without items nothing is hit, and no documents give no rows.
     """
     steps = Steps(docs.sparkSession, "decontamination")
-    index = steps.save(build_index(docs))
+    index = build_index(docs, steps)
     phrases = steps.save(benchmark_phrases(items, window))
     matches = (
         search(index, phrases, steps, slop)

@@ -3,11 +3,14 @@
 import hashlib
 import re
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from firmbook.llm import queries
 from firmbook.llm.decontamination import benchmark_phrases, build_index, find_contamination, search
+from firmbook.session import configured
 from firmbook.storage.workspace import Scratch
 from tests.llm.samples import documents, ordered, prose, stored, with_odd_rows
 from tests.support import tuples
@@ -65,11 +68,38 @@ def test_windows_short_items_and_odd_rows(spark, monkeypatch, broadcast_keys):
 def test_a_proximity_search_allows_terms_to_shift(spark):
     texts = ["red green blue", "red and green blue", "red and so on and on green blue", "red blue"]
     scratch = Scratch(spark, "test")
-    index = scratch.save(build_index(documents(spark, enumerate(texts))))
+    index = build_index(documents(spark, enumerate(texts)), scratch)
     phrases = benchmark_phrases(documents(spark, [(1, texts[0])], ITEMS_SCHEMA))
     assert tuples(search(index, phrases, scratch, slop=1).select("id")) == [(0,), (1,)]
 
 
+def test_waves_lose_nothing_when_segments_span_several_files(spark, monkeypatch):
+    monkeypatch.setattr("firmbook.llm.decontamination.DOCUMENTS_PER_WAVE", 12)
+    items = [(n, prose(n, 12)) for n in range(3)]
+    rows = [(n, f"{prose(-n, n)} {prose(n % 3, 9 + n % 4)} end") for n in range(1, 31)] * 2
+    docs = documents(spark, rows).repartition(6)
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        result = find_contamination(docs, documents(spark, items, ITEMS_SCHEMA))
+    assert tuples(result.drop("id", "variant")) == ordered(scan(rows, items))
+
+
+def test_a_segment_is_read_without_opening_the_others(spark):
+    docs = spark.range(4, numPartitions=4).selectExpr("id AS doc_id", "'two words' AS text")
+    index = build_index(docs, Scratch(spark, "test"))
+    segment = index.where("id = 0").first().segment
+    for address in sorted(index.inputFiles())[1:]:
+        Path(urlparse(address).path).write_bytes(b"damaged on purpose")
+    kept = index.where(f"pmod(segment, 1000003) = {segment % 1000003}")
+    assert tuples(kept.select("id", "position")) == [(0, 0), (0, 1), (0, 2)]
+
+
+def test_copies_of_one_row_are_not_paired_with_each_other(spark):
+    text, copies = prose(0, 10), 50_000
+    docs = spark.range(copies).selectExpr("7L AS doc_id", f"'{text}' AS text")
+    result = find_contamination(docs, documents(spark, [(1, text)], ITEMS_SCHEMA))
+    assert tuples(result.groupBy("hits", "item_ids").count()) == [(list(range(10)), [1], copies)]
+
+
 def test_empty_tables(spark):
     assert report(spark, [(1, "a b")], []) == [(1, 2, [], [])]
     assert report(spark, [], [(1, "a b")]) == []

@@ -35,6 +35,9 @@ MAX_BROADCAST_ENTRIES = 8_000_000
 # A model too large to broadcast is joined to chunks of about this much text.
 CHUNK_BYTES = 32 << 20
 
+# What a row counts besides its text, so that a chunk of empty texts is bounded too.
+_ROW_BYTES = 64
+
 _SLICE_BYTES = 1 << 20
 _ROW_BITS = 15
 
@@ -181,6 +184,15 @@ class HashArrays(NamedTuple):
             yield rows.append_column("perplexity", pa.array(np.exp(totals / counts)))
 
 
+def _in_chunks(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows with a `chunk`. Each chunk has one language, so it needs one model's entries."""
+    chunks = F.expr(f"1 + sum(octet_length(text) + {_ROW_BYTES}) DIV {CHUNK_BYTES} AS chunks")
+    number = f"pmod(xxhash64({', '.join(docs.columns)}), chunks)"
+    return docs.join(scratch.save(docs.groupBy("lang").agg(chunks)), "lang").selectExpr(
+        *docs.columns, f"xxhash64(lang, {number}) AS chunk"
+    )
+
+
 def _needed_keys(chunk: pa.Table, order: int) -> pa.Table:
     needed = np.empty(0, np.int64)
     for batch in chunk.to_batches():
@@ -199,6 +211,7 @@ def map_scored(
     model: Model,
     finish: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: str,
+    scratch: Scratch,
     max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
 ) -> DataFrame:
     """Score each `text` under the model of its `lang`, and return what `finish` makes of that.
@@ -221,8 +234,7 @@ def map_scored(
         arrays, batches = HashArrays.of(entries, order), chunk.drop_columns("chunk").to_batches()
         return pa.Table.from_batches(finish(rows) for b in batches for rows in arrays.scored(b))
 
-    chunks = 1 + docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0] // CHUNK_BYTES
-    chunked = docs.selectExpr("*", f"pmod(xxhash64(*), {chunks}) AS chunk").groupBy("chunk")
+    chunked = _in_chunks(docs, scratch).groupBy("chunk")
     needed = chunked.applyInArrow(lambda rows: _needed_keys(rows, order), "user bigint, key bigint")
     return chunked.cogroup(needed.join(model.table, "key").groupBy("user")).applyInArrow(
         score_chunk, schema

@@ -107,7 +107,7 @@ def apply_rules(
     model = kneser_ney.estimate(_with_model_of_half(trusted or docs, 0), steps, order)
     scored = steps.save(
         kneser_ney.map_scored(
-            _with_model_of_half(docs, 1), model, _measure, schema, max_broadcast_entries
+            _with_model_of_half(docs, 1), model, _measure, schema, steps, max_broadcast_entries
         ).withColumn("lang", F.expr("substr(lang, 2)"))
     )
     # Rounding bounds the distinct values that the median holds, however many documents there are.

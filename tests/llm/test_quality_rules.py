@@ -64,7 +64,8 @@ def half_of(text):
 
 
 @pytest.mark.parametrize("broadcast_entries", [0, kneser_ney.MAX_BROADCAST_ENTRIES])
-def test_counts_and_perplexities_of_odd_rows(spark, broadcast_entries):
+def test_counts_and_perplexities_of_odd_rows(spark, monkeypatch, broadcast_entries):
+    monkeypatch.setattr(kneser_ney, "CHUNK_BYTES", 3000)
     texts = [prose(n, 100, 300) for n in range(20)] + [prose("long", 60_000)]
     texts += ["a\n\n \na\na\r\n<b> é#", "x " * 6, "a b c", "d e a b c", "d e a b c d e"]
     texts += [f"{prose(0, 5)} {prose(1, n)} {prose(0, 5)}" for n in (39, 40)]

@@ -27,20 +27,30 @@ def enrich(rows: DataFrame, facts: DataFrame, key: str | list[str], how: str = "
     return rows.join(facts.withColumns(recomputed), columns, how)
 
 
+def _has_crowded_key(rows: DataFrame, key: str) -> bool:
+    """Whether some key seems to have over ten runs of rows. The sample only chooses a plan."""
+    sampled = rows.select(key).sample(min(10 / COPIES_PER_RUN, 1.0), seed=0)
+    return not sampled.groupBy(key).count().where("count > 100").isEmpty()
+
+
 def left_join_repeats(rows: DataFrame, repeating: DataFrame, key: str) -> DataFrame:
     """A left join whose right side may repeat a few distinct rows of one key very many times.
 
     Adaptive execution cannot split the right side of a left join. So each distinct row crosses the
-    shuffle once, with its count, and the copies are restored behind the join.
+    shuffle once, with its count, and the copies are restored behind the join. If a key has too
+    many for one task, their runs are first spread over all tasks.
     """
     counted = repeating.groupBy(*repeating.columns).agg(F.expr("count(*) AS copies"))
     run_end = f"least(run + {COPIES_PER_RUN - 1}, coalesce(copies, 1))"
-    return (
-        rows.join(counted, key, "left")
-        .selectExpr("*", f"explode(sequence(1L, coalesce(copies, 1), {COPIES_PER_RUN}L)) AS run")
-        .selectExpr("*", f"explode(sequence(run, {run_end})) AS copy")
-        .drop("copies", "run", "copy")
+    runs = rows.join(counted, key, "left").selectExpr(
+        "*", f"explode(sequence(1L, coalesce(copies, 1), {COPIES_PER_RUN}L)) AS run"
     )
+    if _has_crowded_key(repeating, key):
+        # A run is one small row, so Spark would merge the partitions if their number were open.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        runs = runs.repartition(tasks, *repeating.columns, "run")
+    restored = runs.selectExpr("*", f"explode(sequence(run, {run_end})) AS copy")
+    return restored.drop("copies", "run", "copy")
 
 
 def join_null_safe(
@@ -72,6 +82,13 @@ class KeyFilter:
             return rows
         return rows.join(self._hashes, F.expr(f"xxhash64({key}) = wanted_hash"), "left_semi")
 
+    def marked(self, rows: DataFrame, key: str, column: str) -> DataFrame:
+        """All rows, with a boolean `column` that tells whether the filter passes them."""
+        if self._hashes is None:
+            return rows.withColumn(column, F.lit(True))
+        joined = rows.join(self._hashes, F.expr(f"xxhash64({key}) = wanted_hash"), "left")
+        return joined.withColumn(column, F.isnotnull("wanted_hash")).drop("wanted_hash")
+
     def dropped(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows that the filter does not pass."""
         if self._hashes is None:

@@ -47,6 +47,15 @@ def test_repeats_are_counted_before_a_left_join_and_restored_after(spark, monkey
     assert tuples(joins.left_join_repeats(rows, repeating, "k")) == expected
 
 
+def test_the_copies_of_a_crowded_key_are_restored_by_many_tasks(spark):
+    rows = spark.range(10).toDF("k")
+    repeating = spark.range(900_000).selectExpr("if(id % 3 = 0, 0, id) AS k", "'same' AS v")
+    joined = joins.left_join_repeats(rows, repeating, "k")
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300_009
+    assert max(per_task) < 100_000
+
+
 def test_key_filter_broadcasts_only_few_keys(spark, monkeypatch):
     rows, keys = spark.range(100), spark.range(5)
     assert joins.KeyFilter(keys, "id")(rows, "id").count() == 5

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from firmbook.frames import exprs
 from firmbook.functions.cases import names_where
 from firmbook.functions.text import latin1, latin1_to_cp1252, matches
-from firmbook.schemas import COLUMNS, FILE_MARKS
+from firmbook.operators.joins import KeyFilter
+from firmbook.schemas import COLUMNS, FILE_MARKS, REGISTRY_TABLES
 from firmbook.sources import records
 from firmbook.storage.files import Folder
 from firmbook.storage.workspace import Scratch
@@ -90,19 +91,26 @@ class DelimitedFiles:
     """The accepted and the rejected records in the lines of some files.
 
     Construction scans the lines once for those that need joining or rejecting, and keeps their
-    records in the workspace until `release` is called.
+    records in the workspace until `release` is called. It keeps their hashes too, so the other
+    lines of a large table need not go through the record pattern again.
     """
 
     def __init__(self, lines: DataFrame, tables: Collection[str] = tuple(COLUMNS)):
         self._lines = lines
-        self._scratch = Scratch(lines.sparkSession, "irregular-lines")
-        irregular = self._scratch.save(_irregular_lines(lines, tables))
+        self._scratch = Scratch(lines.sparkSession, "irregular-records")
+        first_scan = Scratch(lines.sparkSession, "irregular-lines")
+        irregular = first_scan.save(_irregular_lines(lines, tables))
+        self._irregular = KeyFilter(irregular, "line_hash", self._scratch)
         self._joined = self._scratch.save(_join_lines(irregular))
-        self._scratch.keep_only(self._joined)
+        first_scan.keep_only()
 
     def accepted(self, table: str) -> DataFrame:
         """`path` and the table's columns, for each record with the right number of fields."""
-        whole = self._lines.where(f"{records.feeds(table)} AND {_is_whole_record(table)}")
+        lines, is_whole = self._lines.where(records.feeds(table)), _is_whole_record(table)
+        if table in REGISTRY_TABLES:
+            lines = self._irregular.marked(lines, "xxhash64(line)", "doubtful")
+            is_whole = f"if(doubtful, {is_whole}, true)"
+        whole = lines.where(is_whole)
         texts = whole.selectExpr("path", f"{latin1('line')} AS line").selectExpr(
             "path", f"{latin1_to_cp1252('line')} AS record_text"
         )
@@ -136,6 +144,7 @@ def _irregular_lines(lines: DataFrame, tables: Collection[str]) -> DataFrame:
             "volume",
             "block",
             "line_no",
+            "xxhash64(line) AS line_hash",
             f"{latin1('line')} AS line",
         )
     )

@@ -70,6 +70,21 @@ def test_records_are_read_exactly_wherever_the_files_are_split(spark, tmp_path,
     assert tuples(delivery_log.rejected_records(log)) == sorted(rejected, key=repr)
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 1_000_000])
+def test_lines_set_aside_in_a_large_table_are_not_read_twice(
+    spark, tmp_path, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr("firmbook.operators.joins.MAX_BROADCAST_KEYS", broadcast_keys)
+    whole, unquoted = '"1";"Ç";;;;;', "2;plain;;;;;"
+    write_file(tmp_path / "1.EMPRECSV", whole, unquoted, '"3";"two\nlines";;;;;', '"4";"short"')
+    write_file(tmp_path / "1.SOCIOCSV", whole)
+    files = DelimitedFiles(read_lines(spark, str(tmp_path)))
+    companies = files.accepted("empresa").select("cnpj_basico", "razao_social")
+    assert tuples(companies) == [("1", "Ç"), ("2", "plain"), ("3", "two\nlines")]
+    assert files.accepted("socio").isEmpty()
+    assert tuples(files.rejected().select("record_text")) == [(whole,), ('"4";"short"',)]
+
+
 def test_broken_quoting_costs_only_the_broken_records(spark, tmp_path):
     write_file(tmp_path / "1.CNAECSV", '"1";"cut off', '"2";"whole"', '"3";"two\nlines"')
     write_file(tmp_path / "2.CNAECSV", '4;"never closed', "5;plain", "6;plain")

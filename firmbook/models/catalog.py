@@ -67,7 +67,7 @@ MODELS = {
 
 
 class Models:
-    """The models over a set of tables, as lazy DataFrames: `models["company_dimension"]`."""
+    """The models over a set of tables, as DataFrames: `models["company_dimension"]`."""
 
     def __init__(self, tables: Tables, settings: Settings = DEFAULT_SETTINGS):
         self.tables = tables

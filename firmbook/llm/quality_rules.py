@@ -19,7 +19,7 @@ from firmbook.llm import kneser_ney
 from firmbook.llm.arrays import first_equal, shifted, union
 from firmbook.llm.corpus import Steps
 from firmbook.llm.language_id import UNDETERMINED
-from firmbook.llm.texts import Spans, Texts
+from firmbook.llm.texts import Spans, Texts, slices
 
 ship_with_tasks(__name__)
 
@@ -27,6 +27,7 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in COUNTS)
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,19 @@ class Rules:
     max_repeat_percent: int = 20
     lowest: float = 0.7
     highest: float = 2.0
+    max_symbol_percent: int = 10
+
+    @property
+    def base_failed(self) -> str:
+        """SQL over the `COUNTS`: whether a document is too short or too repetitive."""
+        repetitive = f"100 * n_repeat_words > {self.max_repeat_percent} * n_words"
+        return f"(n_words < {self.min_words} OR {repetitive})"
+
+    @property
+    def plain(self) -> str:
+        """SQL over the `COUNTS`: whether a document is fit to learn its language from."""
+        few_symbols = f"100 * n_symbols <= {self.max_symbol_percent} * n_words"
+        return f"({few_symbols} AND NOT {self.base_failed})"
 
 
 DEFAULT_RULES = Rules()
@@ -61,10 +75,7 @@ def _duplicate_lines(texts: Texts, words: Spans) -> np.ndarray:
     return np.bincount(lines.rows[has_word & seen], minlength=len(texts))
 
 
-def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The batch with its texts replaced by their `COUNTS`."""
-    texts = Texts(batch["text"])
-    words = texts.words()
+def _counts(texts: Texts, words: Spans) -> dict[str, np.ndarray]:
     word_bytes = np.bincount(words.rows, words.stops - words.starts, len(texts)).astype(np.int64)
     counts = (
         words.counts,
@@ -73,8 +84,23 @@ def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         _duplicate_lines(texts, words),
         _repeated_words(texts, words),
     )
-    others = {name: batch[name] for name in ("doc_id", "lang", "perplexity")}
-    return pa.record_batch(others | dict(zip(COUNTS, counts, strict=True)))
+    return dict(zip(COUNTS, counts, strict=True))
+
+
+def _measure(
+    batch: pa.RecordBatch, others: tuple[str, ...] = ("doc_id", "lang", "perplexity")
+) -> pa.RecordBatch:
+    """Some columns of the batch, and the `COUNTS` of its texts."""
+    texts = Texts(batch["text"])
+    return pa.record_batch({name: batch[name] for name in others} | _counts(texts, texts.words()))
+
+
+def _plain(docs: DataFrame, rules: Rules) -> DataFrame:
+    measured = docs.select("lang", "text").mapInArrow(
+        lambda batches: (_measure(batch, ("lang", "text")) for batch in slices(batches)),
+        f"lang string, text string, {_COUNTS_SCHEMA}",
+    )
+    return measured.where(rules.plain)
 
 
 def _with_model_of_half(docs: DataFrame, shift: int) -> DataFrame:
@@ -93,41 +119,41 @@ def apply_rules(
 ) -> DataFrame:
     """For each row: `doc_id`, the `COUNTS`, `base_failed`, `kept`, `perplexity` and its band.
 
-    The models and the medians are learned from all the documents, by their `lang`. Junk that is
-    common in them then looks usual; to reject it too, count the models from `trusted` documents.
+    Junk that is learned from looks usual. So the models and the medians come, by `lang`, from all
+    the plain documents: those that pass the base rule and have few symbols. Given `trusted`
+    documents, the models are counted from all of those instead. Every row is scored.
 
     A null language is one of its own, and a null text is empty and so too short. A repeated row
     counts each time. A perplexity on the edge of its band is kept. No rows give no rows.
     """
     steps = Steps(docs.sparkSession, "quality-rules")
-    schema = ", ".join(
-        [f"doc_id {dict(docs.dtypes)['doc_id']}, lang string, perplexity double"]
-        + [f"{name} bigint" for name in COUNTS]
-    )
-    model = kneser_ney.estimate(_with_model_of_half(trusted or docs, 0), steps, order)
+    id_type = dict(docs.dtypes)["doc_id"]
+    schema = f"doc_id {id_type}, lang string, perplexity double, {_COUNTS_SCHEMA}"
+    sources = _with_model_of_half(trusted or docs, 0)
+    model = kneser_ney.estimate(sources if trusted else _plain(sources, rules), steps, order)
     scored = steps.save(
         kneser_ney.map_scored(
             _with_model_of_half(docs, 1), model, _measure, schema, steps, max_broadcast_entries
         ).withColumn("lang", F.expr("substr(lang, 2)"))
     )
     # Rounding bounds the distinct values that the median holds, however many documents there are.
+    medians = ", ".join(
+        f"median(round(ln(perplexity), 3)) FILTER (WHERE {rows})"
+        for rows in (rules.plain, "n_words > 0")
+    )
     bands = steps.save(
         scored.groupBy("lang")
-        .agg(F.expr("exp(median(round(ln(perplexity), 3)) FILTER (WHERE n_words > 0)) AS usual"))
+        .agg(F.expr(f"exp(coalesce({medians})) AS usual"))
         .selectExpr(
             "lang", f"usual * {rules.lowest} AS band_low", f"usual * {rules.highest} AS band_high"
         )
     )
     steps.keep_only(scored, bands)
-    base_failed = (
-        f"n_words < {rules.min_words}"
-        f" OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-    )
     return scored.join(bands, "lang").selectExpr(
         "doc_id",
         *COUNTS,
-        f"{base_failed} AS base_failed",
-        f"NOT ({base_failed}) AND (perplexity BETWEEN band_low AND band_high) IS TRUE AS kept",
+        f"{rules.base_failed} AS base_failed",
+        f"NOT {rules.base_failed} AND (perplexity BETWEEN band_low AND band_high) IS TRUE AS kept",
         "perplexity",
         "band_low",
         "band_high",

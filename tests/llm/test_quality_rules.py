@@ -59,6 +59,11 @@ def textbook_model(counts):
     return probability
 
 
+def is_plain(text):
+    words, _, symbols, _, repeated = counts_of(text or "")
+    return words >= 10 and 5 * repeated <= words and 10 * symbols <= words
+
+
 def half_of(text):
     return zlib.crc32((text or "").encode()) % 2
 
@@ -73,7 +78,7 @@ def test_counts_and_perplexities_of_odd_rows(spark, monkeypatch, broadcast_entri
     rows = [(n, text, ["xx", "yy", None][(n or 0) % 3]) for n, text in with_odd_rows(texts)]
     grams = defaultdict(Counter)
     for _, text, lang in rows:
-        grams[lang, half_of(text)].update(grams_of(text or "", 5))
+        grams[lang, half_of(text)].update(grams_of(text, 5) if is_plain(text) else {})
     models = {name: textbook_model(counts) for name, counts in grams.items()}
 
     docs = documents(spark, rows, SCHEMA)
@@ -124,6 +129,15 @@ def test_a_model_of_trusted_documents_rejects_junk_that_is_common(spark):
     assert all(row["kept"] == (row["doc_id"] >= 0) for row in records(result))
 
 
+def test_symbol_junk_is_rejected_even_as_the_majority(spark):
+    # The junk is made up for the test.
+    clean = [(n, prose(n, 300, 200), "xx") for n in range(30)]
+    junk = [(-n, prose(n, 300, 200).replace(" ", " ||| "), "xx") for n in range(30, 90)]
+    result = records(apply_rules(documents(spark, clean + junk, SCHEMA)))
+    assert len(result) == 90
+    assert all(row["kept"] == (row["doc_id"] >= 0) for row in result)
+
+
 def test_no_documents_give_no_rows(spark):
     assert records(apply_rules(documents(spark, [], SCHEMA))) == []
 
@@ -133,3 +147,10 @@ def test_good_documents_of_the_sample_stay(spark, small_dir):
     rows = records(queries.quality_rules(spark, small_dir).where("NOT base_failed"))
     good = [row["kept"] for row in rows if quality.get(row["doc_id"]) == 1]
     assert sum(good) / len(good) > 0.98
+
+
+def test_the_band_rejects_the_junk_of_the_sample(spark, small_dir):
+    quality = dict(stored(small_dir, "labels", "doc_id", "quality"))
+    rows = records(queries.quality_rules(spark, small_dir).where("NOT base_failed"))
+    rejected = [not row["kept"] for row in rows if quality.get(row["doc_id"]) == 0]
+    assert sum(rejected) / len(rejected) > 0.9

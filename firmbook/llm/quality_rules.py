@@ -4,7 +4,8 @@ Text that its language's model finds far harder than usual is noise or another l
 it finds far easier is padding, lists or boilerplate.
 
 A model knows the texts that it was counted from by heart, noise above all. So each language's
-documents are halved by hash, and each half is scored by the model of the other.
+documents are halved by hash, and each half is scored by the model of the other. Exact and near
+copies stay in one half, and together weigh as one document in its model and in the median.
 """
 
 from dataclasses import dataclass
@@ -14,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.frames import ship_with_tasks
+from firmbook.frames import exprs, ship_with_tasks
 from firmbook.llm import kneser_ney
 from firmbook.llm.arrays import first_equal, shifted, union
+from firmbook.llm.copies import band_hashes, leaders_of
 from firmbook.llm.corpus import Steps
 from firmbook.llm.language_id import UNDETERMINED
 from firmbook.llm.texts import Spans, Texts, slices
@@ -26,6 +28,9 @@ ship_with_tasks(__name__)
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
 
+# The groups of up to this many texts are broadcast, which spares a shuffle of the corpus.
+MAX_BROADCAST_TEXTS = 500_000
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in COUNTS)
 
@@ -87,27 +92,86 @@ def _counts(texts: Texts, words: Spans) -> dict[str, np.ndarray]:
     return dict(zip(COUNTS, counts, strict=True))
 
 
-def _measure(
-    batch: pa.RecordBatch, others: tuple[str, ...] = ("doc_id", "lang", "perplexity")
-) -> pa.RecordBatch:
-    """Some columns of the batch, and the `COUNTS` of its texts."""
+def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch with its texts replaced by their `COUNTS`."""
+    texts = Texts(batch["text"])
+    others = {name: batch[name] for name in ("doc_id", "lang", "family", "perplexity")}
+    return pa.record_batch(others | _counts(texts, texts.words()))
+
+
+def _sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = Texts(batch["text"])
-    return pa.record_batch({name: batch[name] for name in others} | _counts(texts, texts.words()))
+    words = texts.words()
+    others = {name: batch[name] for name in ("lang", "digest", "half")}
+    return pa.record_batch(others | {"bands": band_hashes(texts, words)} | _counts(texts, words))
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    """`doc_id`, a `lang` and a `text` that are never null, their `digest`, and a `half`."""
+    language = f"coalesce(string(lang), '{UNDETERMINED}') AS lang"
+    return docs.selectExpr("doc_id", language, "nvl(text, '') AS text").selectExpr(
+        "*", "xxhash64(lang, text) AS digest", "crc32(text) % 2 AS half"
+    )
+
+
+def _sketches(docs: DataFrame, usable: str) -> DataFrame:
+    """The rows for `leaders_of`; `usable` is SQL over the `COUNTS`."""
+    measured = _identified(docs).mapInArrow(
+        lambda batches: map(_sketch, slices(batches)),
+        f"lang string, digest bigint, half bigint, bands array<bigint>, {_COUNTS_SCHEMA}",
+    )
+    return measured.withColumn("usable", F.expr(usable)).drop(*COUNTS)
+
+
+def _leaders(docs: DataFrame, rules: Rules, trusted: DataFrame | None, steps: Steps) -> DataFrame:
+    """One grouping of scored and trusted texts, so that none is scored by a model of its copy."""
+    sketches = _sketches(docs, "false" if trusted else rules.plain)
+    if trusted:
+        sketches = sketches.unionByName(_sketches(trusted, "true"))
+    leaders, measured = steps.save_measured(
+        leaders_of(steps.save(sketches), steps), "count(*) AS texts"
+    )
+    steps.keep_only(leaders)
+    return F.broadcast(leaders) if measured["texts"] <= MAX_BROADCAST_TEXTS else leaders
+
+
+def _to_count(docs: DataFrame, leaders: DataFrame) -> DataFrame:
+    """One usable `text` of each group of copies, with the group's half before its `lang`."""
+    rows = _identified(docs)
+    alone = rows.join(leaders, "digest", "left_anti")
+    chosen = leaders.where("digest = leader.digest AND NOT leader.unusable")
+    leading = rows.join(chosen, "digest", "left_semi").dropDuplicates(["digest"])
+    return alone.unionByName(leading).selectExpr("half || lang AS lang", "text")
 
 
-def _plain(docs: DataFrame, rules: Rules) -> DataFrame:
-    measured = docs.select("lang", "text").mapInArrow(
-        lambda batches: (_measure(batch, ("lang", "text")) for batch in slices(batches)),
-        f"lang string, text string, {_COUNTS_SCHEMA}",
+def _to_score(docs: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Every row with its `family` of copies, and that one's other half before its `lang`."""
+    rows = _identified(docs).join(leaders, "digest", "left")
+    return rows.selectExpr(
+        "doc_id",
+        "(1 - coalesce(leader.half, half)) || lang AS lang",
+        "coalesce(leader.digest, digest) AS family",
+        "text",
     )
-    return measured.where(rules.plain)
 
 
-def _with_model_of_half(docs: DataFrame, shift: int) -> DataFrame:
-    """The documents with a digit before their `lang`: their own half, or with `shift` the other."""
-    half = f"(crc32(coalesce(text, '')) + {shift}) % 2"
-    language = f"coalesce(string(lang), '{UNDETERMINED}')"
-    return docs.selectExpr("doc_id", f"({half}) || {language} AS lang", "nvl(text, '') AS text")
+def _bands(scored: DataFrame, rules: Rules) -> DataFrame:
+    """Each language's band. Its median has one value per family: the mean of its plain rows."""
+    # Rounding bounds the distinct values that the median holds, however many documents there are.
+    mean = "avg(round(1000 * ln(perplexity)))"
+    families = scored.groupBy("lang", "family").agg(
+        *exprs(
+            f"round({mean} FILTER (WHERE {rules.plain})) AS plain",
+            f"round({mean} FILTER (WHERE n_words > 0)) AS worded",
+        )
+    )
+    return (
+        families.groupBy("lang")
+        .agg(F.expr("exp(coalesce(median(plain), median(worded)) / 1000) AS usual"))
+        .selectExpr(
+            "lang", f"usual * {rules.lowest} AS band_low", f"usual * {rules.highest} AS band_high"
+        )
+    )
 
 
 def apply_rules(
@@ -123,31 +187,23 @@ def apply_rules(
     the plain documents: those that pass the base rule and have few symbols. Given `trusted`
     documents, the models are counted from all of those instead. Every row is scored.
 
+    A group of exact or near copies counts once: one of its texts in the model, and its mean in the
+    median. A language without plain documents takes its median from all that have words.
+
     A null language is one of its own, and a null text is empty and so too short. A repeated row
-    counts each time. A perplexity on the edge of its band is kept. No rows give no rows.
+    is returned each time. A perplexity on the edge of its band is kept. No rows give no rows.
     """
     steps = Steps(docs.sparkSession, "quality-rules")
     id_type = dict(docs.dtypes)["doc_id"]
-    schema = f"doc_id {id_type}, lang string, perplexity double, {_COUNTS_SCHEMA}"
-    sources = _with_model_of_half(trusted or docs, 0)
-    model = kneser_ney.estimate(sources if trusted else _plain(sources, rules), steps, order)
+    schema = f"doc_id {id_type}, lang string, family bigint, perplexity double, {_COUNTS_SCHEMA}"
+    leaders = _leaders(docs, rules, trusted, steps)
+    model = kneser_ney.estimate(_to_count(trusted or docs, leaders), steps, order)
     scored = steps.save(
         kneser_ney.map_scored(
-            _with_model_of_half(docs, 1), model, _measure, schema, steps, max_broadcast_entries
+            _to_score(docs, leaders), model, _measure, schema, steps, max_broadcast_entries
         ).withColumn("lang", F.expr("substr(lang, 2)"))
     )
-    # Rounding bounds the distinct values that the median holds, however many documents there are.
-    medians = ", ".join(
-        f"median(round(ln(perplexity), 3)) FILTER (WHERE {rows})"
-        for rows in (rules.plain, "n_words > 0")
-    )
-    bands = steps.save(
-        scored.groupBy("lang")
-        .agg(F.expr(f"exp(coalesce({medians})) AS usual"))
-        .selectExpr(
-            "lang", f"usual * {rules.lowest} AS band_low", f"usual * {rules.highest} AS band_high"
-        )
-    )
+    bands = steps.save(_bands(scored, rules))
     steps.keep_only(scored, bands)
     return scored.join(bands, "lang").selectExpr(
         "doc_id",

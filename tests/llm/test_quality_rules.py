@@ -10,7 +10,7 @@ from functools import cache
 import numpy as np
 import pytest
 
-from firmbook.llm import kneser_ney, queries
+from firmbook.llm import kneser_ney, quality_rules, queries
 from firmbook.llm.quality_rules import COUNTS, apply_rules
 from firmbook.storage.workspace import Scratch
 from tests.llm.samples import documents, prose, stored, with_odd_rows
@@ -71,13 +71,14 @@ def half_of(text):
 @pytest.mark.parametrize("broadcast_entries", [0, kneser_ney.MAX_BROADCAST_ENTRIES])
 def test_counts_and_perplexities_of_odd_rows(spark, monkeypatch, broadcast_entries):
     monkeypatch.setattr(kneser_ney, "CHUNK_BYTES", 3000)
+    monkeypatch.setattr(quality_rules, "MAX_BROADCAST_TEXTS", broadcast_entries)
     texts = [prose(n, 100, 300) for n in range(20)] + [prose("long", 60_000)]
     texts += ["a\n\n \na\na\r\n<b> é#", "x " * 6, "a b c", "d e a b c", "d e a b c d e"]
     texts += [f"{prose(0, 5)} {prose(1, n)} {prose(0, 5)}" for n in (39, 40)]
     texts += [prose(0, n) for n in (9, 10)]
     rows = [(n, text, ["xx", "yy", None][(n or 0) % 3]) for n, text in with_odd_rows(texts)]
     grams = defaultdict(Counter)
-    for _, text, lang in rows:
+    for text, lang in {row[1:] for row in rows}:
         grams[lang, half_of(text)].update(grams_of(text, 5) if is_plain(text) else {})
     models = {name: textbook_model(counts) for name, counts in grams.items()}
 
@@ -111,6 +112,8 @@ def test_both_ends_of_the_band_reject(spark, small_dir):
     padding, *more_padding = (" ".join("=" * n for n in range(20, end)) for end in range(50, 60))
     german = next(text for _, text, lang in rows if lang == "de" and len(text) > 400)[:400]
     planted = [(-1, noise, "en"), (-2, padding, "en"), (-3, german, "fr")]
+    # Near copies never score each other, so the model needs padding that is no copy as well.
+    more_padding += [" ".join(draw.sample(padding.split(), 30)) for _ in range(9)]
     planted += [(None, text, "en") for text in more_padding]
     result = apply_rules(documents(spark, rows + planted, SCHEMA)).where("doc_id < 0")
     verdicts = {
@@ -138,6 +141,34 @@ def test_symbol_junk_is_rejected_even_as_the_majority(spark):
     assert all(row["kept"] == (row["doc_id"] >= 0) for row in result)
 
 
+def variants(text, count):
+    """Copies of a text, each with one word replaced by another of its words."""
+    words, draw = text.split(), random.Random(0)
+    for at in draw.choices(range(len(words)), k=count):
+        yield " ".join([*words[:at], draw.choice(words), *words[at + 1 :]])
+
+
+def test_crowds_of_copies_do_not_set_the_band(spark, small_dir):
+    rows = stored(small_dir, "documents", "doc_id", "text", "lang")
+    quality = dict(stored(small_dir, "labels", "doc_id", "quality"))
+    good = [row for row in rows if quality.get(row[0]) == 1 and is_plain(row[1])]
+    seeds = {lang: text for _, text, lang in good if 60 < len(text.split()) < 300}
+    # The copies and the noise are made up for the test. The French are a third of all rows.
+    copies = [(text, "es") for text in variants(" ".join(seeds["es"].split()[:15]), 300)]
+    copies += [(seeds["de"], "de")] * 300
+    noise = [(-1, text, "en") for text in variants(prose("noise", 100), 50)]
+    copies += [(text, "fr") for text in variants(seeds["fr"], len(rows + copies + noise) // 2)]
+    rows += noise + [(None, *copy) for copy in copies]
+
+    result = records(apply_rules(documents(spark, rows, SCHEMA)))
+    assert len(result) == len(rows)
+    kept = {row["doc_id"] for row in result if row["kept"]}
+    for language in ("fr", "es", "de", "en"):
+        stayed = [doc_id in kept for doc_id, _, lang in good if lang == language]
+        assert sum(stayed) / len(stayed) > 0.95
+    assert all(row["perplexity"] > row["band_high"] for row in result if row["doc_id"] == -1)
+
+
 def test_no_documents_give_no_rows(spark):
     assert records(apply_rules(documents(spark, [], SCHEMA))) == []
 

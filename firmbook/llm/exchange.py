@@ -4,17 +4,13 @@ A Spark row per byte of a corpus costs far more than the work done on it. Here a
 records that it has for one bucket into one row, and Spark groups those rows by bucket.
 """
 
-import math
-from collections.abc import Callable, Sequence
-from itertools import count
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from firmbook.frames import ship_with_tasks
-from firmbook.llm.arrays import mix, runs
+from firmbook.llm.arrays import runs
 
 ship_with_tasks(__name__)
 
@@ -40,7 +36,8 @@ def unpack(packed: bytes, width: int) -> np.ndarray:
     return values.view(np.int64)[:, :, 0]
 
 
-def _parcels(targets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+def send(targets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of `PARCEL_SCHEMA` for records and the non-negative buckets that they go to."""
     narrow = targets.astype(np.min_scalar_type(targets.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     starts, lengths = runs(narrow[order])
@@ -56,37 +53,3 @@ def gather(parcels: pa.Table, width: int) -> np.ndarray:
     """The columns of all records in these rows."""
     parts = [unpack(records, width) for records in parcels["records"].to_pylist()]
     return np.concatenate([np.empty((width, 0), np.int64), *parts], axis=1)
-
-
-class Exchange(NamedTuple):
-    """The way of records with `width` columns to about so many `buckets`.
-
-    With ever more buckets, a sender would have ever fewer records for each. So it addresses only
-    `fan_out` of them. Beyond that, records pass through relays that each settle one more digit
-    of their bucket's hash, and rows stay full at any size.
-    """
-
-    buckets: int
-    width: int
-    fan_out: int = 1024
-
-    @property
-    def _relays(self) -> int:
-        return next(hops for hops in count() if self.fan_out ** (hops + 1) >= self.buckets)
-
-    def send(self, buckets: np.ndarray, *columns: np.ndarray, hop: int = 0) -> pa.RecordBatch:
-        """Rows of `PARCEL_SCHEMA` for records and the non-negative buckets that they go to."""
-        if hop == self._relays:
-            return _parcels(buckets, columns)
-        settled = self.fan_out ** (hop + 1)
-        lane = int(mix(*columns).sum()) % math.ceil(self.buckets / settled)
-        return _parcels(mix(buckets) % settled + settled * lane, [buckets, *columns])
-
-    def deliver(self, parcels: DataFrame) -> DataFrame:
-        """The rows that were sent, readdressed until `bucket` is their records' own."""
-        for hop in range(1, self._relays + 1):
-            parcels = parcels.groupBy("bucket").applyInArrow(self._relay(hop), PARCEL_SCHEMA)
-        return parcels
-
-    def _relay(self, hop: int) -> Callable[[pa.Table], pa.Table]:
-        return lambda parcels: pa.table(self.send(*gather(parcels, self.width + 1), hop=hop))

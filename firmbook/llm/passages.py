@@ -35,7 +35,7 @@ from firmbook.llm.arrays import (
     union,
 )
 from firmbook.llm.corpus import KEY, KEY_SCHEMA, Steps
-from firmbook.llm.exchange import PARCEL_SCHEMA, RECORDS_PER_BUCKET, Exchange, gather
+from firmbook.llm.exchange import PARCEL_SCHEMA, RECORDS_PER_BUCKET, gather, send
 from firmbook.llm.texts import Texts, binary_array, list_array, slices
 
 ship_with_tasks(__name__)
@@ -134,7 +134,7 @@ def _anchors(batch: pa.RecordBatch, unit: type[Units], window: int) -> np.ndarra
 
 
 def _send_anchors(
-    batches: Iterator[pa.RecordBatch], unit: type[Units], window: int, exchange: Exchange
+    batches: Iterator[pa.RecordBatch], unit: type[Units], window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Send anchors to their hash's bucket. Those that repeat within a batch are marked as such,
     and all but one of them go to arbitrary buckets, so a frequent anchor crowds none."""
@@ -143,7 +143,7 @@ def _send_anchors(
         first = first_equal(records[0])
         repeated = (np.bincount(first)[first] > 1).astype(np.int64)
         route = np.where(first == np.arange(len(first)), mix(records[0]), mix(*records))
-        yield exchange.send(route % exchange.buckets, *records, repeated)
+        yield send(route % buckets, *records, repeated)
 
 
 def _keep_repeated(parcels: pa.Table) -> pa.Table:
@@ -212,14 +212,14 @@ def find_candidates(
     text_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     # About four anchors fall on the length of one window.
     expected_anchors = 4 * text_bytes // (unit.typical_bytes * window)
-    exchange = Exchange(1 + expected_anchors // RECORDS_PER_BUCKET, width=6)
+    buckets = 1 + expected_anchors // RECORDS_PER_BUCKET
     # How anchors are routed depends on the order of the rows, so a retry must find them stored.
     anchors = steps.save(
         docs.select(*KEY, "text").mapInArrow(
-            partial(_send_anchors, unit=unit, window=window, exchange=exchange), PARCEL_SCHEMA
+            partial(_send_anchors, unit=unit, window=window, buckets=buckets), PARCEL_SCHEMA
         )
     )
-    by_bucket = exchange.deliver(anchors).groupBy("bucket")
+    by_bucket = anchors.groupBy("bucket")
     windows = steps.save(_by_document(by_bucket.applyInArrow(_keep_repeated, _SPANS_SCHEMA)))
     steps.keep_only(windows)
     passages = steps.save(

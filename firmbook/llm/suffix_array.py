@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from firmbook.frames import ship_with_tasks, union_all
 from firmbook.llm.arrays import first_equal, inside, mix
 from firmbook.llm.corpus import KEY, Steps, keyed
-from firmbook.llm.exchange import PARCEL_SCHEMA, RECORDS_PER_BUCKET, Exchange, gather, pack, unpack
+from firmbook.llm.exchange import PARCEL_SCHEMA, RECORDS_PER_BUCKET, gather, pack, send, unpack
 from firmbook.llm.passages import (
     BLOCK_BYTES,
     FINDINGS_SCHEMA,
@@ -76,8 +76,8 @@ class _Round(NamedTuple):
 
     known: int
     threshold: int
-    to_buckets: Exchange
-    to_blocks: Exchange
+    buckets: int
+    blocks: int
 
     @property
     def reach(self) -> int:
@@ -106,11 +106,11 @@ class _Round(NamedTuple):
         """Send a block's distinct pairs for the buckets of a wave, each with its first position."""
         for block in block_rows(batches):
             at, left, right, *_ = self._pairs(block)
-            buckets = (mix(right, left) >> 32) * self.to_buckets.buckets >> 32
+            buckets = (mix(right, left) >> 32) * self.buckets >> 32
             due = np.flatnonzero((buckets >= wave.start) & (buckets < wave.stop))
             due = due[first_equal(left[due], right[due]) == np.arange(len(due))]
             positions = (block["block"][0].as_py() << OFFSET_BITS) + at[due]
-            yield self.to_buckets.send(buckets[due], left[due], right[due], positions)
+            yield send(buckets[due], left[due], right[due], positions)
 
     def sort_pairs(self, parcels: pa.Table) -> pa.Table:
         """Answer each position of a bucket whose pair occurs earlier with the earliest position."""
@@ -119,7 +119,7 @@ class _Round(NamedTuple):
         np.minimum.at(earliest, group, positions)
         ranks = earliest[group]
         positions, ranks = positions[ranks < positions], ranks[ranks < positions]
-        return pa.table(self.to_blocks.send(positions >> OFFSET_BITS, positions, ranks))
+        return pa.table(send(positions >> OFFSET_BITS, positions, ranks))
 
     def rerank(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """A block's ranks for the longer prefixes. A pair without an answer is first found here."""
@@ -137,14 +137,14 @@ class _Round(NamedTuple):
     def answers(self, ranks: DataFrame, wave: range) -> DataFrame:
         """The outcome of sorting the buckets of a wave, addressed to the blocks."""
         pairs = ranks.mapInArrow(partial(self.send_pairs, wave=wave), PARCEL_SCHEMA)
-        by_bucket = self.to_buckets.deliver(pairs).groupBy("bucket")
+        by_bucket = pairs.groupBy("bucket")
         return by_bucket.applyInArrow(lambda parcels: self.sort_pairs(parcels), PARCEL_SCHEMA)
 
     def next_ranks(self, ranks: DataFrame, answers: DataFrame) -> DataFrame:
         """Rows of `_RANKS_SCHEMA` for prefixes of `reach` bytes."""
         # Packed ranks are far smaller than the work on them, so their tasks are not sized by bytes.
-        tasks = math.ceil(self.to_blocks.buckets / 4)
-        answers = self.to_blocks.deliver(answers).repartition(tasks, "bucket")
+        tasks = math.ceil(self.blocks / 4)
+        answers = answers.repartition(tasks, "bucket")
         return (
             ranks.repartition(tasks, "block")
             .groupBy("block")
@@ -156,13 +156,13 @@ class _Round(NamedTuple):
 def _rank_suffixes(candidates: Candidates, threshold: int, steps: Steps) -> DataFrame:
     """Rows of `_RANKS_SCHEMA` for prefixes of `threshold` bytes."""
     pairs = candidates.firsts.selectExpr("coalesce(sum(stop - start), 0)").first()[0]
-    to_blocks = Exchange(1 + pairs // BLOCK_BYTES, width=2)
+    blocks = 1 + pairs // BLOCK_BYTES
     pairs_per_wave = max(candidates.text_bytes, MIN_WAVE_BYTES) / _BYTES_PER_PAIR
     wave_size = math.ceil(pairs_per_wave / RECORDS_PER_BUCKET)
     ranks, known = candidates.blocks.select("block", "contents"), 0
     while known < threshold:
         buckets = range(1 + pairs // RECORDS_PER_BUCKET)
-        this = _Round(known, threshold, Exchange(len(buckets), width=3), to_blocks)
+        this = _Round(known, threshold, len(buckets), blocks)
         waves = (buckets[first : first + wave_size] for first in buckets[::wave_size])
         answers = union_all(steps.save(this.answers(ranks, wave)) for wave in waves)
         ranks, measured = steps.save_measured(

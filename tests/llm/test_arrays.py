@@ -56,12 +56,11 @@ def test_slices_keep_every_text_whole():
     assert [text for part in parts for text in part["text"].to_pylist()] == texts
 
 
-def test_records_reach_their_buckets_through_relays(spark):
-    values = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, (2, 1000))
-    buckets, way = values[0] % 50 * 2**40, exchange.Exchange(buckets=50, width=2, fan_out=4)
-    sent = pa.table(way.send(buckets, *values))
-    delivered = way.deliver(spark.createDataFrame(sent)).toArrow()
-    assert len(sent) <= 4
+def test_records_are_addressed_straight_to_their_buckets():
+    values = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, (2, 10_000))
+    buckets = values[0] % 3000 * 2**40
+    delivered = pa.table(exchange.send(buckets, *values))
+    assert len(delivered) == len(set(buckets)) > 2000
     arrived = [
         (bucket, *record)
         for row, bucket in enumerate(delivered["bucket"].to_pylist())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.frames import empty_frame, exprs, ship_with_tasks, union_all
-from firmbook.operators.joins import enrich
+from firmbook.operators.joins import enrich, enrich_by_shuffle
 from firmbook.operators.paths import least_upstream, nodes_of
 from firmbook.storage.workspace import Scratch
 
@@ -53,7 +53,7 @@ def star_edges(members: DataFrame) -> DataFrame:
     That connects the same nodes as all pairs would, with one edge per row.
     """
     hubs = members.groupBy("tie").agg(*exprs("min(node) AS dst", "max(node) AS last"))
-    return enrich(members, hubs.where("dst != last"), "tie", "inner").selectExpr(
+    return enrich_by_shuffle(members, hubs.where("dst != last"), "tie", "inner").selectExpr(
         "node AS src", "dst"
     )
 

@@ -27,6 +27,17 @@ def enrich(rows: DataFrame, facts: DataFrame, key: str | list[str], how: str = "
     return rows.join(facts.withColumns(recomputed), columns, how)
 
 
+def enrich_by_shuffle(
+    rows: DataFrame, facts: DataFrame, key: str | list[str], how: str = "left"
+) -> DataFrame:
+    """`enrich` for two sides that both grow with the data; neither is ever broadcast.
+
+    Spark estimates a frame from its compressed files and takes `explode` to add no rows. So a side
+    that it thinks small enough to broadcast can be far too large to hold in memory.
+    """
+    return enrich(rows, facts.hint("merge"), key, how)
+
+
 def _has_crowded_key(rows: DataFrame, key: str) -> bool:
     """Whether some key seems to have over ten runs of rows. The sample only chooses a plan."""
     sampled = rows.select(key).sample(min(10 / COPIES_PER_RUN, 1.0), seed=0)

@@ -13,6 +13,7 @@ spelling varies. Neither is enough alone: namesakes abound, and many persons sha
 
 Names meet through shared keys and are never compared in pairs, so frequent digits cost no more.
 A row without digits never links two persons, so a common name cannot chain strangers together.
+Mentions, spellings and persons grow with the registry, so they are joined without broadcasts.
 """
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from firmbook.functions.text import fold
 from firmbook.models.intermediate import home_cities
 from firmbook.operators.components import connected_components, star_edges
 from firmbook.operators.dedupe import least_per_key
-from firmbook.operators.joins import enrich
+from firmbook.operators.joins import enrich_by_shuffle
 from firmbook.storage.workspace import Scratch
 
 # The middle six digits of an eleven-digit personal number, masked or whole.
@@ -52,13 +53,13 @@ def _mentions(partners: DataFrame, establishments: DataFrame) -> DataFrame:
         "cnpj_basico", "nome_socio_raw", "documento_socio", "faixa_etaria_codigo"
     )
     return (
-        enrich(rows.distinct(), home_cities(establishments), "cnpj_basico")
+        enrich_by_shuffle(rows.distinct(), home_cities(establishments), "cnpj_basico")
         .selectExpr("*", f"nullif({name}, '') AS name", f"{digits} AS digits")
         .withColumn("mention", F.monotonically_increasing_id())
     )
 
 
-def _same_name_edges(spellings: DataFrame) -> DataFrame:
+def _same_name_edges(spellings: DataFrame, scratch: Scratch) -> DataFrame:
     """Edges between spellings with the same words, or the same after each loses at most a letter.
 
     Only letters of words with five or more may be lost, since short names differ by one.
@@ -71,7 +72,10 @@ def _same_name_edges(spellings: DataFrame) -> DataFrame:
     )
     aged = f"transform(array_union(array(name), {with_a_slip}), form -> concat_ws('|', form, age))"
     forms = spellings.selectExpr("*", f"explode(array_append({aged}, {any_order})) AS form")
-    return star_edges(forms.selectExpr("person AS node", "xxhash64(digits, form) AS tie"))
+    ties = forms.selectExpr("person AS node", "xxhash64(digits, form) AS tie")
+    # Nearly every form has one spelling and ties nothing. Spellings are distinct, so none has many.
+    shared = ties.selectExpr("*", "count(*) OVER (PARTITION BY tie) > 1 AS shared").where("shared")
+    return star_edges(scratch.save(shared.drop("shared")))
 
 
 def _shortened_name_edges(spellings: DataFrame) -> DataFrame:
@@ -94,7 +98,7 @@ def _shortened_name_edges(spellings: DataFrame) -> DataFrame:
         .agg(*exprs("min(person) AS one", "max(person) AS other"))
     )
     return (
-        spellings.join(bearers, ["digits", "name"])
+        spellings.join(bearers.hint("merge"), ["digits", "name"])
         .where("(age != their_age) IS NOT TRUE")
         .groupBy(F.expr("person AS src"))
         .agg(*exprs("min(one) AS dst", "max(other) AS other"))
@@ -106,7 +110,7 @@ def _shortened_name_edges(spellings: DataFrame) -> DataFrame:
 def _merged(spellings: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
     """The spellings with one `person` number for all that the edges connect."""
     groups = connected_components(edges).selectExpr("node AS person", "component")
-    renumbered = enrich(spellings, groups, "person").withColumn(
+    renumbered = enrich_by_shuffle(spellings, groups, "person").withColumn(
         "person", F.coalesce("component", "person")
     )
     return scratch.save(renumbered.drop("component"))
@@ -118,9 +122,9 @@ def _documented_persons(documented: DataFrame, scratch: Scratch) -> DataFrame:
     spellings = scratch.save(
         documented.groupBy("digits", "name").agg(*exprs("min(mention) AS person", age))
     )
-    for edges_of in (_same_name_edges, _shortened_name_edges):
-        spellings = _merged(spellings, edges_of(spellings), scratch)
-    return scratch.save(documented.join(spellings.drop("age"), ["digits", "name"]))
+    spellings = _merged(spellings, _same_name_edges(spellings, scratch), scratch)
+    spellings = _merged(spellings, _shortened_name_edges(spellings), scratch)
+    return scratch.save(documented.join(spellings.drop("age").hint("merge"), ["digits", "name"]))
 
 
 def _in_each_scope(mentions: DataFrame, carried: str) -> DataFrame:
@@ -134,16 +138,19 @@ def _in_each_scope(mentions: DataFrame, carried: str) -> DataFrame:
 
 def _with_namesakes(undocumented: DataFrame, documented: DataFrame) -> DataFrame:
     """Add the `person` that is a mention's only documented namesake nearby, and `matched_by`."""
-    candidates = enrich(documented, undocumented.select("name").distinct(), "name", "left_semi")
+    sought = undocumented.select("name").distinct()
+    candidates = enrich_by_shuffle(documented, sought, "name", "left_semi")
     only_namesakes = (
         _in_each_scope(candidates, "person")
         .groupBy("namesakes")
         .agg(*exprs("min(person) AS person", "max(person) AS other"))
         .where("person = other")
     )
-    matches = enrich(_in_each_scope(undocumented, "mention"), only_namesakes, "namesakes", "inner")
+    searches = _in_each_scope(undocumented, "mention")
+    matches = enrich_by_shuffle(searches, only_namesakes, "namesakes", "inner")
     nearest = least_per_key(matches.drop("namesakes", "other"), ["mention"], by=["nearness"])
-    return undocumented.join(nearest, "mention", "left").fillna("name_only", "matched_by")
+    placed = undocumented.join(nearest.hint("merge"), "mention", "left")
+    return placed.fillna("name_only", "matched_by")
 
 
 def resolve(partners: DataFrame, establishments: DataFrame) -> DataFrame:
@@ -167,7 +174,7 @@ def resolve(partners: DataFrame, establishments: DataFrame) -> DataFrame:
     anchors = documented.groupBy("person").agg(F.expr("min(digits || ' ' || name) AS anchor"))
     on_its_own = "coalesce('city ' || city, 'company ' || cnpj_basico) || ' ' || name"
     resolved = scratch.save(
-        enrich(placed, anchors, "person").selectExpr(
+        enrich_by_shuffle(placed, anchors, "person").selectExpr(
             "cnpj_basico",
             "nome_socio_raw AS nome_socio",
             "documento_socio",
@@ -190,4 +197,4 @@ def _with_person_facts(resolved: DataFrame) -> DataFrame:
         )
     )
     kept = [column for column in resolved.columns if column != "name"]
-    return enrich(resolved, facts, "person_id").select(*kept, *facts.columns[1:])
+    return enrich_by_shuffle(resolved, facts, "person_id").select(*kept, *facts.columns[1:])

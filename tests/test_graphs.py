@@ -10,7 +10,7 @@ from firmbook.operators import components, paths
 from firmbook.ownership.queries import owner_influence, ownership_links
 from firmbook.session import configured
 from firmbook.storage.workspace import Scratch
-from tests.support import MANY_TASKS, frame
+from tests.support import MANY_TASKS, final_plan, frame
 
 _RANDOM = random.Random(4)
 
@@ -82,6 +82,14 @@ def test_a_long_chain_takes_few_passes_also_below_a_hub(spark, monkeypatch, spok
     assert len(saves) < most_saves
 
 
+def test_star_edges_do_not_broadcast_members_that_a_small_file_expands_to(spark):
+    stored = Scratch(spark, "members").save(spark.range(3))
+    members = stored.selectExpr("id AS node", "explode(sequence(500 * id, 500 * id + 500)) AS tie")
+    found = components.star_edges(members)
+    assert "Broadcast" not in final_plan(found)
+    assert sorted(found.collect()) == [(0, 0), (1, 0), (1, 1), (2, 1)]
+
+
 def test_connected_components(spark, edges):
     both_ways = edges + [edge[::-1] for edge in edges]
     groups = {node: search(both_ways, node) for node in nodes(edges)}

@@ -7,7 +7,8 @@ from itertools import combinations
 from firmbook import Models, Tables
 from firmbook.insights.shells import shell_scores
 from firmbook.ownership.identities import resolve
-from tests.support import raw, records, site, tables_of
+from firmbook.storage.workspace import Scratch
+from tests.support import final_plan, raw, records, site, tables_of
 
 
 def person(company, name, document, age="4"):
@@ -99,6 +100,28 @@ def test_planted_variants_are_resolved_with_high_precision_and_recall(spark):
     assert right / len(true_pairs) > 0.95
 
 
+def test_mentions_and_spellings_are_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    class PlanRecorder(Scratch):
+        def save(self, frame):
+            plans.append(final_plan(frame))
+            return super().save(frame)
+
+    monkeypatch.setattr("firmbook.ownership.identities.Scratch", PlanRecorder)
+    partners = [
+        person(1, "Ana Maria Exemplo", "***111111**"),
+        person(2, "Ana Maria Exemplo", None),
+        person(3, "Outra Pessoa", "***111111**"),
+    ]
+    sites = [site(f"{n:08}000100", codigo_municipio="1") for n in range(4)]
+    models = Models(tables_of(spark, socio=partners, estabelecimento=sites))
+    found = resolve(models["stage_partners"], models["stage_establishments"])
+    assert sorted(row["person_companies"] for row in records(found)) == [1, 2, 2]
+    assert plans
+    assert not any("Broadcast" in plan for plan in [*plans, final_plan(found)])
+
+
 def test_planted_shells_outscore_ordinary_companies_and_an_accountants_clients(spark):
     shells, clients = range(60), range(60, 120)
     companies, sites, partners = [], [], []

@@ -6,6 +6,8 @@ The model is a table of all words and sectors, which is joined to the names. It
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmbook.frames import exprs
+from firmbook.functions.cases import literal
 from firmbook.functions.text import fold
 from firmbook.learning.population import unambiguous_companies
 from firmbook.models.catalog import Models
@@ -20,12 +22,11 @@ PRIOR_COMPANIES = 20
 _ANY_COMPANY = " "
 
 
-def _evidence(training: DataFrame) -> DataFrame:
-    """Per `word`, the `weights` that it adds to the log odds of the sectors that it was seen in."""
+def _weights(training: DataFrame) -> DataFrame:
+    """The `weight` that a `word` adds to the log odds of each `sector` that it was seen in."""
+    words = f"explode(array_append(words, '{_ANY_COMPANY}')) AS word"
     counts = materialize(
-        training.selectExpr("setor_economico AS sector", "explode(words) AS word")
-        .groupBy("word", "sector")
-        .count(),
+        training.selectExpr("setor_economico AS sector", words).groupBy("word", "sector").count(),
         "word-counts",
     )
     shares = counts.where(f"word = '{_ANY_COMPANY}'").selectExpr(
@@ -33,9 +34,37 @@ def _evidence(training: DataFrame) -> DataFrame:
     )
     weight = f"ln(if(word = '{_ANY_COMPANY}', share, 1 + count / ({PRIOR_COMPANIES} * share)))"
     # Decimals add up to the same sum in any order, so ties fall the same way in every run.
-    entry = f"struct(sector, CAST({weight} AS decimal(8,5)) AS weight)"
-    weighted = enrich(counts, shares, "sector", "inner")
-    return weighted.groupBy("word").agg(F.expr(f"collect_list({entry}) AS weights"))
+    return enrich(counts, shares, "sector", "inner").selectExpr(
+        "word", "sector", f"CAST({weight} AS decimal(8,5)) AS weight"
+    )
+
+
+def _predictions(companies: DataFrame, weights: DataFrame) -> DataFrame:
+    """The best sector for the `words` of each company; of equally good ones, the last by name.
+
+    The sectors are few, so each is a column: a word is one row however many sectors use it, and
+    a company has one row of running sums.
+    """
+    keys = ["cnpj_basico", "setor_economico"]
+    priors = weights.where(f"word = '{_ANY_COMPANY}'").select("sector", "weight").collect()
+    if not priors:
+        return companies.selectExpr(*keys, "'NAO_CLASSIFICADO' AS predicted_sector").distinct()
+    columns, scores = [], []
+    for n, (sector, prior) in enumerate(sorted(priors)):
+        columns.append(f"max(if(sector = {literal(sector)}, weight, NULL)) AS weight_{n}")
+        score = f"count_if(is_first) * {prior}BD + coalesce(sum(weight_{n}), 0)"
+        scores.append(f"struct({score} AS score, {literal(sector)} AS sector)")
+    uses = companies.selectExpr(*keys, "posexplode(words) AS (place, word)").selectExpr(
+        *keys, "word", "place = 0 AS is_first"
+    )
+    # The join scatters a company's words. Summing before they meet again would save no rows,
+    # and make every task hold sums for a large share of all companies.
+    return (
+        enrich(uses, weights.groupBy("word").agg(*exprs(*columns)), "word")
+        .repartition("cnpj_basico")
+        .groupBy(*keys)
+        .agg(F.expr(f"array_max(array({', '.join(scores)})).sector AS predicted_sector"))
+    )
 
 
 def sector_from_name(models: Models) -> DataFrame:
@@ -46,19 +75,8 @@ def sector_from_name(models: Models) -> DataFrame:
             "cnpj_basico",
             "nullif(setor_economico, 'NAO_CLASSIFICADO') AS setor_economico",
             "(NOT held_out AND setor_economico != 'NAO_CLASSIFICADO') IS TRUE AS teaches",
-            f"array_union(split({text}, ' '), array('{_ANY_COMPANY}')) AS words",
+            f"array_distinct(split({text}, ' ')) AS words",
         ),
         "company-words",
     )
-    uses = companies.where("NOT teaches").selectExpr(
-        "cnpj_basico", "setor_economico", "explode(words) AS word"
-    )
-    best = "coalesce(max(struct(score, sector)).sector, 'NAO_CLASSIFICADO') AS predicted_sector"
-    return (
-        enrich(uses, _evidence(companies.where("teaches")), "word")
-        .selectExpr("cnpj_basico", "setor_economico", "inline_outer(weights)")
-        .groupBy("cnpj_basico", "setor_economico", "sector")
-        .agg(F.expr("sum(weight) AS score"))
-        .groupBy("cnpj_basico", "setor_economico")
-        .agg(F.expr(best))
-    )
+    return _predictions(companies.where("NOT teaches"), _weights(companies.where("teaches")))

@@ -55,6 +55,21 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def most_rows(result):
+    """The most rows that any one step of a frame's plan puts out when it is run."""
+
+    def counts(node):
+        if node.nodeName().endswith("QueryStage"):
+            yield from counts(node.plan())
+        if node.metrics().contains("numOutputRows"):
+            yield node.metrics().apply("numOutputRows").value()
+        for n in range(node.children().size()):
+            yield from counts(node.children().apply(n))
+
+    result.collect()
+    return max(counts(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def damage_all_but(folder, kept):
     """Overwrite the Parquet files outside the subfolders named `kept`, so that reads fail."""
     others = [file for file in Path(folder).rglob("*.parquet") if file.parent.name != kept]

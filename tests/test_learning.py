@@ -8,7 +8,8 @@ import pytest
 from firmbook import Models
 from firmbook.duckdb_sql import statement
 from firmbook.learning import forecast, outcomes, profiles, queries, sectors
-from tests.support import duckdb_rows, duckdb_table, frame, site, tables_of, tuples
+from firmbook.models.vocabulary import SECTOR_RANGES
+from tests.support import duckdb_rows, duckdb_table, frame, most_rows, site, tables_of, tuples
 
 
 def area_under_curve(truth, score):
@@ -90,6 +91,25 @@ def test_a_word_that_one_company_taught_still_counts(spark):
     assert found == [("00000005", None, "COMERCIO"), ("00000010", None, "CONSTRUCAO")]
 
 
+def test_scoring_takes_one_row_per_word_however_many_sectors_use_it(spark):
+    codes = {sector: str(low) for sector, (low, _) in SECTOR_RANGES.items()}
+    names = {sector: f"Casa {code} Ltda" for sector, code in codes.items()}
+    taught = {5 * n + 1: (names[sector], codes[sector]) for n, sector in enumerate(codes)}
+    expected = {5 * n: sector for n, sector in enumerate([*codes] * 5, 1)}
+    asked = {n: (names[sector], "") for n, sector in expected.items()} | {0: ("Casa Nova Ltda", "")}
+    rows = (taught | asked).items()
+    tables = tables_of(
+        spark,
+        empresa=[{"cnpj_basico": f"{n:08}", "razao_social": name} for n, (name, _) in rows],
+        estabelecimento=[site(f"{n:08}000100", cnae_principal=code) for n, (_, code) in rows],
+        cnae=[{"codigo": code} for code in codes.values()],
+    )
+    found = sectors.sector_from_name(Models(tables))
+    tied = {0: max(codes)}
+    assert tuples(found) == [(f"{n:08}", None, sector) for n, sector in (tied | expected).items()]
+    assert most_rows(found) <= 3 * len(asked)
+
+
 def test_clustering_warns_if_it_has_not_converged(spark, caplog):
     features = (f"double(hash(id, '{name}') % 100) AS {name}" for name in profiles.FEATURES)
     profiles.clusters(spark.range(300).selectExpr("id AS cnpj_basico", *features), max_passes=1)

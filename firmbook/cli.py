@@ -68,7 +68,8 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Write the documents as JSON lines by key prefix, or rebuild one prefix."""
-    export, tables = JsonExport(spark, args.output), Tables.from_store(spark, args.tables)
+    export = JsonExport(spark, args.output, args.compression)
+    tables = Tables.from_store(spark, args.tables)
     if args.prefix is None:
         export.write(tables)
     else:
@@ -187,7 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     add("release", _release, "drops", "output").add_argument("month", help="such as 2025-12")
     add("ingest", _ingest, "drop", "tables")
     add("catch-up", _catch_up, "drops", "output")
-    add("export", _export, "tables", "output").add_argument("--prefix", help="such as 07")
+    export = add("export", _export, "tables", "output")
+    export.add_argument("--prefix", help="such as 07")
+    export.add_argument("--compression", choices=("gzip", "none"), default="gzip")
     add("lookup", _lookup, "tables", "output").add_argument("keys", nargs="+")
     add("fetch", _fetch, "published").add_argument("keys", nargs="+")
     add("mirror", _mirror, "output").add_argument("manifest", help="the address of info.json")

@@ -30,16 +30,23 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# One task has to read a whole gzip file, so a large prefix is written as several.
+LINES_PER_FILE = 200_000
+
 
 class JsonExport:
     """All documents as UTF-8 JSON lines, in a subfolder per key prefix.
 
     A full export is an unlabelled version of the folder. A rebuilt prefix is a later version,
     labelled with the prefix, which takes the place of that prefix alone.
+
+    Every line repeats all member names, so the files are gzipped unless `compression` is `none`.
+    Versions of both kinds are read alike.
     """
 
-    def __init__(self, spark: SparkSession, export_dir: str):
+    def __init__(self, spark: SparkSession, export_dir: str, compression: str = "gzip"):
         self.spark = spark
+        self.compression = compression
         self.versions = VersionedFolder(spark, export_dir)
 
     def write(self, tables: Tables) -> None:
@@ -55,6 +62,7 @@ class JsonExport:
     def _write(self, tables: Tables, label: str) -> None:
         lines = as_json(documents(tables)).selectExpr("json", f"{prefix_of('cnpj')} AS cnpj_prefix")
         writer = lines.hint("rebalance", "cnpj_prefix").write.format("text")
+        writer.options(compression=self.compression, maxRecordsPerFile=LINES_PER_FILE)
         self.versions.commit(writer.partitionBy("cnpj_prefix"), label)
 
     def read(self) -> DataFrame:

@@ -98,6 +98,27 @@ def test_rebuilding_a_prefix_reads_and_replaces_only_that_prefix(spark, tmp_path
         out.rebuild_prefix(new, "7")
 
 
+def test_the_export_is_gzipped_json_lines_in_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    keys = [f"07{n:06}000100" for n in range(250)]
+    sites = [site(key, nome_fantasia="Ação") for key in keys]
+    tables = support.tables_of(spark, estabelecimento=sites)
+    monkeypatch.setattr(export, "LINES_PER_FILE", 100, raising=False)
+    packed = export.JsonExport(spark, str(tmp_path / "packed"))
+    packed.write(tables)
+    files = list(tmp_path.glob("packed/*/cnpj_prefix=07/part-*"))
+    parts = [gzip.decompress(file.read_bytes()).decode().splitlines() for file in files]
+    assert max(map(len, parts)) == 100
+    lines = sorted(line for part in parts for line in part)
+    assert [json.loads(line)["cnpj"] for line in lines] == keys
+
+    plain = export.JsonExport(spark, str(tmp_path / "plain"), compression="none")
+    plain.write(tables)
+    text = b"".join(file.read_bytes() for file in tmp_path.glob("plain/*/cnpj_prefix=07/part-*"))
+    assert sorted(text.decode().splitlines()) == lines
+    assert sum(file.stat().st_size for file in files) < len(text) / 5
+    assert tuples(packed.read()) == tuples(plain.read())
+
+
 def test_ranked_prospects_survive_their_files(spark, tmp_path):
     names = [None, "", " ", "007", 'a"b', '"', "a,b;c", "a\nb", "a\r\nb", "a\r", "x\\", "#é", '""']
     rows = [(f"{n:014}", name, 99 - n, "S", "A", Decimal(n)) for n, name in enumerate(names)]

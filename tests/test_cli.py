@@ -27,6 +27,9 @@ def test_commands_work_on_each_others_output(spark, tmp_path, capsys):
     assert run("check", tables=tables, published="out/published")[0] == 0
     assert run("check", tables=tables, published="nowhere")[0] == 1
     assert run("export", "--prefix=11", tables=tables, output="export")[0] == 0
+    assert run("export", "--compression=none", tables=tables, output="export")[0] == 0
+    exported = sorted(tmp_path.glob("export/*/cnpj_prefix=11/part-*"))
+    assert [file.suffix for file in exported] == [".gz", ".txt"]
     assert run("archive", tables=tables, output="archive")[1][0]["total"] == 1
 
     status, answers = run("lookup", "11.222.333/0001-81", "0" * 14, tables=tables, output="answers")

@@ -1,11 +1,11 @@
 """Parquet tables from which a few keys can be read without scanning the rest.
 
-Rows lie in a folder per shard of their key's hash, and in key order across that folder's files. A
-search opens only its keys' shards. There Parquet's statistics lead to one file and one short page
-per key.
+Rows lie in a folder per shard of their key's hash, and in key order within each file. A search
+opens only its keys' shards. There Parquet's Bloom filters lead to the files that hold a key, and
+its statistics to one short page per key in each of those.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
 from firmbook.functions.cases import literal, literals
 from firmbook.operators.joins import KeyFilter
@@ -24,10 +24,18 @@ def _shard_of(key: str) -> str:
 
 
 def sharded_writer(rows: DataFrame, key: str) -> DataFrameWriter:
-    """A writer of the rows in this layout."""
-    ordered = rows.selectExpr("*", _shard_of(key)).orderBy("shard", key)
-    writer = parquet_writer(ordered).option("parquet.page.row.count.limit", ROWS_PER_PAGE)
-    return writer.partitionBy("shard")
+    """A writer of the rows in this layout.
+
+    The rows are computed once. An order across files would compute them twice, first for a sample.
+    """
+    sharded = rows.selectExpr("*", _shard_of(key)).hint("rebalance", "shard")
+    options = {
+        "parquet.page.row.count.limit": ROWS_PER_PAGE,
+        f"parquet.bloom.filter.enabled#{key}": True,
+        "parquet.bloom.filter.adaptive.enabled": True,
+    }
+    writer = parquet_writer(sharded.sortWithinPartitions("shard", key))
+    return writer.options(**options).partitionBy("shard")
 
 
 def read_sharded(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -35,14 +43,26 @@ def read_sharded(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, shard int").parquet(path)
 
 
+def _first_keys(keys: DataFrame, key: str) -> set[Row]:
+    """The distinct keys with their shards: all, or else more than `MAX_PUSHED_KEYS` of them.
+
+    The first rows mostly settle this. Only if they repeat a few keys are all rows searched.
+    """
+    located, probed = keys.selectExpr(key, _shard_of(key)), 4 * (MAX_PUSHED_KEYS + 1)
+    first = located.take(probed)
+    if len(first) == probed and len(set(first)) <= MAX_PUSHED_KEYS:
+        first = located.distinct().take(MAX_PUSHED_KEYS + 1)
+    return set(first)
+
+
 def narrowed_to(stored: DataFrame, keys: DataFrame, key: str, scratch: Scratch | None) -> DataFrame:
     """Rows from `read_sharded`, of which nearly all with other keys are dropped by the scan."""
-    distinct = keys.select(key).dropna().distinct()
-    few = distinct.selectExpr(key, _shard_of(key)).take(MAX_PUSHED_KEYS + 1)
+    wanted = keys.select(key).dropna()
+    few = sorted(_first_keys(wanted, key))
     if not few:
         return stored.limit(0)
     if len(few) > MAX_PUSHED_KEYS:
-        return KeyFilter(distinct, key, scratch)(stored, key)
+        return KeyFilter(wanted, key, scratch)(stored, key)
     # Parquet would reduce a long IN list to its least and greatest value.
     one_of = " OR ".join(f"{key} = {literal(row[key])}" for row in few)
     return stored.where(f"shard IN ({literals({row.shard for row in few})}) AND ({one_of})")

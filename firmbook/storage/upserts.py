@@ -68,13 +68,25 @@ class ShardedTable(UpsertTable):
     """An `UpsertTable` stored by its first key column, so that some keys can be read alone."""
 
     def read_keys(
-        self, keys: DataFrame, scratch: Scratch | None = None, before: str | None = None
+        self,
+        keys: DataFrame,
+        scratch: Scratch | None = None,
+        before: str | None = None,
+        allow_others: bool = False,
     ) -> DataFrame:
-        """`read` for the values in `keys`, which has the first key column and perhaps others."""
+        """`read` for the values in `keys`, which has the first key column and perhaps others.
+
+        Args:
+            allow_others: Let current rows of other keys through too. This spares a join, for
+                callers that join the result to their keys anyway.
+        """
         if not (parts := self._parts(before)):
             return self._empty
         near = narrowed_to(self._stacked(parts), keys, self.key[0], scratch)
-        return self._winners(enrich(near, keys.distinct(), keys.columns, "left_semi"), parts)
+        # Several parts are merged by key, which should see only the wanted rows.
+        if len(parts) > 1 or not allow_others:
+            near = enrich(near, keys.distinct(), keys.columns, "left_semi")
+        return self._winners(near, parts)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return sharded_writer(rows, self.key[0])

@@ -57,7 +57,7 @@ class LookupAnswers(RequestJob):
         return keys.selectExpr("request_id", "if(is_valid, digits, NULL) AS cnpj")
 
     def store(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
-        asked_for = self.documents.read_keys(batch.select("cnpj"), scratch)
+        asked_for = self.documents.read_keys(batch.select("cnpj"), scratch, allow_others=True)
         answers = enrich(batch, asked_for.select("cnpj", "json"), "cnpj").selectExpr(
             "request_id",
             "if(cnpj IS NULL, 'invalid', if(json IS NULL, 'not_found', 'found')) AS outcome",

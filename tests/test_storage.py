@@ -11,7 +11,7 @@ from firmbook.storage.files import Folder
 from firmbook.storage.upserts import ShardedTable, UpsertTable
 from firmbook.storage.versions import VersionedFolder
 from firmbook.storage.workspace import Scratch, workspace_root
-from tests.support import damage_all_but, final_plan, frame, shard_of, tuples
+from tests.support import damage_all_but, final_plan, frame, most_rows, shard_of, tuples
 
 
 def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
@@ -72,6 +72,49 @@ def test_a_few_keys_are_read_from_their_share_of_a_sharded_table(spark, tmp_path
     assert "EqualTo(k,5)" in final_plan(table.read_keys(one))
 
 
+def test_the_rows_for_a_sharded_table_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    table = ShardedTable(spark, str(tmp_path), "k string", ["k"])
+    rows = [(None,), ("",), *((str(n),) for n in range(500))]
+    table.upsert(frame(spark, table.schema, *rows).mapInArrow(counted, table.schema), "a")
+    assert computed.value == len(rows)
+    assert tuples(table.read()) == sorted(rows, key=repr)
+
+
+def test_a_file_that_lacks_a_key_is_skipped_although_its_range_covers_it(spark, tmp_path):
+    table = ShardedTable(spark, str(tmp_path), "k bigint", ["k"])
+    table.upsert(spark.range(0, 8000, 2).toDF("k"), "a")
+    found = table.read().where("k = 4000").distinct()
+    # Each of the sixteen files has about 250 rows.
+    assert most_rows(found) < 400
+    assert tuples(found) == [(4000,)]
+
+
+@pytest.mark.parametrize("others", [0, 3, 400])
+def test_keys_behind_many_nulls_and_copies_of_one_are_read(spark, tmp_path, others):
+    table = ShardedTable(spark, str(tmp_path), "k bigint", ["k"])
+    table.upsert(spark.range(900).toDF("k"), "a")
+    keys = frame(spark, "k bigint", *[(None,), (899,)] * 3000, *zip(range(others)))
+    assert sorted(tuples(table.read_keys(keys))) == [*zip(range(others)), (899,)]
+
+
+def test_a_caller_that_allows_other_keys_is_spared_the_join(spark, tmp_path):
+    table = ShardedTable(spark, str(tmp_path), "k bigint, v string", ["k"])
+    table.upsert(spark.range(50).selectExpr("id AS k", "'old' AS v"), "a")
+    keys = frame(spark, "k bigint", (5,), (5,), (None,), (77,))
+    found = table.read_keys(keys, allow_others=True)
+    assert tuples(found) == [(5, "old")]
+    assert "Join" not in final_plan(found)
+    table.upsert(frame(spark, table.schema, (5, "new")), "b")
+    assert tuples(table.read_keys(keys, allow_others=True)) == [(5, "new")]
+
+
 def test_a_small_file_can_be_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.write_text("note", "the first text")

lookup_documents: keep filtering the scans for many companies

Symptom: Six times the data took fifteen times the shuffle, 181 MB to 2,686 MB.
Evidence: Above a million requested companies the key filter passes every row, so all four large tables were shuffled, settled and finished in full.
Fix: Beyond that size, list the companies by their last three digits in at most 100,000 rows, count them, and filter the scans by those lists, for up to 16 million companies.
Effect: at 1 GB of input CPU 603 -> 436 s, shuffle 4.50 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.04 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 352 -> 315 MB; at 6 GB of input CPU 2043 -> 1380 s, shuffle 26.94 -> 10.95 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.24 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 805 -> 461 MB; with hot keys, at 1 GB of input CPU 614 -> 448 s, shuffle 4.49 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.04 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 352 -> 315 MB.

@@ -1,7 +1,7 @@
 """Build the documents of chosen keys without building the others."""
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from firmbook.storage.workspace import Scratch
 _MALFORMED = ""
 _COMPANY = f"if({is_company_key('cnpj_basico')}, cnpj_basico, '{_MALFORMED}')"
 
+# At two bytes per company, lists of this many are no larger than a `KeyFilter`'s broadcast may be.
+MAX_LISTED_COMPANIES = 16_000_000
+
 
 def requested_keys(requests: DataFrame) -> DataFrame:
     """Each 14-digit key in a request log, with its number of distinct requests."""
@@ -36,11 +39,41 @@ def _answers(keys: DataFrame, documents: DataFrame) -> DataFrame:
     return joined.selectExpr(*keys.columns, "json IS NOT NULL AS found", "json")
 
 
-def look_up(tables: Tables, keys: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    """Add `found` and `json` to a frame, of any size, of distinct 14-digit keys `cnpj`."""
+def _company_filter(keys: DataFrame, scratch: Scratch) -> Callable[[DataFrame], DataFrame]:
+    """What drops, during the scan of a large table, the rows of companies that no key asks for.
+
+    Companies too many for a `KeyFilter` are listed by their last three digits, in one row for each
+    thousand. Eight digits allow 100,000 such rows, however many keys there are.
+    """
     companies = keys.selectExpr(f"explode(array({company_of('cnpj')}, '{_MALFORMED}')) AS company")
     of_companies = KeyFilter(companies, "company", scratch)
-    narrowed = tables.narrowed(lambda rows: of_companies(rows, _COMPANY))
+    if not of_companies.passes_all:
+        return lambda rows: of_companies(rows, _COMPANY)
+
+    def numbered(rows: DataFrame, company: str) -> DataFrame:
+        # The leading zero gives the malformed company a number too.
+        return rows.selectExpr("*", f"try_cast('0' || {company} AS int) AS company_number")
+
+    thousand, ending = "company_number div 1000", "smallint(company_number % 1000)"
+    lists, measured = scratch.save_measured(
+        numbered(companies, "company")
+        .groupBy(*exprs(f"{thousand} AS thousand"))
+        .agg(*exprs(f"collect_set({ending}) AS endings")),
+        "sum(size(endings)) AS companies",
+    )
+    if measured["companies"] > MAX_LISTED_COMPANIES:
+        return lambda rows: rows
+    is_listed = F.expr(f"{thousand} = thousand AND array_contains(endings, {ending})")
+    return lambda rows: (
+        numbered(rows, _COMPANY)
+        .join(F.broadcast(lists), is_listed, "left_semi")
+        .drop("company_number")
+    )
+
+
+def look_up(tables: Tables, keys: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Add `found` and `json` to a frame, of any size, of distinct 14-digit keys `cnpj`."""
+    narrowed = tables.narrowed(_company_filter(keys, scratch or Scratch(tables.spark, "lookup")))
     wanted = keyed_establishments(narrowed["estabelecimento"]).join(keys, "cnpj", "left_semi")
     return _answers(keys, as_json(assemble(wanted, narrowed)))
 

@@ -87,6 +87,11 @@ class KeyFilter:
         )
         self._hashes = F.broadcast(hashes) if measured["keys"] <= MAX_BROADCAST_KEYS else None
 
+    @property
+    def passes_all(self) -> bool:
+        """Whether the keys were too many to filter by."""
+        return self._hashes is None
+
     def __call__(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose `key` expression may be among the keys."""
         if self._hashes is None:

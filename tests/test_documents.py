@@ -8,7 +8,17 @@ from firmbook.documents import assembly, cards, lookup
 from firmbook.documents.json_text import as_json
 from firmbook.history.queries import document_fingerprints
 from firmbook.operators import joins
-from tests.support import assert_matches_sql, frame, raw, records, site, tables_of, tuples
+from firmbook.session import configured
+from tests.support import (
+    assert_matches_sql,
+    final_plan,
+    frame,
+    raw,
+    records,
+    site,
+    tables_of,
+    tuples,
+)
 
 KEY, BARE_KEY, PADDED_KEY = "11222333000181", "99888777000100", "55666777000155"
 COMPANY = KEY[:8]
@@ -118,6 +128,28 @@ def test_lookups_give_the_exported_text(spark, tables, monkeypatch, broadcast_li
     assert tuples(lookup.look_up_keys(tables, [*wanted, "11.222.333/0001-81"])) == expected
 
 
+@pytest.mark.parametrize("fit_in_lists", [True, False])
+def test_lookups_of_many_companies_filter_the_scans(spark, monkeypatch, fit_in_lists):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    if not fit_in_lists:
+        monkeypatch.setattr(lookup, "MAX_LISTED_COMPANIES", 0)
+    tables = tables_of(spark, **{name: [*rows, *rows, {}] for name, rows in ROWS.items()})
+    texts = dict(as_json(assembly.documents(tables)).collect())
+    asked = [("x", KEY), ("y", KEY), (None, BARE_KEY), ("", PADDED_KEY), ("z", None)]
+    asked.append(("z", "11222333000299"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        answers = lookup.look_up(tables, frame(spark, "uf string, cnpj string", *asked))
+        plan, found = final_plan(answers), tuples(answers)
+    assert found == sorted(((*row, row[1] in texts, texts.get(row[1])) for row in asked), key=repr)
+    assert plan.count("LeftSemi, BuildRight") == (4 if fit_in_lists else 0)
+
+
+def test_a_lookup_without_keys_or_without_a_registry(spark, tables):
+    assert tuples(lookup.look_up(tables, frame(spark, "cnpj string"))) == []
+    one = frame(spark, "cnpj string", (KEY,))
+    assert tuples(lookup.look_up(tables_of(spark), one)) == [(KEY, False, None)]
+
+
 def test_a_key_without_14_digits_is_refused(tables):
     with pytest.raises(ValueError, match="11.222"):
         lookup.look_up_keys(tables, "11.222")
